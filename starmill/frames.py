@@ -8,7 +8,6 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Layer = Mapping[str, DataFrame]
@@ -47,6 +46,6 @@ def labelled(df: DataFrame, **labels: str) -> DataFrame:
 
 
 def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
-    """A few local rows as a DataFrame whose size Spark knows and that needs no Python workers."""
+    """One or more local rows as a DataFrame whose size Spark knows and that needs no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records), schema)

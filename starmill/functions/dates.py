@@ -19,17 +19,22 @@ def decode_int_date(number: Column) -> Column:
 
     Arithmetic is several times faster than parsing the digits as text, and nothing throws.
     """
-    month, day = divide(number, 100) % 100, number % 100
-    first = F.when(_has_eight_digits(number) & month.between(1, 12), F.make_date(divide(number, 10_000), month, F.lit(1)))
+    year, month, day = divide(number, 10_000), divide(number, 100) % 100, number % 100
+    first = F.when(_has_eight_digits(number) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
     return F.when((day > 0) & ((day <= 28) | (day <= F.dayofmonth(F.last_day(first)))), F.date_add(first, day - 1))
 
 
+def is_bad_int_date(number: Column) -> Column:
+    """Whether there is a number, but it names no day."""
+    return number.isNotNull() & decode_int_date(number).isNull()
+
+
 def int_date_problem(number: Column) -> Column:
     """Why a non-null number is no yyyymmdd day; null if there is nothing wrong."""
     return (
         F.when(number <= 0, "not_positive")
         .when(~_has_eight_digits(number), "wrong_length")
-        .when(number.isNotNull() & decode_int_date(number).isNull(), "no_such_day")
+        .when(is_bad_int_date(number), "no_such_day")
     )
 
 

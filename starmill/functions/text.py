@@ -18,6 +18,11 @@ def fold_key(key: Column | str) -> Column:
     return F.upper(F.rtrim(key))
 
 
+def fold_key_sql(key: str) -> str:
+    """``fold_key`` for use in a SQL statement."""
+    return f"upper(rtrim({key}))"
+
+
 def fold_code(code: Column | str) -> Column:
     """The form in which codes are compared: without case and outer spaces."""
     return F.upper(F.trim(code))
@@ -37,11 +42,6 @@ def known(label: Column) -> Column:
     return F.when(label != UNKNOWN, label)
 
 
-def prefer_known(master: Column, fallback: Column) -> Column:
-    """The master system's label wherever it has one, else the other system's."""
-    return F.coalesce(known(master), fallback, F.lit(UNKNOWN))
-
-
 def has_outer_space(text: Column) -> Column:
     """Whether ``text`` begins or ends with a space."""
     return text.startswith(" ") | text.endswith(" ")

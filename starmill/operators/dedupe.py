@@ -1,4 +1,4 @@
-"""Keeping one row per key."""
+"""Choosing among the rows that share a key."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import lookup
+
 
 def first_per_key(
     df: DataFrame,
@@ -30,3 +32,10 @@ def first_per_key(
     grouped = df.groupBy(*keys).agg(F.min(row).alias("_first"), *aggregates)
     kept = [name if name in keys else f"_first.{name}" for name in df.columns]
     return grouped.select(*kept, *grouped.columns[len(keys) + 1 :])
+
+
+def latest_delivery(df: DataFrame, key: str, delivered: str) -> DataFrame:
+    """For each key, all rows with its highest ``delivered`` value. Rows with a null key all stay."""
+    resent = df.groupBy(key).agg(F.min(delivered).alias("_first"), F.max(delivered).alias("_last")).where("_first < _last")
+    marked = lookup(df, {key: resent.select(key, "_last")})
+    return marked.where(F.isnull("_last") | (F.col(delivered) == F.col("_last"))).select(df.columns)

@@ -3,56 +3,81 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import balanced_join, lookup
+from starmill.storage.scratch import materialize
 
 
-def one_edit_apart(records: DataFrame, record_id: str, exact: Sequence[str], spelled: Sequence[str]) -> DataFrame:
-    """The pairs ``id_a`` < ``id_b`` that agree on ``exact`` and are one edit apart over all of ``spelled``.
+def one_edit_apart(values: DataFrame, exact: Sequence[str], spelled: Sequence[str]) -> DataFrame:
+    """The pairs of rows, as structs ``a`` < ``b``, that agree on ``exact`` and are one edit apart in ``spelled``.
 
-    An edit inserts, deletes or replaces one code point. ``records`` must be free of nulls and hold
-    each combination of these columns once; it is read several times.
+    An edit inserts, deletes or replaces one code point in one column. ``values`` must be free of nulls
+    and hold each combination of these columns once; it is read twice.
 
     Each text is written in every way that leaves a gap for one character, in place of a character or
     between two. Different texts share such a pattern exactly when they are one edit apart. So every
     pair that meets is a result, and a pattern's group is no larger than the alphabet, however many
-    records agree on ``exact``.
+    rows agree on ``exact``.
     """
-    # All columns but the edited one are equal in a pair; they are the text's context.
-    contexts = [
-        F.struct(F.xxhash64(F.lit(name), *exact, *(other for other in spelled if other != name)).alias("context"), F.col(name).alias("text"))
-        for name in spelled
-    ]
-    texts = records.select(F.col(record_id).alias("id"), F.inline(F.array(*contexts)))
-    shared_contexts = texts.groupBy("context").count().where("count > 1").select("context")
 
-    text, at, width = F.col("text"), F.col("at"), F.col("width")
+    def with_context(name: str) -> str:
+        unedited = ", ".join([f"'{name}'", *exact, *(other for other in spelled if other != name)])
+        return f"struct(xxhash64({unedited}) AS context, {name} AS text)"
+
+    texts = values.selectExpr("struct(*) AS value", f"inline(array({', '.join(map(with_context, spelled))}))")
+    shared_contexts = texts.groupBy("context").count().where("count > 1").select("context")
     patterns = (
         balanced_join(texts, shared_contexts, "context", "left_semi")
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("width", F.explode(F.lit([0, 1])))
-        .where(at + width <= F.length(text))
-        .select("id", F.xxhash64("context", at, F.left(text, at), F.substr(text, at + width + 1)).alias("pattern"))
+        .selectExpr("*", "explode(sequence(0, length(text))) AS gap")
+        .selectExpr("*", "explode(if(gap < length(text), array(0, 1), array(0))) AS width")
+        .selectExpr("value", "xxhash64(context, gap, left(text, gap), substr(text, gap + width + 1)) AS pattern")
     )
-    candidates = (
+    pairs = (
         patterns.groupBy("pattern")
-        .agg(F.collect_list("id").alias("ids"))
-        .where(F.size("ids") > 1)
-        .select(F.explode("ids").alias("id_a"), "ids")
-        .select("id_a", F.explode("ids").alias("id_b"))
-        .where("id_a < id_b")
-        .distinct()
+        .agg(F.collect_list("value").alias("alike"))
+        .where("size(alike) > 1")
+        .selectExpr("explode(alike) AS a", "alike")
+        .selectExpr("a", "explode(alike) AS b")
     )
-
     # Patterns are compared by hash, so the pairs are confirmed on the values.
-    values = records.select(record_id, F.struct(*exact, *spelled))
-    pairs = lookup(candidates, {f"id_{end}": values.toDF(f"id_{end}", end) for end in "ab"})
-    for name in exact:
-        pairs = pairs.where(F.col(f"a.{name}") == F.col(f"b.{name}"))
-    distance = reduce(add, (F.levenshtein(f"a.{name}", f"b.{name}") for name in spelled))
-    return pairs.where(distance == 1).select("id_a", "id_b")
+    distance = " + ".join(f"levenshtein(a.{name}, b.{name})" for name in spelled)
+    return pairs.where(" AND ".join(["a < b", f"{distance} = 1", *(f"a.{name} = b.{name}" for name in exact)])).distinct()
+
+
+def near_matches(records: DataFrame, record_id: str, exact: Sequence[str], spelled: Sequence[str]) -> DataFrame:
+    """All pairs ``id_a`` < ``id_b`` that agree on ``exact``, with these columns and a ``distance`` of 0 or 1.
+
+    Distinct spellings are matched first and only then replaced by their records, so the work beyond
+    that of ``one_edit_apart`` is in proportion to the result.
+    """
+    names = [*exact, *spelled]
+    records = materialize(records.select(record_id, *names))
+    spellings = records.groupBy(names).count()
+    same = spellings.where("count > 1").select(F.struct(names).alias("a"), F.struct(names).alias("b"))
+    pairs = materialize(one_edit_apart(spellings.select(names), exact, spelled).unionByName(same))
+    for end in "ab":
+        holders = records.select(F.struct(names).alias(end), F.col(record_id).alias(f"id_{end}"))
+        pairs = balanced_join(holders, pairs, end)
+    return pairs.where("a != b OR id_a < id_b").select(
+        F.least("id_a", "id_b").alias("id_a"),
+        F.greatest("id_a", "id_b").alias("id_b"),
+        *(f"a.{name}" for name in exact),
+        F.expr("int(a != b)").alias("distance"),
+    )
+
+
+def near_match_links(records: DataFrame, record_id: str, exact: Sequence[str], spelled: Sequence[str]) -> DataFrame:
+    """Just enough pairs ``id_a``, ``id_b`` to connect all that ``near_matches`` would pair.
+
+    Records with the same values are each tied to the smallest of them. ``records`` is read twice.
+    """
+    names = [*exact, *spelled]
+    hubs = materialize(records.groupBy(names).agg(F.min(record_id).alias("id_a"), F.max(record_id).alias("last_id")))
+    near = one_edit_apart(hubs.drop("last_id"), exact, spelled).selectExpr("a.id_a", "b.id_a AS id_b")
+    spelling = F.struct(names).alias("spelling")
+    shared = {"spelling": hubs.where("id_a < last_id").select(spelling, "id_a")}
+    same = lookup(records.select(spelling, F.col(record_id).alias("id_b")), shared).where("id_a < id_b")
+    return near.unionByName(same.drop("spelling"))

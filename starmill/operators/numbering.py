@@ -1,35 +1,74 @@
-"""Dense row numbers over a whole table, without sorting it in one task."""
+"""Row numbers and running totals over a whole table, without sorting it in one task.
+
+A window without partitions sends every row to a single task. Here the rows with the smallest hashes
+serve as cut points that divide the sort order into ranges of similar size. Each range is summed on its
+own, and one subtotal per range gives its offset. The cut points depend on nothing but the data, so a
+task that is run again gets the same result, nothing needs to be stored, and the statement can be part
+of a view. If the added columns are not selected, Spark drops all of this work.
+"""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starmill.storage.scratch import materialize
+from starmill.session import shuffle_partitions
 
-# monotonically_increasing_id() keeps the position in the partition in this many low bits.
-_POSITION_BITS = 33
+RANGES_PER_PARTITION = 8
+# Cut points and offsets are sent to every task, so their number has a fixed bound.
+MAX_RANGES = 8192
 
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
-    """Put a gapless 64-bit number in front of each row, as ``row_number()`` over ``order`` would.
+def _with_range_sql(keyed: str, ranges: int) -> str:
+    """A SELECT that adds ``_range``, the number of cut points below ``_key``.
 
-    The rows are range-sorted and stored with their position in their partition; one count per
-    partition then gives the offsets. Storing is essential: Spark samples the ranges anew on each run,
-    so positions and counts from two runs would not fit together.
+    The binary search is written out step by step, which keeps it in generated code.
     """
-    # The origin lets the sort cut through a huge group of equal rows.
-    ordered = df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-    stored = materialize(ordered.select(*df.columns, F.monotonically_increasing_id().alias("_place")))
-
-    partition = F.shiftright("_place", _POSITION_BITS).cast("int")
-    sizes = dict(stored.groupBy(partition).count().collect())
-    offsets = [first]
-    for index in range(max(sizes, default=0)):
-        offsets.append(offsets[-1] + sizes.get(index, 0))
-
-    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[partition]
-    return stored.select((offset + F.col("_place") % (1 << _POSITION_BITS)).alias(name), *df.columns)
+    sample = f"SELECT _key FROM {keyed} ORDER BY xxhash64(_key), _key LIMIT {ranges - 1}"
+    rows = f"SELECT *, (SELECT sort_array(collect_set(_key)) FROM ({sample})) AS _cuts, 0 AS _range FROM {keyed}"
+    for power in reversed(range((ranges - 1).bit_length())):
+        step = f"if(get(_cuts, _range + {2**power - 1}) < _key, {2**power}, 0)"
+        rows = f"SELECT * EXCEPT (_range), _range + {step} AS _range FROM ({rows})"
+    return rows
+
+
+def running_totals_sql(spark: SparkSession, relation: str, order: Sequence[str], totals: Mapping[str, str]) -> str:
+    """A SELECT that puts running totals in front of the columns of ``relation``.
+
+    ``totals`` maps each new column to the SQL expression that it sums, a non-null whole number.
+    ``order`` lists SQL expressions, each sorted ascending with nulls first.
+    """
+    ranges = min(MAX_RANGES, RANGES_PER_PARTITION * shuffle_partitions(spark))
+    sort_key = ", ".join(order)
+    # Subqueries and not a WITH clause, which Spark prunes wrongly when a plan uses the result twice.
+    ranged = _with_range_sql(f"(SELECT *, struct({sort_key}) AS _key FROM {relation})", ranges)
+
+    def running_total(name: str, measure: str) -> str:
+        offsets = f"""
+            SELECT aggregate(
+                sort_array(collect_list(struct(_range, subtotal))).subtotal,
+                array(0L),
+                (offsets, subtotal) -> array_append(offsets, element_at(offsets, -1) + subtotal))
+            FROM (SELECT _range, sum({measure}) AS subtotal FROM ({ranged}) GROUP BY _range)"""
+        in_range = f"sum({measure}) OVER (PARTITION BY _range ORDER BY {sort_key} ROWS UNBOUNDED PRECEDING)"
+        return f"({offsets})[_range] + {in_range} AS {name}"
+
+    added = ", ".join(running_total(name, measure) for name, measure in totals.items())
+    return f"SELECT {added}, * EXCEPT (_key, _cuts, _range) FROM ({ranged})"
+
+
+def numbered_sql(spark: SparkSession, relation: str, order: Sequence[str], name: str) -> str:
+    """A SELECT that numbers the rows of ``relation`` from 1, as ``row_number()`` over ``order`` would."""
+    return running_totals_sql(spark, relation, order, {name: "1"})
+
+
+def running_totals(df: DataFrame, order: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+    """``running_totals_sql`` for a DataFrame, which is read three times and must not change meanwhile."""
+    spark = df.sparkSession
+    return spark.sql(running_totals_sql(spark, "{rows}", order, totals), rows=df)
+
+
+def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Put a gapless 64-bit number from 1 in front of each row."""
+    return running_totals(df, order, {name: "1"})

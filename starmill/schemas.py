@@ -185,4 +185,4 @@ FACT_SALES = TableSpec(
         price=LONG,
     ),
 )
-GOLD = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)
+GOLD = {spec.name: spec for spec in (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)}

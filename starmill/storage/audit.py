@@ -54,6 +54,8 @@ class AuditLog:
     def begin(self, batch: Batch) -> None:
         """Note ``batch`` as the one that a restart continues."""
         last = filesystem.read_last_record(self.spark, self._batches)
+        if last and last["id"] == batch.id:
+            return
         record = {"number": last["number"] + 1 if last else 1, "id": batch.id, "time": batch.time.isoformat()}
         filesystem.write_record(self.spark, f"{self._batches}/{record['number']:010d}.json", record)
 

@@ -1,4 +1,4 @@
-"""Small JSON records on any file system that Spark can reach (HDFS, object stores, local disk)."""
+"""Folders and small JSON records on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
 from __future__ import annotations
 
@@ -38,6 +38,15 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(path) or ()]
 
 
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a new, uniquely named folder in ``parent`` that is removed when the application ends."""
+    location = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return location
+
+
 def write_record(spark: SparkSession, location: str, record: dict[str, Any]) -> None:
     """Create a JSON file that readers see either whole or not at all."""
     system, target = _resolve(spark, location)

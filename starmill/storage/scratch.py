@@ -3,30 +3,37 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
+from functools import partial
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_choosing_folder = Lock()
+from starmill.session import concurrently
+from starmill.storage import filesystem
+
+_own_folders: dict[str, str] = {}
+_making_folder = Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    with _choosing_folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if folder:
-            return folder
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starmill-"))
-        return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, grouped by application so that it can be expired later."""
-    return f"{_shared_folder(spark).rstrip('/')}/starmill/{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+    """An unused path below the shared folder. It lasts until the application ends."""
+    shared = _shared_folder(spark)
+    with _making_folder:
+        if shared not in _own_folders:
+            _own_folders[shared] = filesystem.make_temporary_folder(spark, shared, "starmill")
+    return f"{_own_folders[shared]}/{label}-{uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -41,6 +48,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_all(spark: SparkSession, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``materialize`` for several DataFrames, side by side."""
+    stored = concurrently(spark, (partial(materialize, df) for df in frames.values()))
+    return dict(zip(frames, stored, strict=True))
+
+
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and also return the number of rows, counted during the write."""
     written = Observation()

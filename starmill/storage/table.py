@@ -31,6 +31,7 @@ class Version:
     number: int = 0
     paths: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
+    columns: str = ""
 
 
 @dataclass(frozen=True)
@@ -61,10 +62,14 @@ class Table:
         self._on_publish = on_publish
 
     def current(self) -> Version:
-        """The latest version; number 0 if the table was never created."""
+        """The latest version; number 0 if the table was never written."""
         record = filesystem.read_last_record(self.spark, f"{self.location}/_versions")
         return Version(**record) if record else Version()
 
+    def exists(self) -> bool:
+        """Whether a version has been published."""
+        return self.current().number > 0
+
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
         """The rows of the latest version, or of the given folders and files."""
         paths = self.current().paths if paths is None else paths
@@ -76,11 +81,6 @@ class Table:
         rows = select(self.read().withColumn("_file", F.col("_metadata.file_path")))
         return sorted(_relative(row._file) for row in rows.select("_file").distinct().collect())
 
-    def create(self) -> None:
-        """Publish the table without rows, unless it exists."""
-        if not self.current().number:
-            self.publish([], {})
-
     def stage(self, df: DataFrame, apart: Column | None = None) -> Staged:
         """Write the declared columns of ``df`` without publishing them.
 
@@ -101,7 +101,8 @@ class Table:
 
     def publish(self, paths: Iterable[str], marks: Marks, after: Version | None = None) -> None:
         """Make ``paths`` the table; fails if the table has moved on since version ``after``."""
-        version = Version((after or self.current()).number + 1, list(paths), dict(marks))
+        columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in self.schema)
+        version = Version((after or self.current()).number + 1, list(paths), dict(marks), columns)
         filesystem.write_record(self.spark, f"{self.location}/_versions/{version.number:010d}.json", asdict(version))
         if self._on_publish:
             self._on_publish(version)
@@ -112,19 +113,24 @@ class Table:
         self.publish(paths, marks or {})
         return self.read(paths)
 
-    def append(self, df: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows, and set ``marks`` beside the existing ones."""
-        self.rewrite([], df, marks)
+    def append(self, df: DataFrame, marks: Marks | None = None) -> DataFrame:
+        """Add rows, set ``marks`` beside the existing ones, and return the added rows."""
+        return self.rewrite([], df, marks)
 
-    def rewrite(self, files: Sequence[str], df: DataFrame, marks: Marks | None = None, apart: Column | None = None) -> None:
-        """Exchange ``files`` for the rows of ``df``. All other files stay as they are."""
+    def rewrite(
+        self, files: Sequence[str], df: DataFrame, marks: Marks | None = None, apart: Column | None = None
+    ) -> DataFrame:
+        """Exchange ``files`` for the rows of ``df`` and return these. All other files stay as they are."""
         before = self.current()
-        kept = before.paths
-        if files:
-            kept = sorted({_relative(file) for file in self.read(kept).inputFiles()} - set(files))
         staged = self.stage(df, apart)
-        paths = [*kept, staged.path] if staged.rows else kept
+        # A folder that loses files is from now on listed file by file.
+        split = {file.partition("/")[0] for file in files} & set(before.paths)
+        listed = {_relative(file) for file in self.read(sorted(split)).inputFiles()} if split else set()
+        paths = sorted({*before.paths, *listed} - split - set(files))
+        if staged.rows or not paths:
+            paths.append(staged.path)
         self.publish(paths, {**before.marks, **(marks or {})}, after=before)
+        return self.read([staged.path])
 
     def compact(self) -> None:
         """Rewrite the many small files that merges and streams leave into few large ones."""

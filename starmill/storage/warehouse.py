@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starmill.frames import Layer, LazyLayer
 from starmill.schemas import TableSpec
@@ -41,7 +42,7 @@ class Warehouse:
         return Table(self.spark, self._folder(spec), spec.schema, on_publish)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The current rows of a table, which must have been created."""
+        """The current rows of a table, which must have been loaded."""
         table = self.table(spec)
         version = table.current()
         if not version.number:
@@ -52,9 +53,9 @@ class Warehouse:
         """The stored tables of a layer by name."""
         return LazyLayer(specs, lambda name: self.read(specs[name]))
 
-    def has(self, spec: TableSpec) -> bool:
-        """Whether the table has been created."""
-        return self.table(spec).current().number > 0
+    def has_layer(self, specs: Mapping[str, TableSpec]) -> bool:
+        """Whether all tables of a layer have been loaded."""
+        return all(self.table(spec).exists() for spec in specs.values())
 
     def schema_name(self, layer: str) -> str:
         """The catalog schema of ``layer``, which is created if it is missing."""
@@ -64,30 +65,41 @@ class Warehouse:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_sql_text(f'{self.location}/{layer}')}")
         return name
 
-    def register(self, specs: Iterable[TableSpec]) -> None:
-        """Enter existing tables in the catalog, as a session without a lasting metastore must."""
-        for spec in specs:
-            version = self.table(spec).current()
-            if version.number:
-                self._register(spec, version)
+    def tables(self) -> Iterator[TableSpec]:
+        """All stored tables, with the columns that they were last written with."""
+        for layer in filesystem.list_names(self.spark, f"{self.location}/[a-z]*"):
+            for name in filesystem.list_names(self.spark, f"{self.location}/{layer}/[a-z]*"):
+                version = self.table(TableSpec(layer, name, StructType())).current()
+                if version.number:
+                    yield TableSpec(layer, name, StructType.fromDDL(version.columns))
+
+    def register_tables(self, specs: Iterable[TableSpec] | None = None) -> None:
+        """Enter stored tables, by default all, in the catalog, as a session without a lasting metastore must."""
+        for spec in specs or self.tables():
+            self._register(spec, self.table(spec).current())
 
     def _folder(self, spec: TableSpec) -> str:
         return f"{self.location}/{spec.layer}/{spec.name}"
 
     def _register(self, spec: TableSpec, version: Version) -> None:
-        name = f"{self.schema_name(spec.layer)}.{spec.name}"
-        paths = version.paths or ["empty"]
-        pattern = paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}"
-        location = _sql_text(f"{self._folder(spec)}/{pattern}")
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        else:
-            fields = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in spec.schema)
-            self.spark.sql(
-                f"CREATE TABLE {name} ({fields}) USING parquet OPTIONS (recursiveFileLookup true) LOCATION {location}"
-            )
-
-
-def open_warehouse(spark: SparkSession, warehouse: Warehouse | str | None) -> Warehouse:
+        """Point an external table of the catalog at the files of ``version``."""
+        spark, name = self.spark, f"{self.schema_name(spec.layer)}.{spec.name}"
+        pattern = version.paths[0] if len(version.paths) == 1 else "{" + ",".join(version.paths) + "}"
+        location = f"LOCATION {_sql_text(f'{self._folder(spec)}/{pattern}')}"
+        if not spark.catalog.tableExists(name):
+            spark.sql(f"CREATE TABLE {name} ({version.columns}) USING parquet OPTIONS (recursiveFileLookup true) {location}")
+            return
+        spark.sql(f"ALTER TABLE {name} SET {location}")
+        known = spark.table(name).columns
+        for column in spec.schema:
+            if column.name not in known:
+                spark.sql(f"ALTER TABLE {name} ADD COLUMN {column.name} {column.dataType.simpleString()}")
+
+
+# What jobs write to: a warehouse, its location, or nothing for a throwaway one.
+Target = Warehouse | str | None
+
+
+def open_warehouse(spark: SparkSession, warehouse: Target) -> Warehouse:
     """``warehouse`` itself, the one at that location, or a new one in scratch space."""
     return warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, warehouse)
