@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 from contextlib import contextmanager
+from itertools import count, groupby
+from operator import itemgetter
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmill import crosscheck
 from starmill.schemas import FEED_SCHEMAS, FEEDS, FILE_LINES, FILE_LINES_SCHEMA, SOURCE_SCHEMAS
+from starmill.storage.table import Table
 
 SCHEMAS = {**SOURCE_SCHEMAS, **{FEEDS[table]: FEED_SCHEMAS[table] for table in FEEDS}, FILE_LINES: FILE_LINES_SCHEMA}
 
@@ -52,6 +56,19 @@ def write_source(folder, **tables):
     return str(folder)
 
 
+def write_text(path, lines):
+    """Write a text file with a line feed after each line."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+
+def write_files(folder, lines):
+    """Write rows of the stored-lines table as real text files."""
+    for name, rows in groupby(sorted(lines), key=itemgetter(0)):
+        write_text(Path(folder) / name, [text for *_, text in rows])
+    return str(folder)
+
+
 def connect(folder):
     """A DuckDB connection with the tables of a source folder as views."""
     connection = duckdb.connect()
@@ -108,6 +125,20 @@ def edit_distance(a, b):
     return costs[-1]
 
 
+@contextmanager
+def failing_publish(spec, after=0):
+    """Let a table be published ``after`` times, and then make that fail as if the job had been stopped."""
+    publish, attempts = Table.publish, count()
+
+    def unreliable(table, *args, **kwargs):
+        if table.location.endswith(f"/{spec.layer}/{spec.name}") and next(attempts) >= after:
+            raise OSError("stopped for the test")
+        publish(table, *args, **kwargs)
+
+    with mock.patch.object(Table, "publish", unreliable):
+        yield
+
+
 @contextmanager
 def settings(spark, options):
     """Change session settings for a while."""
