@@ -91,5 +91,6 @@ def backfill_late_customers(
         keyed = lookup(lines, {"customer_id": keys.read().select("customer_id", "customer_key")})
         fact.replace(keyed.withColumn("backfilled", F.lit(False)), apart=_is_waiting())
     apply_extracts(keys, read_feed(spark, source, CUSTOMERS), add_customer_keys, through)
-    backfill_keys(fact, keys.read())
+    # The fact already has the keys of the initial load, which are most of the key table.
+    backfill_keys(fact, keys.read().where(F.col("first_extract_dt") <= F.lit(through or date.max)))
     return fact.read()

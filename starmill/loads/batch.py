@@ -55,16 +55,13 @@ class BatchLoad:
     def write(self, spec: TableSpec, plan: Plan, one_row_per: DataFrame | None = None) -> Written:
         """Write a table's new contents; they must have as many rows as ``one_row_per``, if that is given."""
         started = time.monotonic()
-        try:
+        with self._failure_audited(spec):
             tasks = [lambda: self.warehouse.table(spec).stage(plan())]
             if one_row_per is not None:
                 tasks.append(one_row_per.count)
             staged, *expected = concurrently(self.warehouse.spark, tasks)
             if expected and staged.rows != expected[0]:
                 raise ValueError(f"{expected[0]} rows went in, but {staged.rows} came out")
-        except Exception as error:
-            self.warehouse.audit.record(self.batch, spec.layer, spec.name, time.monotonic() - started, error=error)
-            raise LoadFailed(spec, self.batch) from error
         return Written(spec, staged, time.monotonic() - started)
 
     def read(self, written: Written) -> DataFrame:
@@ -74,7 +71,8 @@ class BatchLoad:
     def publish(self, written: Written) -> None:
         """Make the new contents the table."""
         spec = written.spec
-        self.warehouse.table(spec).publish([written.staged.path], {_BATCH: self.batch.id})
+        with self._failure_audited(spec):
+            self.warehouse.table(spec).publish([written.staged.path], {_BATCH: self.batch.id})
         self.warehouse.audit.record(self.batch, spec.layer, spec.name, written.seconds, written.staged.rows)
 
     def replace(self, spec: TableSpec, plan: Plan) -> None:
@@ -96,3 +94,12 @@ class BatchLoad:
             self.warehouse.audit.record(self.batch, name, None, time.monotonic() - started, error=error)
             raise
         self.warehouse.audit.record(self.batch, name, None, time.monotonic() - started)
+
+    @contextmanager
+    def _failure_audited(self, spec: TableSpec) -> Iterator[None]:
+        started = time.monotonic()
+        try:
+            yield
+        except Exception as error:
+            self.warehouse.audit.record(self.batch, spec.layer, spec.name, time.monotonic() - started, error=error)
+            raise LoadFailed(spec, self.batch) from error

@@ -12,7 +12,10 @@ from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, FEEDS, FILE_LI
 
 CUSTOMER_IDS = [-(2**63), -3, 0, *range(1, 25), 29449, 2**40, 2**63 - 1]
 LATE_CUSTOMER_IDS = [-7, 30, 31, 32, 2**41]
-NAMES = ["Ann", "ann", "Anne", "Nan", " Ann", "Ann ", "Ann\t", "Änn", "Anna ", "Ａ", "\U0001d400", "n/a", "", "  "]
+NAMES = [
+    *("Ann", "ann", "Anne", "Nan", " Ann", "Ann ", "Ann\t", "Änn", "Anna\u00a0"),
+    *("\uff21", "\U0001d400", "n/a", "", "  "),
+]
 CATEGORY_IDS = ["AA-BB", "aa-bb", "AA_BB", "CC-DD", "EE-FF", "ZZ-ZZ"]
 PRODUCT_NUMBERS = [*(f"P-{number}" for number in range(14)), "p-1", "P-2 ", " P-3", ""]
 EXTRACTS = [date(2025, 4, 6) + timedelta(weeks=week) for week in range(4)]
@@ -99,7 +102,7 @@ class _Draw(random.Random):
         return ",".join(fields) + self.choice(["", "", "\r"])
 
     def file(self, table, name, rows, spoilt):
-        lines = ["﻿ANY,HEADER", *(self.line(row, spoilt) for row in rows)]
+        lines = ["\ufeffANY,HEADER", *(self.line(row, spoilt) for row in rows)]
         return [(f"{table}/{name}.csv", table, number, text) for number, text in enumerate(lines, 1)]
 
 

@@ -53,7 +53,7 @@ def test_repairs_truncate_toward_zero_and_never_overflow(spark):
 
 
 def test_keys_fold_case_and_trailing_spaces_only(spark):
-    keys = {"aw1  ": "AW1", " aw1": " AW1", "aw1\t": "AW1\t", "é ": "É ", "  ": "", None: None}
+    keys = {"aw1  ": "AW1", " aw1": " AW1", "aw1\t": "AW1\t", "é\u00a0": "É\u00a0", "  ": "", None: None}
     assert apply(spark, fold_key("v"), keys) == list(keys.values())
     assert apply(spark, F.expr(fold_key_sql("v")), keys) == list(keys.values())
 
