@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or query a warehouse in SQL."""
+"""The command line: run jobs, query a warehouse in SQL, and look after its tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmill.jobs import JOBS
 from starmill.loads.views import define_gold_views
@@ -18,6 +20,7 @@ from starmill.plans.layers import Source
 from starmill.schemas import SILVER
 from starmill.session import build_session
 from starmill.storage.audit import Batch
+from starmill.storage.table import Table
 from starmill.storage.warehouse import Warehouse
 
 CHECKS_FAILED = 3
@@ -27,33 +30,7 @@ _READERS = {int: int, float: float, date: date.fromisoformat}
 
 
 class UsageError(Exception):
-    """The arguments do not fit the job."""
-
-
-def _parser() -> argparse.ArgumentParser:
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print (default: 20)")
-    result.add_argument("--output", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
-
-    parser = argparse.ArgumentParser(prog="starmill", description="A bronze, silver and gold sales warehouse.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe all jobs")
-
-    run = commands.add_parser("run", parents=[result], help="run a job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--source", metavar="FOLDER", help="delivered files or source tables (default: the warehouse)")
-    run.add_argument("--warehouse", metavar="FOLDER", help="where tables are kept (default: a throwaway folder)")
-    run.add_argument("--catalog-prefix", metavar="TEXT", help="keep tables in the catalog as TEXT<layer>.<table>")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-    run.add_argument("--strict", action="store_true", help=f"exit with {CHECKS_FAILED} if a check has not passed")
-    batch = run.add_mutually_exclusive_group()
-    batch.add_argument("--time", type=datetime.fromisoformat, help="the batch's time and as-of date (default: now)")
-    batch.add_argument("--restart", action="store_true", help="go on with the warehouse's last batch")
-
-    sql = commands.add_parser("sql", parents=[result], help="query a warehouse's tables as <layer>.<table>")
-    sql.add_argument("query")
-    sql.add_argument("--warehouse", metavar="FOLDER", required=True)
-    return parser
+    """The arguments do not fit the command."""
 
 
 def _parameter(setting: str, types: dict[str, Any]) -> tuple[str, Any]:
@@ -81,45 +58,119 @@ def _batch(args: argparse.Namespace, warehouse: Warehouse) -> Batch:
     return last
 
 
-def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _stored_tables(args: argparse.Namespace) -> dict[str, Table]:
+    warehouse = Warehouse(build_session(), args.warehouse, args.catalog_prefix)
+    tables = {f"{spec.layer}.{spec.name}": warehouse.table(spec) for spec in warehouse.tables()}
+    if not tables:
+        raise UsageError(f"there are no tables in {warehouse.location}")
+    return tables
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Print the first rows of ``result``, after storing all of them if that was asked for."""
+    if args.output:
+        result.write.parquet(args.output)
+        result = result.sparkSession.read.schema(result.schema).parquet(args.output)
+    result.show(args.show, truncate=False)
+    return result
+
+
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name:31}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+
+
+def _run_job(args: argparse.Namespace) -> int:
     job = JOBS[args.job]
     types = typing.get_type_hints(job)
     if not args.source and not (args.warehouse and types.get("source") == Source):
         raise UsageError(f"{args.job} needs --source")
     settings = dict(_parameter(setting, types) for setting in args.set)
+
+    spark = build_session(f"starmill {args.job}")
     warehouse = Warehouse(spark, args.warehouse, args.catalog_prefix)
     batch = _batch(args, warehouse)
-    context = {"warehouse": warehouse, "batch": batch, "as_of": batch.as_of}
-    return job(spark, args.source or warehouse, **{name: context[name] for name in context if name in types} | settings)
+    offered = {"warehouse": warehouse, "batch": batch, "as_of": batch.as_of}
+    arguments = {name: value for name, value in offered.items() if name in types} | settings
+    result = _deliver(job(spark, args.source or warehouse, **arguments), args)
+    has_failed = args.strict and "passed" in result.columns and not result.where("NOT passed").isEmpty()
+    return CHECKS_FAILED if has_failed else 0
 
 
-def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    warehouse = Warehouse(spark, args.warehouse, catalog_prefix="")
+def _run_query(args: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), args.warehouse, args.catalog_prefix or "")
     warehouse.register_tables()
     if warehouse.has_layer(SILVER):
         define_gold_views(warehouse)
-    return spark.sql(args.query)
+    _deliver(warehouse.spark.sql(args.query), args)
+
+
+def _show_audit(args: argparse.Namespace) -> None:
+    _deliver(Warehouse(build_session(), args.warehouse).audit.read().orderBy(F.desc("finished_at")), args)
+
+
+def _list_tables(args: argparse.Namespace) -> None:
+    for name, table in _stored_tables(args).items():
+        if args.unused:
+            for folder in table.unused_folders():
+                print(folder)
+        else:
+            print(f"{name:32} version {table.current().number:<6} {len(table.read().inputFiles())} files")
+
+
+def _compact_table(args: argparse.Namespace) -> None:
+    tables = _stored_tables(args)
+    if args.table not in tables:
+        raise UsageError(f"no table {args.table}; the warehouse has: {', '.join(tables)}")
+    tables[args.table].compact()
+
+
+def _parser() -> argparse.ArgumentParser:
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print (default: 20)")
+    result.add_argument("--output", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
+    catalog = argparse.ArgumentParser(add_help=False)
+    catalog.add_argument("--catalog-prefix", metavar="TEXT", help="keep tables in the catalog as TEXT<layer>.<table>")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", metavar="FOLDER", required=True, help="where the tables are kept")
+
+    parser = argparse.ArgumentParser(prog="starmill", description="A bronze, silver and gold sales warehouse.")
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+
+    def command(name: str, handler: Any, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=summary)
+        added.set_defaults(handler=handler)
+        return added
+
+    command("list", _list_jobs, "name and describe all jobs")
+
+    run = command("run", _run_job, "run a job", result, catalog)
+    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("--source", metavar="FOLDER", help="delivered files or source tables (default: the warehouse)")
+    run.add_argument("--warehouse", metavar="FOLDER", help="where tables are kept (default: a throwaway folder)")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    run.add_argument("--strict", action="store_true", help=f"exit with {CHECKS_FAILED} if a check has not passed")
+    batch = run.add_mutually_exclusive_group()
+    batch.add_argument("--time", type=datetime.fromisoformat, help="the batch's time and as-of date (default: now)")
+    batch.add_argument("--restart", action="store_true", help="go on with the warehouse's last batch")
+
+    sql = command("sql", _run_query, "query a warehouse's tables as <layer>.<table>", stored, result, catalog)
+    sql.add_argument("query")
+    command("audit", _show_audit, "show what the loads wrote, newest first", stored, result)
+    tables = command("tables", _list_tables, "list a warehouse's tables", stored, catalog)
+    tables.add_argument("--unused", action="store_true", help="list the data folders that no table needs any more")
+    compact = command("compact", _compact_table, "merge a table's small files", stored, catalog)
+    compact.add_argument("table", metavar="LAYER.TABLE")
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out one command and return the exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
-        return 0
-
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starmill").setLevel(logging.INFO)
-    spark = build_session()
     try:
-        result = _run_job(spark, args) if args.command == "run" else _run_query(spark, args)
-    except (UsageError, FileNotFoundError) as error:
+        return args.handler(args) or 0
+    except (UsageError, FileNotFoundError, AnalysisException) as error:
         parser.error(str(error))
-    if args.output:
-        result.write.parquet(args.output)
-        result = spark.read.schema(result.schema).parquet(args.output)
-    result.show(args.show, truncate=False)
-    is_gate = args.command == "run" and args.strict and "passed" in result.columns
-    return CHECKS_FAILED if is_gate and not result.where("NOT passed").isEmpty() else 0

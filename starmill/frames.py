@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,9 +35,9 @@ class LazyLayer(Mapping[str, DataFrame]):
         return len(self._names)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
     """All rows of ``frames``, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda rows, more: rows.unionByName(more, allow_missing_columns), frames)
 
 
 def labelled(df: DataFrame, **labels: str) -> DataFrame:
@@ -45,6 +45,15 @@ def labelled(df: DataFrame, **labels: str) -> DataFrame:
     return df.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df.withColumn(name, value)`` for a long expression that is filtered on afterwards.
+
+    Spark would copy a plain column's expression into the filter. That computes it twice, and can make the
+    generated method too long for the JVM to compile. The output of a generator is never copied.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """One or more local rows as a DataFrame whose size Spark knows and that needs no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -9,24 +9,36 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import divide
 
+# Days of January to December in a common year.
+_MONTH_LENGTHS = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
+
 
 def _has_eight_digits(number: Column) -> Column:
     return number.between(10_000_000, 99_999_999)
 
 
+def _year_month_day(number: Column) -> tuple[Column, Column, Column]:
+    return divide(number, 10_000), divide(number, 100) % 100, number % 100
+
+
+def _names_a_day(number: Column) -> Column:
+    year, month, day = _year_month_day(number)
+    month_length = F.get(F.lit([0, *_MONTH_LENGTHS]), month.cast("int"))
+    is_leap_year = year % F.when(year % 100 == 0, 400).otherwise(4) == 0
+    return _has_eight_digits(number) & (day.between(1, month_length) | ((number % 10_000 == 229) & is_leap_year))
+
+
 def decode_int_date(number: Column) -> Column:
     """The day that an eight-digit yyyymmdd number names, or null.
 
     Arithmetic is several times faster than parsing the digits as text, and nothing throws.
     """
-    year, month, day = divide(number, 10_000), divide(number, 100) % 100, number % 100
-    first = F.when(_has_eight_digits(number) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
-    return F.when((day > 0) & ((day <= 28) | (day <= F.dayofmonth(F.last_day(first)))), F.date_add(first, day - 1))
+    return F.when(_names_a_day(number), F.make_date(*_year_month_day(number)))
 
 
 def is_bad_int_date(number: Column) -> Column:
     """Whether there is a number, but it names no day."""
-    return number.isNotNull() & decode_int_date(number).isNull()
+    return number.isNotNull() & ~_names_a_day(number).eqNullSafe(True)
 
 
 def int_date_problem(number: Column) -> Column:

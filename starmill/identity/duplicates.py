@@ -14,11 +14,11 @@ from starmill.schemas import CUSTOMERS
 
 def duplicate_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of customers with one birth date whose names, in upper case, differ by at most one character."""
-    people = open_layers(spark, source).dim_customers.selectExpr(
-        "customer_id", "birth_date", "upper(first_name) AS first_name", "upper(last_name) AS last_name"
-    )
+    names = ["first_name", "last_name"]
+    customers = open_layers(spark, source).dim_customers("customer_id", "birth_date", *names)
+    people = customers.withColumns({name: F.upper(name) for name in names})
     named = people.where("birth_date IS NOT NULL AND first_name != '' AND last_name != ''")
-    pairs = near_matches(named, "customer_id", exact=["birth_date"], spelled=["first_name", "last_name"])
+    pairs = near_matches(named, "customer_id", exact=["birth_date"], spelled=names)
     return pairs.selectExpr("id_a AS customer_id", "id_b AS other_id", "birth_date", "distance")
 
 

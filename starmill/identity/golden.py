@@ -47,7 +47,7 @@ GOLDEN_CUSTOMERS = TableSpec(
 def repaired_number(key: Column | str) -> Column:
     """A customer number in upper case, without separators, blanks or any number of ERP prefixes."""
     bare = F.regexp_replace(F.upper(key), "[^A-Z0-9]+", "")
-    return F.regexp_substr(F.regexp_replace(bare, f"^(?:{ERP_PREFIX})+", ""), F.lit(".+"))
+    return F.regexp_replace(bare, f"^(?:{ERP_PREFIX})+", "")
 
 
 def _comparable(name: str) -> Column:
@@ -65,7 +65,7 @@ def customer_profiles(records: DataFrame, demographics: DataFrame, locations: Da
     values = standardize_customers(records.where("cst_id IS NOT NULL")).select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_create_date").alias("day"),
-        repaired_number("cst_key").alias("customer_number"),
+        F.nullif(repaired_number("cst_key"), F.lit("")).alias("customer_number"),
         F.nullif("cst_firstname", F.lit("")).alias("first_name"),
         F.nullif("cst_lastname", F.lit("")).alias("last_name"),
         known(F.col("cst_marital_status")).alias("marital_status"),

@@ -93,7 +93,7 @@ def compare_customer_builds(spark: SparkSession, source: str) -> DataFrame:
     bronze = read_source_tables(spark, source)
     records = bronze[CUSTOMERS].unionByName(read_feed(spark, source, CUSTOMERS).drop(EXTRACT_DATE))
     extended = {CUSTOMERS: records, DEMOGRAPHICS: bronze[DEMOGRAPHICS], LOCATIONS: bronze[LOCATIONS]}
-    return dimension_changes(Layers(bronze).dim_customers, Layers(extended).dim_customers)
+    return dimension_changes(Layers(bronze).dim_customers(), Layers(extended).dim_customers())
 
 
 def customer_versions(raw: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def apply_extracts(table: Table, feed: DataFrame, merge: Merge, through: date |
         return
     if applied and due[0] < applied[-1]:
         raise ValueError(f"extract {due[0]} came after {applied[-1]} was applied; reload {table.location}")
-    merge(table, feed.where(F.col(EXTRACT_DATE) >= F.lit(date.fromisoformat(due[0]))), {APPLIED_EXTRACTS: applied + due})
+    extracts = feed.where(F.col(EXTRACT_DATE) >= F.lit(date.fromisoformat(due[0])))
+    merge(table, extracts, {APPLIED_EXTRACTS: applied + due})
 
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, marks: Marks) -> None:

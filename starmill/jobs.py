@@ -15,11 +15,13 @@ from starmill.incremental.customers import build_customer_history, compare_custo
 from starmill.incremental.keys import assign_stable_keys, backfill_late_customers
 from starmill.incremental.products import merge_product_history
 from starmill.incremental.sales import reprocess_sales, upsert_orders
+from starmill.incremental.update import update_warehouse
 from starmill.loads import bronze, gold, refresh, silver, views
 from starmill.models.forecast import forecast_revenue
 from starmill.models.repeat_purchase import score_repeat_purchases
 from starmill.models.segments import segment_customers
-from starmill.quality import browse, links, profile, reconciliation, sales, star, suites, values
+from starmill.quality import browse, consistency, links, profile, reconciliation, sales, star, suites, values
+from starmill.quality.deliveries import unexpected_headers
 from starmill.reports import customers, estimates, fulfilment, products, revenue
 from starmill.streaming.customers import track_latest_customers
 from starmill.streaming.files import ingest_sales_files
@@ -65,22 +67,31 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "check_unknown_customers": links.unknown_customers,
     "check_orphan_locations": links.orphan_locations,
     "check_unused_categories": links.unused_categories,
+    "check_unlisted_categories": links.unlisted_categories,
     "check_references_strict": links.not_in_counts,
     "check_key_alignment": links.key_alignment,
     "check_join_fanout": links.join_fanout,
     "check_gender_precedence": star.gender_disagreements,
     "check_star_orphans": star.star_orphans,
+    "check_repeated_lines": consistency.repeated_lines,
+    "check_mixed_orders": consistency.mixed_orders,
+    "check_erp_conflicts": consistency.erp_conflicts,
+    "check_early_sales": consistency.early_sales,
+    "check_file_headers": unexpected_headers,
     "layer_reconciliation": reconciliation.reconcile_layers,
     "cleaning_impact": reconciliation.cleaning_impact,
     "approx_column_profile": profile.column_profile,
     "approx_heavy_keys": profile.heavy_keys,
     "customer_lookup": browse.trace_customer,
     "gold_preview": browse.preview_fact,
+    "dim_customers_preview": browse.preview_customers,
+    "dim_products_preview": browse.preview_products,
     # Customer identity
     "customer_duplicate_candidates": duplicate_candidates,
     "customer_identity_groups": identity_groups,
     "customer_golden_records": build_golden_records,
     # Incremental loads
+    "warehouse_update": update_warehouse,
     "customer_upsert": upsert_customers,
     "product_history_merge": merge_product_history,
     "sales_order_upsert": upsert_orders,

@@ -9,18 +9,7 @@ from starmill.loads.batch import BatchLoad, Written
 from starmill.operators.joins import lookup
 from starmill.plans import gold
 from starmill.plans.layers import Layers, Source, open_layers
-from starmill.schemas import (
-    CATEGORIES,
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    DIM_CUSTOMERS,
-    DIM_PRODUCTS,
-    FACT_SALES,
-    GOLD,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
-)
+from starmill.schemas import CUSTOMERS, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD, PRODUCTS, SALES
 from starmill.session import concurrently
 from starmill.storage.audit import Batch
 from starmill.storage.warehouse import Target, open_warehouse
@@ -32,29 +21,16 @@ _PRODUCT_COLUMNS = ("product_key", "product_number", "category", "subcategory",
 
 
 def _write_customers(load: BatchLoad, silver: Layer) -> Written:
-    customers = silver[CUSTOMERS]
-    return load.write(
-        DIM_CUSTOMERS,
-        lambda: gold.dim_customers(customers, silver[DEMOGRAPHICS], silver[LOCATIONS]),
-        one_row_per=customers,
-    )
+    return load.write(DIM_CUSTOMERS, lambda: gold.dim_customers(silver), one_row_per=silver[CUSTOMERS])
 
 
 def _write_products(load: BatchLoad, silver: Layer) -> Written:
-    products = silver[PRODUCTS]
-    return load.write(
-        DIM_PRODUCTS,
-        lambda: gold.dim_products(products, silver[CATEGORIES]),
-        one_row_per=products.where(gold.IS_CURRENT_VERSION),
-    )
+    current = silver[PRODUCTS].where(gold.IS_CURRENT_VERSION)
+    return load.write(DIM_PRODUCTS, lambda: gold.dim_products(silver), one_row_per=current)
 
 
-def _write_fact(load: BatchLoad, sales: DataFrame, customers: DataFrame, products: DataFrame) -> Written:
-    return load.write(
-        FACT_SALES,
-        lambda: gold.fact_sales(sales, gold.key_lookups(customers, products)),
-        one_row_per=sales,
-    )
+def _write_fact(load: BatchLoad, sales: DataFrame, keys: dict[str, DataFrame]) -> Written:
+    return load.write(FACT_SALES, lambda: gold.fact_sales(sales, keys), one_row_per=sales)
 
 
 def write_gold(load: BatchLoad, silver: Layer) -> None:
@@ -68,7 +44,7 @@ def write_gold(load: BatchLoad, silver: Layer) -> None:
         customers, products = concurrently(
             load.warehouse.spark, [lambda: _write_customers(load, silver), lambda: _write_products(load, silver)]
         )
-        fact = _write_fact(load, silver[SALES], load.read(customers), load.read(products))
+        fact = _write_fact(load, silver[SALES], gold.key_lookups(load.read(customers), load.read(products)))
         for written in (customers, products, fact):
             load.publish(written)
 
@@ -113,5 +89,5 @@ def publish_fact_sales(
 ) -> DataFrame:
     """Publish only the fact: every cleaned sales line with the keys of the dimensions of ``source``."""
     load, layers = _start(spark, source, warehouse, batch)
-    load.publish(_write_fact(load, layers.silver[SALES], layers.dim_customers, layers.dim_products))
+    load.publish(_write_fact(load, layers.silver[SALES], layers.surrogate_keys()))
     return load.warehouse.read(FACT_SALES)

@@ -11,8 +11,8 @@ from starmill.frames import labelled
 from starmill.functions.numbers import total
 from starmill.loads.batch import BatchLoad
 from starmill.loads.silver import write_silver
-from starmill.plans import gold
-from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, EXTRACT_DATE, GOLD, LOCATIONS, PRODUCTS, SALES, SILVER
+from starmill.plans.views import gold_view_statements
+from starmill.schemas import CUSTOMERS, EXTRACT_DATE, SILVER
 from starmill.sources.tables import read_feed, read_source_tables
 from starmill.storage.audit import Batch
 from starmill.storage.scratch import materialize
@@ -27,15 +27,8 @@ def define_gold_views(warehouse: Warehouse) -> str:
     spark = warehouse.spark
     warehouse.register_tables(SILVER.values())
     silver_schema, view_schema = warehouse.schema_name("silver"), warehouse.schema_name(VIEW_LAYER)
-    silver = {table: f"{silver_schema}.{table}" for table in SILVER}
-    customers, products, fact = (f"{view_schema}.{name}" for name in GOLD)
-    views = {
-        customers: gold.dim_customers_sql(spark, silver[CUSTOMERS], silver[DEMOGRAPHICS], silver[LOCATIONS]),
-        products: gold.dim_products_sql(spark, silver[PRODUCTS], silver[CATEGORIES]),
-        fact: gold.fact_sales_sql(silver[SALES], customers, products),
-    }
-    for name, statement in views.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+    for name, statement in gold_view_statements(spark, silver_schema, view_schema).items():
+        spark.sql(f"CREATE OR REPLACE VIEW {view_schema}.{name} AS {statement}")
     return view_schema
 
 

@@ -43,12 +43,13 @@ def forecast_revenue(spark: SparkSession, source: Source, as_of: date = DEFAULT_
     same months and so share one 4 by 4 matrix; each fit is then just four sums.
     """
     lines = open_star(spark, source).lines_with(product=["category"]).where(F.col("order_date") < F.lit(as_of))
-    monthly = materialize(lines.groupBy("category", month_number("order_date").alias("month")).agg(total("sales").alias("y")))
+    by_month = lines.groupBy("category", month_number("order_date").alias("month"))
+    monthly = materialize(by_month.agg(total("sales").alias("revenue")))
     first, last = monthly.selectExpr("coalesce(min(month), 0)", "coalesce(max(month), 0)").first()
     months = last - first + 1
     terms = _terms(F.col("month") - (first + last) / 2)
 
-    moments = F.array(*(F.sum(F.col("y") * term) for term in terms)).alias("moments")
+    moments = F.array(*(F.sum(F.col("revenue") * term) for term in terms)).alias("moments")
     coefficients = F.array(*(_dot(F.col("moments"), row) for row in _inverse_gram_matrix(max(months, MIN_MONTHS))))
     fits = monthly.where(F.lit(months >= MIN_MONTHS)).groupBy("category").agg(moments).withColumn("fit", coefficients)
     return fits.withColumn("month", F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon)))).select(

@@ -26,7 +26,8 @@ def segment_customers(spark: SparkSession, source: Source, as_of: date = DEFAULT
     """
     buyers = materialize(rfm_measures(spark, source, as_of))
     logarithms = {f"{name}_z": F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES}
-    count, *spreads = buyers.agg(F.count("*"), *(F.array(F.avg(x), F.stddev_pop(x)) for x in logarithms.values())).first()
+    moments = (F.array(F.avg(value), F.stddev_pop(value)) for value in logarithms.values())
+    count, *spreads = buyers.agg(F.count("*"), *moments).first()
     coordinates = {
         name: (value - mean) / deviation if deviation else F.lit(0.0)
         for (name, value), (mean, deviation) in zip(logarithms.items(), spreads, strict=True)

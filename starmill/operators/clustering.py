@@ -17,12 +17,17 @@ def _nearest(coordinates: Sequence[str], centres: Centres) -> Column:
     """A struct of the squared ``distance`` to the nearest centre and its ``label``."""
 
     def option(label: int, centre: Sequence[float]) -> str:
-        distance = " + ".join(f"({name} - {at!r}D) * ({name} - {at!r}D)" for name, at in zip(coordinates, centre, strict=True))
+        gaps = (f"({name} - {position!r}D)" for name, position in zip(coordinates, centre, strict=True))
+        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
         return f"named_struct('distance', {distance}, 'label', {label})"
 
     return F.expr(f"array_min(array({', '.join(option(*entry) for entry in centres.items())}))")
 
 
+def _farthest_point(points: DataFrame, coordinates: Sequence[str], distance: Column) -> Sequence[float]:
+    return points.agg(F.max(F.struct(distance, F.array(*coordinates).alias("point")))["point"]).first()[0]
+
+
 def refine_clusters(
     points: DataFrame,
     coordinates: Sequence[str],
@@ -43,23 +48,22 @@ def refine_clusters(
     if not centres:
         return F.lit(0)
 
-    settled = None
+    # The labels whose means the centres are; None while there are no such labels.
+    labels = None
     for _ in range(max_passes):
         nearest = _nearest(coordinates, centres)
-        moved = F.lit(True) if settled is None else settled != F.col("nearest.label")
-        clusters = (
-            points.withColumn("nearest", nearest)
-            .groupBy("nearest.label")
-            .agg(mean, F.count("*").alias("size"), F.count_if(moved).alias("moved"), F.max("nearest.distance").alias("radius"))
-            .collect()
-        )
+        moved = F.lit(True) if labels is None else labels != F.col("nearest.label")
+        figures = [
+            F.count("*").alias("size"),
+            F.count_if(moved).alias("moved"),
+            F.max("nearest.distance").alias("radius"),
+        ]
+        clusters = points.withColumn("nearest", nearest).groupBy("nearest.label").agg(mean, *figures).collect()
         if sum(row.moved for row in clusters) <= tolerance * sum(row.size for row in clusters):
-            return settled
-        centres = {row.label: row.mean for row in sorted(clusters)}
-        settled = nearest["label"]
+            return labels
+
+        centres, labels = {row.label: row.mean for row in sorted(clusters)}, nearest["label"]
         unused = [label for label in range(k) if label not in centres]
         if unused and max(row.radius for row in clusters) > _NOISE:
-            outlier = F.max(F.struct(nearest["distance"], F.array(*coordinates).alias("point")))
-            centres[unused[0]] = points.agg(outlier).first()[0].point
-            settled = None
+            centres[unused[0]], labels = _farthest_point(points, coordinates, nearest["distance"]), None
     return _nearest(coordinates, centres)["label"]

@@ -17,7 +17,8 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 def _representatives(edges: DataFrame, step: int) -> DataFrame:
     """Each node with the one among itself and its neighbours that this step's hash puts first."""
     a_first = F.xxhash64(F.lit(step), "a") <= F.xxhash64(F.lit(step), "b")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("offer"))
+    offer = F.when(a_first, F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), offer.alias("offer"))
     return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(step), "offer")).alias("parent"))
 
 
@@ -58,4 +59,5 @@ def label_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def links_by_shared_key(df: DataFrame, node: str, key: str) -> DataFrame:
     """Links that tie together all nodes with the same non-null ``key``: each to the smallest of them."""
     hubs = df.groupBy(key).agg(F.min(node).alias("_hub"), F.max(node).alias("_last")).where("_hub < _last")
-    return lookup(df.select(node, key), {key: hubs.select(key, "_hub")}).where(F.col(node) != F.col("_hub")).select(node, "_hub")
+    links = lookup(df.select(node, key), {key: hubs.select(key, "_hub")}).select(node, "_hub")
+    return links.where(F.col(node) != F.col("_hub"))

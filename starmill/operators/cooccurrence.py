@@ -1,4 +1,8 @@
-"""Exact counts of the items that repeatedly share a basket."""
+"""Exact counts of the items that repeatedly share a basket.
+
+An ordinary basket is gathered into one short list, whose pairs are counted. A big basket, such as a
+catch-all order, is never gathered, and the largest ones are not expanded into pairs at all.
+"""
 
 from __future__ import annotations
 
@@ -6,81 +10,97 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import balanced_join, lookup
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, materialize_counted
 
+# A basket with more rows than this is big, and is cut into blocks of about this many items.
 BLOCK_SIZE = 256
 
 
-def _pair_counts(items: DataFrame, block_size: int) -> DataFrame:
-    """Count the baskets of each pair; ``items`` also has the ``size`` of each basket.
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
 
-    A basket is cut into blocks, and every two blocks meet in a group of their own, so that no group
-    holds much more than twice ``block_size`` items. Ordinary baskets are a single block.
-    """
-    blocks = F.ceil(F.col("size") / block_size)
-    placed = items.where("size > 1").select(
-        "basket",
-        "item",
-        F.pmod(F.xxhash64("item"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
-    )
-    tiles = placed.groupBy("basket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")).agg(
-        F.collect_list(F.struct("item", "block")).alias("members")
+
+def _for_both_items(per_item: DataFrame, name: str) -> dict[str, DataFrame]:
+    """Lookup tables that give a pair its items' values as ``<name>_a`` and ``<name>_b``."""
+    return {f"item_{end}": per_item.toDF(f"item_{end}", f"{name}_{end}") for end in "ab"}
+
+
+def _pairs_in_lists(lists: DataFrame) -> DataFrame:
+    """Each item of a sorted list with every later one."""
+    placed = lists.selectExpr("items", "posexplode(items) AS (place, item_a)")
+    return placed.selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
+
+
+def _pairs_in_blocks(contents: DataFrame, block_size: int) -> DataFrame:
+    """The pairs within big baskets. Every two blocks of a basket meet in a group of their own."""
+    sizes = contents.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    placed = lookup(contents, {"basket": sizes}).selectExpr(
+        "basket", "item", "pmod(xxhash64(item), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner"
     )
     return (
-        tiles.withColumn("a", F.explode("members"))
+        placed.groupBy("basket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+        .agg(F.collect_list(F.struct("item", "block")).alias("members"))
+        .withColumn("a", F.explode("members"))
         .withColumn("b", F.explode("members"))
         .where("a.item < b.item AND (low = high OR a.block != b.block)")
-        .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
-        .agg(F.count("*").alias("baskets"))
+        .selectExpr("a.item AS item_a", "b.item AS item_b")
     )
 
 
-def _pair_counts_sparing_giants(items: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
-    """Count pairs without expanding the ``min_baskets - 1`` largest big baskets of each item.
+def _pairs_in_spared_baskets(candidates: DataFrame, big: DataFrame) -> DataFrame:
+    """Each candidate pair once for every basket that holds both its items and was spared for either."""
+    spared = big.where("spared").groupBy("item").agg(F.collect_list("basket"))
+    either = F.array_union(F.coalesce("spared_a", F.array()), F.coalesce("spared_b", F.array()))
+    probes = lookup(candidates, _for_both_items(spared, "spared")).withColumn("basket", F.explode(either))
+    entries = big.select(F.struct("basket", "item").alias("entry"))
+    for item in ("item_a", "item_b"):
+        wanted = probes.select("item_a", "item_b", "basket", F.expr(f"struct(basket, {item} AS item) AS entry"))
+        probes = balanced_join(wanted, entries, "entry", "left_semi")
+    return probes.select("item_a", "item_b")
+
 
-    A pair with enough baskets in common shares at least one that is not among those, so it is still
-    found (prefix filtering). Its count is then completed by looking the spared baskets up.
+def _counted_with_big_baskets(pairs: DataFrame, big: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+    """Count the ordinary baskets' ``pairs`` together with those of the distinct ``big`` contents.
+
+    The ``min_baskets - 1`` largest big baskets of each item are spared. A frequent pair shares at least one
+    basket that is not, so it is still found (prefix filtering), and its count is completed by lookups.
     """
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    big = items.where(F.col("size") > block_size)
-    spared = materialize(big.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") < min_baskets))
-    rest = items.join(spared, ["basket", "item"], "left_anti")
-    rest = lookup(rest.drop("size"), {"basket": rest.groupBy("basket").agg(F.count("*").alias("size"))})
-    found = materialize(_pair_counts(rest, block_size))
-
-    spared_lists = spared.groupBy("item").agg(F.collect_list("basket").alias("spared"))
-    with_lists = lookup(found, {f"item_{end}": spared_lists.toDF(f"item_{end}", f"spared_{end}") for end in "ab"})
-    either = F.array_union(*(F.coalesce(f"spared_{end}", F.array()) for end in "ab"))
-    probes = with_lists.select("item_a", "item_b", F.explode(either).alias("basket"))
-    contents = big.select(F.struct("basket", "item").alias("entry"))
-    for end in "ab":
-        entries = probes.withColumn("entry", F.struct("basket", F.col(f"item_{end}").alias("item")))
-        probes = balanced_join(entries, contents, "entry", "left_semi")
-
-    confirmed = probes.select("item_a", "item_b", F.lit(1).alias("baskets"))
+    spared = big.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") < min_baskets)
+    marked = big.join(spared, ["basket", "item"], "left").select("basket", "item", F.isnotnull("place").alias("spared"))
+    big = materialize(marked)
+
+    found = materialize(_counted(pairs.unionByName(_pairs_in_blocks(big.where("NOT spared"), block_size))))
+    confirmed = _pairs_in_spared_baskets(found, big).withColumn("baskets", F.lit(1))
     return found.unionByName(confirmed).groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
 
 
 def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The pairs of items that share at least ``min_baskets`` baskets, with their counts and lift.
+    """The pairs of items that share at least ``min_baskets`` baskets of any size, with their counts and lift.
 
     ``contents`` has two columns, a basket and an item in it; repeats and rows with a null are ignored.
-    Returns ``item_a`` < ``item_b``, ``baskets``, ``baskets_a``, ``baskets_b`` and ``lift``. Baskets of
-    every size count, yet a giant catch-all basket is never expanded into pairs.
+    Returns ``item_a`` < ``item_b``, ``baskets``, ``baskets_a``, ``baskets_b`` and ``lift``.
     """
-    items = materialize(contents.toDF("basket", "item").dropna().distinct())
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    all_baskets, largest = sizes.agg(F.count("*"), F.max("size")).first()
+    contents = contents.toDF("basket", "item").where("basket IS NOT NULL AND item IS NOT NULL")
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    big_sizes, big_baskets = materialize_counted(sizes.where(F.col("size") > block_size))
+    lists, ordinary_baskets = materialize_counted(
+        balanced_join(contents, big_sizes, "basket", "left_anti")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .select("items")
+    )
 
-    sized = lookup(items, {"basket": sizes.where("size > 1")}).where("size > 1")
-    if min_baskets > 1 and (largest or 0) > block_size:
-        pairs = _pair_counts_sparing_giants(materialize(sized), min_baskets, block_size)
+    pairs, occurrences = _pairs_in_lists(lists), lists.select(F.explode("items").alias("item"))
+    if big_baskets:
+        big = materialize(balanced_join(contents, big_sizes, "basket").distinct())
+        counts = _counted_with_big_baskets(pairs, big, min_baskets, block_size)
+        occurrences = occurrences.unionByName(big.select("item"))
     else:
-        pairs = _pair_counts(sized, block_size)
-    pairs = materialize(pairs.where(F.col("baskets") >= min_baskets))
+        counts = _counted(pairs)
 
-    popularity = items.groupBy("item").count()
-    counted = lookup(pairs, {f"item_{end}": popularity.toDF(f"item_{end}", f"baskets_{end}") for end in "ab"})
-    lift = F.col("baskets") * float(all_baskets) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    return counted.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
+    frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
+    described = lookup(frequent, _for_both_items(occurrences.groupBy("item").count(), "baskets"))
+    all_baskets = float(ordinary_baskets + big_baskets)
+    lift = F.col("baskets") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return described.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))

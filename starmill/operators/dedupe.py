@@ -36,6 +36,7 @@ def first_per_key(
 
 def latest_delivery(df: DataFrame, key: str, delivered: str) -> DataFrame:
     """For each key, all rows with its highest ``delivered`` value. Rows with a null key all stay."""
-    resent = df.groupBy(key).agg(F.min(delivered).alias("_first"), F.max(delivered).alias("_last")).where("_first < _last")
-    marked = lookup(df, {key: resent.select(key, "_last")})
+    spans = df.groupBy(key).agg(F.min(delivered).alias("_first"), F.max(delivered).alias("_last"))
+    resent = spans.where("_first < _last").select(key, "_last")
+    marked = lookup(df, {key: resent})
     return marked.where(F.isnull("_last") | (F.col(delivered) == F.col("_last"))).select(df.columns)

@@ -8,8 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import balanced_join, lookup
+from starmill.session import shuffle_partitions
 from starmill.storage.scratch import materialize
 
+# Up to this many texts are compared with each other directly, which costs less than writing out their patterns.
+FEW_TEXTS = 16
+
+
+def _with_patterns(texts: DataFrame) -> DataFrame:
+    """Each ``value`` with hashes of which it shares at least one with any text that is one edit from its own.
+
+    A text is written in every way that leaves a gap for one character, in place of a character or between
+    two. Where only few texts have the same ``context``, the gap is null and the context is the only pattern.
+    """
+    return (
+        texts.selectExpr("*", f"explode_outer(if(rivals > {FEW_TEXTS}, sequence(0, length(text)), NULL)) AS gap")
+        .selectExpr("*", "explode(if(gap < length(text), array(0, 1), array(0))) AS width")
+        .selectExpr("value", "xxhash64(context, gap, left(text, gap), substr(text, gap + width + 1)) AS pattern")
+    )
+
 
 def one_edit_apart(values: DataFrame, exact: Sequence[str], spelled: Sequence[str]) -> DataFrame:
     """The pairs of rows, as structs ``a`` < ``b``, that agree on ``exact`` and are one edit apart in ``spelled``.
@@ -17,10 +34,8 @@ def one_edit_apart(values: DataFrame, exact: Sequence[str], spelled: Sequence[st
     An edit inserts, deletes or replaces one code point in one column. ``values`` must be free of nulls
     and hold each combination of these columns once; it is read twice.
 
-    Each text is written in every way that leaves a gap for one character, in place of a character or
-    between two. Different texts share such a pattern exactly when they are one edit apart. So every
-    pair that meets is a result, and a pattern's group is no larger than the alphabet, however many
-    rows agree on ``exact``.
+    The edited text's context is all the other columns, which must be equal. Rows meet only where they
+    also share a pattern, so no group is larger than the alphabet, however many rows agree on ``exact``.
     """
 
     def with_context(name: str) -> str:
@@ -28,23 +43,22 @@ def one_edit_apart(values: DataFrame, exact: Sequence[str], spelled: Sequence[st
         return f"struct(xxhash64({unedited}) AS context, {name} AS text)"
 
     texts = values.selectExpr("struct(*) AS value", f"inline(array({', '.join(map(with_context, spelled))}))")
-    shared_contexts = texts.groupBy("context").count().where("count > 1").select("context")
-    patterns = (
-        balanced_join(texts, shared_contexts, "context", "left_semi")
-        .selectExpr("*", "explode(sequence(0, length(text))) AS gap")
-        .selectExpr("*", "explode(if(gap < length(text), array(0, 1), array(0))) AS width")
-        .selectExpr("value", "xxhash64(context, gap, left(text, gap), substr(text, gap + width + 1)) AS pattern")
+    shared_contexts = texts.groupBy("context").agg(F.count("*").alias("rivals")).where("rivals > 1")
+    # Spark sizes tasks by their input and cannot know that each row is about to become dozens.
+    contested = balanced_join(texts, shared_contexts, "context").repartition(
+        shuffle_partitions(values.sparkSession), "context", "text"
     )
     pairs = (
-        patterns.groupBy("pattern")
+        _with_patterns(contested)
+        .groupBy("pattern")
         .agg(F.collect_list("value").alias("alike"))
         .where("size(alike) > 1")
         .selectExpr("explode(alike) AS a", "alike")
         .selectExpr("a", "explode(alike) AS b")
     )
-    # Patterns are compared by hash, so the pairs are confirmed on the values.
     distance = " + ".join(f"levenshtein(a.{name}, b.{name})" for name in spelled)
-    return pairs.where(" AND ".join(["a < b", f"{distance} = 1", *(f"a.{name} = b.{name}" for name in exact)])).distinct()
+    conditions = ["a < b", f"{distance} = 1", *(f"a.{name} = b.{name}" for name in exact)]
+    return pairs.where(" AND ".join(conditions)).distinct()
 
 
 def near_matches(records: DataFrame, record_id: str, exact: Sequence[str], spelled: Sequence[str]) -> DataFrame:

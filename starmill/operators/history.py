@@ -22,7 +22,7 @@ def end_date_versions(df: DataFrame, key: Column, start: str, ties: Sequence[str
     """
     order = [start, *ties]
     spread = F.spark_partition_id() % shuffle_partitions(df.sparkSession)
-    lots = df.select("*", key.alias("_key"), F.struct(F.to_date(start).alias("day"), spread.alias("part")).alias("_lot"))
+    lots = df.withColumns({"_key": key, "_lot": F.struct(F.to_date(start).alias("day"), spread.alias("part"))})
 
     in_lot = Window.partitionBy("_key", "_lot").orderBy(*order)
     followed = F.lead(F.lit(True), default=False).over(in_lot)

@@ -53,7 +53,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
     slices = math.ceil(shuffle_partitions(rows.sparkSession) / PARTITION_SHARE)
     # The constant after the keys occurs once per row, so it has the highest count: the sample's size.
     hashes = F.array(*(F.xxhash64(key) for key in keys), F.lit(0))
-    counts = rows.select(*keys).sample(SAMPLE_FRACTION, seed=1).select(F.posexplode(hashes)).groupBy("pos", "col").count()
+    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=1)
+    counts = sample.select(F.posexplode(hashes)).groupBy("pos", "col").count()
     top = counts.orderBy(F.desc("count")).limit(len(keys) * slices + 1).collect()
     hot: dict[str, list[tuple[int, int]]] = {key: [] for key in keys}
     for position, key_hash, count in top:
@@ -113,7 +114,8 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since:
     timeline per key, so no row is ever paired with every version.
     """
     values = [name for name in versions.columns if name not in (key, since)]
-    changes = versions.dropna(subset=[key, since]).select(key, F.col(since).alias(at), F.struct(*values).alias("_change"))
+    dated = versions.dropna(subset=[key, since])
+    changes = dated.select(key, F.col(since).alias(at), F.struct(*values).alias("_change"))
     row_columns, groups = rows.columns, [key]
     hot = [] if _reads_little(rows) else find_hot_keys(rows, [key])[key]
     if hot:

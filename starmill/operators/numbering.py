@@ -21,23 +21,22 @@ MAX_RANGES = 8192
 
 
 def _with_range_sql(keyed: str, ranges: int) -> str:
-    """A SELECT that adds ``_range``, the number of cut points below ``_key``.
-
-    The binary search is written out step by step, which keeps it in generated code.
-    """
+    """A SELECT that adds ``_range``, the number of cut points below ``_key``, found by binary search."""
     sample = f"SELECT _key FROM {keyed} ORDER BY xxhash64(_key), _key LIMIT {ranges - 1}"
-    rows = f"SELECT *, (SELECT sort_array(collect_set(_key)) FROM ({sample})) AS _cuts, 0 AS _range FROM {keyed}"
-    for power in reversed(range((ranges - 1).bit_length())):
-        step = f"if(get(_cuts, _range + {2**power - 1}) < _key, {2**power}, 0)"
-        rows = f"SELECT * EXCEPT (_range), _range + {step} AS _range FROM ({rows})"
-    return rows
+    cuts = f"SELECT sort_array(collect_set(_key)) FROM ({sample})"
+    steps = ", ".join(str(2**power) for power in reversed(range((ranges - 1).bit_length())))
+    advance = "(below, step) -> if(get(_cuts, below + step - 1) < _key, below + step, below)"
+    return f"""
+        SELECT * EXCEPT (_key, _cuts), aggregate(array({steps}), 0, {advance}) AS _range
+        FROM (SELECT *, ({cuts}) AS _cuts FROM {keyed})"""
 
 
 def running_totals_sql(spark: SparkSession, relation: str, order: Sequence[str], totals: Mapping[str, str]) -> str:
     """A SELECT that puts running totals in front of the columns of ``relation``.
 
     ``totals`` maps each new column to the SQL expression that it sums, a non-null whole number.
-    ``order`` lists SQL expressions, each sorted ascending with nulls first.
+    ``order`` lists SQL expressions, each sorted ascending with nulls first. Rows that tie on all of them
+    share a task, so end ``order`` with something that tells rows apart.
     """
     ranges = min(MAX_RANGES, RANGES_PER_PARTITION * shuffle_partitions(spark))
     sort_key = ", ".join(order)
@@ -55,7 +54,7 @@ def running_totals_sql(spark: SparkSession, relation: str, order: Sequence[str],
         return f"({offsets})[_range] + {in_range} AS {name}"
 
     added = ", ".join(running_total(name, measure) for name, measure in totals.items())
-    return f"SELECT {added}, * EXCEPT (_key, _cuts, _range) FROM ({ranged})"
+    return f"SELECT {added}, * EXCEPT (_range) FROM ({ranged})"
 
 
 def numbered_sql(spark: SparkSession, relation: str, order: Sequence[str], name: str) -> str:

@@ -24,12 +24,14 @@ class Intake:
     def __init__(self, lines: DataFrame, tables: Sequence[str] = SOURCE_TABLES, max_bad_lines: int = MAX_BAD_LINES):
         self._lines = lines.where(F.col("table_name").isin(*tables))
         self._max_bad_lines = max_bad_lines
-        self._bad_lines = materialize(delimited.bad_lines(lines, {table: SOURCE_SCHEMAS[table] for table in tables}))
+        bad_lines = delimited.bad_lines(lines, {table: SOURCE_SCHEMAS[table] for table in tables})
+        self._bad_lines = materialize(bad_lines.hint("rebalance"))
         self._flawed_files = self._bad_lines.groupBy(_FILE).agg(
             F.count("*").alias("bad_lines"),
             F.min(F.struct("line_no", "reason")).alias("first_bad"),
         )
-        self._failed_files = self._flawed_files.where(F.col("bad_lines") > max_bad_lines).select(_FILE)
+        # Stored, so that Spark knows how short the list is and need not shuffle the good rows to apply it.
+        self._failed_files = materialize(self._flawed_files.where(F.col("bad_lines") > max_bad_lines).select(_FILE))
 
     def rows(self, table: str) -> DataFrame:
         """The typed rows for one table, from all its files that have not failed."""

@@ -1,21 +1,31 @@
 """The gold star: a customer dimension, a product dimension and the sales fact.
 
-The dimensions are stated in SQL because the same text defines both the stored tables and the catalog
-views. Each ``*_sql`` function takes the names of its silver inputs. The sources declare no keys, so the
-right side of every join is first reduced to one row per key, and no join can add rows. Text keys match
-whatever their case and trailing spaces.
+The sources declare no keys, so the right side of every join is first reduced to one row per key, and no
+join can add rows. Text keys match whatever their case and trailing spaces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starmill.functions.text import UNKNOWN, fold_key, fold_key_sql
+from starmill.frames import Layer, union_all
+from starmill.functions.text import UNKNOWN, fold_key
+from starmill.operators.dedupe import first_per_key
 from starmill.operators.joins import lookup
-from starmill.operators.numbering import numbered_sql
-from starmill.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
+from starmill.operators.numbering import number_rows
+from starmill.schemas import (
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    FACT_SALES,
+    LOCATIONS,
+    PRODUCTS,
+)
 
 # Business names of the silver columns.
 CUSTOMER_NAMES = {
@@ -36,6 +46,7 @@ PRODUCT_NAMES = {
     "prd_line": "line",
     "prd_start_dt": "start_date",
 }
+CATEGORY_NAMES = {"cat": "category", "subcat": "subcategory", "maintenance": "maintenance"}
 SALES_NAMES = {
     "sls_ord_num": "order_number",
     "sls_order_dt": "order_date",
@@ -46,101 +57,59 @@ SALES_NAMES = {
     "sls_price": "price",
 }
 
+# The rules below are SQL text because the live views use them too.
+
 # The order in which products get their keys. Products that tie on all of these are identical.
 PRODUCT_ORDER = ("product_id", "start_date", "category_id", "product_number", "product_name", "cost", "line")
 IS_CURRENT_VERSION = "prd_end_dt IS NULL"
+# What each ERP table says about a customer number. Of several values, the smallest known one is taken.
+ERP_ATTRIBUTES = {
+    DEMOGRAPHICS: ["min(bdate) AS birth_date", f"min(nullif(gen, '{UNKNOWN}')) AS erp_gender"],
+    LOCATIONS: [f"coalesce(min(nullif(cntry, '{UNKNOWN}')), min(cntry)) AS country"],
+}
 # The CRM is the master system: the ERP's gender only fills its gaps.
 MASTER_GENDER = f"coalesce(nullif(crm_gender, '{UNKNOWN}'), erp_gender, '{UNKNOWN}')"
 
-
-def _renamed(relation: str, names: dict[str, str]) -> str:
-    return f"SELECT {', '.join(f'{old} AS {new}' for old, new in names.items())} FROM {relation}"
+# The ERP table that each enriched column of the customer dimension draws on.
+_ERP_SOURCES = {"birth_date": DEMOGRAPHICS, "gender": DEMOGRAPHICS, "country": LOCATIONS}
 
 
-def demographics_per_key_sql(demographics: str) -> str:
-    """Each customer number as ``person``, with its earliest birth date and its first known gender."""
-    return f"""
-        SELECT {fold_key_sql("cid")} AS person, min(bdate) AS birth_date, min(nullif(gen, '{UNKNOWN}')) AS erp_gender
-        FROM {demographics}
-        GROUP BY person"""
+def erp_attributes(silver: Layer, tables: Sequence[str]) -> DataFrame:
+    """Each customer number as ``person``, with the ``ERP_ATTRIBUTES`` of the given ERP tables."""
+    rows = union_all((silver[table] for table in tables), allow_missing_columns=True)
+    attributes = (F.expr(attribute) for table in tables for attribute in ERP_ATTRIBUTES[table])
+    return rows.groupBy(fold_key("cid").alias("person")).agg(*attributes)
 
 
-def countries_per_key_sql(locations: str) -> str:
-    """Each customer number as ``resident``, with its first known country."""
-    return f"""
-        SELECT {fold_key_sql("cid")} AS resident, coalesce(min(nullif(cntry, '{UNKNOWN}')), '{UNKNOWN}') AS country
-        FROM {locations}
-        GROUP BY resident"""
-
-
-def categories_per_id_sql(categories: str) -> str:
+def category_labels(categories: DataFrame) -> DataFrame:
     """Each category id as ``listed_id``, with the labels of its row that sorts first, nulls last."""
-    labels = "struct(cat IS NULL, cat, subcat IS NULL, subcat, maintenance IS NULL, maintenance)"
-    return f"""
-        SELECT listed_id, labels.cat AS category, labels.subcat AS subcategory, labels.maintenance
-        FROM (SELECT {fold_key_sql("id")} AS listed_id, min({labels}) AS labels FROM {categories} GROUP BY listed_id)"""
-
-
-def dim_customers_sql(spark: SparkSession, customers: str, demographics: str, locations: str) -> str:
-    """One row per CRM customer, numbered by id and enriched from the ERP."""
-    crm = numbered_sql(spark, f"({_renamed(customers, CUSTOMER_NAMES)})", ["customer_id"], "customer_key")
-    number = fold_key_sql("customer_number")
-    return f"""
-        SELECT {", ".join(DIM_CUSTOMERS.schema.names)}
-        FROM (
-            SELECT *, {MASTER_GENDER} AS gender
-            FROM ({crm})
-            LEFT JOIN ({demographics_per_key_sql(demographics)}) ON person = {number}
-            LEFT JOIN ({countries_per_key_sql(locations)}) ON resident = {number})"""
-
-
-def dim_products_sql(spark: SparkSession, products: str, categories: str) -> str:
-    """One row per current product version, numbered in ``PRODUCT_ORDER``, with its category's labels."""
-    current = f"({_renamed(products, PRODUCT_NAMES)} WHERE {IS_CURRENT_VERSION})"
-    return f"""
-        SELECT {", ".join(DIM_PRODUCTS.schema.names)}
-        FROM ({numbered_sql(spark, current, PRODUCT_ORDER, "product_key")})
-        LEFT JOIN ({categories_per_id_sql(categories)}) ON listed_id = {fold_key_sql("category_id")}"""
-
-
-def product_keys_sql(dim_products: str) -> str:
-    """Each product number as ``product``, with the highest key that has it, so that no sale counts twice."""
-    return f"""
-        SELECT {fold_key_sql("product_number")} AS product, max(product_key) AS product_key
-        FROM {dim_products}
-        GROUP BY product"""
-
-
-def fact_sales_sql(sales: str, dim_customers: str, dim_products: str) -> str:
-    """``fact_sales`` for a view. A view cannot sample for hot keys; adaptive execution splits them instead."""
-    return f"""
-        SELECT {", ".join(FACT_SALES.schema.names)}
-        FROM ({_renamed(sales, {**SALES_NAMES, "sls_cust_id": "customer_id", fold_key_sql("sls_prd_key"): "product"})})
-        LEFT JOIN {dim_customers} USING (customer_id)
-        LEFT JOIN ({product_keys_sql(dim_products)}) USING (product)"""
-
-
-def demographics_per_key(demographics: DataFrame) -> DataFrame:
-    """``demographics_per_key_sql`` for a DataFrame."""
-    return demographics.sparkSession.sql(demographics_per_key_sql("{rows}"), rows=demographics)
-
-
-def categories_per_id(categories: DataFrame) -> DataFrame:
-    """``categories_per_id_sql`` for a DataFrame."""
-    return categories.sparkSession.sql(categories_per_id_sql("{rows}"), rows=categories)
-
-
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """The customer dimension of three silver tables."""
-    spark = customers.sparkSession
-    statement = dim_customers_sql(spark, "{customers}", "{demographics}", "{locations}")
-    return spark.sql(statement, customers=customers, demographics=demographics, locations=locations)
-
-
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The product dimension of two silver tables."""
-    spark = products.sparkSession
-    return spark.sql(dim_products_sql(spark, "{products}", "{categories}"), products=products, categories=categories)
+    labels = list(CATEGORY_NAMES.values())
+    rows = categories.withColumnsRenamed(CATEGORY_NAMES).select(fold_key("id").alias("listed_id"), *labels)
+    return first_per_key(rows, ["listed_id"], labels)
+
+
+def dim_customers(silver: Layer, columns: Sequence[str] = DIM_CUSTOMERS.schema.names) -> DataFrame:
+    """One row per CRM customer, numbered by id and enriched from the ERP as far as ``columns`` need it."""
+    customers = silver[CUSTOMERS].withColumnsRenamed(CUSTOMER_NAMES)
+    if "customer_key" in columns:
+        customers = number_rows(customers, ["customer_id"], "customer_key")
+    if erp_tables := sorted({table for name, table in _ERP_SOURCES.items() if name in columns}):
+        customers = customers.withColumn("person", fold_key("customer_number"))
+        customers = lookup(customers, {"person": erp_attributes(silver, erp_tables)})
+    if "gender" in columns:
+        customers = customers.withColumn("gender", F.expr(MASTER_GENDER))
+    return customers.select(*columns)
+
+
+def dim_products(silver: Layer, columns: Sequence[str] = DIM_PRODUCTS.schema.names) -> DataFrame:
+    """One row per current product version, numbered and given its category as far as ``columns`` need it."""
+    products = silver[PRODUCTS].where(IS_CURRENT_VERSION).withColumnsRenamed(PRODUCT_NAMES)
+    if "product_key" in columns:
+        products = number_rows(products, PRODUCT_ORDER, "product_key")
+    if any(label in columns for label in CATEGORY_NAMES.values()):
+        products = products.withColumn("listed_id", fold_key("category_id"))
+        products = lookup(products, {"listed_id": category_labels(silver[CATEGORIES])})
+    return products.select(*columns)
 
 
 def sale_lines(sales: DataFrame) -> DataFrame:
@@ -151,10 +120,14 @@ def sale_lines(sales: DataFrame) -> DataFrame:
 
 
 def key_lookups(customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """For both dimensions, a narrow table from the natural key of ``sale_lines`` to the surrogate key."""
+    """For both dimensions, a narrow table from the natural key of ``sale_lines`` to the surrogate key.
+
+    Of products that share a number, the one with the highest key is taken, so that no sale counts twice.
+    """
+    by_number = products.groupBy(fold_key("product_number").alias("product"))
     return {
         "customer": customers.selectExpr("customer_id AS customer", "customer_key"),
-        "product": products.sparkSession.sql(product_keys_sql("{rows}"), rows=products),
+        "product": by_number.agg(F.max("product_key").alias("product_key")),
     }
 
 

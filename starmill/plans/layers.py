@@ -6,58 +6,51 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.frames import Layer, LazyLayer
+from starmill.frames import Layer
 from starmill.plans.gold import dim_customers, dim_products, fact_sales, key_lookups
 from starmill.plans.silver import clean_layer
-from starmill.schemas import (
-    BRONZE,
-    CATEGORIES,
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    DIM_CUSTOMERS,
-    DIM_PRODUCTS,
-    FACT_SALES,
-    GOLD,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
-    SILVER,
-)
+from starmill.schemas import BRONZE, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD, SALES, SILVER
 from starmill.sources.tables import read_source_tables
 from starmill.storage.audit import DEFAULT_AS_OF
 from starmill.storage.warehouse import Warehouse
 
 
 class Layers:
-    """The bronze, silver and gold tables by name. A layer that is not given is derived from the one below."""
+    """The bronze and silver tables by name, and the gold star. A layer that is not given is derived.
+
+    Ask the dimensions for just the columns that you need: a derived one then skips the work behind the others.
+    """
 
     def __init__(
         self, bronze: Layer, silver: Layer | None = None, gold: Layer | None = None, as_of: date = DEFAULT_AS_OF
     ):
         self.bronze = bronze
         self.silver = silver or clean_layer(bronze, as_of)
-        self.gold = gold or LazyLayer(GOLD, self._model)
-        self.gold_is_stored = bool(gold)
+        self._gold = gold
 
     @property
-    def dim_customers(self) -> DataFrame:
-        return self.gold[DIM_CUSTOMERS.name]
+    def gold_is_stored(self) -> bool:
+        return bool(self._gold)
 
-    @property
-    def dim_products(self) -> DataFrame:
-        return self.gold[DIM_PRODUCTS.name]
+    def dim_customers(self, *columns: str) -> DataFrame:
+        """The customer dimension's ``columns``, by default all."""
+        names = columns or DIM_CUSTOMERS.schema.names
+        return self._gold[DIM_CUSTOMERS.name].select(*names) if self._gold else dim_customers(self.silver, names)
 
-    @property
-    def fact_sales(self) -> DataFrame:
-        return self.gold[FACT_SALES.name]
+    def dim_products(self, *columns: str) -> DataFrame:
+        """The product dimension's ``columns``, by default all."""
+        names = columns or DIM_PRODUCTS.schema.names
+        return self._gold[DIM_PRODUCTS.name].select(*names) if self._gold else dim_products(self.silver, names)
+
+    def surrogate_keys(self) -> dict[str, DataFrame]:
+        """The lookup tables that give sales lines the keys of both dimensions."""
+        return key_lookups(
+            self.dim_customers("customer_id", "customer_key"), self.dim_products("product_number", "product_key")
+        )
 
-    def _model(self, name: str) -> DataFrame:
-        silver = self.silver
-        if name == DIM_CUSTOMERS.name:
-            return dim_customers(silver[CUSTOMERS], silver[DEMOGRAPHICS], silver[LOCATIONS])
-        if name == DIM_PRODUCTS.name:
-            return dim_products(silver[PRODUCTS], silver[CATEGORIES])
-        return fact_sales(silver[SALES], key_lookups(self.dim_customers, self.dim_products))
+    def fact_sales(self) -> DataFrame:
+        """The sales fact."""
+        return self._gold[FACT_SALES.name] if self._gold else fact_sales(self.silver[SALES], self.surrogate_keys())
 
 
 # What jobs read from: a folder of typed source tables, a loaded warehouse, or DataFrames.
@@ -69,6 +62,6 @@ def open_layers(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
     if isinstance(source, Layers):
         return source
     if isinstance(source, Warehouse):
-        upper_layers = (source.layer(specs) if source.has_layer(specs) else None for specs in (SILVER, GOLD))
-        return Layers(source.layer(BRONZE), *upper_layers, as_of=as_of)
+        silver, gold = (source.layer(specs) if source.has_layer(specs) else None for specs in (SILVER, GOLD))
+        return Layers(source.layer(BRONZE), silver, gold, as_of)
     return Layers(read_source_tables(spark, source), as_of=as_of)

@@ -23,41 +23,42 @@ class Star:
     meets at most one row of each; its link may be null or lead nowhere.
     """
 
+    _customer_link = "customer_key"
+
     def __init__(self, layers: Layers):
         self.layers = layers
 
     @cached_property
     def lines(self) -> DataFrame:
         """The fact's order number, dates and measures, and the two links."""
-        return self.layers.fact_sales.withColumnsRenamed({"customer_key": "customer", "product_key": "product"})
+        return self.layers.fact_sales().withColumnsRenamed({"customer_key": "customer", "product_key": "product"})
 
-    @cached_property
-    def customers(self) -> DataFrame:
-        """The customer dimension and its link."""
-        return self.layers.dim_customers.withColumn("customer", F.col("customer_key"))
+    def customers(self, *columns: str) -> DataFrame:
+        """The link and the dimension's ``columns`` of all customers."""
+        dimension = self.layers.dim_customers(*sorted({self._customer_link, *columns}))
+        return dimension.select(F.col(self._customer_link).alias("customer"), *columns)
 
-    @cached_property
-    def products(self) -> DataFrame:
-        """The link, ``product_key``, ``category`` and ``line`` of the products that lines can meet."""
-        return self.layers.dim_products.selectExpr("product_key AS product", "product_key", "category", "line")
+    def products(self, *columns: str) -> DataFrame:
+        """The link and the dimension's ``columns`` of the products that lines can meet."""
+        return self.layers.dim_products().select(F.col("product_key").alias("product"), *columns)
 
     def lines_with(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
         """All lines with the named columns of their customer and product, null where there is none."""
         tables = {}
         if customer:
-            tables["customer"] = self.customers.select("customer", *customer)
+            tables["customer"] = self.customers(*customer)
         if product:
-            tables["product"] = self.products.select("product", *product)
+            tables["product"] = self.products(*product)
         return lookup(self.lines, self._sized(tables))
 
     def of_known_customers(self, totals: DataFrame) -> DataFrame:
         """The rows of ``totals``, a few per ``customer``, that belong to a customer, with its ``customer_id``."""
-        return totals.join(self.customers.select("customer", "customer_id"), "customer")
+        return totals.join(self.customers("customer_id"), "customer")
 
-    def all_products_with(self, totals: DataFrame) -> DataFrame:
-        """Every row of the product dimension with its row of ``totals``, which has one row per ``product``."""
-        keyed = totals.join(self.products.select("product", "product_key"), "product").drop("product")
-        return self.layers.dim_products.join(keyed, "product_key", "left")
+    def all_products_with(self, totals: DataFrame, *columns: str) -> DataFrame:
+        """The key and ``columns`` of every product, with its row of ``totals``, which has one per ``product``."""
+        keyed = totals.join(self.products("product_key"), "product").drop("product")
+        return self.layers.dim_products("product_key", *columns).join(keyed, "product_key", "left")
 
     def _sized(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         return tables
@@ -66,20 +67,20 @@ class Star:
 class DerivedStar(Star):
     """The same star straight from silver. It links by natural keys, so most reports number nothing."""
 
+    _customer_link = "customer_id"
+
     @cached_property
     def lines(self) -> DataFrame:
         return gold.sale_lines(self.layers.silver[SALES])
 
-    @cached_property
-    def customers(self) -> DataFrame:
-        return self.layers.dim_customers.withColumn("customer", F.col("customer_id"))
-
-    @cached_property
-    def products(self) -> DataFrame:
-        return self.layers.dim_products.groupBy(fold_key("product_number").alias("product")).agg(
-            F.max("product_key").alias("product_key"),
-            *(F.max_by(name, F.struct(*gold.PRODUCT_ORDER)).alias(name) for name in ("category", "line")),
-        )
+    def products(self, *columns: str) -> DataFrame:
+        # Of the products that share a number, lines meet the one that is numbered last.
+        order = ("product_key",) if "product_key" in columns else gold.PRODUCT_ORDER
+        dimension = self.layers.dim_products(*sorted({"product_number", *order, *columns}))
+        link = fold_key("product_number").alias("product")
+        if not columns:
+            return dimension.select(link).distinct()
+        return dimension.groupBy(link).agg(*(F.max_by(name, F.struct(*order)).alias(name) for name in columns))
 
     def _sized(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         # Spark cannot estimate a derived dimension and would shuffle all lines before learning that it is small.

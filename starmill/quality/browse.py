@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.frames import labelled, union_all
+from starmill.plans import gold
 from starmill.plans.layers import Source, open_layers
-from starmill.schemas import CUSTOMERS, SOURCE_SCHEMAS
+from starmill.schemas import CUSTOMERS, SALES, SOURCE_SCHEMAS
+from starmill.storage.scratch import materialize
 
 
 def trace_customer(spark: SparkSession, source: Source, customer_id: int = 29449) -> DataFrame:
@@ -28,6 +31,31 @@ def first_rows(df: DataFrame, rows: int, by: Sequence[str] = ()) -> DataFrame:
     return df.orderBy(order).limit(rows).select(F.row_number().over(Window.orderBy(order)).alias("row_no"), "*")
 
 
+def _earliest_days(sales: DataFrame, rows: int) -> DataFrame:
+    """The silver lines of as many days, from the first on, as it takes to have ``rows`` lines; undated ones last."""
+    day = F.coalesce("sls_order_dt", F.lit(date.max))
+    last_day = sales.select(day.alias("day")).orderBy("day").limit(rows).agg(F.max("day")).scalar()
+    return sales.where(day <= last_day)
+
+
 def preview_fact(spark: SparkSession, source: Source, rows: int = 5) -> DataFrame:
-    """The earliest rows of the sales fact, the same ones on every run."""
-    return first_rows(open_layers(spark, source).fact_sales, rows, by=["order_date"])
+    """The earliest rows of the sales fact, the same ones on every run.
+
+    Where the fact is not stored, keys are looked up only for the lines that can be among these.
+    """
+    layers = open_layers(spark, source)
+    if layers.gold_is_stored:
+        fact = layers.fact_sales()
+    else:
+        fact = gold.fact_sales(materialize(_earliest_days(layers.silver[SALES], rows)), layers.surrogate_keys())
+    return first_rows(fact, rows, by=["order_date"])
+
+
+def preview_customers(spark: SparkSession, source: Source, rows: int = 5) -> DataFrame:
+    """The rows of the customer dimension with the lowest keys."""
+    return first_rows(open_layers(spark, source).dim_customers(), rows).drop("row_no")
+
+
+def preview_products(spark: SparkSession, source: Source, rows: int = 5) -> DataFrame:
+    """The rows of the product dimension with the lowest keys."""
+    return first_rows(open_layers(spark, source).dim_products(), rows).drop("row_no")

@@ -64,6 +64,13 @@ def unused_categories(spark: SparkSession, source: Source) -> DataFrame:
     return missing_keys(listed, used).toDF("id", "row_count")
 
 
+def unlisted_categories(spark: SparkSession, source: Source) -> DataFrame:
+    """Category ids in product keys that the ERP does not list. Their products get no category in the star."""
+    layers = open_layers(spark, source)
+    used, listed = _keys(layers.silver[PRODUCTS], "cat_id"), _keys(layers.silver[CATEGORIES], "id")
+    return missing_keys(used, listed).toDF("category_id", "product_versions")
+
+
 def not_in_counts(spark: SparkSession, source: Source) -> DataFrame:
     """For four child and parent keys, the true orphan rows beside the ``strict_rows`` that SQL's NOT IN finds.
 
@@ -112,6 +119,5 @@ def join_fanout(spark: SparkSession, source: Source) -> DataFrame:
         "sales_customer": (silver[SALES].select("sls_cust_id"), silver[CUSTOMERS].select("cst_id")),
         "sales_product": (_keys(silver[SALES], "sls_prd_key"), _keys(current, "prd_key")),
     }
-    return _summaries(links, "join_name").selectExpr(
-        "join_name", "left_rows", "unmatched_rows", "multiplied_rows", "joined_rows", "joined_rows = left_rows AS passed"
-    )
+    counts = ("left_rows", "unmatched_rows", "multiplied_rows", "joined_rows")
+    return _summaries(links, "join_name").selectExpr("join_name", *counts, "joined_rows = left_rows AS passed")

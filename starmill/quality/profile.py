@@ -51,10 +51,8 @@ def heavy_keys(spark: SparkSession, source: Source, share: float = 0.01) -> Data
     places = math.ceil(1 / threshold) + 1
     tracked = max(TRACKED_KEYS, 20 * places)
     keys = open_layers(spark, source).bronze[SALES].select("sls_cust_id", fold_key("sls_prd_key").alias("sls_prd_key"))
-    tops = (
-        f"CAST(approx_top_k({name}, {places}, {tracked}) AS array<struct<key_value string, row_estimate long>>) AS {name}"
-        for name in keys.columns
-    )
+    estimates = "array<struct<key_value string, row_estimate long>>"
+    tops = (f"CAST(approx_top_k({name}, {places}, {tracked}) AS {estimates}) AS {name}" for name in keys.columns)
     return (
         keys.selectExpr("count(*) AS lines", *tops)
         .unpivot("lines", None, "column_name", "top")

@@ -32,12 +32,13 @@ def reconcile_layers(spark: SparkSession, source: Source) -> DataFrame:
         aggregates = (balances.get(name, F.lit(0)).alias(name) for name in _BALANCES)
         return df.groupBy(month_start(day).alias("order_month")).agg(*aggregates)
 
+    fact = layers.fact_sales()
     lines, raw_day = F.count("*"), decode_int_date(F.col("sls_order_dt"))
     unlinked = F.sum(F.when(F.isnull("customer_key") | F.isnull("product_key"), F.col("sales")))
     sides = [
         monthly(layers.bronze[SALES], raw_day, bronze_lines=lines, bronze_amount=F.sum("sls_sales")),
         monthly(layers.silver[SALES], "sls_order_dt", silver_amount=F.sum("sls_sales")),
-        monthly(layers.fact_sales, "order_date", gold_lines=lines, gold_amount=F.sum("sales"), unlinked_amount=unlinked),
+        monthly(fact, "order_date", gold_lines=lines, gold_amount=F.sum("sales"), unlinked_amount=unlinked),
     ]
     return union_all(sides).groupBy("order_month").agg(*(total(name).alias(name) for name in _BALANCES))
 

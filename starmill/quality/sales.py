@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.frames import with_column_once
 from starmill.functions.dates import int_date_problem
 from starmill.functions.text import fold_key, names_where
 from starmill.operators.joins import balanced_join, lookup
@@ -90,5 +91,5 @@ def review_sales_lines(spark: SparkSession, source: Source, warehouse: Target =
         "date_order": rules.has_dates_out_of_order(),
         "equation": rules.has_bad_amounts(),
     }
-    failing = lines.withColumn("failed_rules", names_where(broken)).where("failed_rules != ''")
+    failing = with_column_once(lines, "failed_rules", names_where(broken)).where("failed_rules != ''")
     return open_warehouse(spark, warehouse).table(SALES_REVIEW).replace(failing)

@@ -10,7 +10,7 @@ from starmill.functions.text import UNKNOWN, fold_key, known
 from starmill.operators.joins import lookup
 from starmill.operators.overlap import overlap_summary
 from starmill.operators.tally import tally, tally_shared_keys
-from starmill.plans.gold import MASTER_GENDER, demographics_per_key
+from starmill.plans.gold import MASTER_GENDER, erp_attributes
 from starmill.plans.layers import Layers, Source, open_layers
 from starmill.plans.silver import CRM_GENDERS
 from starmill.schemas import CUSTOMERS, DEMOGRAPHICS, FACT_SALES, SALES
@@ -23,7 +23,7 @@ def gender_disagreements(spark: SparkSession, source: Source) -> DataFrame:
     """
     silver = open_layers(spark, source).silver
     crm = silver[CUSTOMERS].select("cst_id", F.col("cst_gndr").alias("crm_gender"), fold_key("cst_key").alias("person"))
-    both = lookup(crm, {"person": demographics_per_key(silver[DEMOGRAPHICS])})
+    both = lookup(crm, {"person": erp_attributes(silver, [DEMOGRAPHICS])})
     return both.where("erp_gender != crm_gender").select(
         "cst_id",
         "crm_gender",
@@ -37,18 +37,20 @@ def star_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """Fact rows whose surrogate keys lead to no customer, no product or neither, and which is ``missing``."""
     layers = open_layers(spark, source)
     dimensions = {
-        "customer_key": layers.dim_customers.selectExpr("customer_key", "true AS has_customer"),
-        "product_key": layers.dim_products.selectExpr("product_key", "true AS has_product"),
+        "customer_key": layers.dim_customers("customer_key").withColumn("has_customer", F.lit(True)),
+        "product_key": layers.dim_products("product_key").withColumn("has_product", F.lit(True)),
     }
     no_customer, no_product = F.isnull("has_customer"), F.isnull("has_product")
     missing = F.when(no_customer & no_product, "both").when(no_customer, "customer").otherwise("product")
-    orphans = lookup(layers.fact_sales, dimensions).where(no_customer | no_product)
+    orphans = lookup(layers.fact_sales(), dimensions).where(no_customer | no_product)
     return orphans.select(*FACT_SALES.schema.names, missing.alias("missing"))
 
 
 def star_violations(layers: Layers) -> DataFrame:
     """Eight pass-or-fail checks of the star, each with its ``rows_checked`` and offending rows."""
-    customers, products, fact = layers.dim_customers, layers.dim_products, layers.fact_sales
+    customers = layers.dim_customers("customer_key", "customer_id", "gender")
+    products = layers.dim_products("product_key", "product_number")
+    fact = layers.fact_sales()
 
     def shared(key: str) -> DataFrame:
         return customers.groupBy(key).agg(F.count("*").alias(f"{key}_rows")).where(f"{key}_rows > 1")

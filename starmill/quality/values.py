@@ -79,7 +79,7 @@ def value_domains(spark: SparkSession, source: Source) -> DataFrame:
     """Every value of each coded column with its frequency in each layer, to show what cleaning made of it."""
     layers = open_layers(spark, source)
     tables = [_before_and_after(layers, table, names) for table, names in CODED_COLUMNS.items()]
-    tables.append(labelled(layers.dim_customers.select("gender"), layer="gold"))
+    tables.append(labelled(layers.dim_customers("gender"), layer="gold"))
     cells = union_all(table.unpivot("layer", None, "column_name", "code_value") for table in tables)
     return cells.groupBy("layer", "column_name", "code_value").agg(F.count("*").alias("row_count"))
 

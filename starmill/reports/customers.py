@@ -40,7 +40,7 @@ def customer_report(spark: SparkSession, source: Source, as_of: date = DEFAULT_A
         )
     )
     buying = orders.join(products, "customer").join(timeline, "customer").withColumnRenamed("customer", "customer_id")
-    customers = layers.dim_customers.select("customer_id", "country", "gender")
+    customers = layers.dim_customers("customer_id", "country", "gender")
     return customers.join(buying, "customer_id", "left").fillna(0, ["order_count", "product_count", "revenue"])
 
 
@@ -50,7 +50,8 @@ def customer_demographics(spark: SparkSession, source: Source, as_of: date = DEF
     buyers = star.lines.groupBy("customer").agg(total("sales").alias("sales"))
     decade = (F.floor(age_on(F.col("birth_date"), as_of) / 10) * 10).cast("int")
     return (
-        star.customers.join(buyers, "customer", "left")
+        star.customers("country", "gender", "marital_status", "birth_date")
+        .join(buyers, "customer", "left")
         .groupBy("country", "gender", "marital_status", decade.alias("age_decade"))
         .agg(F.count("*").alias("customers"), F.count("sales").alias("buyers"), total("sales").alias("revenue"))
     )
@@ -128,7 +129,7 @@ def top_customers_by_country(spark: SparkSession, source: Source, places: int =
     )
     ranking = Window.partitionBy("country", "order_year").orderBy(F.desc("revenue"), "customer_id")
     return (
-        yearly.join(star.customers, "customer")
+        yearly.join(star.customers("customer_id", "first_name", "last_name", "country"), "customer")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("country", "order_year", "place", "customer_id", "first_name", "last_name", "revenue")

@@ -11,7 +11,7 @@ from starmill.operators.cooccurrence import frequent_pairs
 from starmill.operators.joins import lookup_as_of
 from starmill.operators.numbering import running_totals
 from starmill.operators.ranks import rank_descending
-from starmill.plans.gold import categories_per_id
+from starmill.plans.gold import category_labels
 from starmill.plans.layers import Source, open_layers
 from starmill.plans.star import Star, open_star
 from starmill.schemas import CATEGORIES, PRODUCTS, SALES
@@ -22,9 +22,9 @@ CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
 
-def _products_with_revenue(star: Star) -> DataFrame:
-    """The product dimension with ``revenue``, which is null for products that never sold."""
-    return star.all_products_with(star.lines.groupBy("product").agg(total("sales").alias("revenue")))
+def _products_with_revenue(star: Star, *columns: str) -> DataFrame:
+    """Every product's key, ``columns`` and ``revenue``, which is null for products that never sold."""
+    return star.all_products_with(star.lines.groupBy("product").agg(total("sales").alias("revenue")), *columns)
 
 
 def product_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,7 +46,7 @@ def product_report(spark: SparkSession, source: Source) -> DataFrame:
     )
     figures = ["sale_lines", "buyers", "quantity", "revenue", "margin"]
     report = (
-        star.all_products_with(totals)
+        star.all_products_with(totals, "product_number", "category", "cost")
         .withColumn("margin", F.col("costed_sales") - F.col("costed_units") * F.col("cost"))
         .select("product_key", "product_number", "category", *figures, "last_order_date")
         .fillna(0, figures)
@@ -56,7 +56,7 @@ def product_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Products with revenue, best first, with their cumulative share of it and their class A, B or C."""
-    products = _products_with_revenue(open_star(spark, source)).select("product_key", "product_number", "revenue")
+    products = _products_with_revenue(open_star(spark, source), "product_number")
     earning = materialize(products.where("revenue > 0"))
     ranked = running_totals(earning, ["-revenue", "product_key"], {"place": "1", "running": "revenue"})
     overall = F.col("overall")
@@ -71,13 +71,17 @@ def abc_classes(spark: SparkSession, source: Source) -> DataFrame:
 def category_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """For each category id of either system: whether the ERP lists it, and its products, sellers and revenue."""
     star = open_star(spark, source)
-    listed = categories_per_id(star.layers.silver[CATEGORIES]).selectExpr(
+    listed = category_labels(star.layers.silver[CATEGORIES]).selectExpr(
         "listed_id AS category_id", "true AS listed", "category", "subcategory"
     )
     used = (
-        _products_with_revenue(star)
+        _products_with_revenue(star, "category_id")
         .groupBy(fold_key("category_id").alias("category_id"))
-        .agg(F.count("*").alias("products"), F.count("revenue").alias("products_sold"), F.sum("revenue").alias("revenue"))
+        .agg(
+            F.count("*").alias("products"),
+            F.count("revenue").alias("products_sold"),
+            F.sum("revenue").alias("revenue"),
+        )
     )
     return listed.join(used, "category_id", "full").where("category_id IS NOT NULL").fillna(0).fillna(False)
 
@@ -95,8 +99,10 @@ def margin_at_order_date(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.max(F.struct("prd_id", "prd_cost")).alias("chosen"))
         .selectExpr("product", "prd_start_dt", "chosen.prd_id", "chosen.prd_cost AS unit_cost")
     )
-    lines = silver[SALES].select(
-        "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity", fold_key("sls_prd_key").alias("product")
+    lines = (
+        silver[SALES]
+        .select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity")
+        .withColumn("product", fold_key("sls_prd_key"))
     )
     costed = lookup_as_of(lines, versions, "product", at="sls_order_dt", since="prd_start_dt").drop("product")
     return costed.withColumn("margin", F.col("sls_sales") - F.col("sls_quantity").cast("long") * F.col("unit_cost"))

@@ -9,7 +9,7 @@ from starmill.functions.dates import month_number, month_start
 from starmill.functions.numbers import total
 from starmill.operators.overlap import overlap_summary
 from starmill.plans.layers import Source
-from starmill.plans.star import open_star
+from starmill.plans.star import Star, open_star
 from starmill.schemas import INT, LONG, TEXT, TableSpec, columns
 from starmill.storage.warehouse import Target, open_warehouse
 
@@ -63,10 +63,10 @@ def sales_kpis(spark: SparkSession, source: Source) -> DataFrame:
     return totals.select(
         "sale_lines",
         "order_count",
-        count_with_sales(star.customers, "customer").alias("buyers"),
-        count_with_sales(star.products, "product").alias("products_sold"),
-        count(star.customers).alias("customers"),
-        count(star.layers.dim_products).alias("products"),
+        count_with_sales(star.customers(), "customer").alias("buyers"),
+        count_with_sales(star.products(), "product").alias("products_sold"),
+        count(star.customers()).alias("customers"),
+        count(star.layers.dim_products("product_id")).alias("products"),
         "revenue",
         "quantity",
         F.try_divide("order_revenue", "order_count").alias("avg_order_value"),
@@ -75,22 +75,54 @@ def sales_kpis(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def build_revenue_cube(spark: SparkSession, source: Source, warehouse: Target = None) -> DataFrame:
-    """Store lines, revenue and exact buyers for every combination of year, country and category.
+def _cube_cells(star: Star) -> DataFrame:
+    """The figures per year, country and category, with four counts of buyers that add up to exact totals.
 
-    ``rolled_up`` adds 4 for a total over years, 2 over countries and 1 over categories.
+    ``buyers`` counts a customer in every cell. ``yearly`` does so in one cell per year, ``by_category`` in one
+    per category and ``overall`` in just one. A customer has one country, so all four add up across countries.
     """
-    star = open_star(spark, source)
-    sums = [F.sum("sale_lines").alias("sale_lines"), total("revenue").alias("revenue")]
+
+    def first_of(*within: str) -> Column:
+        return F.row_number().over(Window.partitionBy("customer", *within).orderBy("order_year", "category")) == 1
+
+    counted = {"yearly": first_of("order_year"), "overall": first_of(), "by_category": first_of("category")}
     purchases = (
         star.lines_with(product=["category"])
         .groupBy("customer", F.year("order_date").alias("order_year"), "category")
         .agg(F.count("*").alias("sale_lines"), F.sum("sales").alias("revenue"))
+        .repartition("customer")
+        .withColumns(counted)
+        .join(star.customers("country").withColumn("is_buyer", F.lit(True)), "customer", "left")
+    )
+    return purchases.groupBy("order_year", "country", "category").agg(
+        F.sum("sale_lines").alias("sale_lines"),
+        F.sum("revenue").alias("revenue"),
+        F.count_if("is_buyer").alias("buyers"),
+        *(F.count_if(F.col("is_buyer") & F.col(name)).alias(name) for name in counted),
+    )
+
+
+def build_revenue_cube(spark: SparkSession, source: Source, warehouse: Target = None) -> DataFrame:
+    """Store lines, revenue and exact buyers for every combination of year, country and category.
+
+    ``rolled_up`` adds 4 for a total over years, 2 over countries and 1 over categories.
+    """
+    all_years, all_categories = F.grouping("order_year") == 1, F.grouping("category") == 1
+    buyers = (
+        F.when(all_years & all_categories, F.sum("overall"))
+        .when(all_years, F.sum("by_category"))
+        .when(all_categories, F.sum("yearly"))
+        .otherwise(F.sum("buyers"))
     )
     cube = (
-        purchases.join(star.customers.selectExpr("customer", "customer AS buyer", "country"), "customer", "left")
+        _cube_cells(open_star(spark, source))
         .cube("order_year", "country", "category")
-        .agg(F.grouping_id().alias("rolled_up"), *sums, F.count_distinct("buyer").alias("buyers"))
+        .agg(
+            F.grouping_id().alias("rolled_up"),
+            F.sum("sale_lines").alias("sale_lines"),
+            total("revenue").alias("revenue"),
+            buyers.alias("buyers"),
+        )
     )
     return open_warehouse(spark, warehouse).table(REVENUE_CUBE).replace(cube)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -24,15 +24,19 @@ def columns(*bases: T.StructType, **types: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Where a table lives in a warehouse and which columns it has."""
+    """Where a table lives in a warehouse and which columns it has.
+
+    Each of its files is sorted by ``sorted_by``, so that filters on these columns skip most Parquet pages.
+    """
 
     layer: str
     name: str
     schema: T.StructType
+    sorted_by: tuple[str, ...] = ()
 
     def widened(self, **types: T.DataType) -> TableSpec:
         """The same table with further columns, which are null in rows stored without them."""
-        return TableSpec(self.layer, self.name, columns(self.schema, **types))
+        return replace(self, schema=columns(self.schema, **types))
 
 
 # Names of the tables that the CRM and the ERP system deliver.
@@ -184,5 +188,6 @@ FACT_SALES = TableSpec(
         quantity=INT,
         price=LONG,
     ),
+    sorted_by=("order_date",),
 )
 GOLD = {spec.name: spec for spec in (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)}

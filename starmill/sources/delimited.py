@@ -2,74 +2,113 @@
 
 The files have no quoting, fields are not trimmed, and an empty field is null. Spark's CSV reader is
 too lenient for them: it skips empty lines and accepts signs, blanks and partial dates that the source
-systems never send. So lines are split and checked with column expressions.
+systems never send. So each schema is turned into one regular expression that accepts exactly the good
+lines. Checking a line is then a single match, and only the lines that are loaded get split and cast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from starmill.frames import union_all
 from starmill.schemas import DATE, INT, LONG, TEXT, TIMESTAMP
 
 MAX_TEXT_LENGTH = 50
 
-# What a non-empty field of each type must look like. Ranges and month lengths are left to the cast.
-_NUMBER = "-?[0-9]+"
-_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_FORMATS = {INT: _NUMBER, LONG: _NUMBER, DATE: _DAY, TIMESTAMP: f"{_DAY}( {_TIME})?"}
 
-# Why a field is rejected, by its type, in the order in which reasons are reported.
-_REASONS = {"bad_number": (INT, LONG), "bad_date": (DATE, TIMESTAMP), "too_long": (TEXT,)}
+def _any_of(*patterns: str) -> str:
+    return f"(?:{'|'.join(patterns)})"
 
 
-def _value(position: int, data_type: DataType) -> str:
-    return f"try_cast(nullif(fields[{position}], '') AS {data_type.simpleString()})"
+def _number_up_to(limit: int) -> str:
+    """Digits with a value of at most ``limit``: fewer than it has, or smaller where they first differ from it."""
+    digits = str(limit)
+    shorter = f"[0-9]{{1,{len(digits) - 1}}}"
+    smaller = [
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return "0*" + _any_of(shorter, *smaller, digits)
 
 
-def _is_bad(position: int, data_type: DataType) -> str:
-    field = f"fields[{position}]"
-    if data_type == TEXT:
-        return f"length({field}) > {MAX_TEXT_LENGTH}"
-    well_formed = rf"{field} RLIKE r'^{_FORMATS[data_type]}\z'"
-    return f"{field} != '' AND (NOT {well_formed} OR {_value(position, data_type)} IS NULL)"
+def _integer(bits: int) -> str:
+    bound = 2 ** (bits - 1)
+    return _any_of(_number_up_to(bound - 1), "-" + _number_up_to(bound))
 
 
-def _reason(schema: StructType) -> str:
-    """Why a line does not fit ``schema``; null if it does."""
-    cases = [
-        f"WHEN {_is_bad(position, field.dataType)} THEN '{reason}'"
-        for reason, types in _REASONS.items()
-        for position, field in enumerate(schema)
-        if field.dataType in types
-    ]
-    return f"CASE WHEN size(fields) != {len(schema)} THEN 'field_count' {' '.join(cases)} END"
+_MULTIPLE_OF_FOUR = _any_of("[02468][048]", "[13579][26]")
+_LEAP_YEAR = _any_of(f"[0-9][0-9](?!00){_MULTIPLE_OF_FOUR}", f"{_MULTIPLE_OF_FOUR}00")
+_DAY_OF_EVERY_YEAR = _any_of(
+    "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+    "(?:0[13-9]|1[0-2])-(?:29|30)",
+    "(?:0[13578]|1[02])-31",
+)
+_DAY = "(?!0000)" + _any_of(f"[0-9]{{4}}-{_DAY_OF_EVERY_YEAR}", f"{_LEAP_YEAR}-02-29")
+_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+
+# What a non-empty field of each type must be.
+_FORMATS = {
+    INT: _integer(32),
+    LONG: _integer(64),
+    DATE: _DAY,
+    TIMESTAMP: f"{_DAY}(?: {_TIME})?",
+    TEXT: f"[^,]{{1,{MAX_TEXT_LENGTH}}}",
+}
+
 
+def _fits(schema: StructType, checked: Collection[DataType] = tuple(_FORMATS)) -> Column:
+    """Whether the line has one field per column, and the fields of the ``checked`` types are valid."""
+    formats = [_FORMATS[field.dataType] if field.dataType in checked else "[^,]+" for field in schema]
+    ends = [","] * (len(schema) - 1) + [r"\r?\z"]
+    # Each field is an atomic group, so a bad field does not make the match retry the ones before it.
+    fields = (f"(?>(?:{field})?{end})" for field, end in zip(formats, ends, strict=True))
+    return F.col("line_text").rlike("^" + "".join(fields))
 
-def _checked(lines: DataFrame, table: str, schema: StructType) -> DataFrame:
-    """The data lines of ``table``, less one trailing carriage return, with their fields and ``reason``."""
-    text = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+
+def _reason(schema: StructType) -> Column:
+    """The first thing that is wrong with a bad line."""
     return (
-        lines.where((F.col("table_name") == table) & (F.col("line_no") != 1))
-        .withColumn("line_text", F.expr(text))
-        # As a generated column the split is done once. A plain one would be copied into every later filter term.
-        .selectExpr("*", "explode(array(split(line_text, ','))) AS fields")
-        .selectExpr("*", f"{_reason(schema)} AS reason")
+        F.when(~_fits(schema, []), "field_count")
+        .when(~_fits(schema, [INT, LONG]), "bad_number")
+        .when(~_fits(schema, [DATE, TIMESTAMP]), "bad_date")
+        .otherwise("too_long")
     )
 
 
+def _data_lines(lines: DataFrame, tables: Collection[str]) -> DataFrame:
+    return lines.where(F.col("table_name").isin(*tables) & (F.col("line_no") != 1))
+
+
+def _without_carriage_return() -> Column:
+    return F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
+
+
 def typed_rows(lines: DataFrame, table: str, schema: StructType) -> DataFrame:
     """The good data lines of ``table`` as rows of ``schema``, each with its ``file_name``."""
-    values = (f"{_value(position, field.dataType)} AS {field.name}" for position, field in enumerate(schema))
-    return _checked(lines, table, schema).where("reason IS NULL").selectExpr(*values, "file_name")
+    values = (
+        f"try_cast(nullif(get(fields, {position}), '') AS {field.dataType.simpleString()}) AS {field.name}"
+        for position, field in enumerate(schema)
+    )
+    return (
+        _data_lines(lines, [table])
+        .where(_fits(schema))
+        .withColumn("fields", F.split(_without_carriage_return(), ","))
+        .selectExpr(*values, "file_name")
+    )
 
 
 def bad_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
-    """The data lines that do not fit the schema of their table, each with the first ``reason`` that applies."""
-    checked = union_all(_checked(lines, table, schema) for table, schema in schemas.items())
-    return checked.where("reason IS NOT NULL").drop("fields")
+    """The data lines that do not fit the schema of their table, each with the first ``reason`` that applies.
+
+    One scan serves all tables. The text loses a trailing carriage return and is otherwise as delivered.
+    """
+
+    def by_table(rule: Callable[[StructType], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("table_name") == table, rule(schema)) for table, schema in schemas.items()))
+
+    bad = _data_lines(lines, schemas).where(~by_table(_fits))
+    return bad.withColumns({"line_text": _without_carriage_return(), "reason": by_table(_reason)})

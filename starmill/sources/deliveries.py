@@ -37,30 +37,27 @@ def _relative_name(spark: SparkSession, folder: str) -> Column:
 
 
 def _with_origin(text: DataFrame, folder: str) -> DataFrame:
-    name = _relative_name(text.sparkSession, folder).alias("file_name")
-    block = F.struct(name, F.col("_metadata.file_block_start").alias("start"))
-    return text.select(block.alias("block"), F.col("value").alias("line_text"))
+    name = _relative_name(text.sparkSession, folder)
+    table = F.regexp_extract(F.replace(F.lower(name), F.lit("/"), F.lit("_")), _TABLE_IN_PATH, 1)
+    block = F.struct(name.alias("file_name"), F.col("_metadata.file_block_start").alias("start"))
+    return text.select(block.alias("block"), table.alias("table_name"), F.col("value").alias("line_text"))
 
 
 def as_numbered_lines(arrived: DataFrame) -> DataFrame:
     """The lines of whole files, each with its file, its table and its position in the file.
 
     A large file is read in blocks by many tasks. Lines are stored with their place in their task, and
-    the last place and the size of each block then give the line numbers, with no sort of the lines.
+    the last place and the size of each block then give the line numbers, with no sort across tasks.
+    They are stored by table, so that loading a table reads only its own lines.
     """
     if "line_no" in arrived.columns:
         return arrived
-    stored = materialize(arrived.withColumn("place", F.monotonically_increasing_id()))
+    stored = materialize(arrived.withColumn("place", F.monotonically_increasing_id()), partition_by=["table_name"])
     in_file = Window.partitionBy("block.file_name").orderBy("block.start")
-    path = F.translate(F.lower("block.file_name"), "/", "_")
     blocks = (
         stored.groupBy("block")
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .select(
-            "block",
-            F.regexp_extract(path, _TABLE_IN_PATH, 1).alias("table_name"),
-            (F.sum("lines").over(in_file) - F.col("last_place")).alias("shift"),
-        )
+        .select("block", (F.sum("lines").over(in_file) - F.col("last_place")).alias("shift"))
     )
     return lookup(stored, {"block": materialize(blocks)}).select(
         "block.file_name", "table_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"

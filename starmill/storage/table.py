@@ -15,8 +15,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from starmill.schemas import TableSpec
 from starmill.storage import filesystem
 
 Marks = Mapping[str, Any]
@@ -32,6 +32,7 @@ class Version:
     paths: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
     columns: str = ""
+    sorted_by: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -53,12 +54,13 @@ class Table:
         self,
         spark: SparkSession,
         location: str,
-        schema: StructType,
+        spec: TableSpec,
         on_publish: Callable[[Version], None] | None = None,
     ):
         self.spark = spark
         self.location = location
-        self.schema = schema
+        self.schema = spec.schema
+        self._sorted_by = list(spec.sorted_by)
         self._on_publish = on_publish
 
     def current(self) -> Version:
@@ -87,6 +89,8 @@ class Table:
         Rows for which ``apart`` holds get files of their own, so they can be rewritten cheaply.
         """
         rows = df.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(self._sorted_by)
         required = [f.name for f in self.schema if not f.nullable]
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("_rows"), *(F.count(name).alias(name) for name in required))
@@ -102,7 +106,7 @@ class Table:
     def publish(self, paths: Iterable[str], marks: Marks, after: Version | None = None) -> None:
         """Make ``paths`` the table; fails if the table has moved on since version ``after``."""
         columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in self.schema)
-        version = Version((after or self.current()).number + 1, list(paths), dict(marks), columns)
+        version = Version((after or self.current()).number + 1, list(paths), dict(marks), columns, self._sorted_by)
         filesystem.write_record(self.spark, f"{self.location}/_versions/{version.number:010d}.json", asdict(version))
         if self._on_publish:
             self._on_publish(version)

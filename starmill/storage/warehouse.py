@@ -39,7 +39,7 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         """The stored table that ``spec`` describes."""
         on_publish = None if self.catalog_prefix is None else partial(self._register, spec)
-        return Table(self.spark, self._folder(spec), spec.schema, on_publish)
+        return Table(self.spark, self._folder(spec), spec, on_publish)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of a table, which must have been loaded."""
@@ -71,7 +71,7 @@ class Warehouse:
             for name in filesystem.list_names(self.spark, f"{self.location}/{layer}/[a-z]*"):
                 version = self.table(TableSpec(layer, name, StructType())).current()
                 if version.number:
-                    yield TableSpec(layer, name, StructType.fromDDL(version.columns))
+                    yield TableSpec(layer, name, StructType.fromDDL(version.columns), tuple(version.sorted_by))
 
     def register_tables(self, specs: Iterable[TableSpec] | None = None) -> None:
         """Enter stored tables, by default all, in the catalog, as a session without a lasting metastore must."""
@@ -87,7 +87,8 @@ class Warehouse:
         pattern = version.paths[0] if len(version.paths) == 1 else "{" + ",".join(version.paths) + "}"
         location = f"LOCATION {_sql_text(f'{self._folder(spec)}/{pattern}')}"
         if not spark.catalog.tableExists(name):
-            spark.sql(f"CREATE TABLE {name} ({version.columns}) USING parquet OPTIONS (recursiveFileLookup true) {location}")
+            storage = f"USING parquet OPTIONS (recursiveFileLookup true) {location}"
+            spark.sql(f"CREATE TABLE {name} ({version.columns}) {storage}")
             return
         spark.sql(f"ALTER TABLE {name} SET {location}")
         known = spark.table(name).columns

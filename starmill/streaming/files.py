@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.plans.bronze import MAX_BAD_LINES, Intake
@@ -34,14 +32,16 @@ def ingest_sales_files(
 
     def apply(step: MicroBatch) -> None:
         intake = Intake(as_numbered_lines(step.rows), [SALES], max_bad_lines)
-        rows = intake.rows(SALES)
-        additions = [
-            (BRONZE[SALES], rows),
-            (INGESTED_SALES, stamped(clean_sales(rows), batch.time)),
-            (QUARANTINE, intake.quarantine()),
-            (FILE_AUDIT, intake.file_audit()),
-        ]
-        concurrently(spark, (partial(step.append, warehouse.table(spec), added) for spec, added in additions))
+
+        def load_lines() -> None:
+            raw = step.append(warehouse.table(BRONZE[SALES]), intake.rows(SALES))
+            step.append(warehouse.table(INGESTED_SALES), stamped(clean_sales(raw), batch.time))
+
+        def record_verdicts() -> None:
+            step.append(warehouse.table(QUARANTINE), intake.quarantine())
+            step.append(warehouse.table(FILE_AUDIT), intake.file_audit())
+
+        concurrently(spark, [load_lines, record_verdicts])
 
     catch_up(stream_delivery(spark, delivery, files_per_batch), warehouse, "sales_files", apply)
     return warehouse.table(INGESTED_SALES).read().drop(LOAD_STAMP)

@@ -28,10 +28,9 @@ class MicroBatch:
         """Whether ``table`` has not been changed by this step yet."""
         return table.current().marks.get(self.stream, -1) < self.number
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to ``table``, unless this step already has."""
-        if self.is_new_to(table):
-            table.append(rows, self.marks)
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to ``table``, unless this step already has, and return them."""
+        return table.append(rows, self.marks) if self.is_new_to(table) else rows
 
 
 def catch_up(

@@ -34,7 +34,7 @@ def append_to_fact(
     def keys() -> dict[str, DataFrame]:
         stored = open_layers(spark, warehouse)
         layers = stored if stored.gold_is_stored else open_layers(spark, source)
-        return materialize_all(spark, gold.key_lookups(layers.dim_customers, layers.dim_products))
+        return materialize_all(spark, layers.surrogate_keys())
 
     def apply(step: MicroBatch) -> None:
         step.append(fact, gold.fact_sales(clean_sales(step.rows), keys(), carried=[EXTRACT_DATE]))

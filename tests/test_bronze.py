@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date, datetime
+from itertools import product, starmap
 
 import pytest
 
@@ -15,6 +17,7 @@ from starmill.schemas import (
     FILE_LINES,
     INT,
     LOCATIONS,
+    LONG,
     QUARANTINE,
     SALES,
     TEXT,
@@ -60,6 +63,31 @@ def test_bad_lines_get_the_first_reason_that_applies(lines):
     assert found == {text: reason for reason, texts in BAD.items() for text in texts}
 
 
+def accepted(spark, data_type, texts):
+    """The values that ``texts`` load as, each being the only field of a line."""
+    lines = frame(spark, FILE_LINES, [("f.csv", "t", number, text) for number, text in enumerate(texts, 2)])
+    return sorted(row.value for row in typed_rows(lines, "t", columns(value=data_type)).collect())
+
+
+@pytest.mark.parametrize(("data_type", "bound"), [(INT, 2**31), (LONG, 2**63)])
+def test_integers_load_exactly_within_the_range_of_their_type(spark, data_type, bound):
+    steps = [digit * 10**power for digit in range(-9, 10) for power in range(20)]
+    numbers = sorted({sign * (bound + step) for sign in (1, -1) for step in steps})
+    in_range = [number for number in numbers if -bound <= number < bound]
+    assert accepted(spark, data_type, [str(number) for number in numbers]) == in_range
+    assert accepted(spark, data_type, [f"{number:030d}" for number in numbers]) == in_range
+
+
+def test_dates_load_exactly_as_the_calendar_has_them(spark):
+    def calendar_day(*parts):
+        with suppress(ValueError):
+            return date(*parts)
+
+    candidates = [*product((2023, 2024), range(14), range(33)), *((year, 2, 29) for year in range(10_000))]
+    texts = [f"{year:04d}-{month:02d}-{day:02d}" for year, month, day in candidates]
+    assert accepted(spark, DATE, texts) == sorted(filter(None, starmap(calendar_day, candidates)))
+
+
 def test_the_eleventh_bad_line_fails_a_file(spark, tmp_path, warehouse):
     for name, bad in (("ten", 10), ("eleven", 11)):
         write_text(tmp_path / f"in/erp/loc_a101/{name}.csv", ["CID,CNTRY", f"AW-{bad},DE", *["broken"] * bad])
@@ -88,7 +116,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
         lines = read_delivery(spark, str(folder))
     assert rows_of(lines) == [
-        (name, "" if name == "notes.csv" else CUSTOMERS, number, str(number) if number % 7 else "")
+        (name, None if name == "notes.csv" else CUSTOMERS, number, str(number) if number % 7 else "")
         for name, size in sorted(files.items())
         for number in range(1, size + 1)
     ]

@@ -8,7 +8,7 @@ import pytest
 
 from starmill.cli import CHECKS_FAILED, main
 from starmill.jobs import JOBS
-from starmill.schemas import SALES, SILVER
+from starmill.schemas import GOLD, SALES, SILVER
 from starmill.storage.warehouse import Warehouse
 from tests.support import rows_of, write_text
 
@@ -26,7 +26,8 @@ def location(spark, tmp_path_factory):
     delivery, location = tmp_path_factory.mktemp("delivery"), str(tmp_path_factory.mktemp("warehouse"))
     for name, lines in FILES.items():
         write_text(delivery / name, lines)
-    assert main(["run", "warehouse_refresh", f"--source={delivery}", f"--warehouse={location}", "--time=2024-02-01"]) == 0
+    options = [f"--source={delivery}", f"--warehouse={location}", "--time=2024-02-01"]
+    assert main(["run", "warehouse_refresh", *options]) == 0
     return location
 
 
@@ -60,6 +61,21 @@ def test_restarting_a_finished_batch_writes_nothing(spark, location):
     assert warehouse.audit.last_batch().time == datetime(2024, 2, 1)
 
 
+def test_the_audit_lists_every_loaded_table(location, capsys):
+    assert main(["audit", f"--warehouse={location}", "--show=100"]) == 0
+    shown = capsys.readouterr().out
+    assert all(name in shown for name in (*SILVER, *GOLD))
+
+
+def test_compacting_leaves_the_old_folder_unused(location, capsys):
+    assert main(["compact", "gold.fact_sales", f"--warehouse={location}"]) == 0
+    assert main(["tables", f"--warehouse={location}"]) == 0
+    assert "gold.fact_sales version 2 1 files" in " ".join(capsys.readouterr().out.split())
+    assert main(["tables", f"--warehouse={location}", "--unused"]) == 0
+    (unused,) = capsys.readouterr().out.splitlines()
+    assert "/gold/fact_sales/data-" in unused
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

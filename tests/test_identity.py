@@ -45,7 +45,7 @@ def test_golden_records_merge_people_and_not_strangers(spark, tmp_path, warehous
             (1, "AW01", "Maria", "O'Dell", "S", None, early),
             (2, "nasaw02 ", "Marja", "ODell\t", "M", None, late),
             (3, "AW02", "Marja", "odell", None, None, None),
-            # A stranger whose latest record has her number and lacks his first name.
+            # A stranger whose latest record has that person's number and no first name.
             (4, "AW04", "Tom", "Vik", "S", "M", early),
             (4, "AW01", " ", "Vik", "M", None, late),
             # Namesakes who share only the placeholder birth date.

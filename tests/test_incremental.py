@@ -11,11 +11,22 @@ from starmill.incremental.customers import MERGED_CUSTOMERS, compare_customer_bu
 from starmill.incremental.keys import CUSTOMER_KEYS, CUSTOMER_SALES, backfill_late_customers
 from starmill.incremental.products import MERGED_PRODUCTS, merge_product_history
 from starmill.incremental.sales import MERGED_SALES, reprocess_sales, upsert_orders
+from starmill.incremental.update import update_warehouse
 from starmill.jobs import JOBS
+from starmill.loads.batch import LoadFailed
 from starmill.loads.silver import load_products, load_sales
-from starmill.schemas import CUSTOMERS, DIM_CUSTOMERS, PRODUCTS, SALES, SILVER
+from starmill.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SILVER
 from tests.awkward import EXTRACTS
-from tests.support import add_file, assert_same_rows, connect, expected, failing_publish, rows_of, stand_in, write_source
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    connect,
+    expected,
+    failing_publish,
+    rows_of,
+    stand_in,
+    write_source,
+)
 
 MERGES = {
     "customer_upsert": MERGED_CUSTOMERS,
@@ -114,3 +125,33 @@ def test_comparing_two_builds(spark, source):
             changed = [name for name, a, b in list(zip(DIM_CUSTOMERS.schema.names, old[customer], new))[2:] if a != b]
             wanted.append((customer, "changed" if changed else "renumbered", old[customer][0], key, ",".join(changed)))
     assert_same_rows(compare_customer_builds(spark, source).collect(), wanted)
+
+
+def updated_report(folder):
+    """The revenue report of a full load in which the surviving raw rows stand in for the CRM tables."""
+    connection = connect(folder)
+    preference = "cst_create_date DESC, extract_dt DESC, cst_key, cst_firstname, cst_lastname, cst_marital_status"
+    survivors = {
+        CUSTOMERS: f"""SELECT DISTINCT ON (cst_id) * EXCLUDE (extract_dt)
+            FROM (FROM crm_cust_info UNION ALL BY NAME FROM crm_cust_feed) ORDER BY cst_id, {preference}, cst_gndr""",
+        PRODUCTS: crosscheck.statement("surviving_product_versions"),
+        SALES: """SELECT * EXCLUDE (extract_dt) FROM (FROM crm_sales_details UNION ALL BY NAME FROM crm_sales_feed)
+            QUALIFY sls_ord_num IS NULL OR rank() OVER (PARTITION BY sls_ord_num ORDER BY extract_dt DESC) = 1""",
+    }
+    for table, query in survivors.items():
+        stand_in(connection, table, query)
+    return connection.sql(crosscheck.statement("revenue_by_market")).fetchall()
+
+
+def test_an_update_gives_the_star_of_a_full_load(spark, source):
+    assert_same_rows(update_warehouse(spark, source).collect(), updated_report(source))
+
+
+def test_a_stopped_update_is_finished_and_an_idle_one_writes_nothing(spark, awkward, warehouse):
+    update_warehouse(spark, awkward, warehouse, through=EXTRACTS[1])
+    with failing_publish(FACT_SALES), pytest.raises(LoadFailed):
+        update_warehouse(spark, awkward, warehouse)
+    update_warehouse(spark, awkward, warehouse)
+    versions = [warehouse.table(spec).current() for spec in warehouse.tables()]
+    assert_same_rows(update_warehouse(spark, awkward, warehouse).collect(), updated_report(awkward))
+    assert [warehouse.table(spec).current() for spec in warehouse.tables()] == versions

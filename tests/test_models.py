@@ -99,7 +99,8 @@ def area_under_curve(scores, bought):
 
 def test_everyone_with_earlier_orders_is_scored(spark, source):
     scored = rows_of(score_repeat_purchases(spark, source))
-    assert [row[:2] for row in scored] == sorted((who, bought) for who, (_, bought) in outcomes(source, SCORE_AT).items())
+    truth = outcomes(source, SCORE_AT)
+    assert [row[:2] for row in scored] == sorted((who, bought) for who, (_, bought) in truth.items())
     assert all(0 <= probability <= 1 for *_, probability in scored)
 
 

@@ -137,10 +137,12 @@ def test_balanced_join_refuses_joins_that_keep_the_right_side(spark):
 def test_lookup_as_of_takes_the_last_version_that_has_started(spark, as_if_large):
     versions = [(6, 10, "first"), (6, 20, None), (6, 30, "third"), (6, None, "undated"), (1, 0, "one"), (None, 0, "x")]
     rows = hot_rows(spark, 6).selectExpr("nullif(key, 3) AS key", "nullif(id % 41, 40) AS day")
-    matched = lookup_as_of(rows, spark.createDataFrame(versions, "key long, since long, v string"), "key", "day", "since")
+    history = spark.createDataFrame(versions, "key long, since long, v string")
+    matched = lookup_as_of(rows, history, "key", "day", "since")
 
     def in_force(key, day):
-        started = [(since, v) for k, since, v in versions if None not in (key, day, since) and k == key and since <= day]
+        own = [(since, v) for k, since, v in versions if None not in (key, day, since) and k == key]
+        started = [(since, v) for since, v in own if since <= day]
         return max(started)[1] if started else None
 
     wanted = [(key, day, in_force(key, day), count) for key, day, count in rows.groupBy("key", "day").count().collect()]
@@ -149,7 +151,7 @@ def test_lookup_as_of_takes_the_last_version_that_has_started(spark, as_if_large
 
 
 def test_overlap_counts_keys_and_rows(spark):
-    left, right = (spark.createDataFrame([(k,) for k in keys], "k int") for keys in ([1, 1, 2, 3, None], [1, 1, 2, 4, None]))
+    left, right = (spark.createDataFrame(keys, "int") for keys in ([1, 1, 2, 3, None], [1, 1, 2, 4, None]))
     assert rows_of(missing_keys(left, right)) == [(3, 1)]
     assert overlap_summary(left, right).first().asDict() == {
         "in_both": 2,

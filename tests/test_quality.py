@@ -30,7 +30,8 @@ def test_every_star_check_notices_its_defect(spark):
         ),
         "fact_sales": spark.createDataFrame([(1, 1), (None, 1), (9, 9)], "customer_key long, product_key long"),
     }
-    silver = {CUSTOMERS: spark.createDataFrame([(1, "Female"), (4, "Male"), (6, "n/a")], "cst_id long, cst_gndr string")}
+    masters = [(1, "Female"), (4, "Male"), (6, "n/a")]
+    silver = {CUSTOMERS: spark.createDataFrame(masters, "cst_id long, cst_gndr string")}
     assert rows_of(star_violations(Layers({SALES: spark.range(5)}, silver, gold))) == [
         ("customer_unique", 6, 5),
         ("fact_has_customer", 3, 2),
@@ -71,9 +72,11 @@ def test_tracing_takes_any_id(spark):
 
 def test_column_profile_is_exact_but_for_distinct_values(spark, source):
     connection, profile = connect(source), rows_of(column_profile(spark, source))
-    assert [row[:2] for row in profile] == sorted((t, name) for t, schema in SOURCE_SCHEMAS.items() for name in schema.names)
+    declared = [(table, name) for table, schema in SOURCE_SCHEMAS.items() for name in schema.names]
+    assert [row[:2] for row in profile] == sorted(declared)
     for table, name, rows, nulls, estimate in profile:
-        [exact] = connection.sql(f"SELECT count(*), count(*) - count({name}), count(DISTINCT {name}) FROM {table}").fetchall()
+        counts = f"count(*), count(*) - count({name}), count(DISTINCT {name})"
+        [exact] = connection.sql(f"SELECT {counts} FROM {table}").fetchall()
         assert (rows, nulls) == exact[:2]
         assert abs(estimate - exact[2]) <= 0.05 * exact[2]
 
@@ -88,7 +91,8 @@ def test_profile_counts_empty_text_and_many_values(spark):
 def test_heavy_keys_are_all_found(spark, source):
     connection = connect(source)
     [(lines,)] = connection.sql(f"SELECT count(*) FROM {SALES}").fetchall()
-    keys = "unnest(['sls_cust_id', 'sls_prd_key']), unnest([sls_cust_id::TEXT, upper(rtrim(sls_prd_key, ' '))]) AS value"
+    values = "[sls_cust_id::TEXT, upper(rtrim(sls_prd_key, ' '))]"
+    keys = f"unnest(['sls_cust_id', 'sls_prd_key']), unnest({values}) AS value"
     counts = connection.sql(f"SELECT *, count(*) FROM (SELECT {keys} FROM {SALES}) WHERE value NOT NULL GROUP BY ALL")
     exact = {(column, value): rows for column, value, rows in counts.fetchall()}
     found = {(column, value): rows for column, value, rows in heavy_keys(spark, source).collect()}

@@ -37,7 +37,11 @@ RAW = {
         (14, "AC-HE-HELMET", "Helmet", 13, "S ", datetime(2012, 7, 1, 9), datetime(2008, 1, 1)),
         (10, "CO-PE-PEDAL", "Pedal", None, " R", datetime(2003, 7, 1), None),
     ],
-    CATEGORIES: [("AC_HE", "Gear", "Helmets", "Yes"), ("ac_he ", "Gear", None, "No"), ("CO_PD", "Parts", "Pedals", "No")],
+    CATEGORIES: [
+        ("AC_HE", "Gear", "Helmets", "Yes"),
+        ("ac_he ", "Gear", None, "No"),
+        ("CO_PD", "Parts", "Pedals", "No"),
+    ],
     SALES: [
         ("SO1", "PEDAL", 1, 20101229, 20110105, 20110110, None, 2, -10),
         ("SO2", "helmet ", 2, 20101229, 20110105, 20110110, -5, 1, 7),
@@ -66,7 +70,7 @@ def test_product_history(layers):
 
 
 def test_customer_dimension(layers):
-    assert rows_of(layers.dim_customers) == [
+    assert rows_of(layers.dim_customers()) == [
         (1, 1, "AW1", "Ann", "Lee", "Germany", "Female", "Married", date(1979, 1, 1), date(2025, 2, 1)),
         (2, 2, "aw2 ", "Bo", None, "United States", "Male", "n/a", None, date(2025, 1, 5)),
         (3, 3, "AW3", "Cy\t", "Fox", "n/a", "Male", "Married", date(1990, 5, 5), date(2025, 1, 6)),
@@ -75,14 +79,14 @@ def test_customer_dimension(layers):
 
 
 def test_product_dimension(layers):
-    assert rows_of(layers.dim_products) == [
+    assert rows_of(layers.dim_products()) == [
         (1, 10, "CO_PE", "PEDAL", "Pedal", None, None, None, 0, "n/a", date(2003, 7, 1)),
         (2, 14, "AC_HE", "HELMET", "Helmet", "Gear", "Helmets", "Yes", 13, "Other Sales", date(2012, 7, 1)),
     ]
 
 
 def test_fact(layers):
-    assert rows_of(layers.fact_sales.drop("shipping_date")) == [
+    assert rows_of(layers.fact_sales().drop("shipping_date")) == [
         ("SO1", 1, 1, date(2010, 12, 29), date(2011, 1, 10), 20, 2, None),
         ("SO2", 2, 2, date(2010, 12, 29), date(2011, 1, 10), 7, 1, 7),
         ("SO3", 2, 3, date(2010, 12, 29), date(2011, 1, 10), 10, 3, 3),
