@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Distinct values are estimated with 2 ** 14 HyperLogLog buckets, for a standard error of 0.8%.
-SKETCH_BITS = 14
-
 
 def divide(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division that truncates toward zero."""

@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.incremental.merge import apply_extracts
-from starmill.operators.joins import balanced_join, lookup
+from starmill.incremental.merge import apply_extracts, files_with_keys
+from starmill.operators.joins import lookup
 from starmill.operators.numbering import number_rows
 from starmill.plans.gold import sale_lines
 from starmill.plans.layers import Layers, open_layers
@@ -68,7 +68,7 @@ def backfill_keys(fact: Table, keys: DataFrame) -> None:
     Waiting rows are kept in files of their own, so the bulk of the fact is not rewritten.
     """
     gained = keys.selectExpr("customer_id", "customer_key AS gained_key")
-    files = fact.files_where(lambda rows: balanced_join(rows.where(_is_waiting()), gained, "customer_id", "left_semi"))
+    files = files_with_keys(fact, keys.select("customer_id"), among=_is_waiting())
     if files:
         repair = {
             "customer_key": F.coalesce("customer_key", "gained_key"),

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import balanced_join
 from starmill.schemas import EXTRACT_DATE
-from starmill.storage.table import Marks, Table
+from starmill.storage.table import FILE, Marks, Table
 
 # The table mark that lists the dates of the extracts that the table contains.
 APPLIED_EXTRACTS = "applied_extracts"
@@ -37,6 +37,17 @@ def apply_extracts(table: Table, feed: DataFrame, merge: Merge, through: date |
     merge(table, extracts, {APPLIED_EXTRACTS: applied + due})
 
 
+def files_with_keys(table: Table, keys: DataFrame, among: Column | None = None) -> list[str]:
+    """The files in which a row has one of the distinct ``keys``, a single column, and meets ``among``."""
+    (key,) = keys.columns
+
+    def matching(rows: DataFrame) -> DataFrame:
+        candidates = rows if among is None else rows.where(among)
+        return balanced_join(candidates.select(key, FILE), keys, key, "left_semi")
+
+    return table.files_where(matching) if table.exists() else []
+
+
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, marks: Marks) -> None:
     """Remove the stored rows that have one of ``keys``, a single column, and add ``rows``.
 
@@ -44,7 +55,7 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, marks: Marks) -
     """
     (key,) = keys.columns
     keys = keys.distinct()
-    files = table.files_where(lambda stored: balanced_join(stored, keys, key, "left_semi")) if table.exists() else []
+    files = files_with_keys(table, keys)
     if files:
         rows = rows.select(table.schema.names).unionByName(balanced_join(table.read(files), keys, key, "left_anti"))
     table.rewrite(files, rows, marks)

@@ -40,10 +40,10 @@ def merge_products(table: Table, extracts: DataFrame, marks: Marks, batch: Batch
     """
     incoming = latest_delivery(extracts, "prd_id", EXTRACT_DATE).select(SOURCE_SCHEMAS[PRODUCTS].names)
     ids, stored = extracts.select("prd_id").distinct(), table.read()
-    losing = balanced_join(stored, ids, "prd_id", "left_semi").select("family")
+    losing = balanced_join(stored.select("prd_id", "family"), ids, "prd_id", "left_semi").select("family")
     families = materialize(incoming.select(_family()).union(losing).distinct())
 
-    concerned = balanced_join(stored, families, "family", "left_semi")
+    concerned = balanced_join(stored.select("prd_id", "family", "raw"), families, "family", "left_semi")
     kept = balanced_join(concerned, ids, "prd_id", "left_anti").select("raw.*")
     replace_keys(table, families, _history(kept.unionByName(incoming), batch), marks)
 

@@ -42,7 +42,8 @@ def forecast_revenue(spark: SparkSession, source: Source, as_of: date = DEFAULT_
     Only orders before ``as_of`` count, and months without sales count as 0. All categories span the
     same months and so share one 4 by 4 matrix; each fit is then just four sums.
     """
-    lines = open_star(spark, source).lines_with(product=["category"]).where(F.col("order_date") < F.lit(as_of))
+    star = open_star(spark, source)
+    lines = star.joined("order_date", "sales", product=["category"]).where(F.col("order_date") < F.lit(as_of))
     by_month = lines.groupBy("category", month_number("order_date").alias("month"))
     monthly = materialize(by_month.agg(total("sales").alias("revenue")))
     first, last = monthly.selectExpr("coalesce(min(month), 0)", "coalesce(max(month), 0)").first()

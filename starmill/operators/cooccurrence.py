@@ -71,7 +71,7 @@ def _counted_with_big_baskets(pairs: DataFrame, big: DataFrame, min_baskets: int
     big = materialize(marked)
 
     found = materialize(_counted(pairs.unionByName(_pairs_in_blocks(big.where("NOT spared"), block_size))))
-    confirmed = _pairs_in_spared_baskets(found, big).withColumn("baskets", F.lit(1))
+    confirmed = _pairs_in_spared_baskets(found.drop("baskets"), big).withColumn("baskets", F.lit(1))
     return found.unionByName(confirmed).groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
 
 

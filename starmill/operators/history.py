@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.session import shuffle_partitions
+# The versions of one key and day are split into at most this many lots.
+LOTS_PER_DAY = 256
 
 
 def end_date_versions(df: DataFrame, key: Column, start: str, ties: Sequence[str], end: str) -> DataFrame:
@@ -21,7 +22,7 @@ def end_date_versions(df: DataFrame, key: Column, start: str, ties: Sequence[str
     lots, and only the last of each lot goes on to the window over the whole key.
     """
     order = [start, *ties]
-    spread = F.spark_partition_id() % shuffle_partitions(df.sparkSession)
+    spread = F.spark_partition_id() % LOTS_PER_DAY
     lots = df.withColumns({"_key": key, "_lot": F.struct(F.to_date(start).alias("day"), spread.alias("part"))})
 
     in_lot = Window.partitionBy("_key", "_lot").orderBy(*order)

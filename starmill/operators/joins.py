@@ -1,89 +1,25 @@
 """Equi-joins that stay balanced when a few keys hold much of the left side.
 
-A catch-all customer or a null key would send a large share of all rows to one task. Where both sides
-are too large for Spark to broadcast, a sample finds such hot keys. Their left rows are then dealt out
-over several salt values, and the matching right rows are copied once per value. The sample only
-decides the balance of the tasks, never the result.
+Filter the left side and select its columns before joining: Spark cannot move either past a salt.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.frames import from_rows
-from starmill.schemas import INT, LONG, columns
-from starmill.session import shuffle_partitions
-
-SAMPLE_FRACTION = 0.01
-# A key is split when it would fill more than this part of one shuffle partition.
-PARTITION_SHARE = 0.25
-
-_SALT = "_salt"
-_HOT_KEYS_SCHEMA = columns(_hash=LONG, _salts=INT)
-
-HotKeys = Sequence[tuple[int, int]]
-
-
-def _broadcast_limit(df: DataFrame) -> int:
-    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _reads_little(df: DataFrame) -> bool:
-    """Whether everything that ``df`` reads is so small that skew cannot matter."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    return sum(sizes) <= _broadcast_limit(df)
-
-
-def _will_be_broadcast(df: DataFrame) -> bool:
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(df)
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
-    """For each key column, the hashes of its hot values with the number of salts that each needs.
-
-    One pass serves all columns. A column has at most four hot values per shuffle partition.
-    """
-    if not keys:
-        return {}
-    slices = math.ceil(shuffle_partitions(rows.sparkSession) / PARTITION_SHARE)
-    # The constant after the keys occurs once per row, so it has the highest count: the sample's size.
-    hashes = F.array(*(F.xxhash64(key) for key in keys), F.lit(0))
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=1)
-    counts = sample.select(F.posexplode(hashes)).groupBy("pos", "col").count()
-    top = counts.orderBy(F.desc("count")).limit(len(keys) * slices + 1).collect()
-    hot: dict[str, list[tuple[int, int]]] = {key: [] for key in keys}
-    for position, key_hash, count in top:
-        salts = math.ceil(slices * count / top[0]["count"])
-        if position < len(keys) and salts > 1:
-            hot[keys[position]].append((key_hash, salts))
-    return hot
-
-
-def _salted(rows: DataFrame, other: DataFrame, key: str, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
-    hot_keys = F.broadcast(from_rows(rows.sparkSession, hot, _HOT_KEYS_SCHEMA))
-    # Both sides must hash the same type, or a hot key would be split on one side only.
-    key_hash = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salt(df: DataFrame, salt: Column) -> DataFrame:
-        return df.join(hot_keys, key_hash == F.col("_hash"), "left").select(*df.columns, salt.alias(_SALT))
-
-    # The partition id, unlike a random number, is the same when a lost task is run again.
-    return with_salt(rows, F.spark_partition_id() % salts), with_salt(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+from starmill.operators.hot_keys import SALT, find_hot_keys, reads_little, salted, will_be_broadcast
 
 
 def _join_each(rows: DataFrame, others: Mapping[str, DataFrame], how: str) -> DataFrame:
-    shuffled = [] if _reads_little(rows) else [key for key, other in others.items() if not _will_be_broadcast(other)]
+    shuffled = [] if reads_little(rows) else [key for key, other in others.items() if not will_be_broadcast(other)]
     hot = find_hot_keys(rows, shuffled)
     for key, other in others.items():
         if hot.get(key):
-            rows, other = _salted(rows, other, key, hot[key])
-            rows = rows.join(other, [key, _SALT], how).drop(_SALT)
+            rows, copies = salted(rows, other, key, hot[key])
+            rows = rows.join(copies, [key, SALT], how).drop(SALT)
         else:
             rows = rows.join(other, key, how)
     return rows
@@ -117,10 +53,10 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since:
     dated = versions.dropna(subset=[key, since])
     changes = dated.select(key, F.col(since).alias(at), F.struct(*values).alias("_change"))
     row_columns, groups = rows.columns, [key]
-    hot = [] if _reads_little(rows) else find_hot_keys(rows, [key])[key]
+    hot = [] if reads_little(rows) else find_hot_keys(rows, [key])[key]
     if hot:
-        rows, changes = _salted(rows, changes, key, hot)
-        groups.append(_SALT)
+        rows, changes = salted(rows, changes, key, hot)
+        groups.append(SALT)
 
     is_row = F.col("_change").isNull()
     so_far = Window.partitionBy(*groups).orderBy(at, is_row).rowsBetween(Window.unboundedPreceding, 0)

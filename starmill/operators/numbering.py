@@ -1,10 +1,10 @@
 """Row numbers and running totals over a whole table, without sorting it in one task.
 
-A window without partitions sends every row to a single task. Here the rows with the smallest hashes
-serve as cut points that divide the sort order into ranges of similar size. Each range is summed on its
-own, and one subtotal per range gives its offset. The cut points depend on nothing but the data, so a
-task that is run again gets the same result, nothing needs to be stored, and the statement can be part
-of a view. If the added columns are not selected, Spark drops all of this work.
+A window without partitions sends every row to a single task. Here the sort keys are hashed into buckets,
+and the key with the smallest hash of each bucket serves as a cut point. These divide the sort order into
+ranges. Each range is summed on its own, and one subtotal per range gives its offset. The cut points depend
+on nothing but the data, so a task that is run again gets the same result, nothing needs to be stored, and
+the statement can be part of a view.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ MAX_RANGES = 8192
 
 def _with_range_sql(keyed: str, ranges: int) -> str:
     """A SELECT that adds ``_range``, the number of cut points below ``_key``, found by binary search."""
-    sample = f"SELECT _key FROM {keyed} ORDER BY xxhash64(_key), _key LIMIT {ranges - 1}"
-    cuts = f"SELECT sort_array(collect_set(_key)) FROM ({sample})"
+    bucket = f"pmod(xxhash64(_key), {ranges - 1})"
+    sample = f"SELECT min(struct(xxhash64(_key), _key))._key AS cut FROM {keyed} GROUP BY {bucket}"
+    cuts = f"SELECT sort_array(collect_list(cut)) FROM ({sample})"
     steps = ", ".join(str(2**power) for power in reversed(range((ranges - 1).bit_length())))
     advance = "(below, step) -> if(get(_cuts, below + step - 1) < _key, below + step, below)"
     return f"""

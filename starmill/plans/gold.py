@@ -94,7 +94,8 @@ def dim_customers(silver: Layer, columns: Sequence[str] = DIM_CUSTOMERS.schema.n
     if "customer_key" in columns:
         customers = number_rows(customers, ["customer_id"], "customer_key")
     if erp_tables := sorted({table for name, table in _ERP_SOURCES.items() if name in columns}):
-        customers = customers.withColumn("person", fold_key("customer_number"))
+        kept = [name for name in customers.columns if name in (*columns, "crm_gender")]
+        customers = customers.select(*kept, fold_key("customer_number").alias("person"))
         customers = lookup(customers, {"person": erp_attributes(silver, erp_tables)})
     if "gender" in columns:
         customers = customers.withColumn("gender", F.expr(MASTER_GENDER))
@@ -107,7 +108,8 @@ def dim_products(silver: Layer, columns: Sequence[str] = DIM_PRODUCTS.schema.nam
     if "product_key" in columns:
         products = number_rows(products, PRODUCT_ORDER, "product_key")
     if any(label in columns for label in CATEGORY_NAMES.values()):
-        products = products.withColumn("listed_id", fold_key("category_id"))
+        kept = [name for name in products.columns if name in columns]
+        products = products.select(*kept, fold_key("category_id").alias("listed_id"))
         products = lookup(products, {"listed_id": category_labels(silver[CATEGORIES])})
     return products.select(*columns)
 
@@ -133,4 +135,5 @@ def key_lookups(customers: DataFrame, products: DataFrame) -> dict[str, DataFram
 
 def fact_sales(sales: DataFrame, keys: dict[str, DataFrame], carried: Sequence[str] = ()) -> DataFrame:
     """Every silver sales line with the surrogate ``keys`` of its customer and current product, null if unknown."""
-    return lookup(sale_lines(sales), keys).select(*FACT_SALES.schema.names, *carried)
+    lines = sale_lines(sales).select(*SALES_NAMES.values(), *keys, *carried)
+    return lookup(lines, keys).select(*FACT_SALES.schema.names, *carried)

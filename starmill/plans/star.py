@@ -42,14 +42,15 @@ class Star:
         """The link and the dimension's ``columns`` of the products that lines can meet."""
         return self.layers.dim_products().select(F.col("product_key").alias("product"), *columns)
 
-    def lines_with(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
-        """All lines with the named columns of their customer and product, null where there is none."""
+    def joined(self, *columns: str, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
+        """The ``columns`` of all lines and the named ones of their customer and product, null where there is none."""
         tables = {}
         if customer:
             tables["customer"] = self.customers(*customer)
         if product:
             tables["product"] = self.products(*product)
-        return lookup(self.lines, self._sized(tables))
+        lines = self.lines.select(*sorted({*columns, *tables}))
+        return lookup(lines, self._sized(tables)).select(*columns, *customer, *product)
 
     def of_known_customers(self, totals: DataFrame) -> DataFrame:
         """The rows of ``totals``, a few per ``customer``, that belong to a customer, with its ``customer_id``."""

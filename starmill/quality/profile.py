@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.frames import labelled, union_all
-from starmill.functions.numbers import SKETCH_BITS
+from starmill.functions.numbers import total
+from starmill.functions.sketches import SKETCH_BITS, merge_group
 from starmill.functions.text import fold_key
 from starmill.plans.layers import Source, open_layers
 from starmill.schemas import SALES, SOURCE_SCHEMAS
@@ -20,16 +21,22 @@ TRACKED_KEYS = 10_000
 def profile_columns(df: DataFrame) -> DataFrame:
     """For each column of ``df``, its rows, its nulls and an estimate of its distinct values."""
 
-    def profile(name: str) -> str:
+    def summary(name: str) -> Column:
         # Hashing admits any type, and counts empty text, which the sketch itself would skip.
-        sketch = f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS})"
-        return f"""struct(
-            '{name}' AS column_name,
-            count(*) AS row_count,
-            count(*) - count({name}) AS null_count,
-            hll_sketch_estimate({sketch}) AS distinct_estimate)"""
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
+        return F.struct(F.count("*").alias("rows"), F.count(name).alias("filled"), sketch.alias("sketch")).alias(name)
 
-    return df.selectExpr(f"array({', '.join(map(profile, df.columns))}) AS profiles").selectExpr("inline(profiles)")
+    def profile(name: str) -> Column:
+        part = F.col(name)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            total(part["rows"]).alias("row_count"),
+            total(part["rows"] - part["filled"]).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])).alias("distinct_estimate"),
+        )
+
+    parts = df.groupBy(merge_group()).agg(*map(summary, df.columns))
+    return parts.agg(F.array(*map(profile, df.columns)).alias("profiles")).select(F.inline("profiles"))
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,11 +58,19 @@ def heavy_keys(spark: SparkSession, source: Source, share: float = 0.01) -> Data
     places = math.ceil(1 / threshold) + 1
     tracked = max(TRACKED_KEYS, 20 * places)
     keys = open_layers(spark, source).bronze[SALES].select("sls_cust_id", fold_key("sls_prd_key").alias("sls_prd_key"))
-    estimates = "array<struct<key_value string, row_estimate long>>"
-    tops = (f"CAST(approx_top_k({name}, {places}, {tracked}) AS {estimates}) AS {name}" for name in keys.columns)
+    sketches = (F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in keys.columns)
+
+    def most_frequent(name: str) -> Column:
+        top = F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {places})")
+        return top.cast("array<struct<key_value string, row_estimate long>>").alias(name)
+
     return (
-        keys.selectExpr("count(*) AS lines", *tops)
-        .unpivot("lines", None, "column_name", "top")
+        keys.groupBy(merge_group())
+        .agg(F.count("*").alias("lines"), *sketches)
+        # With a key, no sales give no group. Spark cannot combine an empty set of sketches.
+        .groupBy((F.col("lines") > 0).alias("has_lines"))
+        .agg(F.sum("lines").alias("lines"), *map(most_frequent, keys.columns))
+        .unpivot("lines", keys.columns, "column_name", "top")
         .select("lines", "column_name", F.inline("top"))
         .where(F.col("key_value").isNotNull() & (F.col("row_estimate") >= F.col("lines") * threshold))
         .drop("lines")

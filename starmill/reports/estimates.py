@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import month_number, month_start
-from starmill.functions.numbers import SKETCH_BITS, total
+from starmill.functions.numbers import total
+from starmill.functions.sketches import SKETCH_BITS, merge_group
 from starmill.plans.layers import Source, open_layers
 from starmill.plans.star import open_star
 from starmill.schemas import SALES
@@ -22,8 +23,11 @@ def active_customers(spark: SparkSession, source: Source) -> DataFrame:
     Each month is sketched once, and the yearly figures merge those sketches.
     """
     lines = open_layers(spark, source).silver[SALES].where("sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL")
-    monthly = lines.groupBy(month_start("sls_order_dt").alias("order_month")).agg(
-        F.count("*").alias("sale_lines"), F.hll_sketch_agg("sls_cust_id", SKETCH_BITS).alias("buyers")
+    monthly = (
+        lines.groupBy(month_start("sls_order_dt").alias("order_month"), merge_group())
+        .agg(F.count("*").alias("sale_lines"), F.hll_sketch_agg("sls_cust_id", SKETCH_BITS).alias("buyers"))
+        .groupBy("order_month")
+        .agg(F.sum("sale_lines").alias("sale_lines"), F.hll_union_agg("buyers").alias("buyers"))
     )
     year = Window.orderBy(month_number("order_month")).rangeBetween(-11, 0)
     return monthly.select(

@@ -17,7 +17,8 @@ def shipping_lead_times(spark: SparkSession, source: Source) -> DataFrame:
 
     Lines that are unshipped, or shipped before their order, have no lead time.
     """
-    lines = open_star(spark, source).lines_with(customer=["country"]).where("order_date IS NOT NULL")
+    star = open_star(spark, source)
+    lines = star.joined("order_date", "shipping_date", customer=["country"]).where("order_date IS NOT NULL")
     days = F.datediff("shipping_date", "order_date")
     histogram = lines.groupBy(
         month_start("order_date").alias("order_month"), "country", F.when(days >= 0, days).alias("days")

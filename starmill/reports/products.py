@@ -32,7 +32,7 @@ def product_report(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     is_complete = F.isnotnull("sales") & F.isnotnull("quantity")
     totals = (
-        star.lines_with(customer=["customer_id"])
+        star.joined("product", "order_date", "quantity", "sales", customer=["customer_id"])
         .groupBy("product")
         .agg(
             F.count("*").alias("sale_lines"),

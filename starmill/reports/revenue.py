@@ -22,7 +22,7 @@ REVENUE_CUBE = TableSpec(
 
 def revenue_by_month_category(spark: SparkSession, source: Source) -> DataFrame:
     """Lines, distinct orders, units and revenue per order month and product category, null where unknown."""
-    lines = open_star(spark, source).lines_with(product=["category"])
+    lines = open_star(spark, source).joined("order_date", "order_number", "quantity", "sales", product=["category"])
     return lines.groupBy(month_start("order_date").alias("order_month"), "category").agg(
         F.count("*").alias("sale_lines"),
         F.count_distinct("order_number").alias("order_count"),
@@ -33,7 +33,9 @@ def revenue_by_month_category(spark: SparkSession, source: Source) -> DataFrame:
 
 def revenue_by_market(spark: SparkSession, source: Source) -> DataFrame:
     """Lines, units and revenue per order year, customer country and gender, and product category and line."""
-    lines = open_star(spark, source).lines_with(customer=["country", "gender"], product=["category", "line"])
+    lines = open_star(spark, source).joined(
+        "order_date", "quantity", "sales", customer=["country", "gender"], product=["category", "line"]
+    )
     return lines.groupBy(F.year("order_date").alias("order_year"), "country", "gender", "category", "line").agg(
         F.count("*").alias("sale_lines"),
         total("quantity").alias("quantity"),
@@ -87,7 +89,7 @@ def _cube_cells(star: Star) -> DataFrame:
 
     counted = {"yearly": first_of("order_year"), "overall": first_of(), "by_category": first_of("category")}
     purchases = (
-        star.lines_with(product=["category"])
+        star.joined("customer", "order_date", "sales", product=["category"])
         .groupBy("customer", F.year("order_date").alias("order_year"), "category")
         .agg(F.count("*").alias("sale_lines"), F.sum("sales").alias("revenue"))
         .repartition("customer")
@@ -147,7 +149,7 @@ def monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 def rolling_daily_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Each category's revenue per day with sales, and over the 7 and 28 calendar days up to it."""
-    lines = open_star(spark, source).lines_with(product=["category"]).where("order_date IS NOT NULL")
+    lines = open_star(spark, source).joined("order_date", "sales", product=["category"]).where("order_date IS NOT NULL")
     daily = lines.groupBy("category", "order_date").agg(total("sales").alias("revenue"))
     calendar = Window.partitionBy("category").orderBy(F.unix_date("order_date"))
     return daily.withColumns(

@@ -21,6 +21,8 @@ from starmill.storage import filesystem
 
 Marks = Mapping[str, Any]
 
+# The column in which ``files_where`` shows each row's file.
+FILE = "_file"
 _DATA_FOLDER = "data-"
 
 
@@ -79,9 +81,9 @@ class Table:
         return reader.parquet(*(f"{self.location}/{path}" for path in paths))
 
     def files_where(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The files holding the rows that ``select`` keeps. Only file names are collected."""
-        rows = select(self.read().withColumn("_file", F.col("_metadata.file_path")))
-        return sorted(_relative(row._file) for row in rows.select("_file").distinct().collect())
+        """The files holding the rows that ``select`` keeps along with their ``FILE``. Only names are collected."""
+        rows = select(self.read().withColumn(FILE, F.col("_metadata.file_path")))
+        return sorted(_relative(row[FILE]) for row in rows.select(FILE).distinct().collect())
 
     def stage(self, df: DataFrame, apart: Column | None = None) -> Staged:
         """Write the declared columns of ``df`` without publishing them.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from unittest import mock
 
 import pytest
 
+from starmill.operators import hot_keys
 from starmill.session import build_session
 from starmill.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -63,3 +65,11 @@ def as_if_large(spark):
     options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, options):
         yield
+
+
+@pytest.fixture
+def salted_joins(spark):
+    """Make small tables take the path of large ones: joins shuffle, and every frequent key is found and salted."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with mock.patch.object(hot_keys, "SAMPLE_FRACTION", 1.0):
+            yield

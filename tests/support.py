@@ -115,6 +115,12 @@ def assert_as_stated(df, folder, name):
     assert_same_rows(df.collect(), expected(folder, name))
 
 
+def largest_task_share(df):
+    """The part of all rows that the busiest task of the last stage puts out."""
+    sizes = df.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    return max(sizes) / sum(sizes)
+
+
 def edit_distance(a, b):
     """Insertions, deletions and replacements of code points."""
     costs = list(range(len(b) + 1))

@@ -11,17 +11,19 @@ from itertools import accumulate, combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from starmill.operators import fuzzy
 from starmill.operators.components import label_groups, links_by_shared_key
 from starmill.operators.cooccurrence import frequent_pairs
 from starmill.operators.dedupe import first_per_key, latest_delivery
 from starmill.operators.fuzzy import near_match_links, near_matches
 from starmill.operators.history import collapse_to_versions, end_date_versions
+from starmill.operators.hot_keys import find_hot_keys
 from starmill.operators.joins import balanced_join, lookup, lookup_as_of
 from starmill.operators.numbering import number_rows, running_totals
 from starmill.operators.overlap import missing_keys, overlap_summary
 from starmill.operators.ranks import exact_percentiles, rank_descending
 from starmill.operators.tally import tally, tally_shared_keys
-from tests.support import assert_same_rows, edit_distance, in_order, rows_of, settings
+from tests.support import assert_same_rows, edit_distance, in_order, largest_task_share, rows_of, settings
 
 
 @pytest.fixture
@@ -33,15 +35,10 @@ def nulls_first(values):
     return [(value is not None, value) for value in values]
 
 
-def largest_task_share(df):
-    sizes = df.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
-    return max(sizes) / sum(sizes)
-
-
-def hot_rows(spark, hot_key):
-    """80,000 rows in 16 tasks, half of them with one key."""
+def hot_rows(spark, hot_key, tasks=16):
+    """80,000 rows, half of them with one key."""
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id") % 5000).cast("long")
-    return spark.range(0, 80_000, 1, 16).select(key.alias("key"), "id")
+    return spark.range(0, 80_000, 1, tasks).select(key.alias("key"), "id")
 
 
 def groups_of(nodes, edges):
@@ -83,6 +80,11 @@ def test_numbering_spreads_a_hot_leading_key(spark, as_if_large):
     assert largest_task_share(number_rows(hot_rows(spark, None), ["key", "id"], "n")) < 0.3
 
 
+def test_cut_points_are_not_copied_into_the_rows(spark, capsys):
+    number_rows(spark.range(9), ["id"], "n").explain()
+    assert "AS _cuts" not in capsys.readouterr().out
+
+
 def test_running_totals(spark, draw):
     amounts = [draw.randrange(-50, 100) for _ in range(400)]
     df = spark.createDataFrame(list(enumerate(amounts)), "id int, amount int")
@@ -129,6 +131,17 @@ def test_lookup_spreads_a_hot_key(spark, as_if_large, hot_key):
     assert largest_task_share(lookup(rows, {"key": table})) < 0.25
 
 
+def test_lookup_spreads_the_rows_of_one_task_and_identical_rows(spark, as_if_large):
+    table = {"key": spark.range(5000).selectExpr("id AS key", "-id AS value")}
+    assert largest_task_share(lookup(hot_rows(spark, 6, tasks=1), table)) < 0.25
+    assert largest_task_share(lookup(hot_rows(spark, 6).select("key"), table)) < 0.3
+
+
+def test_only_hot_keys_are_collected(spark):
+    hot = find_hot_keys(hot_rows(spark, 6), ["key", "id"])
+    assert hot["id"] == [] and [key.salts for key in hot["key"]] == [pytest.approx(16, abs=2)]
+
+
 def test_balanced_join_refuses_joins_that_keep_the_right_side(spark):
     with pytest.raises(ValueError, match="full join"):
         balanced_join(spark.range(1), spark.range(1), "id", "full")
@@ -224,8 +237,10 @@ def spellings(spark, draw):
     return spark.createDataFrame(rows, "id long, born int, first string, last string"), [p for p in pairs if p[3] <= 1]
 
 
-def test_near_matches_are_exactly_the_pairs_within_one_edit(spellings):
+@pytest.mark.parametrize("few_texts", [1, fuzzy.FEW_TEXTS])
+def test_near_matches_are_exactly_the_pairs_within_one_edit(spellings, salted_joins, monkeypatch, few_texts):
     records, pairs = spellings
+    monkeypatch.setattr(fuzzy, "FEW_TEXTS", few_texts)
     assert_same_rows(near_matches(records, "id", ["born"], ["first", "last"]).collect(), pairs)
 
 
@@ -237,7 +252,7 @@ def test_near_match_links_connect_the_same_records_with_fewer_pairs(spellings):
 
 
 @pytest.mark.parametrize(("min_baskets", "block_size"), [(1, 4), (2, 4), (3, 4), (3, 256)])
-def test_frequent_pairs_count_baskets_of_every_size(spark, draw, min_baskets, block_size):
+def test_frequent_pairs_count_baskets_of_every_size(spark, draw, salted_joins, min_baskets, block_size):
     sizes = [1, 1, 2, 2, 3, 4] * 12 + [9, 12, 20, 30, 30]
     rows = [(basket, item) for basket, size in enumerate(sizes) for item in draw.sample(range(30), size)]
     baskets = defaultdict(set)
