@@ -1 +1,5 @@
-"""Keeping stored tables current from weekly extracts, instead of reloading them."""
+"""Keeping stored tables current from weekly extracts, instead of reloading them.
+
+A job's ``source`` is the folder of extracts. A table that the warehouse does not have yet is first built from
+bronze: the warehouse's own, or else the source tables in that folder.
+"""

@@ -14,7 +14,7 @@ from starmill.incremental.merge import apply_extracts, replace_keys
 from starmill.loads.silver import load_customers
 from starmill.operators.dedupe import first_per_key
 from starmill.operators.history import collapse_to_versions
-from starmill.plans.layers import Layers, Source, open_layers
+from starmill.plans.layers import Layers, Source, open_layers, standing_layers
 from starmill.plans.silver import CUSTOMER_TIES, stamped, standardize_customers
 from starmill.schemas import (
     CUSTOMERS,
@@ -58,14 +58,11 @@ def merge_customers(table: Table, extracts: DataFrame, marks: Marks, batch: Batc
 def upsert_customers(
     spark: SparkSession, source: str, warehouse: Target = None, batch: Batch | None = None, through: date | None = None
 ) -> DataFrame:
-    """Bring the silver customers up to date with the extracts; ``extract_dt`` tells where a row came from.
-
-    The table is first loaded from the source table if the warehouse does not have it.
-    """
+    """Bring the silver customers up to date with the extracts; ``extract_dt`` tells where a row came from."""
     warehouse, batch = open_warehouse(spark, warehouse), batch or Batch()
     table = warehouse.table(MERGED_CUSTOMERS)
     if not table.exists():
-        load_customers(spark, source, warehouse, batch)
+        load_customers(spark, standing_layers(warehouse, source), warehouse, batch)
     apply_extracts(table, read_feed(spark, source, CUSTOMERS), partial(merge_customers, batch=batch), through)
     return table.read().drop(LOAD_STAMP)
 

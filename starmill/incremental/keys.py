@@ -15,7 +15,7 @@ from starmill.incremental.merge import apply_extracts, files_with_keys
 from starmill.operators.joins import lookup
 from starmill.operators.numbering import number_rows
 from starmill.plans.gold import sale_lines
-from starmill.plans.layers import Layers, open_layers
+from starmill.plans.layers import Layers, standing_layers
 from starmill.schemas import BOOLEAN, CUSTOMERS, DATE, EXTRACT_DATE, LONG, SALES, TEXT, TableSpec, columns
 from starmill.sources.tables import read_feed
 from starmill.storage.scratch import materialize
@@ -34,7 +34,7 @@ def _key_table(warehouse: Warehouse, layers: Layers) -> Table:
     """The stored key table. It starts out with the keys that a full build would give."""
     table = warehouse.table(CUSTOMER_KEYS)
     if not table.exists():
-        ids = layers.silver[CUSTOMERS].selectExpr("cst_id AS customer_id")
+        ids = layers.bronze[CUSTOMERS].selectExpr("cst_id AS customer_id").dropna().distinct()
         table.replace(number_rows(ids, ["customer_id"], "customer_key").withColumn("first_extract_dt", F.lit(None)))
     return table
 
@@ -52,8 +52,9 @@ def add_customer_keys(table: Table, extracts: DataFrame, marks: Marks) -> None:
 def assign_stable_keys(
     spark: SparkSession, source: str, warehouse: Target = None, through: date | None = None
 ) -> DataFrame:
-    """Give every customer of the source table and its extracts a lasting key, and return the key table."""
-    table = _key_table(open_warehouse(spark, warehouse), open_layers(spark, source))
+    """Give every customer of bronze and of the extracts a lasting key, and return the key table."""
+    warehouse = open_warehouse(spark, warehouse)
+    table = _key_table(warehouse, standing_layers(warehouse, source))
     apply_extracts(table, read_feed(spark, source, CUSTOMERS), add_customer_keys, through)
     return table.read()
 
@@ -84,7 +85,8 @@ def backfill_late_customers(
 
     The fact is first written with the keys known so far if the warehouse does not have it.
     """
-    warehouse, layers = open_warehouse(spark, warehouse), open_layers(spark, source)
+    warehouse = open_warehouse(spark, warehouse)
+    layers = standing_layers(warehouse, source)
     keys, fact = _key_table(warehouse, layers), warehouse.table(CUSTOMER_SALES)
     if not fact.exists():
         lines = sale_lines(layers.silver[SALES]).withColumnRenamed("customer", "customer_id")

@@ -12,9 +12,10 @@ from starmill.functions.text import fold_key
 from starmill.incremental.merge import APPLIED_EXTRACTS, apply_extracts, replace_keys
 from starmill.operators.dedupe import latest_delivery
 from starmill.operators.joins import balanced_join
+from starmill.plans.layers import standing_layers
 from starmill.plans.silver import clean_products, stamped
 from starmill.schemas import EXTRACT_DATE, LOAD_STAMP, LONG, PRODUCTS, SILVER, SOURCE_SCHEMAS
-from starmill.sources.tables import read_feed, read_source_tables
+from starmill.sources.tables import read_feed
 from starmill.storage.audit import Batch
 from starmill.storage.scratch import materialize
 from starmill.storage.table import Marks, Table
@@ -30,7 +31,8 @@ def _family() -> Column:
 
 
 def _history(raw: DataFrame, batch: Batch) -> DataFrame:
-    return stamped(clean_products(raw.select("*", F.struct("*").alias("raw"), _family())), batch.time)
+    values = SOURCE_SCHEMAS[PRODUCTS].names
+    return stamped(clean_products(raw.select(*values, F.struct(*values).alias("raw"), _family())), batch.time)
 
 
 def merge_products(table: Table, extracts: DataFrame, marks: Marks, batch: Batch) -> None:
@@ -53,11 +55,11 @@ def merge_product_history(
 ) -> DataFrame:
     """Bring the silver products up to date with the extracts and return the stored history.
 
-    The first merge after a full load rebuilds the table from the source table, to add the raw values.
+    The first merge after a full load rebuilds the table from bronze, to add the raw values.
     """
-    batch = batch or Batch()
-    table = open_warehouse(spark, warehouse).table(MERGED_PRODUCTS)
+    warehouse, batch = open_warehouse(spark, warehouse), batch or Batch()
+    table = warehouse.table(MERGED_PRODUCTS)
     if APPLIED_EXTRACTS not in table.current().marks:
-        table.replace(_history(read_source_tables(spark, source)[PRODUCTS], batch), {APPLIED_EXTRACTS: []})
+        table.replace(_history(standing_layers(warehouse, source).bronze[PRODUCTS], batch), {APPLIED_EXTRACTS: []})
     apply_extracts(table, read_feed(spark, source, PRODUCTS), partial(merge_products, batch=batch), through)
     return table.read().drop(LOAD_STAMP, "raw", "family")

@@ -11,7 +11,7 @@ from starmill.incremental.merge import apply_extracts, replace_keys
 from starmill.loads.batch import BatchLoad
 from starmill.loads.silver import load_sales
 from starmill.operators.dedupe import latest_delivery
-from starmill.plans.layers import Source, open_layers
+from starmill.plans.layers import Source, open_layers, standing_layers
 from starmill.plans.silver import clean_sales, repaired_measures, stamped
 from starmill.schemas import DATE, EXTRACT_DATE, LOAD_STAMP, SALES, SILVER
 from starmill.sources.tables import read_feed
@@ -31,14 +31,11 @@ def merge_orders(table: Table, extracts: DataFrame, marks: Marks, batch: Batch)
 def upsert_orders(
     spark: SparkSession, source: str, warehouse: Target = None, batch: Batch | None = None, through: date | None = None
 ) -> DataFrame:
-    """Bring the silver sales up to date with the extracts; ``extract_dt`` tells where a line came from.
-
-    The table is first loaded from the source table if the warehouse does not have it.
-    """
+    """Bring the silver sales up to date with the extracts; ``extract_dt`` tells where a line came from."""
     warehouse, batch = open_warehouse(spark, warehouse), batch or Batch()
     table = warehouse.table(MERGED_SALES)
     if not table.exists():
-        load_sales(spark, source, warehouse, batch)
+        load_sales(spark, standing_layers(warehouse, source), warehouse, batch)
     apply_extracts(table, read_feed(spark, source, SALES), partial(merge_orders, batch=batch), through)
     return table.read().drop(LOAD_STAMP)
 

@@ -13,10 +13,10 @@ from starmill.incremental.sales import upsert_orders
 from starmill.loads.batch import BatchLoad
 from starmill.loads.gold import write_gold
 from starmill.loads.silver import write_silver
+from starmill.plans.layers import standing_layers
 from starmill.reports.revenue import revenue_by_market
 from starmill.schemas import SILVER
 from starmill.session import concurrently
-from starmill.sources.tables import read_source_tables
 from starmill.storage.audit import Batch
 from starmill.storage.warehouse import Target, open_warehouse
 
@@ -26,13 +26,12 @@ def update_warehouse(
 ) -> DataFrame:
     """Merge the due customer, product and sales extracts, rebuild the star, and report revenue from it.
 
-    Silver tables that the warehouse lacks are first loaded from the source tables. A run that stops is
-    finished by the next one, and a run that finds nothing due writes nothing.
+    A run that stops is finished by the next one, and a run that finds nothing due writes nothing.
     """
     warehouse, batch = open_warehouse(spark, warehouse), batch or Batch()
     missing = [name for name, spec in SILVER.items() if not warehouse.table(spec).exists()]
     if missing:
-        write_silver(BatchLoad(warehouse, batch), read_source_tables(spark, source), missing)
+        write_silver(BatchLoad(warehouse, batch), standing_layers(warehouse, source).bronze, missing)
     merges = (upsert_customers, merge_product_history, upsert_orders)
     concurrently(spark, (partial(merge, spark, source, warehouse, batch, through) for merge in merges))
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from starmill.schemas import TableSpec
 from starmill.session import concurrently
 from starmill.storage.audit import Batch
-from starmill.storage.table import Staged
 from starmill.storage.warehouse import Warehouse
 
 Plan = Callable[[], DataFrame]
@@ -36,7 +35,8 @@ class Written:
     """The new contents of a table, complete but not yet published."""
 
     spec: TableSpec
-    staged: Staged
+    path: str
+    rows: int
     seconds: float
 
 
@@ -54,26 +54,27 @@ class BatchLoad:
 
     def write(self, spec: TableSpec, plan: Plan, one_row_per: DataFrame | None = None) -> Written:
         """Write a table's new contents; they must have as many rows as ``one_row_per``, if that is given."""
-        started = time.monotonic()
+        table, started = self.warehouse.table(spec), time.monotonic()
         with self._failure_audited(spec):
-            tasks = [lambda: self.warehouse.table(spec).stage(plan())]
+            tasks = [lambda: table.stage(plan())]
             if one_row_per is not None:
                 tasks.append(one_row_per.count)
-            staged, *expected = concurrently(self.warehouse.spark, tasks)
-            if expected and staged.rows != expected[0]:
-                raise ValueError(f"{expected[0]} rows went in, but {staged.rows} came out")
-        return Written(spec, staged, time.monotonic() - started)
+            path, *expected = concurrently(self.warehouse.spark, tasks)
+            rows = table.read([path]).count()
+            if expected and rows != expected[0]:
+                raise ValueError(f"{expected[0]} rows went in, but {rows} came out")
+        return Written(spec, path, rows, time.monotonic() - started)
 
     def read(self, written: Written) -> DataFrame:
         """The rows that are about to be published."""
-        return self.warehouse.table(written.spec).read([written.staged.path])
+        return self.warehouse.table(written.spec).read([written.path])
 
     def publish(self, written: Written) -> None:
         """Make the new contents the table."""
         spec = written.spec
         with self._failure_audited(spec):
-            self.warehouse.table(spec).publish([written.staged.path], {_BATCH: self.batch.id})
-        self.warehouse.audit.record(self.batch, spec.layer, spec.name, written.seconds, written.staged.rows)
+            self.warehouse.table(spec).publish([written.path], {_BATCH: self.batch.id})
+        self.warehouse.audit.record(self.batch, spec.layer, spec.name, written.seconds, written.rows)
 
     def replace(self, spec: TableSpec, plan: Plan) -> None:
         """Write and publish a table, unless this batch already has."""

@@ -56,27 +56,50 @@ def load_bronze(
     return load.warehouse.read(FILE_AUDIT).drop("error")
 
 
-def load_bronze_table(spark: SparkSession, delivery: str, table: str, warehouse: Target = None) -> DataFrame:
+def load_bronze_table(
+    spark: SparkSession,
+    delivery: str,
+    table: str,
+    warehouse: Target = None,
+    batch: Batch | None = None,
+    max_bad_lines: int = MAX_BAD_LINES,
+) -> DataFrame:
     """Load only the files of one table and return the stored rows, each with its file's name."""
-    load = BatchLoad(open_warehouse(spark, warehouse))
-    write_bronze(load, delivery, [table])
+    load = BatchLoad(open_warehouse(spark, warehouse), batch)
+    write_bronze(load, delivery, [table], max_bad_lines)
     return load.warehouse.read(BRONZE[table])
 
 
-def load_bronze_sales(spark: SparkSession, delivery: str, warehouse: Target = None) -> DataFrame:
+def load_bronze_sales(
+    spark: SparkSession,
+    delivery: str,
+    warehouse: Target = None,
+    batch: Batch | None = None,
+    max_bad_lines: int = MAX_BAD_LINES,
+) -> DataFrame:
     """Load the sales files. Date numbers, amounts and keys are typed but not cleaned."""
-    return load_bronze_table(spark, delivery, SALES, warehouse)
+    return load_bronze_table(spark, delivery, SALES, warehouse, batch, max_bad_lines)
 
 
-def load_bronze_customers(spark: SparkSession, delivery: str, warehouse: Target = None) -> DataFrame:
+def load_bronze_customers(
+    spark: SparkSession,
+    delivery: str,
+    warehouse: Target = None,
+    batch: Batch | None = None,
+    max_bad_lines: int = MAX_BAD_LINES,
+) -> DataFrame:
     """Load the CRM customer files, keeping every character of their text."""
-    return load_bronze_table(spark, delivery, CUSTOMERS, warehouse)
+    return load_bronze_table(spark, delivery, CUSTOMERS, warehouse, batch, max_bad_lines)
 
 
 def quarantine_bad_lines(
-    spark: SparkSession, delivery: str, warehouse: Target = None, max_bad_lines: int = MAX_BAD_LINES
+    spark: SparkSession,
+    delivery: str,
+    warehouse: Target = None,
+    batch: Batch | None = None,
+    max_bad_lines: int = MAX_BAD_LINES,
 ) -> DataFrame:
     """Check a delivery without loading it: store and return each bad line, so the source can be fixed."""
-    load = BatchLoad(open_warehouse(spark, warehouse))
-    load.replace(QUARANTINE, Intake(read_delivery(spark, delivery), max_bad_lines=max_bad_lines).quarantine)
+    load = BatchLoad(open_warehouse(spark, warehouse), batch)
+    load.replace(QUARANTINE, lambda: Intake(read_delivery(spark, delivery), max_bad_lines=max_bad_lines).quarantine())
     return load.warehouse.read(QUARANTINE).drop("line_no")

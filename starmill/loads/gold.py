@@ -1,4 +1,7 @@
-"""Publishing the gold star. No table is published if its joins have added or lost a row."""
+"""Publishing the gold star. No table is published if its joins have added or lost a row.
+
+Rebuilding a dimension may renumber it. After publishing one on its own, publish the fact again too.
+"""
 
 from __future__ import annotations
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.frames import Layer
 from starmill.plans.gold import dim_customers, dim_products, fact_sales, key_lookups
 from starmill.plans.silver import clean_layer
-from starmill.schemas import BRONZE, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD, SALES, SILVER
+from starmill.schemas import BRONZE, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD, SALES, SILVER, TableSpec
 from starmill.sources.tables import read_source_tables
 from starmill.storage.audit import DEFAULT_AS_OF
 from starmill.storage.warehouse import Warehouse
@@ -57,11 +58,20 @@ class Layers:
 Source = str | Warehouse | Layers
 
 
+def _stored(warehouse: Warehouse, specs: Mapping[str, TableSpec]) -> Layer | None:
+    return warehouse.layer(specs) if warehouse.has_layer(specs) else None
+
+
 def open_layers(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> Layers:
     """The layers of ``source``. ``as_of`` only matters where silver has to be derived."""
     if isinstance(source, Layers):
         return source
     if isinstance(source, Warehouse):
-        silver, gold = (source.layer(specs) if source.has_layer(specs) else None for specs in (SILVER, GOLD))
-        return Layers(source.layer(BRONZE), silver, gold, as_of)
+        return Layers(source.layer(BRONZE), _stored(source, SILVER), _stored(source, GOLD), as_of)
     return Layers(read_source_tables(spark, source), as_of=as_of)
+
+
+def standing_layers(warehouse: Warehouse, folder: str) -> Layers:
+    """What the extracts in ``folder`` build on: the warehouse's layers or, without bronze, the folder's tables."""
+    bronze = _stored(warehouse, BRONZE) or read_source_tables(warehouse.spark, folder)
+    return Layers(bronze, _stored(warehouse, SILVER), _stored(warehouse, GOLD))

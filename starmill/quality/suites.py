@@ -26,7 +26,10 @@ GOLD_CHECKS = TableSpec("quality", "gold_checks", columns(_RUN, rows_checked=LON
 
 
 def _keep(table: Table, verdicts: DataFrame, batch: Batch) -> DataFrame:
-    return table.append(stamped(labelled(verdicts, batch_id=batch.id), batch.time)).select(verdicts.columns)
+    """Store and return the batch's ``verdicts``. They replace those of an earlier attempt of the same batch."""
+    of_batch = F.col("batch_id") == batch.id
+    history = table.read().where(~of_batch).unionByName(stamped(labelled(verdicts, batch_id=batch.id), batch.time))
+    return table.replace(history).where(of_batch).select(verdicts.columns)
 
 
 def run_silver_checks(

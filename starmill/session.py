@@ -12,20 +12,35 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # Sizing (master, memory, shuffle partitions, checkpoint folder) is left to whoever submits the job.
-SESSION_DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates several hundred classes, and Spark keeps only a hundred by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+# These give way to any value that the cluster or the submitter has set.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Where every partition of a lookup table turns out to be this small, the sales lines need no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The live views rely on Spark to split skewed joins, even where that takes another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream's state has a row per customer, so it is kept on disk and not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
 def build_session(app_name: str = "starmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults, overridden by ``settings``."""
-    options = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

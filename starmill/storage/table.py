@@ -13,8 +13,9 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from starmill.schemas import TableSpec
 from starmill.storage import filesystem
@@ -37,12 +38,9 @@ class Version:
     sorted_by: list[str] = field(default_factory=list)
 
 
-@dataclass(frozen=True)
-class Staged:
-    """Rows that are written but not yet part of the table."""
-
-    path: str
-    rows: int
+def _as_declared(column: StructField) -> str:
+    required = f"coalesce({column.name}, raise_error('{column.name} must not be null'))"
+    return f"CAST({column.name if column.nullable else required} AS {column.dataType.simpleString()}) AS {column.name}"
 
 
 def _relative(file_path: str) -> str:
@@ -85,25 +83,18 @@ class Table:
         rows = select(self.read().withColumn(FILE, F.col("_metadata.file_path")))
         return sorted(_relative(row[FILE]) for row in rows.select(FILE).distinct().collect())
 
-    def stage(self, df: DataFrame, apart: Column | None = None) -> Staged:
-        """Write the declared columns of ``df`` without publishing them.
+    def stage(self, df: DataFrame, apart: Column | None = None) -> str:
+        """Write the declared columns of ``df`` to a new folder, not yet part of the table, and return its path.
 
         Rows for which ``apart`` holds get files of their own, so they can be rewritten cheaply.
         """
-        rows = df.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
+        rows = df.selectExpr(*map(_as_declared, self.schema))
         if self._sorted_by:
             rows = rows.sortWithinPartitions(self._sorted_by)
-        required = [f.name for f in self.schema if not f.nullable]
-        written = Observation()
-        rows = rows.observe(written, F.count("*").alias("_rows"), *(F.count(name).alias(name) for name in required))
         writer = rows.write if apart is None else rows.withColumn("apart", apart).write.partitionBy("apart")
         path = f"{_DATA_FOLDER}{uuid4().hex}"
         writer.parquet(f"{self.location}/{path}")
-        counts = written.get
-        for name in required:
-            if counts[name] < counts["_rows"]:
-                raise ValueError(f"column {name} of {self.location} must not be null")
-        return Staged(path, counts["_rows"])
+        return path
 
     def publish(self, paths: Iterable[str], marks: Marks, after: Version | None = None) -> None:
         """Make ``paths`` the table; fails if the table has moved on since version ``after``."""
@@ -115,7 +106,7 @@ class Table:
 
     def replace(self, df: DataFrame, marks: Marks | None = None, apart: Column | None = None) -> DataFrame:
         """Replace all rows and marks, and return the stored rows."""
-        paths = [self.stage(df, apart).path]
+        paths = [self.stage(df, apart)]
         self.publish(paths, marks or {})
         return self.read(paths)
 
@@ -132,17 +123,15 @@ class Table:
         # A folder that loses files is from now on listed file by file.
         split = {file.partition("/")[0] for file in files} & set(before.paths)
         listed = {_relative(file) for file in self.read(sorted(split)).inputFiles()} if split else set()
-        paths = sorted({*before.paths, *listed} - split - set(files))
-        if staged.rows or not paths:
-            paths.append(staged.path)
-        self.publish(paths, {**before.marks, **(marks or {})}, after=before)
-        return self.read([staged.path])
+        kept = sorted({*before.paths, *listed} - split - set(files))
+        self.publish([*kept, staged], {**before.marks, **(marks or {})}, after=before)
+        return self.read([staged])
 
     def compact(self) -> None:
         """Rewrite the many small files that merges and streams leave into few large ones."""
         before = self.current()
         staged = self.stage(self.read(before.paths).hint("rebalance"))
-        self.publish([staged.path], before.marks, after=before)
+        self.publish([staged], before.marks, after=before)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded versions and unfinished writes, for a retention job to remove."""

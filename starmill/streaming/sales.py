@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.plans import gold
-from starmill.plans.layers import open_layers
+from starmill.plans.layers import standing_layers
 from starmill.plans.silver import clean_sales
 from starmill.schemas import DATE, EXTRACT_DATE, FACT_SALES, SALES, SOURCE_SCHEMAS, TableSpec
 from starmill.sources.tables import stream_feed
@@ -25,16 +25,14 @@ def append_to_fact(
 ) -> DataFrame:
     """Clean the arriving lines, look up their surrogate keys, append them to the fact, and return the fact.
 
-    The keys are those of the warehouse's dimensions or, if it has none, of the source tables.
+    The keys are those of the warehouse's dimensions or, if it has none, those that a build would give.
     """
     warehouse = open_warehouse(spark, warehouse)
     fact = warehouse.table(STREAMED_FACT)
 
     @cache
     def keys() -> dict[str, DataFrame]:
-        stored = open_layers(spark, warehouse)
-        layers = stored if stored.gold_is_stored else open_layers(spark, source)
-        return materialize_all(spark, layers.surrogate_keys())
+        return materialize_all(spark, standing_layers(warehouse, source).surrogate_keys())
 
     def apply(step: MicroBatch) -> None:
         step.append(fact, gold.fact_sales(clean_sales(step.rows), keys(), carried=[EXTRACT_DATE]))

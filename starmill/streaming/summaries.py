@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmill.functions.dates import decode_int_date
 from starmill.functions.numbers import total
 from starmill.incremental.merge import replace_keys
-from starmill.plans.layers import open_layers
+from starmill.plans.layers import standing_layers
 from starmill.plans.silver import clean_sales
 from starmill.quality import rules
 from starmill.schemas import CUSTOMERS, DATE, EXTRACT_DATE, LONG, SALES, TEXT, TableSpec, columns
@@ -104,7 +104,7 @@ def monitor_quality(
 ) -> DataFrame:
     """Keep, for each extract, its lines with bad dates, bad amounts or unknown customers, and its late ones."""
     warehouse = open_warehouse(spark, warehouse)
-    summary, customers = warehouse.table(EXTRACT_QUALITY), open_layers(spark, source).silver[CUSTOMERS]
+    summary, customers = warehouse.table(EXTRACT_QUALITY), standing_layers(warehouse, source).silver[CUSTOMERS]
 
     def apply(step: MicroBatch) -> None:
         _add_to_summary(step, summary, count_violations(step.rows, customers, late_after_days))

@@ -14,6 +14,7 @@ from starmill.incremental.sales import MERGED_SALES, reprocess_sales, upsert_ord
 from starmill.incremental.update import update_warehouse
 from starmill.jobs import JOBS
 from starmill.loads.batch import LoadFailed
+from starmill.loads.refresh import refresh_warehouse
 from starmill.loads.silver import load_products, load_sales
 from starmill.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SILVER
 from tests.awkward import EXTRACTS
@@ -26,6 +27,7 @@ from tests.support import (
     rows_of,
     stand_in,
     write_source,
+    write_text,
 )
 
 MERGES = {
@@ -155,3 +157,18 @@ def test_a_stopped_update_is_finished_and_an_idle_one_writes_nothing(spark, awkw
     versions = [warehouse.table(spec).current() for spec in warehouse.tables()]
     assert_same_rows(update_warehouse(spark, awkward, warehouse).collect(), updated_report(awkward))
     assert [warehouse.table(spec).current() for spec in warehouse.tables()] == versions
+
+
+def test_an_update_builds_on_a_warehouse_that_was_loaded_from_files(spark, tmp_path, warehouse):
+    # Made-up files, and extracts whose folder has no rows of its own in the source tables.
+    files = {
+        "cust_info": "7,AW7,Ada,Moss,M,F,2024-01-01",
+        "prd_info": "1,CA-TE-P,Tent,40,M,2020-01-01,",
+        "sales_details": "SO1,P,7,20240105,20240107,20240110,60,1,60",
+    }
+    for name, line in files.items():
+        write_text(tmp_path / f"delivery/crm/{name}.csv", ["header", line])
+    extracts = write_source(tmp_path / "extracts", crm_sales_feed=[(*sale("SO2", customer=7), EXTRACTS[0])])
+
+    refresh_warehouse(spark, str(tmp_path / "delivery"), warehouse)
+    assert rows_of(update_warehouse(spark, extracts, warehouse)) == [(2024, None, "Female", None, "Mountain", 2, 2, 65)]

@@ -14,6 +14,7 @@ from starmill.quality.sales import price_outliers
 from starmill.quality.star import star_violations
 from starmill.quality.suites import SILVER_CHECKS, run_silver_checks
 from starmill.schemas import CUSTOMERS, SALES, SOURCE_SCHEMAS
+from starmill.storage.audit import Batch
 from tests.support import connect, frame, rows_of, write_source
 
 
@@ -44,9 +45,10 @@ def test_every_star_check_notices_its_defect(spark):
     ]
 
 
-def test_verdicts_of_earlier_batches_are_kept(spark, empty, warehouse):
-    for _ in range(2):
-        assert [row.passed for row in run_silver_checks(spark, empty, warehouse).collect()] == [True] * 13
+def test_verdicts_are_kept_once_for_each_batch(spark, empty, warehouse):
+    first, restarted = Batch(), Batch()
+    for batch in (first, restarted, restarted):
+        assert [row.passed for row in run_silver_checks(spark, empty, warehouse, batch).collect()] == [True] * 13
     assert [row["count"] for row in warehouse.read(SILVER_CHECKS).groupBy("batch_id").count().collect()] == [13, 13]
 
 

@@ -70,9 +70,18 @@ def test_compacting_keeps_rows_and_marks(spark, table):
     assert (len(table.read().inputFiles()), len(table.unused_folders())) == (1, 3)
 
 
+def test_files_are_sorted_as_declared_even_after_compacting(spark, warehouse):
+    table = warehouse.table(TableSpec("gold", "sorted", NUMBERS.schema, sorted_by=("id",)))
+    for start in (9, 8):
+        table.append(spark.range(start, -1, -2, 1))
+    (found,) = warehouse.tables()
+    warehouse.table(found).compact()
+    assert [row.id for row in table.read().collect()] == list(range(10))
+
+
 def test_a_null_load_stamp_is_refused(spark, warehouse):
     table = warehouse.table(SILVER[CATEGORIES])
-    with pytest.raises(ValueError, match="dwh_load_date"):
+    with pytest.raises(SparkRuntimeException, match="dwh_load_date must not be null"):
         table.replace(frame(spark, CATEGORIES, [("a", "b", "c", "d")]).withColumn("dwh_load_date", F.lit(None)))
     assert not table.exists()
 
