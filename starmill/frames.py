@@ -46,10 +46,10 @@ def labelled(df: DataFrame, **labels: str) -> DataFrame:
 
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """``df.withColumn(name, value)`` for a long expression that is filtered on afterwards.
+    """``df.withColumn(name, value)``, but Spark cannot copy ``value`` into the expressions that use the column.
 
-    Spark would copy a plain column's expression into the filter. That computes it twice, and can make the
-    generated method too long for the JVM to compile. The output of a generator is never copied.
+    Copying a long expression into a filter computes it twice, and can make the generated method too long
+    for the JVM to compile. The output of a generator is never copied.
     """
     return df.withColumn(name, F.explode(F.array(value)))
 

@@ -89,7 +89,7 @@ def customer_profiles(records: DataFrame, demographics: DataFrame, locations: Da
             F.min(known(F.col("cntry"))).alias("country"),
         )
     )
-    return lookup(materialize(crm), {"customer_number": erp})
+    return lookup(materialize(crm), {"customer_number": erp}).select(*crm.columns, *erp.columns[1:])
 
 
 def same_person_links(profiles: DataFrame) -> DataFrame:
@@ -103,14 +103,19 @@ def same_person_links(profiles: DataFrame) -> DataFrame:
 def merge_profiles(profiles: DataFrame) -> DataFrame:
     """One record per ``golden_id``; each attribute comes from the id seen last that knows it."""
     attributes = (*_CRM_ATTRIBUTES, "erp_gender", "birth_date", "country")
-    merged = profiles.groupBy("golden_id").agg(
-        *(_best(name, "last_seen", "customer_id") for name in attributes),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.count("*").alias("customer_ids"),
-        F.sum("crm_records").alias("crm_records"),
+    merged = (
+        profiles.where("customer_ids > 1")
+        .groupBy("golden_id", "customer_ids")
+        .agg(
+            *(_best(name, "last_seen", "customer_id") for name in attributes),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("crm_records").alias("crm_records"),
+        )
     )
-    return merged.withColumn("gender", F.coalesce("gender", "erp_gender", F.lit(UNKNOWN))).drop("erp_gender")
+    # Most people have one id, and their profile needs no shuffle to become their record.
+    people = merged.unionByName(profiles.where("customer_ids = 1").drop("customer_id"))
+    return people.withColumn("gender", F.coalesce("gender", "erp_gender", F.lit(UNKNOWN))).drop("erp_gender")
 
 
 def build_golden_records(spark: SparkSession, source: Source, warehouse: Target = None) -> DataFrame:
@@ -121,6 +126,7 @@ def build_golden_records(spark: SparkSession, source: Source, warehouse: Target
     layers, warehouse = open_layers(spark, source), open_warehouse(spark, warehouse)
     silver = layers.silver
     profiles = materialize(customer_profiles(layers.bronze[CUSTOMERS], silver[DEMOGRAPHICS], silver[LOCATIONS]))
-    people = label_groups(profiles.select("customer_id"), same_person_links(profiles))
-    golden_ids = warehouse.table(GOLDEN_IDS).replace(people.withColumnRenamed("group_id", "golden_id"))
-    return warehouse.table(GOLDEN_CUSTOMERS).replace(merge_profiles(profiles.join(golden_ids, "customer_id")))
+    grouped = label_groups(profiles, same_person_links(profiles))
+    identified = grouped.withColumnsRenamed({"group_id": "golden_id", "group_size": "customer_ids"})
+    warehouse.table(GOLDEN_IDS).replace(identified)
+    return warehouse.table(GOLDEN_CUSTOMERS).replace(merge_profiles(identified))

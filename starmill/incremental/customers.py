@@ -31,6 +31,7 @@ from starmill.schemas import (
     TableSpec,
     columns,
 )
+from starmill.session import concurrently
 from starmill.sources.tables import read_feed, read_source_tables
 from starmill.storage.audit import Batch
 from starmill.storage.scratch import materialize
@@ -90,7 +91,7 @@ def compare_customer_builds(spark: SparkSession, source: str) -> DataFrame:
     bronze = read_source_tables(spark, source)
     records = bronze[CUSTOMERS].unionByName(read_feed(spark, source, CUSTOMERS).drop(EXTRACT_DATE))
     extended = {CUSTOMERS: records, DEMOGRAPHICS: bronze[DEMOGRAPHICS], LOCATIONS: bronze[LOCATIONS]}
-    return dimension_changes(Layers(bronze).dim_customers(), Layers(extended).dim_customers())
+    return dimension_changes(*concurrently(spark, [Layers(bronze).dim_customers, Layers(extended).dim_customers]))
 
 
 def customer_versions(raw: DataFrame) -> DataFrame:

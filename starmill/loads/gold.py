@@ -32,10 +32,6 @@ def _write_products(load: BatchLoad, silver: Layer) -> Written:
     return load.write(DIM_PRODUCTS, lambda: gold.dim_products(silver), one_row_per=current)
 
 
-def _write_fact(load: BatchLoad, sales: DataFrame, keys: dict[str, DataFrame]) -> Written:
-    return load.write(FACT_SALES, lambda: gold.fact_sales(sales, keys), one_row_per=sales)
-
-
 def write_gold(load: BatchLoad, silver: Layer) -> None:
     """Replace the three gold tables.
 
@@ -47,7 +43,8 @@ def write_gold(load: BatchLoad, silver: Layer) -> None:
         customers, products = concurrently(
             load.warehouse.spark, [lambda: _write_customers(load, silver), lambda: _write_products(load, silver)]
         )
-        fact = _write_fact(load, silver[SALES], gold.key_lookups(load.read(customers), load.read(products)))
+        keys = gold.key_lookups(load.read(customers), load.read(products))
+        fact = load.write(FACT_SALES, lambda: gold.fact_sales(silver[SALES], keys), one_row_per=silver[SALES])
         for written in (customers, products, fact):
             load.publish(written)
 
@@ -92,5 +89,5 @@ def publish_fact_sales(
 ) -> DataFrame:
     """Publish only the fact: every cleaned sales line with the keys of the dimensions of ``source``."""
     load, layers = _start(spark, source, warehouse, batch)
-    load.publish(_write_fact(load, layers.silver[SALES], layers.surrogate_keys()))
+    load.publish(load.write(FACT_SALES, layers.fact_sales, one_row_per=layers.silver[SALES]))
     return load.warehouse.read(FACT_SALES)

@@ -24,7 +24,7 @@ def segment_customers(spark: SparkSession, source: Source, as_of: date = DEFAULT
     The measures have long tails, so they are compared as standardized logarithms. The search starts from
     equal bands of revenue, the usual hand-made segments, and can only improve on them.
     """
-    buyers = materialize(rfm_measures(spark, source, as_of))
+    buyers = number_rows(rfm_measures(spark, source, as_of), ["monetary", "customer_id"], "place")
     logarithms = {f"{name}_z": F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES}
     moments = (F.array(F.avg(value), F.stddev_pop(value)) for value in logarithms.values())
     count, *spreads = buyers.agg(F.count("*"), *moments).first()
@@ -33,7 +33,7 @@ def segment_customers(spark: SparkSession, source: Source, as_of: date = DEFAULT
         for (name, value), (mean, deviation) in zip(logarithms.items(), spreads, strict=True)
     }
 
-    points = materialize(number_rows(buyers, ["monetary", "customer_id"], "place").withColumns(coordinates))
+    points = materialize(buyers.withColumns(coordinates))
     revenue_band = divide((F.col("place") - 1) * segments, count)
-    segment = refine_clusters(points, list(coordinates), revenue_band, segments)
-    return points.select(*buyers.columns, segment.alias("segment"))
+    clustered = refine_clusters(points, list(coordinates), revenue_band, segments)
+    return clustered.select("customer_id", *_MEASURES, F.col("cluster").alias("segment"))

@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.frames import with_column_once
+
 # Squared distances below this are rounding noise.
 _NOISE = 1e-24
 
-Centres = dict[int, Sequence[float]]
-
+Centres = Mapping[int, Sequence[float]]
 
-def _nearest(coordinates: Sequence[str], centres: Centres) -> Column:
-    """A struct of the squared ``distance`` to the nearest centre and its ``label``."""
 
-    def option(label: int, centre: Sequence[float]) -> str:
-        gaps = (f"({name} - {position!r}D)" for name, position in zip(coordinates, centre, strict=True))
-        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
-        return f"named_struct('distance', {distance}, 'label', {label})"
+def _assigned(points: DataFrame, coordinates: Sequence[str], centres: Centres, name: str) -> DataFrame:
+    """Add the label of the nearest centre as ``name``, and the squared distance to it as ``_distance``."""
 
-    return F.expr(f"array_min(array({', '.join(option(*entry) for entry in centres.items())}))")
+    def distance(index: int) -> str:
+        gaps = (f"({coordinate} - _centres[{index}][{axis}])" for axis, coordinate in enumerate(coordinates))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-
-def _farthest_point(points: DataFrame, coordinates: Sequence[str], distance: Column) -> Sequence[float]:
-    return points.agg(F.max(F.struct(distance, F.array(*coordinates).alias("point")))["point"]).first()[0]
+    labels = sorted(centres)
+    positions = ", ".join(f"array({', '.join(f'{value!r}D' for value in centres[label])})" for label in labels)
+    nearest = f"element_at(array({', '.join(map(str, labels))}), int(array_position(_distances, _distance)))"
+    return (
+        # As a column and not as constants, the centres leave the generated code the same in every pass.
+        with_column_once(points, "_centres", F.expr(f"array({positions})"))
+        .withColumn("_distances", F.expr(f"array({', '.join(map(distance, range(len(labels))))})"))
+        .withColumn("_distance", F.array_min("_distances"))
+        .withColumn(name, F.expr(nearest))
+        .drop("_centres", "_distances")
+    )
 
 
 def refine_clusters(
@@ -35,35 +42,34 @@ def refine_clusters(
     k: int,
     tolerance: float = 0.01,
     max_passes: int = 200,
-) -> Column:
-    """An expression that labels each of ``points`` 0 to ``k - 1`` by Lloyd's algorithm.
+) -> DataFrame:
+    """``points`` with a ``cluster`` from 0 to ``k - 1``, found by Lloyd's algorithm.
 
     MLlib's k-means cannot be given its first centres. Starting from the means of the groups that
     ``start`` forms makes the result repeatable and never worse than that grouping. All labels are used
     if there are ``k`` different points. It stops once at most the share ``tolerance`` of the points
-    would still change their cluster. Each pass is one aggregation to ``k`` rows.
+    would still change their cluster. Each pass reads ``points`` once and collects ``k`` rows.
     """
     mean = F.array(*(F.avg(name) for name in coordinates)).alias("mean")
-    centres: Centres = dict(sorted(points.groupBy(start.cast("int")).agg(mean).collect()))
-    if not centres:
-        return F.lit(0)
-
-    # The labels whose means the centres are; None while there are no such labels.
-    labels = None
-    for _ in range(max_passes):
-        nearest = _nearest(coordinates, centres)
-        moved = F.lit(True) if labels is None else labels != F.col("nearest.label")
-        figures = [
-            F.count("*").alias("size"),
-            F.count_if(moved).alias("moved"),
-            F.max("nearest.distance").alias("radius"),
-        ]
-        clusters = points.withColumn("nearest", nearest).groupBy("nearest.label").agg(mean, *figures).collect()
+    figures = [
+        mean,
+        F.count("*").alias("size"),
+        F.count_if(F.expr("NOT cluster <=> nearest")).alias("moved"),
+        F.max("_distance").alias("radius"),
+    ]
+    centres = dict(points.groupBy(start.cast("int")).agg(mean).collect())
+    clustered = unclustered = points.withColumn("cluster", F.lit(None).cast("int"))
+
+    for _ in range(max_passes if centres else 0):
+        compared = _assigned(clustered, coordinates, centres, "nearest")
+        clusters = compared.groupBy("nearest").agg(*figures).collect()
         if sum(row.moved for row in clusters) <= tolerance * sum(row.size for row in clusters):
-            return labels
+            break
+        clustered = _assigned(points, coordinates, centres, "cluster").drop("_distance")
+        centres = {row.nearest: row.mean for row in clusters}
 
-        centres, labels = {row.label: row.mean for row in sorted(clusters)}, nearest["label"]
         unused = [label for label in range(k) if label not in centres]
         if unused and max(row.radius for row in clusters) > _NOISE:
-            centres[unused[0]], labels = _farthest_point(points, coordinates, nearest["distance"]), None
-    return _nearest(coordinates, centres)["label"]
+            farthest = F.max(F.struct("_distance", F.array(*coordinates).alias("point")))["point"]
+            centres[unused[0]], clustered = compared.agg(farthest).first()[0], unclustered
+    return clustered

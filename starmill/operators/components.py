@@ -45,12 +45,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def label_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each of the distinct ``nodes`` with ``group_id``, the smallest node it can reach, and ``group_size``."""
-    (node,) = nodes.columns
+    """Add ``group_id``, the smallest node that a row's node can reach, and ``group_size``.
+
+    The first column of ``nodes`` is the node, and is unique.
+    """
+    node = nodes.columns[0]
     members = connected_components(edges).toDF(node, "component")
     groups = members.groupBy("component").agg(F.min(node).alias("group_id"), F.count("*").alias("group_size"))
     return nodes.join(lookup(members, {"component": groups}), node, "left").select(
-        node,
+        *nodes.columns,
         F.coalesce("group_id", node).alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )

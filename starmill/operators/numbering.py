@@ -1,74 +1,77 @@
-"""Row numbers and running totals over a whole table, without sorting it in one task.
+"""Gapless row numbers over a whole table, without sorting it in one task.
 
-A window without partitions sends every row to a single task. Here the sort keys are hashed into buckets,
-and the key with the smallest hash of each bucket serves as a cut point. These divide the sort order into
-ranges. Each range is summed on its own, and one subtotal per range gives its offset. The cut points depend
-on nothing but the data, so a task that is run again gets the same result, nothing needs to be stored, and
-the statement can be part of a view.
+``row_number()`` over a window without partitions sends every row to a single task. Here the sort order is
+cut into ranges, each range is numbered on its own, and the sizes of the earlier ranges give its offset.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.session import shuffle_partitions
+from starmill.storage.scratch import materialize
 
-RANGES_PER_PARTITION = 8
-# Cut points and offsets are sent to every task, so their number has a fixed bound.
-MAX_RANGES = 8192
+# A view's cut points and offsets are sent to every task, so their number has a fixed bound.
+MAX_VIEW_RANGES = 8192
+VIEW_RANGES_PER_PARTITION = 8
 
 
-def _with_range_sql(keyed: str, ranges: int) -> str:
-    """A SELECT that adds ``_range``, the number of cut points below ``_key``, found by binary search."""
-    bucket = f"pmod(xxhash64(_key), {ranges - 1})"
-    sample = f"SELECT min(struct(xxhash64(_key), _key))._key AS cut FROM {keyed} GROUP BY {bucket}"
-    cuts = f"SELECT sort_array(collect_list(cut)) FROM ({sample})"
-    steps = ", ".join(str(2**power) for power in reversed(range((ranges - 1).bit_length())))
-    advance = "(below, step) -> if(get(_cuts, below + step - 1) < _key, below + step, below)"
-    return f"""
-        SELECT * EXCEPT (_key, _cuts), aggregate(array({steps}), 0, {advance}) AS _range
-        FROM (SELECT *, ({cuts}) AS _cuts FROM {keyed})"""
+def _shifts(stored: DataFrame) -> list[int]:
+    """For each range, what turns its consecutive places into row numbers. Ranges are shuffle partitions, so few."""
+    ranges = stored.groupBy("_range").agg(F.count("*"), F.max("_place")).collect()
+    shifts, last_number = {0: 0}, 0
+    for index, size, last_place in sorted(ranges):
+        last_number += size
+        shifts[index] = last_number - last_place
+    return [shifts.get(index, 0) for index in range(max(shifts) + 1)]
 
 
-def running_totals_sql(spark: SparkSession, relation: str, order: Sequence[str], totals: Mapping[str, str]) -> str:
-    """A SELECT that puts running totals in front of the columns of ``relation``.
+def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Put a 64-bit number from 1 in front of each row, by ``order``.
 
-    ``totals`` maps each new column to the SQL expression that it sums, a non-null whole number.
-    ``order`` lists SQL expressions, each sorted ascending with nulls first. Rows that tie on all of them
-    share a task, so end ``order`` with something that tells rows apart.
+    Spark chooses the ranges by sampling and would choose others on a second evaluation, so the sorted rows
+    are stored at once. Select the columns that you need first.
     """
-    ranges = min(MAX_RANGES, RANGES_PER_PARTITION * shuffle_partitions(spark))
-    sort_key = ", ".join(order)
-    # Subqueries and not a WITH clause, which Spark prunes wrongly when a plan uses the result twice.
-    ranged = _with_range_sql(f"(SELECT *, struct({sort_key}) AS _key FROM {relation})", ranges)
-
-    def running_total(name: str, measure: str) -> str:
-        offsets = f"""
-            SELECT aggregate(
-                sort_array(collect_list(struct(_range, subtotal))).subtotal,
-                array(0L),
-                (offsets, subtotal) -> array_append(offsets, element_at(offsets, -1) + subtotal))
-            FROM (SELECT _range, sum({measure}) AS subtotal FROM ({ranged}) GROUP BY _range)"""
-        in_range = f"sum({measure}) OVER (PARTITION BY _range ORDER BY {sort_key} ROWS UNBOUNDED PRECEDING)"
-        return f"({offsets})[_range] + {in_range} AS {name}"
+    # The task's id parts rows that tie, so that even a large group of identical rows fills many ranges.
+    ranged = df.withColumn("_task", F.spark_partition_id()).repartitionByRange(*order, "_task")
+    places = [F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_place")]
+    stored = materialize(ranged.sortWithinPartitions(*order).select(*df.columns, *places))
+    shifts = ", ".join(f"{shift}L" for shift in _shifts(stored))
+    return stored.select(F.expr(f"_place + array({shifts})[_range]").alias(name), *df.columns)
 
-    added = ", ".join(running_total(name, measure) for name, measure in totals.items())
-    return f"SELECT {added}, * EXCEPT (_range) FROM ({ranged})"
 
+def _with_range_sql(keyed: str, ranges: int) -> str:
+    """A SELECT that adds ``_range``, the number of cut points below ``_key``.
 
-def numbered_sql(spark: SparkSession, relation: str, order: Sequence[str], name: str) -> str:
-    """A SELECT that numbers the rows of ``relation`` from 1, as ``row_number()`` over ``order`` would."""
-    return running_totals_sql(spark, relation, order, {name: "1"})
-
+    The keys are hashed into buckets, and the one with the smallest hash in each bucket is a cut point.
+    The binary search is written out step by step, which keeps it in generated code.
+    """
+    bucket = f"pmod(xxhash64(_key), {ranges - 1})"
+    sample = f"SELECT min(struct(xxhash64(_key), _key))._key AS cut FROM {keyed} GROUP BY {bucket}"
+    rows = f"SELECT *, (SELECT sort_array(collect_list(cut)) FROM ({sample})) AS _cuts, 0 AS _range FROM {keyed}"
+    for power in reversed(range((ranges - 1).bit_length())):
+        step = f"if(get(_cuts, _range + {2**power - 1}) < _key, {2**power}, 0)"
+        rows = f"SELECT * EXCEPT (_range), _range + {step} AS _range FROM ({rows})"
+    return rows
 
-def running_totals(df: DataFrame, order: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
-    """``running_totals_sql`` for a DataFrame, which is read three times and must not change meanwhile."""
-    spark = df.sparkSession
-    return spark.sql(running_totals_sql(spark, "{rows}", order, totals), rows=df)
 
+def numbered_sql(spark: SparkSession, relation: str, order: Sequence[str], name: str) -> str:
+    """``number_rows`` as a SELECT for a view, which can store nothing; ``order`` is ascending with nulls first.
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Put a gapless 64-bit number from 1 in front of each row."""
-    return running_totals(df, order, {name: "1"})
+    The ranges depend on the data alone, so every evaluation agrees. The price is reading ``relation`` three times.
+    """
+    sort_key = ", ".join(order)
+    ranges = min(MAX_VIEW_RANGES, VIEW_RANGES_PER_PARTITION * shuffle_partitions(spark))
+    # Subqueries and not a WITH clause, which Spark prunes wrongly when a plan uses the result twice.
+    ranged = _with_range_sql(f"(SELECT *, struct({sort_key}) AS _key FROM {relation})", ranges)
+    offsets = f"""
+        SELECT aggregate(
+            sort_array(collect_list(struct(_range, size))).size,
+            array(0L),
+            (offsets, size) -> array_append(offsets, element_at(offsets, -1) + size))
+        FROM (SELECT _range, count(*) AS size FROM ({ranged}) GROUP BY _range)"""
+    number = f"({offsets})[_range] + row_number() OVER (PARTITION BY _range ORDER BY {sort_key})"
+    return f"SELECT {number} AS {name}, * EXCEPT (_key, _cuts, _range) FROM ({ranged})"

@@ -88,14 +88,19 @@ def category_labels(categories: DataFrame) -> DataFrame:
     return first_per_key(rows, ["listed_id"], labels)
 
 
+def _only(df: DataFrame, *names: str) -> DataFrame:
+    return df.select(*(name for name in df.columns if name in names))
+
+
 def dim_customers(silver: Layer, columns: Sequence[str] = DIM_CUSTOMERS.schema.names) -> DataFrame:
     """One row per CRM customer, numbered by id and enriched from the ERP as far as ``columns`` need it."""
-    customers = silver[CUSTOMERS].withColumnsRenamed(CUSTOMER_NAMES)
+    erp_tables = sorted({table for name, table in _ERP_SOURCES.items() if name in columns})
+    for_erp = ["customer_number", "crm_gender"] if erp_tables else []
+    customers = _only(silver[CUSTOMERS].withColumnsRenamed(CUSTOMER_NAMES), "customer_id", *for_erp, *columns)
     if "customer_key" in columns:
         customers = number_rows(customers, ["customer_id"], "customer_key")
-    if erp_tables := sorted({table for name, table in _ERP_SOURCES.items() if name in columns}):
-        kept = [name for name in customers.columns if name in (*columns, "crm_gender")]
-        customers = customers.select(*kept, fold_key("customer_number").alias("person"))
+    if erp_tables:
+        customers = customers.withColumn("person", fold_key("customer_number"))
         customers = lookup(customers, {"person": erp_attributes(silver, erp_tables)})
     if "gender" in columns:
         customers = customers.withColumn("gender", F.expr(MASTER_GENDER))
@@ -104,12 +109,11 @@ def dim_customers(silver: Layer, columns: Sequence[str] = DIM_CUSTOMERS.schema.n
 
 def dim_products(silver: Layer, columns: Sequence[str] = DIM_PRODUCTS.schema.names) -> DataFrame:
     """One row per current product version, numbered and given its category as far as ``columns`` need it."""
-    products = silver[PRODUCTS].where(IS_CURRENT_VERSION).withColumnsRenamed(PRODUCT_NAMES)
+    products = silver[PRODUCTS].where(IS_CURRENT_VERSION).withColumnsRenamed(PRODUCT_NAMES).select(*PRODUCT_ORDER)
     if "product_key" in columns:
         products = number_rows(products, PRODUCT_ORDER, "product_key")
     if any(label in columns for label in CATEGORY_NAMES.values()):
-        kept = [name for name in products.columns if name in columns]
-        products = products.select(*kept, fold_key("category_id").alias("listed_id"))
+        products = products.withColumn("listed_id", fold_key("category_id"))
         products = lookup(products, {"listed_id": category_labels(silver[CATEGORIES])})
     return products.select(*columns)
 
@@ -121,16 +125,15 @@ def sale_lines(sales: DataFrame) -> DataFrame:
     )
 
 
+def product_keys(products: DataFrame) -> DataFrame:
+    """Each product number as ``product``, with the highest key that has it, so that no sale counts twice."""
+    return products.groupBy(fold_key("product_number").alias("product")).agg(F.max("product_key").alias("product_key"))
+
+
 def key_lookups(customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """For both dimensions, a narrow table from the natural key of ``sale_lines`` to the surrogate key.
-
-    Of products that share a number, the one with the highest key is taken, so that no sale counts twice.
-    """
-    by_number = products.groupBy(fold_key("product_number").alias("product"))
-    return {
-        "customer": customers.selectExpr("customer_id AS customer", "customer_key"),
-        "product": by_number.agg(F.max("product_key").alias("product_key")),
-    }
+    """For both dimensions, a narrow table from the natural key of ``sale_lines`` to the surrogate key."""
+    customer_keys = customers.selectExpr("customer_id AS customer", "customer_key")
+    return {"customer": customer_keys, "product": product_keys(products)}
 
 
 def fact_sales(sales: DataFrame, keys: dict[str, DataFrame], carried: Sequence[str] = ()) -> DataFrame:

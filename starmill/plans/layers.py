@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.frames import Layer
 from starmill.plans.gold import dim_customers, dim_products, fact_sales, key_lookups
 from starmill.plans.silver import clean_layer
-from starmill.schemas import BRONZE, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD, SALES, SILVER, TableSpec
+from starmill.schemas import BRONZE, CUSTOMERS, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD, SALES, SILVER, TableSpec
+from starmill.session import concurrently
 from starmill.sources.tables import read_source_tables
 from starmill.storage.audit import DEFAULT_AS_OF
 from starmill.storage.warehouse import Warehouse
@@ -43,11 +45,16 @@ class Layers:
         names = columns or DIM_PRODUCTS.schema.names
         return self._gold[DIM_PRODUCTS.name].select(*names) if self._gold else dim_products(self.silver, names)
 
+    @cached_property
+    def dimension_keys(self) -> list[DataFrame]:
+        """The natural and the surrogate key of all customers, and of all products."""
+        customers = partial(self.dim_customers, "customer_id", "customer_key")
+        products = partial(self.dim_products, "product_number", "product_key")
+        return concurrently(self.silver[CUSTOMERS].sparkSession, [customers, products])
+
     def surrogate_keys(self) -> dict[str, DataFrame]:
         """The lookup tables that give sales lines the keys of both dimensions."""
-        return key_lookups(
-            self.dim_customers("customer_id", "customer_key"), self.dim_products("product_number", "product_key")
-        )
+        return key_lookups(*self.dimension_keys)
 
     def fact_sales(self) -> DataFrame:
         """The sales fact."""

@@ -58,7 +58,7 @@ class Star:
 
     def all_products_with(self, totals: DataFrame, *columns: str) -> DataFrame:
         """The key and ``columns`` of every product, with its row of ``totals``, which has one per ``product``."""
-        keyed = totals.join(self.products("product_key"), "product").drop("product")
+        keyed = totals.withColumnRenamed("product", "product_key")
         return self.layers.dim_products("product_key", *columns).join(keyed, "product_key", "left")
 
     def _sized(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -75,13 +75,18 @@ class DerivedStar(Star):
         return gold.sale_lines(self.layers.silver[SALES])
 
     def products(self, *columns: str) -> DataFrame:
-        # Of the products that share a number, lines meet the one that is numbered last.
-        order = ("product_key",) if "product_key" in columns else gold.PRODUCT_ORDER
-        dimension = self.layers.dim_products(*sorted({"product_number", *order, *columns}))
+        dimension = self.layers.dim_products(*sorted({*gold.PRODUCT_ORDER, *columns}))
         link = fold_key("product_number").alias("product")
         if not columns:
             return dimension.select(link).distinct()
-        return dimension.groupBy(link).agg(*(F.max_by(name, F.struct(*order)).alias(name) for name in columns))
+        # Of the products that share a number, lines meet the one that would be numbered last.
+        order = F.struct(*gold.PRODUCT_ORDER)
+        return dimension.groupBy(link).agg(*(F.max_by(name, order).alias(name) for name in columns))
+
+    def all_products_with(self, totals: DataFrame, *columns: str) -> DataFrame:
+        dimension = self.layers.dim_products(*sorted({"product_key", "product_number", *columns}))
+        keyed = totals.join(gold.product_keys(dimension), "product").drop("product")
+        return dimension.select("product_key", *columns).join(keyed, "product_key", "left")
 
     def _sized(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         # Spark cannot estimate a derived dimension and would shuffle all lines before learning that it is small.

@@ -7,7 +7,6 @@ counted per key in one aggregation and no rows are joined.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmill.frames import Layer, labelled, union_all
 from starmill.functions.text import fold_key

@@ -36,9 +36,10 @@ def gender_disagreements(spark: SparkSession, source: Source) -> DataFrame:
 def star_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """Fact rows whose surrogate keys lead to no customer, no product or neither, and which is ``missing``."""
     layers = open_layers(spark, source)
+    customers, products = layers.dimension_keys
     dimensions = {
-        "customer_key": layers.dim_customers("customer_key").withColumn("has_customer", F.lit(True)),
-        "product_key": layers.dim_products("product_key").withColumn("has_product", F.lit(True)),
+        "customer_key": customers.selectExpr("customer_key", "true AS has_customer"),
+        "product_key": products.selectExpr("product_key", "true AS has_product"),
     }
     no_customer, no_product = F.isnull("has_customer"), F.isnull("has_product")
     missing = F.when(no_customer & no_product, "both").when(no_customer, "customer").otherwise("product")

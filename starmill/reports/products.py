@@ -9,8 +9,8 @@ from starmill.functions.numbers import total
 from starmill.functions.text import fold_key
 from starmill.operators.cooccurrence import frequent_pairs
 from starmill.operators.joins import lookup_as_of
-from starmill.operators.numbering import running_totals
-from starmill.operators.ranks import rank_descending
+from starmill.operators.numbering import number_rows
+from starmill.operators.ranks import rank_descending, running_sums
 from starmill.plans.gold import category_labels
 from starmill.plans.layers import Source, open_layers
 from starmill.plans.star import Star, open_star
@@ -57,14 +57,13 @@ def product_report(spark: SparkSession, source: Source) -> DataFrame:
 def abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Products with revenue, best first, with their cumulative share of it and their class A, B or C."""
     products = _products_with_revenue(open_star(spark, source), "product_number")
-    earning = materialize(products.where("revenue > 0"))
-    ranked = running_totals(earning, ["-revenue", "product_key"], {"place": "1", "running": "revenue"})
+    placed = number_rows(products.where("revenue > 0"), [F.desc("revenue"), "product_key"], "place")
     overall = F.col("overall")
     # Decimals keep the comparison exact where a hundred times the revenue would overflow.
     ahead, whole = (F.col("running") - F.col("revenue")).cast("decimal(20)") * 100, overall.cast("decimal(20)")
     abc_class = F.when(ahead < whole * CLASS_A_PERCENT, "A").when(ahead < whole * CLASS_B_PERCENT, "B").otherwise("C")
-    return ranked.withColumn("overall", earning.agg(F.sum("revenue")).scalar()).select(
-        *earning.columns, "place", (F.col("running") / overall).alias("cumulative_share"), abc_class.alias("abc_class")
+    return running_sums(placed, "place", "revenue").select(
+        *products.columns, "place", (F.col("running") / overall).alias("cumulative_share"), abc_class.alias("abc_class")
     )
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from starmill.plans.layers import standing_layers
 from starmill.plans.silver import clean_sales
 from starmill.schemas import DATE, EXTRACT_DATE, FACT_SALES, SALES, SOURCE_SCHEMAS, TableSpec
 from starmill.sources.tables import stream_feed
-from starmill.storage.scratch import materialize, materialize_all
+from starmill.storage.scratch import materialize
 from starmill.storage.warehouse import Target, open_warehouse
 from starmill.streaming.runner import MicroBatch, catch_up
 
@@ -28,14 +26,10 @@ def append_to_fact(
     The keys are those of the warehouse's dimensions or, if it has none, those that a build would give.
     """
     warehouse = open_warehouse(spark, warehouse)
-    fact = warehouse.table(STREAMED_FACT)
-
-    @cache
-    def keys() -> dict[str, DataFrame]:
-        return materialize_all(spark, standing_layers(warehouse, source).surrogate_keys())
+    fact, layers = warehouse.table(STREAMED_FACT), standing_layers(warehouse, source)
 
     def apply(step: MicroBatch) -> None:
-        step.append(fact, gold.fact_sales(clean_sales(step.rows), keys(), carried=[EXTRACT_DATE]))
+        step.append(fact, gold.fact_sales(clean_sales(step.rows), layers.surrogate_keys(), carried=[EXTRACT_DATE]))
 
     catch_up(stream_feed(spark, source, SALES, files_per_batch), warehouse, "fact_sales", apply)
     return fact.read()

@@ -68,12 +68,16 @@ def test_the_audit_lists_every_loaded_table(location, capsys):
 
 
 def test_compacting_leaves_the_old_folder_unused(location, capsys):
+    def unused_folders():
+        assert main(["tables", f"--warehouse={location}", "--unused"]) == 0
+        return set(capsys.readouterr().out.splitlines())
+
+    before = unused_folders()
     assert main(["compact", "gold.fact_sales", f"--warehouse={location}"]) == 0
     assert main(["tables", f"--warehouse={location}"]) == 0
     assert "gold.fact_sales version 2 1 files" in " ".join(capsys.readouterr().out.split())
-    assert main(["tables", f"--warehouse={location}", "--unused"]) == 0
-    (unused,) = capsys.readouterr().out.splitlines()
-    assert "/gold/fact_sales/data-" in unused
+    (superseded,) = unused_folders() - before
+    assert "/gold/fact_sales/data-" in superseded
 
 
 @pytest.mark.parametrize(

@@ -19,9 +19,9 @@ from starmill.operators.fuzzy import near_match_links, near_matches
 from starmill.operators.history import collapse_to_versions, end_date_versions
 from starmill.operators.hot_keys import find_hot_keys
 from starmill.operators.joins import balanced_join, lookup, lookup_as_of
-from starmill.operators.numbering import number_rows, running_totals
+from starmill.operators.numbering import number_rows, numbered_sql
 from starmill.operators.overlap import missing_keys, overlap_summary
-from starmill.operators.ranks import exact_percentiles, rank_descending
+from starmill.operators.ranks import exact_percentiles, rank_descending, running_sums
 from starmill.operators.tally import tally, tally_shared_keys
 from tests.support import assert_same_rows, edit_distance, in_order, largest_task_share, rows_of, settings
 
@@ -63,33 +63,44 @@ def test_latest_delivery_keeps_repeats_and_null_keys(spark):
     assert rows_of(latest_delivery(spark.createDataFrame(rows, "key string, week int"), "key", "week")) == rows[1:]
 
 
+def number_in_view(df, order, name):
+    return df.sparkSession.sql(numbered_sql(df.sparkSession, "{rows}", order, name), rows=df)
+
+
+@pytest.fixture(params=[number_rows, number_in_view])
+def number(request):
+    return request.param
+
+
 @pytest.mark.parametrize("partitions", ["1", "3", "40"])
-def test_numbers_follow_the_order_whatever_the_partitioning(spark, draw, partitions, as_if_large):
+def test_numbers_follow_the_order_whatever_the_partitioning(spark, draw, partitions, as_if_large, number):
     rows = [(draw.choice([None, 7, draw.randrange(-(2**62), 2**62)]), draw.choice([None, *"abc"])) for _ in range(900)]
     with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        numbered = rows_of(number_rows(spark.createDataFrame(rows, "a long, b string"), ["a", "b"], "n"))
-    assert numbered == [(number, *row) for number, row in enumerate(sorted(rows, key=nulls_first), 1)]
+        numbered = rows_of(number(spark.createDataFrame(rows, "a long, b string"), ["a", "b"], "n"))
+    assert numbered == [(place, *row) for place, row in enumerate(sorted(rows, key=nulls_first), 1)]
 
 
 @pytest.mark.parametrize("size", [0, 1, 2])
-def test_numbering_of_almost_nothing(spark, size):
-    assert rows_of(number_rows(spark.range(size), ["id"], "n")) == [(index + 1, index) for index in range(size)]
+def test_numbering_of_almost_nothing(spark, size, as_if_large, number):
+    assert rows_of(number(spark.range(size), ["id"], "n")) == [(index + 1, index) for index in range(size)]
 
 
-def test_numbering_spreads_a_hot_leading_key(spark, as_if_large):
-    assert largest_task_share(number_rows(hot_rows(spark, None), ["key", "id"], "n")) < 0.3
+def test_numbering_spreads_a_hot_leading_key(spark, as_if_large, number):
+    assert largest_task_share(number(hot_rows(spark, None), ["key", "id"], "n")) < 0.3
 
 
-def test_cut_points_are_not_copied_into_the_rows(spark, capsys):
-    number_rows(spark.range(9), ["id"], "n").explain()
-    assert "AS _cuts" not in capsys.readouterr().out
+def test_numbering_spreads_identical_rows(spark, as_if_large):
+    numbered = number_rows(hot_rows(spark, 6).select("key"), ["key"], "n")
+    assert largest_task_share(numbered) < 0.3
+    assert numbered.selectExpr("count(DISTINCT n)", "min(n)", "max(n)").first() == (80_000, 1, 80_000)
 
 
-def test_running_totals(spark, draw):
+def test_running_sums_carry_over_from_band_to_band(spark, draw):
     amounts = [draw.randrange(-50, 100) for _ in range(400)]
-    df = spark.createDataFrame(list(enumerate(amounts)), "id int, amount int")
-    totals = rows_of(running_totals(df, ["-id"], {"place": "1", "so_far": "amount"}).select("place", "so_far"))
-    assert totals == list(enumerate(accumulate(reversed(amounts)), 1))
+    places = range(-200_000, 200_000, 1000)
+    df = spark.createDataFrame(list(zip(places, amounts, strict=True)), "place int, amount int")
+    sums = rows_of(running_sums(df, "place", "amount"))
+    assert [row[2:] for row in sums] == [(so_far, sum(amounts)) for so_far in accumulate(amounts)]
 
 
 def test_versions_end_the_day_before_the_next(spark, draw, as_if_large):
