@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.frames import Layer, union_all
+from starmill.frames import Layer, labelled, union_all
+from starmill.functions.numbers import total
 from starmill.functions.text import UNKNOWN
 from starmill.loads.batch import BatchLoad
 from starmill.plans.layers import Source, open_layers
@@ -39,14 +40,16 @@ def write_silver(load: BatchLoad, bronze: Layer, tables: Sequence[str] = SOURCE_
         load.replace_all((SILVER[table], partial(plan, table)) for table in tables)
 
 
-def _load_summary(table: str, raw: DataFrame, stored: DataFrame) -> DataFrame:
+def _row_figures(table: str, raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """What each raw and each stored row adds to the table's summary, and a blank row so that empty tables appear."""
     texts = [field.name for field in stored.schema if field.dataType == TEXT]
-    counts = stored.selectExpr(
-        "count(*) AS rows_out",
-        " + ".join(f"count_if({name} IS NULL)" for name in stored.columns) + " AS null_cells",
-        " + ".join(f"count_if({name} = '{UNKNOWN}')" for name in texts) + " AS na_cells",
+    cells = stored.selectExpr(
+        "1 AS rows_out",
+        " + ".join(f"int({name} IS NULL)" for name in stored.columns) + " AS null_cells",
+        " + ".join(f"int({name} <=> '{UNKNOWN}')" for name in texts) + " AS na_cells",
     )
-    return counts.select(F.lit(table).alias("table_name"), raw.agg(F.count("*")).scalar().alias("rows_in"), "*")
+    parts = [raw.selectExpr("1 AS rows_in"), cells, raw.sparkSession.sql("SELECT 0 AS rows_in")]
+    return labelled(union_all(parts, allow_missing_columns=True), table_name=table)
 
 
 def load_silver(spark: SparkSession, source: Source, warehouse: Target = None, batch: Batch | None = None) -> DataFrame:
@@ -54,7 +57,8 @@ def load_silver(spark: SparkSession, source: Source, warehouse: Target = None, b
     load = BatchLoad(open_warehouse(spark, warehouse), batch)
     bronze = open_layers(spark, source).bronze
     write_silver(load, bronze)
-    tables = union_all(_load_summary(name, bronze[name], load.warehouse.read(spec)) for name, spec in SILVER.items())
+    rows = union_all(_row_figures(name, bronze[name], load.warehouse.read(spec)) for name, spec in SILVER.items())
+    tables = rows.groupBy("table_name").agg(*(total(figure).alias(figure) for figure in rows.columns[1:]))
     return stamped(tables.withColumn("status", F.lit("loaded")), load.batch.time)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +59,9 @@ def reload_customers_under_views(
     """
     warehouse = open_warehouse(spark, warehouse)
     if warehouse.catalog_prefix is None:
-        warehouse = Warehouse(spark, warehouse.location, catalog_prefix=f"starmill_{uuid4().hex[:12]}_")
+        # Views need the catalog. This prefix is the same on every run, and differs between warehouses.
+        prefix = f"starmill_{sha256(warehouse.location.encode()).hexdigest()[:12]}_"
+        warehouse = Warehouse(spark, warehouse.location, prefix)
     bronze = read_source_tables(spark, source)
     first = BatchLoad(warehouse, batch)
     write_silver(first, bronze)

@@ -56,7 +56,8 @@ def one_edit_apart(values: DataFrame, exact: Sequence[str], spelled: Sequence[st
         .selectExpr("explode(alike) AS a", "alike")
         .selectExpr("a", "explode(alike) AS b")
     )
-    distance = " + ".join(f"levenshtein(a.{name}, b.{name})" for name in spelled)
+    # A comparison gives up with -1 beyond one edit, which keeps it linear in the length of the texts.
+    distance = " + ".join(f"nullif(levenshtein(a.{name}, b.{name}, 1), -1)" for name in spelled)
     conditions = ["a < b", f"{distance} = 1", *(f"a.{name} = b.{name}" for name in exact)]
     return pairs.where(" AND ".join(conditions)).distinct()
 

@@ -50,6 +50,8 @@ class Layers:
         """The natural and the surrogate key of all customers, and of all products."""
         customers = partial(self.dim_customers, "customer_id", "customer_key")
         products = partial(self.dim_products, "product_number", "product_key")
+        if self._gold:
+            return [customers(), products()]
         return concurrently(self.silver[CUSTOMERS].sparkSession, [customers, products])
 
     def surrogate_keys(self) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from starmill.functions.dates import int_date_problem
 from starmill.functions.text import fold_key, names_where
 from starmill.operators.joins import balanced_join, lookup
 from starmill.operators.ranks import exact_percentiles
-from starmill.plans.layers import Source, open_layers
+from starmill.plans.layers import Layers, Source, open_layers
 from starmill.plans.silver import repaired_measures
 from starmill.quality import rules
 from starmill.schemas import CUSTOMERS, PRODUCTS, SALES, SALES_DATES, SOURCE_SCHEMAS, TEXT, TableSpec, columns
@@ -71,13 +71,13 @@ def price_outliers(spark: SparkSession, source: Source, factor: float = 5) -> Da
     return priced.where((price > median * factor) | (price * factor < median)).select(*lines.columns, median)
 
 
-def review_sales_lines(spark: SparkSession, source: Source, warehouse: Target = None) -> DataFrame:
-    """Apply all rules for raw lines in one pass, and store those that fail with their ``failed_rules``."""
-    layers = open_layers(spark, source)
+def failing_lines(layers: Layers) -> DataFrame:
+    """The raw lines that break a rule, with the names of all their ``failed_rules``."""
+    raw = layers.bronze[SALES].select(SOURCE_SCHEMAS[SALES].names)
     customers = layers.silver[CUSTOMERS].select(F.col("cst_id").alias("sls_cust_id"))
     products = layers.silver[PRODUCTS].select(fold_key("prd_key").alias("product"))
     lines = lookup(
-        _raw_lines(spark, layers).withColumn("product", fold_key("sls_prd_key")),
+        raw.withColumn("product", fold_key("sls_prd_key")),
         {
             "sls_cust_id": customers.distinct().withColumn("known_customer", F.lit(True)),
             "product": products.distinct().withColumn("known_product", F.lit(True)),
@@ -92,4 +92,9 @@ def review_sales_lines(spark: SparkSession, source: Source, warehouse: Target =
         "equation": rules.has_bad_amounts(),
     }
     failing = with_column_once(lines, "failed_rules", names_where(broken)).where("failed_rules != ''")
-    return open_warehouse(spark, warehouse).table(SALES_REVIEW).replace(failing)
+    return failing.select(*raw.columns, "failed_rules")
+
+
+def review_sales_lines(spark: SparkSession, source: Source, warehouse: Target = None) -> DataFrame:
+    """Apply all rules for raw lines in one pass, and store those that fail for review. Bronze stays as it is."""
+    return open_warehouse(spark, warehouse).table(SALES_REVIEW).replace(failing_lines(open_layers(spark, source)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -37,6 +38,11 @@ def test_list_describes_every_job(capsys):
     assert list(listed) == list(JOBS)
 
 
+def test_the_documentation_names_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in catalogue] == []
+
+
 @pytest.mark.parametrize("schema", ["gold", "gold_live"])
 def test_sql_reads_tables_and_views(spark, location, tmp_path, schema):
     query = f"SELECT country, sales FROM {schema}.fact_sales LEFT JOIN {schema}.dim_customers USING (customer_key)"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import string
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import combinations
 
 from starmill.identity.duplicates import duplicate_candidates
@@ -69,6 +71,27 @@ def test_golden_records_merge_people_and_not_strangers(spark, tmp_path, warehous
     assert rows_of(warehouse.read(GOLDEN_IDS)) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 6)]
 
 
+def test_golden_records_recover_planted_people(spark, tmp_path, warehouse):
+    draw = random.Random(3)
+
+    def misspelt(name):
+        place = draw.randrange(len(name))
+        return name[:place] + draw.choice(["", "x", f"{name[place]}x", name[place].upper()]) + name[place + 1 :]
+
+    records, births, truth = [], [], []
+    for person in range(0, 3000, 10):
+        first, last = ("".join(draw.choices(string.ascii_lowercase, k=7)) for _ in range(2))
+        born = BORN + timedelta(draw.randrange(3))
+        for customer in range(person, person + draw.choice([1, 1, 2, 3])):
+            number = draw.choice(["AW{}", "aw{} ", " NASAW{}"]).format(customer)
+            records.append((customer, number, first if customer == person else misspelt(first), last, "S", "F", None))
+            births.append((draw.choice(["NASAW{}", "NASNASAW{}", "aw-{}"]).format(customer), born, None))
+            truth.append((customer, person))
+
+    build_golden_records(spark, write_source(tmp_path / "in", crm_cust_info=records, erp_cust_az12=births), warehouse)
+    assert rows_of(warehouse.read(GOLDEN_IDS)) == truth
+
+
 def test_golden_records_account_for_every_record(spark, source):
     people = build_golden_records(spark, source).collect()
     [totals] = connect(source).sql("SELECT count(DISTINCT cst_id), count(cst_id) FROM crm_cust_info").fetchall()

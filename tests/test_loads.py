@@ -104,6 +104,11 @@ def test_jobs_read_a_stored_warehouse(spark, awkward, refreshed):
         assert_same_rows(rows, stated(connection, name))
 
 
+def test_the_star_can_be_checked_without_the_layers_below(spark, awkward, warehouse):
+    build_gold(spark, awkward, warehouse)
+    assert_as_stated(JOBS["check_star_orphans"](spark, warehouse), awkward, "check_star_orphans")
+
+
 def test_views_hold_the_same_rows_as_the_stored_star(spark, refreshed):
     schema = define_gold_views(refreshed)
     for name, spec in GOLD.items():
