@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +14,7 @@ from starmill.session import concurrently
 from starmill.storage.audit import Batch
 from starmill.storage.warehouse import Warehouse
 
+# Rows are passed as a function, so that a failure while planning them, such as a missing input, is audited too.
 Plan = Callable[[], DataFrame]
 
 # The table mark that names the batch which wrote it.
@@ -52,13 +52,13 @@ class BatchLoad:
         """Whether this batch has already published all these tables."""
         return all(self.warehouse.table(spec).current().marks.get(_BATCH) == self.batch.id for spec in specs)
 
-    def write(self, spec: TableSpec, plan: Plan, one_row_per: DataFrame | None = None) -> Written:
+    def write(self, spec: TableSpec, plan: Plan, one_row_per: Plan | None = None) -> Written:
         """Write a table's new contents; they must have as many rows as ``one_row_per``, if that is given."""
         table, started = self.warehouse.table(spec), time.monotonic()
         with self._failure_audited(spec):
             tasks = [lambda: table.stage(plan())]
             if one_row_per is not None:
-                tasks.append(one_row_per.count)
+                tasks.append(lambda: one_row_per().count())
             path, *expected = concurrently(self.warehouse.spark, tasks)
             rows = table.read([path]).count()
             if expected and rows != expected[0]:
@@ -76,14 +76,10 @@ class BatchLoad:
             self.warehouse.table(spec).publish([written.path], {_BATCH: self.batch.id})
         self.warehouse.audit.record(self.batch, spec.layer, spec.name, written.seconds, written.rows)
 
-    def replace(self, spec: TableSpec, plan: Plan) -> None:
+    def replace(self, spec: TableSpec, plan: Plan, one_row_per: Plan | None = None) -> None:
         """Write and publish a table, unless this batch already has."""
         if not self.is_done(spec):
-            self.publish(self.write(spec, plan))
-
-    def replace_all(self, plans: Iterable[tuple[TableSpec, Plan]]) -> None:
-        """Replace independent tables side by side. One that fails does not stop the others."""
-        concurrently(self.warehouse.spark, (partial(self.replace, spec, plan) for spec, plan in plans))
+            self.publish(self.write(spec, plan, one_row_per))
 
     @contextmanager
     def layer(self, name: str) -> Iterator[None]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmill.loads.batch import BatchLoad, Plan
 from starmill.plans.bronze import MAX_BAD_LINES, Intake
 from starmill.schemas import BRONZE, CUSTOMERS, FILE_AUDIT, QUARANTINE, SALES, SOURCE_TABLES, TableSpec
+from starmill.session import concurrently
 from starmill.sources.deliveries import read_delivery
 from starmill.storage.audit import Batch
 from starmill.storage.warehouse import Target, open_warehouse
@@ -30,13 +31,12 @@ def write_bronze(
 
     with load.layer("bronze"):
         intake = Intake(read_delivery(warehouse.spark, delivery), tables, max_bad_lines)
-        load.replace_all(
-            [
-                *((BRONZE[table], partial(intake.rows, table)) for table in tables),
-                (QUARANTINE, partial(with_other_tables, QUARANTINE, intake.quarantine)),
-                (FILE_AUDIT, partial(with_other_tables, FILE_AUDIT, intake.file_audit)),
-            ]
-        )
+        plans = [
+            *((BRONZE[table], partial(intake.rows, table)) for table in tables),
+            (QUARANTINE, partial(with_other_tables, QUARANTINE, intake.quarantine)),
+            (FILE_AUDIT, partial(with_other_tables, FILE_AUDIT, intake.file_audit)),
+        ]
+        concurrently(warehouse.spark, (partial(load.replace, spec, plan) for spec, plan in plans))
 
 
 def load_bronze(

@@ -24,12 +24,15 @@ _PRODUCT_COLUMNS = ("product_key", "product_number", "category", "subcategory",
 
 
 def _write_customers(load: BatchLoad, silver: Layer) -> Written:
-    return load.write(DIM_CUSTOMERS, lambda: gold.dim_customers(silver), one_row_per=silver[CUSTOMERS])
+    return load.write(DIM_CUSTOMERS, lambda: gold.dim_customers(silver), one_row_per=lambda: silver[CUSTOMERS])
 
 
 def _write_products(load: BatchLoad, silver: Layer) -> Written:
-    current = silver[PRODUCTS].where(gold.IS_CURRENT_VERSION)
-    return load.write(DIM_PRODUCTS, lambda: gold.dim_products(silver), one_row_per=current)
+    return load.write(
+        DIM_PRODUCTS,
+        lambda: gold.dim_products(silver),
+        one_row_per=lambda: silver[PRODUCTS].where(gold.IS_CURRENT_VERSION),
+    )
 
 
 def write_gold(load: BatchLoad, silver: Layer) -> None:
@@ -44,7 +47,7 @@ def write_gold(load: BatchLoad, silver: Layer) -> None:
             load.warehouse.spark, [lambda: _write_customers(load, silver), lambda: _write_products(load, silver)]
         )
         keys = gold.key_lookups(load.read(customers), load.read(products))
-        fact = load.write(FACT_SALES, lambda: gold.fact_sales(silver[SALES], keys), one_row_per=silver[SALES])
+        fact = load.write(FACT_SALES, lambda: gold.fact_sales(silver[SALES], keys), one_row_per=lambda: silver[SALES])
         for written in (customers, products, fact):
             load.publish(written)
 
@@ -89,5 +92,5 @@ def publish_fact_sales(
 ) -> DataFrame:
     """Publish only the fact: every cleaned sales line with the keys of the dimensions of ``source``."""
     load, layers = _start(spark, source, warehouse, batch)
-    load.publish(load.write(FACT_SALES, layers.fact_sales, one_row_per=layers.silver[SALES]))
+    load.publish(load.write(FACT_SALES, layers.fact_sales, one_row_per=lambda: layers.silver[SALES]))
     return load.warehouse.read(FACT_SALES)

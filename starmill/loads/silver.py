@@ -25,19 +25,25 @@ from starmill.schemas import (
     SOURCE_TABLES,
     TEXT,
 )
+from starmill.session import concurrently
 from starmill.storage.audit import Batch
 from starmill.storage.warehouse import Target, open_warehouse
 
 
 def write_silver(load: BatchLoad, bronze: Layer, tables: Sequence[str] = SOURCE_TABLES) -> None:
-    """Replace silver ``tables`` with the cleaned rows of ``bronze``, stamped with the batch's time."""
+    """Replace silver ``tables`` with the cleaned rows of ``bronze``, stamped with the batch's time.
+
+    Cleaning drops only customer records, so any other table is refused unless it has all its bronze rows.
+    The tables are loaded side by side, and one that fails does not stop the others.
+    """
     cleaned = clean_layer(bronze, load.batch.as_of)
 
-    def plan(table: str) -> DataFrame:
-        return stamped(cleaned[table], load.batch.time)
+    def replace(table: str) -> None:
+        raw = None if table == CUSTOMERS else lambda: bronze[table]
+        load.replace(SILVER[table], lambda: stamped(cleaned[table], load.batch.time), one_row_per=raw)
 
     with load.layer("silver"):
-        load.replace_all((SILVER[table], partial(plan, table)) for table in tables)
+        concurrently(load.warehouse.spark, (partial(replace, table) for table in tables))
 
 
 def _row_figures(table: str, raw: DataFrame, stored: DataFrame) -> DataFrame:

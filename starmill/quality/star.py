@@ -72,7 +72,8 @@ def star_violations(layers: Layers) -> DataFrame:
         "gender_domain": gender.isNull() | ~gender.isin(*CRM_GENDERS, UNKNOWN),
         "gender_master": master.isNotNull() & ~gender.eqNullSafe(master),
     }
-    delivered_lines = layers.bronze[SALES].agg(F.count("*")).scalar()
+    # Silver has every line of bronze, which its load verifies, and also those of merged extracts.
+    delivered_lines = layers.silver[SALES].agg(F.count("*")).scalar()
     row_count = fact.selectExpr("'fact_row_count' AS name", "count(*) AS rows")
     checks = [
         tally(described, customer_rules),

@@ -16,6 +16,7 @@ from starmill.jobs import JOBS
 from starmill.loads.batch import LoadFailed
 from starmill.loads.refresh import refresh_warehouse
 from starmill.loads.silver import load_products, load_sales
+from starmill.quality.suites import run_gold_checks
 from starmill.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SILVER
 from tests.awkward import EXTRACTS
 from tests.support import (
@@ -172,3 +173,4 @@ def test_an_update_builds_on_a_warehouse_that_was_loaded_from_files(spark, tmp_p
 
     refresh_warehouse(spark, str(tmp_path / "delivery"), warehouse)
     assert rows_of(update_warehouse(spark, extracts, warehouse)) == [(2024, None, "Female", None, "Mountain", 2, 2, 65)]
+    assert all(check.passed for check in run_gold_checks(spark, warehouse).collect())

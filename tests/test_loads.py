@@ -15,9 +15,9 @@ from starmill.jobs import JOBS
 from starmill.loads.batch import LoadFailed
 from starmill.loads.gold import build_gold
 from starmill.loads.refresh import load_warehouse, refresh_warehouse
-from starmill.loads.silver import load_demographics
+from starmill.loads.silver import load_demographics, load_sales
 from starmill.loads.views import define_gold_views, reload_customers_under_views
-from starmill.plans import gold
+from starmill.plans import gold, silver
 from starmill.plans.layers import Layers
 from starmill.quality.suites import GOLD_CHECKS, SILVER_CHECKS
 from starmill.schemas import BRONZE, CUSTOMERS, DEMOGRAPHICS, FACT_SALES, GOLD, SALES, SILVER, SOURCE_SCHEMAS
@@ -163,6 +163,22 @@ def test_a_join_that_adds_rows_publishes_nothing(spark, awkward, warehouse):
     assert not list(warehouse.tables())
 
 
+def test_a_cleaning_rule_that_drops_lines_publishes_nothing(spark, awkward, warehouse):
+    clean_sales = silver.clean_sales
+    with mock.patch.object(silver, "clean_sales", lambda raw: clean_sales(raw).dropna()):
+        with pytest.raises(LoadFailed) as failure:
+            load_sales(spark, awkward, warehouse)
+    assert "rows went in" in str(failure.value.__cause__)
+    assert not list(warehouse.tables())
+
+
+def test_a_missing_input_is_audited_as_a_failure_of_its_table(spark, tmp_path, warehouse):
+    with pytest.raises(LoadFailed):
+        load_sales(spark, str(tmp_path / "nowhere"), warehouse)
+    (event,) = warehouse.audit.read().where("table_name IS NOT NULL").collect()
+    assert (event.table_name, event.status) == (SALES, "failed") and "nowhere" in event.error
+
+
 def test_the_batch_time_stamps_rows_and_bounds_birth_dates(spark):
     time = datetime(2001, 2, 3, 4, 5)
     raw = frame(spark, DEMOGRAPHICS, [("a", date(2001, 2, 3), "M"), ("b", date(2001, 2, 4), "F")])

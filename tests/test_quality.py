@@ -32,8 +32,8 @@ def test_every_star_check_notices_its_defect(spark):
         "fact_sales": spark.createDataFrame([(1, 1), (None, 1), (9, 9)], "customer_key long, product_key long"),
     }
     masters = [(1, "Female"), (4, "Male"), (6, "n/a")]
-    silver = {CUSTOMERS: spark.createDataFrame(masters, "cst_id long, cst_gndr string")}
-    assert rows_of(star_violations(Layers({SALES: spark.range(5)}, silver, gold))) == [
+    silver = {CUSTOMERS: spark.createDataFrame(masters, "cst_id long, cst_gndr string"), SALES: spark.range(5)}
+    assert rows_of(star_violations(Layers({}, silver, gold))) == [
         ("customer_unique", 6, 5),
         ("fact_has_customer", 3, 2),
         ("fact_has_product", 3, 1),
