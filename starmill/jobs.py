@@ -21,7 +21,7 @@ from starmill.models.forecast import forecast_revenue
 from starmill.models.repeat_purchase import score_repeat_purchases
 from starmill.models.segments import segment_customers
 from starmill.quality import browse, consistency, links, profile, reconciliation, sales, star, suites, values
-from starmill.quality.deliveries import unexpected_headers
+from starmill.quality.deliveries import file_headers
 from starmill.reports import customers, estimates, fulfilment, products, revenue
 from starmill.streaming.customers import track_latest_customers
 from starmill.streaming.files import ingest_sales_files
@@ -77,7 +77,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "check_mixed_orders": consistency.mixed_orders,
     "check_erp_conflicts": consistency.erp_conflicts,
     "check_early_sales": consistency.early_sales,
-    "check_file_headers": unexpected_headers,
+    "check_file_headers": file_headers,
     "layer_reconciliation": reconciliation.reconcile_layers,
     "cleaning_impact": reconciliation.cleaning_impact,
     "approx_column_profile": profile.column_profile,

@@ -39,9 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop().toDF("node", "component")
     for merge in reversed(merges):
-        above = labels.toDF("parent", "component")
-        labels = lookup(merge, {"parent": above}).select("node", F.coalesce("component", "parent").alias("component"))
-    return materialize(labels)
+        traced = lookup(merge, {"parent": labels.toDF("parent", "component")})
+        labels = materialize(traced.select("node", F.coalesce("component", "parent").alias("component")))
+    return labels
 
 
 def label_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checks for rows that look right one by one but contradict each other.
 
-Each is an aggregation whose state per key is a count, a minimum and a maximum, so a hot key costs nothing extra.
+They keep only counts, minimums and maximums per key, so a hot key costs nothing extra.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from starmill.plans.layers import Source, open_layers
 from starmill.schemas import DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SOURCE_SCHEMAS
 
 
-def _varies(value: Column | str) -> Column:
-    """Whether a group has two different non-null values."""
-    return F.min(value) < F.max(value)
+def _varies(name: str) -> Column:
+    """Whether a group has two different values in a column, one of which may be null."""
+    return (F.min(name) < F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
 
 def repeated_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,7 +25,10 @@ def repeated_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def mixed_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """Orders whose cleaned lines name different customers or order dates, and so count twice in reports."""
+    """Orders whose cleaned lines disagree on the customer or order date, and so count twice in reports.
+
+    A line that lacks a value which another line of its order has disagrees too.
+    """
     differences = names_where({"customer": _varies("sls_cust_id"), "order_date": _varies("sls_order_dt")})
     return (
         open_layers(spark, source)

@@ -10,8 +10,8 @@ from starmill.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from starmill.sources.deliveries import read_delivery
 
 
-def unexpected_headers(spark: SparkSession, delivery: str) -> DataFrame:
-    """Files whose header does not list their table's columns in order.
+def file_headers(spark: SparkSession, delivery: str) -> DataFrame:
+    """Each file's header, which has ``passed`` if it lists the table's columns in order.
 
     Loads fill columns by position, so two swapped columns of one type would otherwise go unnoticed. Case,
     a byte order mark and a trailing carriage return make no difference.
@@ -26,5 +26,5 @@ def unexpected_headers(spark: SparkSession, delivery: str) -> DataFrame:
             F.regexp_replace("line_text", r"^\x{FEFF}|\r\z", "").alias("header"),
             label_codes(F.col("table_name"), declared).alias("expected"),
         )
-        .where("lower(header) != expected")
+        .withColumn("passed", F.lower("header") == F.col("expected"))
     )

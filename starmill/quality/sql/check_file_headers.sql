@@ -5,7 +5,8 @@ WITH declared AS (
                          'erp_cust_az12', 'erp_loc_a101', 'erp_px_cat_g1v2')
     GROUP BY table_name
 )
-SELECT table_name, file_name, regexp_replace(line_text, '^\x{FEFF}|\r$', '', 'g') AS header, expected
+SELECT table_name, file_name, regexp_replace(line_text, '^\x{FEFF}|\r$', '', 'g') AS header, expected,
+       lower(header) = expected AS passed
 FROM source_file_lines
 JOIN declared USING (table_name)
-WHERE line_no = 1 AND lower(header) <> expected
+WHERE line_no = 1

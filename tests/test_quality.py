@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmill.plans.layers import Layers
 from starmill.quality.browse import trace_customer
+from starmill.quality.deliveries import file_headers
 from starmill.quality.links import not_in_counts
 from starmill.quality.profile import column_profile, heavy_keys, profile_columns
 from starmill.quality.sales import price_outliers
@@ -15,7 +16,7 @@ from starmill.quality.star import star_violations
 from starmill.quality.suites import SILVER_CHECKS, run_silver_checks
 from starmill.schemas import CUSTOMERS, SALES, SOURCE_SCHEMAS
 from starmill.storage.audit import Batch
-from tests.support import connect, frame, rows_of, write_source
+from tests.support import connect, frame, rows_of, write_source, write_text
 
 
 def sale(product="P", customer=1, price=1):
@@ -64,6 +65,14 @@ def test_a_price_at_exactly_the_factor_is_no_outlier(spark):
     assert price_outliers(spark, layers, factor=10).isEmpty()
 
 
+def test_headers_pass_in_any_case_but_not_in_any_order(spark, tmp_path):
+    # Made-up files, one with its columns swapped on purpose.
+    for name, header in (("plain", "cid,cntry"), ("marked", "\ufeffCID,CNTRY\r"), ("swapped", "cntry,cid")):
+        write_text(tmp_path / f"erp/loc_a101/{name}.csv", [header, "AW-1,DE"])
+    verdicts = rows_of(file_headers(spark, str(tmp_path)).select("header", "passed"))
+    assert verdicts == [("CID,CNTRY", True), ("cid,cntry", True), ("cntry,cid", False)]
+
+
 def test_tracing_takes_any_id(spark):
     record = (5, "AW5", " Al", "Oz", "s", "m", date(2024, 1, 1))
     layers = Layers({CUSTOMERS: frame(spark, CUSTOMERS, [record, record])})
