@@ -52,6 +52,10 @@ class Star:
         lines = self.lines.select(*sorted({*columns, *tables}))
         return lookup(lines, self._sized(tables)).select(*columns, *customer, *product)
 
+    def with_buyer(self, *columns: str) -> DataFrame:
+        """The ``columns`` of all lines and their ``buyer``: the link to the customer, or null if there is none."""
+        return self.lines.select(*columns, F.col("customer").alias("buyer"))
+
     def of_known_customers(self, totals: DataFrame) -> DataFrame:
         """The rows of ``totals``, a few per ``customer``, that belong to a customer, with its ``customer_id``."""
         return totals.join(self.customers("customer_id"), "customer")
@@ -62,6 +66,7 @@ class Star:
         return self.layers.dim_products("product_key", *columns).join(keyed, "product_key", "left")
 
     def _sized(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """``tables`` in a form whose size Spark knows, so that it picks the right kind of join."""
         return tables
 
 
@@ -83,6 +88,9 @@ class DerivedStar(Star):
         order = F.struct(*gold.PRODUCT_ORDER)
         return dimension.groupBy(link).agg(*(F.max_by(name, order).alias(name) for name in columns))
 
+    def with_buyer(self, *columns: str) -> DataFrame:
+        return self.joined(*columns, customer=["customer_id"]).withColumnRenamed("customer_id", "buyer")
+
     def all_products_with(self, totals: DataFrame, *columns: str) -> DataFrame:
         dimension = self.layers.dim_products(*sorted({"product_key", "product_number", *columns}))
         keyed = totals.join(gold.product_keys(dimension), "product").drop("product")

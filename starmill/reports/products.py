@@ -32,11 +32,11 @@ def product_report(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     is_complete = F.isnotnull("sales") & F.isnotnull("quantity")
     totals = (
-        star.joined("product", "order_date", "quantity", "sales", customer=["customer_id"])
+        star.with_buyer("product", "order_date", "quantity", "sales")
         .groupBy("product")
         .agg(
             F.count("*").alias("sale_lines"),
-            F.count_distinct("customer_id").alias("buyers"),
+            F.count_distinct("buyer").alias("buyers"),
             F.sum("quantity").alias("quantity"),
             F.sum("sales").alias("revenue"),
             F.sum(F.when(is_complete, F.col("sales"))).alias("costed_sales"),

@@ -13,7 +13,6 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup
 from starmill.schemas import FILE_LINES, FILE_LINES_SCHEMA, SOURCE_TABLES
 from starmill.sources.tables import file_stream, read_table, stream_table, table_path
 from starmill.storage import filesystem
@@ -59,7 +58,8 @@ def as_numbered_lines(arrived: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .select("block", (F.sum("lines").over(in_file) - F.col("last_place")).alias("shift"))
     )
-    return lookup(stored, {"block": materialize(blocks)}).select(
+    # A block is what one task has read, so none is too large for one task to join.
+    return stored.join(materialize(blocks), "block").select(
         "block.file_name", "table_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )
 
