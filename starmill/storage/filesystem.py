@@ -47,19 +47,24 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return location
 
 
-def write_record(spark: SparkSession, location: str, record: dict[str, Any]) -> None:
-    """Create a JSON file that readers see either whole or not at all."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
     system, target = _resolve(spark, location)
     _, draft = _resolve(spark, f"{location.rpartition('/')[0]}/.draft-{uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(record).encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(f"{location} was written by another job in the meantime")
 
 
+def write_record(spark: SparkSession, location: str, record: dict[str, Any]) -> None:
+    """``write_bytes`` for a JSON record."""
+    write_bytes(spark, location, json.dumps(record).encode())
+
+
 def read_last_record(spark: SparkSession, folder: str) -> dict[str, Any] | None:
     """The JSON file of ``folder`` whose name sorts last, if there is one."""
     system, pattern = _resolve(spark, f"{folder}/*.json")
