@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.llm.captures import assemble_captures, metadata_field
+from starmill.llm.decontamination import find_contamination
+from starmill.llm.language import identify_languages, train_language_model
+from starmill.llm.licences import scan_licences
+from starmill.llm.neighbours import nearest_neighbours
 from starmill.llm.packing import pack_documents
+from starmill.llm.pii.redaction import find_personal_data
+from starmill.llm.simhash import group_near_duplicates
 from starmill.llm.token_counts import count_tokens
 from starmill.llm.token_shards import write_token_shards
 from starmill.llm.tokens import tokenizer_file
+from starmill.llm.warc import PAGE_ID_FIELD, read_records, write_archives
 from starmill.sources.tables import table_path
 from starmill.storage.scratch import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+# Pages carry no time of capture, and results must not depend on the clock.
+CAPTURED_AT = datetime(2025, 6, 1)
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +51,90 @@ def packing_layout(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens in its best-scoring segmentation by a SentencePiece vocabulary."""
     return count_tokens(corpus_table(spark, folder, "documents"), tokenizer_file(PIECE_VOCABULARY))
+
+
+def is_held_out() -> Column:
+    """True for the third of the documents that language identification never learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, and whether it was held out of training."""
+    docs = corpus_table(spark, folder, "documents")
+    found = identify_languages(docs, train_language_model(docs.where(~is_held_out())))
+    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by 100."""
+    vectors = corpus_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id in its group of near duplicates."""
+    groups = group_near_duplicates(corpus_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's strict matches, counted by kind and digested, and all its spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    strict = F.filter("spans", lambda span: span["strict"])
+    return find_personal_data(corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in a passage of the benchmark, and a digest of the items concerned."""
+    found = find_contamination(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages as web archives, assemble the captures from the files, and report each one's payload."""
+    archives = write_archives(corpus_table(spark, folder, "pages"), scratch_path(spark, "archives"), CAPTURED_AT)
+    return assemble_captures(read_records(archives, payloads=False)).select(
+        metadata_field("metadata", PAGE_ID_FIELD).cast("long").alias("page_id"),
+        F.coalesce("response.payload_bytes", "original.payload_bytes").alias("payload_bytes"),
+        "response.payload_digest",
+        "response.record_type",
+        metadata_field("original.metadata", PAGE_ID_FIELD).cast("long").alias("refers_to"),
+        "url",
+        F.get("requests", 0)["start_line"].alias("request_line"),
+    )
+
+
+def licence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has a licence phrase, all licences found in it, and the best coverage of a template."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return scan_licences(corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "spans.label")).alias("labels"),
+        F.coalesce(F.array_max("spans.coverage"), F.lit(0.0)).alias("score"),
+    )
