@@ -13,8 +13,8 @@ from starmill.llm.pii.spans import Span, digits_of, passes_luhn
 Example = tuple[str, list[Span]]
 
 # In a format, # is a digit, ^ a digit from 2 to 9, ~ a word, <o> a number up to 255, and <h8>, <u8> and <a8> are
-# eight hexadecimal, upper-case and mixed-case characters.
-_ALPHABETS = {"h": "0123456789abcdef", "u": string.ascii_uppercase, "a": string.ascii_letters + string.digits}
+# eight digits or hexadecimal, upper-case and mixed-case letters.
+_LETTERS = {"h": "abcdef", "u": string.ascii_uppercase, "a": string.ascii_letters}
 _CARDS = ("^###############", "^### #### #### ####", "^###-####-####-####", "3### ###### #####", "#" * 16)
 _PHONES = ("(^##) ###-####", "^##-###-####", "^##.###.####", "+1 (###) ###-####", "+^# ## #### ####", "+^##########")
 _DISGUISED_EMAILS = ("~ [at] ~ [dot] com", "~(at)~.net", "~ at ~ dot org")
@@ -27,7 +27,7 @@ EVIDENT = {
     "phone": (*_PHONES, "0^ ## ## ## ##", "0^# #### ####", "0^## #######", "0^#/########"),
     "iban": ("DE## #### #### #### #### ##", "DE" + "#" * 20, "FR" + "#" * 25, "GB## <u4> #### #### #### ##"),
     "national_id": ("###-##-####",),
-    "secret": ("ghp_<a35>#", "sk-<a39>#", "AKIA<u15>^"),
+    "secret": ("ghp_<a35>#", "sk-<a39>#", "AKIA<u15>^", "AKIA#<u15>"),
 }
 # Formats that are personal after a cue, and harmless without one.
 AMBIGUOUS = {
@@ -39,7 +39,8 @@ HARMLESS = (
     *("20##-0^-1#", "1#.0^.19##", "0^/1#/20##", "20##-0^-1# 1#:2#:3#", "1#:3#:2#", "19##-20##", "19## 19## 20## 20##"),
     *("^ ### ###", "^#.###.###", "^.########", "^#.###### ^#.######", "17########", "17###########", "^######"),
     *("978-#-###-#####-#", "978##########", "#####-####", "1#.#.#####.###", "^.#.^##.9##", "^# ^# ^ ^## ^# ^#", "^##"),
-    *("<h8>-<h4>-<h4>-<h4>-<h12>", "~/~/~-20##/~_#", "~_~_~_v#_~", "https://~.com/~/###", "~~~", "~ @ ~.~~", "<u2>##<u8>"),
+    *("<h8>-<h4>-<h4>-<h4>-<h12>", "~/~/~-20##/~_#", "~_~_~_v#_~", "https://~.com/~/###", "~~~", "~ @ ~.~~"),
+    *("AB##<u8>", "XY##<u16>", "MAX_<u6>_<u6>_V#"),
 )
 _JOINTS = (" {}", ": {}", " is {}", " no. {}", "={}", ' = "{}"', ": '{}'")
 _WRAPPINGS = ("{}",) * 6 + ("{},", "{}.", "{}!", "{};", "({})", "| {} |", "{}***")
@@ -52,7 +53,7 @@ def _word(random: Random) -> str:
 def _fill(form: str, random: Random) -> str:
     def value(match: re.Match) -> str:
         if match[1]:
-            return "".join(random.choices(_ALPHABETS[match[1]], k=int(match[2])))
+            return "".join(random.choices(_LETTERS[match[1]] + string.digits, k=int(match[2])))
         ranges = {"#": (0, 9), "^": (2, 9), "<o>": (0, 255)}
         return str(random.randint(*ranges[match[0]])) if match[0] in ranges else _word(random)
 

@@ -28,6 +28,31 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 # Pages carry no time of capture, and results must not depend on the clock.
 CAPTURED_AT = datetime(2025, 6, 1)
 
+# What ``benchmark_overlap`` returns, in DuckDB's SQL, by comparing every window.
+BENCHMARK_OVERLAP_SQL = r"""
+WITH worded AS (
+    SELECT is_item, id, coalesce(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), []) AS words
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+), sized AS (
+    SELECT *, least(len(words), 10) AS size FROM worded WHERE is_item AND len(words) > 0
+), windows AS (
+    SELECT is_item, id, size, unnest(range(len(words) - size + 1)) AS start,
+        unnest([array_to_string(words[i + 1:i + size], ' ') FOR i IN range(len(words) - size + 1)]) AS phrase
+    FROM (FROM sized UNION ALL SELECT *, unnest((SELECT list(DISTINCT size) FROM sized)) FROM worded WHERE NOT is_item)
+), hits AS (
+    SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.start, doc.start + doc.size)) AS word
+    FROM windows doc JOIN windows item USING (phrase) WHERE item.is_item AND NOT doc.is_item
+), totals AS (
+    SELECT id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS items FROM hits GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
+FROM worded LEFT JOIN totals USING (id) WHERE NOT is_item
+"""
+
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``benchmark``, ``embeddings`` and ``pages``."""
