@@ -23,6 +23,8 @@ PADDING = 0xFF
 # So few windows at a time keep the convolutions in the processor's cache.
 BATCH = 64
 LEARNING_RATE = 0.02
+# So many windows of noise join each training batch.
+NOISE_PER_BATCH = 8
 
 
 def cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,15 +106,30 @@ class ByteConvNet:
         return [*kernels, back.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
 
 
+def _noise_windows(count: int, random: np.random.Generator) -> np.ndarray:
+    """Windows of random characters: in turn printable ASCII, and one block of an alphabet or of a larger script."""
+    firsts = [(33, 34), (0x370, 0x7A0), (0x800, 0xD7A0)] * (count // 3)
+    texts = ("".join(map(chr, random.integers(*first) + random.integers(94, size=WINDOW))) for first in firsts)
+    return np.array([np.frombuffer(text.encode()[:WINDOW], np.uint8) for text in texts])
+
+
 def train_network(windows: np.ndarray, labels: np.ndarray, classes: int, filters: int, steps: int) -> ByteConvNet:
-    """Fit a network by Adam on random batches, with a rate that falls to zero. The same input gives the same one."""
+    """Fit a network by Adam on random batches, with a rate that falls to zero. The same input gives the same one.
+
+    It gets one more class, the last, for noise: that takes the probability of a text unlike any example. Every
+    fourth window is cut short, so that the network also learns to judge a word or two.
+    """
     random = np.random.default_rng(0)
-    network = ByteConvNet.untrained(classes, filters, random)
+    noise, network = _noise_windows(1500, random), ByteConvNet.untrained(classes + 1, filters, random)
     means, squares = ([np.zeros_like(values) for values in network.parameters] for _ in range(2))
     for step in range(1, steps + 1):
-        batch = random.integers(len(windows), size=BATCH)
+        chosen = random.integers(len(windows), size=BATCH)
+        batch = np.vstack([windows[chosen], random.choice(noise, NOISE_PER_BATCH)])
+        shortened = batch[::4]
+        shortened[np.arange(WINDOW) >= random.geometric(1 / 16, (len(shortened), 1))] = PADDING
+        targets = np.append(labels[chosen], [classes] * NOISE_PER_BATCH)
         rate = LEARNING_RATE * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        gradients = network.gradients(windows[batch], labels[batch])
+        gradients = network.gradients(batch, targets)
         for values, gradient, mean, square in zip(network.parameters, gradients, means, squares, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)

@@ -16,22 +16,23 @@ from starmill.llm.tasks import Columns, id_and_text, identified, run_starts, tex
 UNDETERMINED = "und"
 MAX_EXAMPLES = 16_000
 EXCERPT_CHARS = 360
-MIN_SCORE = 0.35
+# Noise and unknown scripts stay far below this. A single word, or a mix of known languages, still reaches it.
+MIN_SCORE = 0.15
 
 
 @dataclass
 class LanguageModel:
-    """A network and the language of each of its classes. Without training examples there is neither."""
+    """A network and the languages of its classes, but for noise. Without examples there is neither."""
 
     languages: list[str]
     network: ByteConvNet | None
 
     def predict(self, texts: pa.Array) -> Columns:
-        """``lang_pred`` and ``score`` from the mean logits of all windows of a text, weighted by their length."""
+        """``lang_pred`` and ``score`` from the mean logits of all windows of a lower-cased text, weighted by length."""
         if not self.network:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        windows, text, shares = cut_windows(texts)
-        chances = softmax(np.add.reduceat(self.network.logits(windows) * shares[:, None], run_starts(text)))
+        windows, text, shares = cut_windows(pc.utf8_lower(texts))
+        chances = softmax(np.add.reduceat(self.network.logits(windows) * shares[:, None], run_starts(text)))[:, :-1]
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         best = np.where(has_letter, chances.argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED])
@@ -69,7 +70,7 @@ def train_language_model(
     if not examples.num_rows:
         return LanguageModel([], None)
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    windows, text, _ = cut_windows(examples["text"].combine_chunks())
+    windows, text, _ = cut_windows(pc.utf8_lower(examples["text"].combine_chunks()))
     return LanguageModel(languages.tolist(), train_network(windows, labels[text], len(languages), filters, steps))
 
 

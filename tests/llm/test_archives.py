@@ -47,7 +47,8 @@ def test_pages_come_back_byte_for_byte(spark, tmp_path, salted_joins):
         assert (capture.response.record_type, capture.response.payload, capture[1]) == wanted
         assert capture.response.payload_digest == b32encode(sha1(payload).digest()).decode()
         assert capture.response.intact and len(capture.requests) == len(capture.metadata) == 1
-    assert (found[0].url, found[0].requests[0].start_line, found[1].url) == (urls[0], "GET /a?b=c HTTP/1.1", "urn:page:1")
+    assert (found[0].url, found[1].url) == (urls[0], "urn:page:1")
+    assert found[0].requests[0].start_line == "GET /a?b=c HTTP/1.1"
     for path in tmp_path.glob("*/*.warc.gz"):
         assert gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: request\r\n")
 

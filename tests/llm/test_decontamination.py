@@ -52,7 +52,7 @@ def test_every_shared_window_is_found_and_nothing_else(spark, salted_joins, wind
 
 def test_ten_shared_words_drop_a_document_and_nine_do_not(spark):
     item = [f"q{number}" for number in range(30)]
-    rows = [(start * 100 + size, " ".join(["a", *item[start : start + size]])) for start in range(21) for size in (9, 10)]
+    rows = [(at * 100 + size, " ".join(["a", *item[at : at + size]])) for at in range(21) for size in (9, 10)]
     docs = documents(spark, [*rows, (9, None), (9, None)])
     kept = drop_contaminated(docs, benchmark(spark, [(1, "; ".join(item).upper())]))
     assert kept.columns == docs.columns and rows_of(kept) == rows_of(docs.where("doc_id % 100 = 9"))

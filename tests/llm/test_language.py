@@ -34,7 +34,8 @@ def test_windows_cover_every_byte_once():
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(1)
-    *kernels, filter_bias, weights, class_bias = (p.astype(float) for p in ByteConvNet.untrained(3, 2, random).parameters)
+    in_doubles = [values.astype(float) for values in ByteConvNet.untrained(3, 2, random).parameters]
+    *kernels, filter_bias, weights, class_bias = in_doubles
     network = ByteConvNet(kernels, filter_bias, weights, class_bias)
     windows, labels = random.integers(256, size=(6, WINDOW), dtype=np.uint8), np.arange(6) % 3
 
@@ -54,6 +55,14 @@ def test_held_out_documents_are_recognised(spark, sample):
     assert all(0 <= row.score <= 1 for row in found.values())
 
 
+def test_the_filter_rejects_unknown_scripts_and_keeps_the_corpus(spark, sample):
+    docs = queries.corpus_table(spark, sample, "documents")
+    trained = train_language_model(docs.where(~queries.is_held_out()))
+    foreign = ["Это совсем другой язык, и его никто не учил. " * 9, "これは誰も教えていない別の言語です。" * 9]
+    assert keep_languages(documents(spark, enumerate(foreign)), trained).isEmpty()
+    assert keep_languages(docs, trained).count() == docs.count()
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     texts = [*ODD_TEXTS, "123 !?"]
     found = by_id(identify_languages(documents(spark, [*enumerate(texts), (None, "kala")]), model))

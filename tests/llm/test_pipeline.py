@@ -40,7 +40,8 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, folder):
     assert kept["language_id"] == [0, 1, 1, 2, 3, 7, 8, 9, 10, 11]
     assert kept["near_dedup"] == [0, 1, 2, 3, 9, 10, 11]
     assert kept["decontamination"] == sorted(set(kept["packing"])) == [0, 1, 2, 3, 10, 11]
-    assert [(row[1], row[4]) for row in results["pii"]] == [(t, len(t)) for t in (*clean, "ask <EMAIL>", "no label here")]
+    redacted = [*clean, "ask <EMAIL>", "no label here"]
+    assert [(row[1], row[4]) for row in results["pii"]] == [(text, len(text)) for text in redacted]
     assert rows_of(corpus_pipeline.run(spark, folder)) == results["packing"]
 
 

@@ -15,6 +15,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, stored
 from tests.support import rows_of
 
 PIECES = tokenizer_file(queries.PIECE_VOCABULARY)
+# Some sums of these tie exactly, and some differ only by rounding.
+SCORES = [-0.1, -0.2, -0.3, -1.0, -2.0]
 
 
 def unigram_tokenizer(scores, byte_fallback):
@@ -30,7 +32,7 @@ def true_counts(tokenizer, rows):
 
 @settings(max_examples=400, deadline=None, database=None)
 @given(
-    st.dictionaries(st.text("▁abé", min_size=1, max_size=4), st.sampled_from([-0.1, -0.2, -0.3, -1.0, -2.0]), min_size=1),
+    st.dictionaries(st.text("▁abé", min_size=1, max_size=4), st.sampled_from(SCORES), min_size=1),
     st.lists(st.text(" ▁abé日", max_size=14), min_size=1),
     st.booleans(),
 )

@@ -24,6 +24,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
 from tests.support import rows_of
 
 WORD_BPE = tokenizer_file(queries.TOKENIZER)
+DELICATE = "aAJsStl09 \n\t.,'!)\"<|>é\u030c\u00a0Σ"
 library, encoder = cache(Tokenizer.from_file), cache(Encoder)
 
 
@@ -47,7 +48,7 @@ def test_odd_texts_get_the_ids_of_the_library(name):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from("aAJsStl09 \n\t.,'!)\"<|>é\u030c\u00a0Σ") | st.characters(codec="utf-8")), min_size=1))
+@given(st.lists(st.text(st.sampled_from(DELICATE) | st.characters(codec="utf-8")), min_size=1))
 def test_encoding_word_by_word_changes_no_id(texts):
     assert encoded(texts) == [true_ids(text) for text in texts]
 
@@ -59,7 +60,7 @@ def test_a_wavelet_matrix_answers_like_the_plain_array(length, alphabet):
     assert matrix.decode().tolist() == matrix.access(np.arange(length)).tolist() == ids.tolist()
     for token in {*ids[:5].tolist(), 0, alphabet, 1 << 20}:
         places = np.flatnonzero(ids == token)
-        assert [matrix.rank(token, stop) for stop in (0, length // 2, length)] == [0, sum(places < length // 2), len(places)]
+        assert all(matrix.rank(token, stop) == sum(places < stop) for stop in (0, length // 2, length))
         assert matrix.select(token, np.arange(len(places))).tolist() == places.tolist()
 
 
