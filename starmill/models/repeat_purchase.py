@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,11 @@ from starmill.plans.layers import Source
 from starmill.plans.star import Star, open_star
 from starmill.storage.scratch import materialize
 
-FEATURES = ("days_since_last", "days_since_first", "order_days", "recent_order_days", "revenue")
-# With fewer past customers of either outcome than this, a fitted model would mostly learn noise.
-MIN_EXAMPLES = 10
+# Each feature, and how large its weight is expected to be before any example is seen. Recency is trusted most, so
+# with only a few past buyers the model ranks by it instead of learning their quirks.
+FEATURES = {"days_since_last": 1, "days_since_first": 0.2, "order_days": 0.2, "recent_order_days": 0.2, "revenue": 0.1}
+# A longer silence always lowers the odds, by at least this weight.
+LEAST_RECENCY_EFFECT = 0.1
 
 
 def behaviour_at(star: Star, cutoffs: list[date], horizon_days: int) -> DataFrame:
@@ -43,14 +47,17 @@ def behaviour_at(star: Star, cutoffs: list[date], horizon_days: int) -> DataFram
 def learn_probability(examples: DataFrame) -> Column:
     """Fit a logistic regression to the logarithms of the features, and return it as a plain expression.
 
-    Where there is too little to learn from, everyone gets the share of ``examples`` who bought.
+    Only if all ``examples`` have the same outcome does everyone get that one; without any, one half.
     """
     buyers, others = examples.selectExpr("count_if(bought)", "count_if(NOT bought)").first()
-    if min(buyers, others) < MIN_EXAMPLES:
+    if not (buyers and others):
         return F.lit(buyers / (buyers + others) if buyers + others else 0.5)
-    inputs = [F.log1p(F.greatest(name, F.lit(0))) for name in FEATURES]
+    inputs = [spread * F.log1p(F.greatest(name, F.lit(0))) for name, spread in FEATURES.items()]
     training = examples.select(array_to_vector(F.array(inputs)).alias("features"), F.expr("double(bought) AS label"))
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+    limits = Matrices.dense(1, len(inputs), [-LEAST_RECENCY_EFFECT] + [math.inf] * (len(inputs) - 1))
+    model = LogisticRegression(
+        regParam=1 / (buyers + others), standardization=False, upperBoundsOnCoefficients=limits
+    ).fit(training)
     weights = model.coefficients.toArray().tolist()
     log_odds = model.intercept + sum(value * weight for value, weight in zip(inputs, weights, strict=True))
     return 1 / (1 + F.exp(-log_odds))

@@ -41,14 +41,15 @@ def refine_clusters(
     start: Column,
     k: int,
     tolerance: float = 0.01,
-    max_passes: int = 200,
+    max_passes: int = 1000,
 ) -> DataFrame:
     """``points`` with a ``cluster`` from 0 to ``k - 1``, found by Lloyd's algorithm.
 
     MLlib's k-means cannot be given its first centres. Starting from the means of the groups that
     ``start`` forms makes the result repeatable and never worse than that grouping. All labels are used
     if there are ``k`` different points. It stops once at most the share ``tolerance`` of the points
-    would still change their cluster. Each pass reads ``points`` once and collects ``k`` rows.
+    would still change their cluster, and raises if ``max_passes`` do not get there. Each pass reads
+    ``points`` once and collects ``k`` rows.
     """
     mean = F.array(*(F.avg(name) for name in coordinates)).alias("mean")
     figures = [
@@ -59,12 +60,14 @@ def refine_clusters(
     ]
     centres = dict(points.groupBy(start.cast("int")).agg(mean).collect())
     clustered = unclustered = points.withColumn("cluster", F.lit(None).cast("int"))
+    if not centres:
+        return unclustered
 
-    for _ in range(max_passes if centres else 0):
+    for _ in range(max_passes):
         compared = _assigned(clustered, coordinates, centres, "nearest")
         clusters = compared.groupBy("nearest").agg(*figures).collect()
         if sum(row.moved for row in clusters) <= tolerance * sum(row.size for row in clusters):
-            break
+            return clustered
         clustered = _assigned(points, coordinates, centres, "cluster").drop("_distance")
         centres = {row.nearest: row.mean for row in clusters}
 
@@ -72,4 +75,4 @@ def refine_clusters(
         if unused and max(row.radius for row in clusters) > _NOISE:
             farthest = F.max(F.struct("_distance", F.array(*coordinates).alias("point")))["point"]
             centres[unused[0]], clustered = compared.agg(farthest).first()[0], unclustered
-    return clustered
+    raise RuntimeError(f"k-means has not settled after {max_passes} passes")

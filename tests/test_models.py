@@ -113,6 +113,17 @@ def test_repeat_purchase_model_beats_recency_and_the_base_rate(spark, sample):
     assert np.mean((probability - bought) ** 2) < np.mean((base_rate - bought) ** 2)
 
 
+@pytest.mark.parametrize("buyers", [1, 9])
+def test_a_few_past_buyers_are_enough_to_learn_from(spark, tmp_path, buyers):
+    lines = [sale(customer, 20230101 + customer % 12 * 100, 1 + customer % 50) for customer in range(1200)]
+    lines += [sale(customer, day, 5) for customer in range(buyers) for day in (20240320, 20240920, 20241101)]
+    customers = [(customer, *[None] * 6) for customer in range(1200)]
+    scored = score_repeat_purchases(spark, write_source(tmp_path, crm_cust_info=customers, crm_sales_details=lines))
+    _, bought, probability = map(np.array, zip(*scored.collect(), strict=True))
+    assert area_under_curve(probability, bought) == 1
+    assert np.mean((probability - bought) ** 2) < np.mean((buyers / 1200 - bought) ** 2)
+
+
 def test_probabilities_do_not_depend_on_later_lines(spark, sample):
     bronze = read_source_tables(spark, sample)
     past_only = Layers({**bronze, SALES: bronze[SALES].where("sls_order_dt < 20241001")})
