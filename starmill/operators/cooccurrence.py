@@ -1,7 +1,8 @@
 """Exact counts of the items that repeatedly share a basket.
 
-An ordinary basket is gathered into one short list, whose pairs are counted. A big basket, such as a
-catch-all order, is never gathered, and the largest ones are not expanded into pairs at all.
+Items that are too rare to be in a frequent pair are removed first. An ordinary basket is then gathered into
+one short list, whose pairs are counted. A big basket, such as a catch-all order, is never gathered, and the
+largest ones are not expanded into pairs at all.
 """
 
 from __future__ import annotations
@@ -81,26 +82,22 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOC
     ``contents`` has two columns, a basket and an item in it; repeats and rows with a null are ignored.
     Returns ``item_a`` < ``item_b``, ``baskets``, ``baskets_a``, ``baskets_b`` and ``lift``.
     """
-    contents = contents.toDF("basket", "item").where("basket IS NOT NULL AND item IS NOT NULL")
+    contents = materialize(contents.toDF("basket", "item").dropna().distinct())
+    all_baskets = contents.agg(F.count_distinct("basket").cast("double")).scalar()
+    items = materialize(contents.groupBy("item").count().where(F.col("count") >= min_baskets))
+    contents = balanced_join(contents, items, "item", "left_semi")
+
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     big_sizes, big_baskets = materialize_counted(sizes.where(F.col("size") > block_size))
-    lists, ordinary_baskets = materialize_counted(
-        balanced_join(contents, big_sizes, "basket", "left_anti")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
-        .select("items")
-    )
-
-    pairs, occurrences = _pairs_in_lists(lists), lists.select(F.explode("items").alias("item"))
+    ordinary = balanced_join(contents, big_sizes, "basket", "left_anti")
+    pairs = _pairs_in_lists(ordinary.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")))
     if big_baskets:
-        big = materialize(balanced_join(contents, big_sizes, "basket").distinct())
+        big = materialize(balanced_join(contents, big_sizes, "basket"))
         counts = _counted_with_big_baskets(pairs, big, min_baskets, block_size)
-        occurrences = occurrences.unionByName(big.select("item"))
     else:
         counts = _counted(pairs)
 
     frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
-    described = lookup(frequent, _for_both_items(occurrences.groupBy("item").count(), "baskets"))
-    all_baskets = float(ordinary_baskets + big_baskets)
+    described = lookup(frequent, _for_both_items(items, "baskets"))
     lift = F.col("baskets") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return described.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))

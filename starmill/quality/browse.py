@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.frames import labelled, union_all
+from starmill.functions.text import fold_key
 from starmill.plans import gold
-from starmill.plans.layers import Source, open_layers
-from starmill.schemas import CUSTOMERS, SALES, SOURCE_SCHEMAS
+from starmill.plans.layers import Layers, Source, open_layers
+from starmill.schemas import CATEGORIES, CUSTOMERS, PRODUCTS, SALES, SOURCE_SCHEMAS
 from starmill.storage.scratch import materialize
 
 
@@ -52,10 +53,22 @@ def preview_fact(spark: SparkSession, source: Source, rows: int = 5) -> DataFram
 
 
 def preview_customers(spark: SparkSession, source: Source, rows: int = 5) -> DataFrame:
-    """The rows of the customer dimension with the lowest keys."""
-    return first_rows(open_layers(spark, source).dim_customers(), rows).drop("row_no")
+    """The rows of the customer dimension with the lowest keys. Where it is not stored, only these are derived."""
+    layers = open_layers(spark, source)
+    if not layers.gold_is_stored:
+        first = materialize(layers.silver[CUSTOMERS].orderBy("cst_id").limit(rows))
+        theirs = fold_key("cid") == fold_key("cst_key")
+        erp = {table: layers.silver[table].join(first, theirs, "left_semi") for table in gold.ERP_ATTRIBUTES}
+        layers = Layers(layers.bronze, {CUSTOMERS: first, **erp})
+    return first_rows(layers.dim_customers(), rows).drop("row_no")
 
 
 def preview_products(spark: SparkSession, source: Source, rows: int = 5) -> DataFrame:
-    """The rows of the product dimension with the lowest keys."""
-    return first_rows(open_layers(spark, source).dim_products(), rows).drop("row_no")
+    """The rows of the product dimension with the lowest keys. Where it is not stored, only these are derived."""
+    layers = open_layers(spark, source)
+    if not layers.gold_is_stored:
+        silver_names = {new: old for old, new in gold.PRODUCT_NAMES.items()}
+        current = layers.silver[PRODUCTS].where(gold.IS_CURRENT_VERSION)
+        first = materialize(current.orderBy([silver_names[name] for name in gold.PRODUCT_ORDER]).limit(rows))
+        layers = Layers(layers.bronze, {PRODUCTS: first, CATEGORIES: layers.silver[CATEGORIES]})
+    return first_rows(layers.dim_products(), rows).drop("row_no")

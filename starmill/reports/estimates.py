@@ -48,5 +48,15 @@ def order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         .where("order_year IS NOT NULL")
     )
     quantiles = F.percentile_approx("value", list(ORDER_VALUE_QUANTILES.values()), QUANTILE_ACCURACY)
-    estimates = (quantiles[index].alias(name) for index, name in enumerate(ORDER_VALUE_QUANTILES))
-    return orders.groupBy("order_year").agg(F.count("*").alias("order_count"), *estimates)
+    years = orders.groupBy("order_year").agg(F.count("*").alias("order_count"), quantiles.alias("quantiles"))
+    # The sketch works in doubles. An estimate too large for these to hold exactly is traced back to its order.
+    rounded = F.col("value").cast("double").alias("rounded")
+    huge = orders.where(~F.col("value").between(1 - 2**53, 2**53 - 1))
+    exact = huge.groupBy("order_year", rounded).agg(F.min("value").alias("exact"))
+    estimates = years.select("order_year", "order_count", F.posexplode("quantiles").alias("place", "value"))
+    traced = estimates.select("*", rounded).join(exact, ["order_year", "rounded"], "left")
+    chosen = (
+        F.max(F.when(F.col("place") == place, F.coalesce("exact", "value"))).alias(name)
+        for place, name in enumerate(ORDER_VALUE_QUANTILES)
+    )
+    return traced.groupBy("order_year", "order_count").agg(*chosen)

@@ -7,11 +7,13 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import accumulate, combinations, pairwise
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.operators import fuzzy
+from starmill.operators import cooccurrence, fuzzy
+from starmill.operators.clustering import refine_clusters
 from starmill.operators.components import label_groups, links_by_shared_key
 from starmill.operators.cooccurrence import frequent_pairs
 from starmill.operators.dedupe import first_per_key, latest_delivery
@@ -283,3 +285,17 @@ def test_a_basket_of_everything_is_not_expanded_into_pairs(spark):
     neighbours = spark.range(400_000).selectExpr("id div 2 AS basket", "id % 200000 AS item")
     pairs = frequent_pairs(everything.union(neighbours), 3)
     assert rows_of(pairs.groupBy(F.expr("item_b - item_a"), "baskets").count()) == [(1, 3, 100_000)]
+
+
+def test_items_that_are_too_rare_are_never_paired(spark):
+    sold_once = spark.range(25_000).selectExpr("id % 100 AS basket", "id AS item")
+    staples = spark.range(200).selectExpr("id div 2 AS basket", "-1 - id % 2 AS item")
+    with mock.patch.object(cooccurrence, "_counted", wraps=cooccurrence._counted) as counted:
+        assert rows_of(frequent_pairs(sold_once.union(staples), 3)) == [(-2, -1, 100, 100, 100, 1.0)]
+    assert counted.call_args.args[0].count() == 100
+
+
+def test_clusters_that_have_not_settled_are_refused(spark):
+    points = spark.range(60).selectExpr("id", "double(id * id) AS x")
+    with pytest.raises(RuntimeError, match="not settled"):
+        refine_clusters(points, ["x"], F.col("id") % 3, 3, max_passes=2)
