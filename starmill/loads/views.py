@@ -27,7 +27,7 @@ def define_gold_views(warehouse: Warehouse) -> str:
     spark = warehouse.spark
     warehouse.register_tables(SILVER.values())
     silver_schema, view_schema = warehouse.schema_name("silver"), warehouse.schema_name(VIEW_LAYER)
-    for name, statement in gold_view_statements(spark, silver_schema, view_schema).items():
+    for name, statement in gold_view_statements(spark, silver_schema).items():
         spark.sql(f"CREATE OR REPLACE VIEW {view_schema}.{name} AS {statement}")
     return view_schema
 

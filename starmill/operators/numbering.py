@@ -17,6 +17,7 @@ from starmill.storage.scratch import materialize
 # A view's cut points and offsets are sent to every task, so their number has a fixed bound.
 MAX_VIEW_RANGES = 8192
 VIEW_RANGES_PER_PARTITION = 8
+COPIES_PER_LOT = 1024
 
 
 def _shifts(stored: DataFrame) -> list[int]:
@@ -43,35 +44,64 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return stored.select(F.expr(f"_place + array({shifts})[_range]").alias(name), *df.columns)
 
 
-def _with_range_sql(keyed: str, ranges: int) -> str:
-    """A SELECT that adds ``_range``, the number of cut points below ``_key``.
+def _with_range_sql(rows: str, ranges: int) -> str:
+    """A SELECT that adds ``_range``, the number of ``_cuts`` below ``_key``.
 
-    The keys are hashed into buckets, and the one with the smallest hash in each bucket is a cut point.
     The binary search is written out step by step, which keeps it in generated code.
     """
-    bucket = f"pmod(xxhash64(_key), {ranges - 1})"
-    sample = f"SELECT min(struct(xxhash64(_key), _key))._key AS cut FROM {keyed} GROUP BY {bucket}"
-    rows = f"SELECT *, (SELECT sort_array(collect_list(cut)) FROM ({sample})) AS _cuts, 0 AS _range FROM {keyed}"
+    rows = f"SELECT *, 0 AS _range FROM ({rows})"
     for power in reversed(range((ranges - 1).bit_length())):
         step = f"if(get(_cuts, _range + {2**power - 1}) < _key, {2**power}, 0)"
         rows = f"SELECT * EXCEPT (_range), _range + {step} AS _range FROM ({rows})"
     return rows
 
 
-def numbered_sql(spark: SparkSession, relation: str, order: Sequence[str], name: str) -> str:
-    """``number_rows`` as a SELECT for a view, which can store nothing; ``order`` is ascending with nulls first.
+def _layout_sql(keyed: str, ranges: int, weight: str) -> str:
+    """A SELECT of one value: the last key of each range, as ``cuts``, and the weight before it, as ``offsets``.
+
+    The keys are hashed into buckets, and the one with the smallest hash in each bucket ends a range.
+    """
+    bucket = f"pmod(xxhash64(_key), {ranges - 1})"
+    sample = f"SELECT min(struct(xxhash64(_key), _key))._key AS cut FROM {keyed} GROUP BY {bucket}"
+    cut = f"SELECT *, (SELECT sort_array(collect_list(cut)) FROM ({sample})) AS _cuts FROM {keyed}"
+    sizes = f"SELECT max(_key) AS cut, sum({weight}) AS size FROM ({_with_range_sql(cut, ranges)}) GROUP BY _range"
+    offsets = "aggregate(parts.size, array(0L), (sums, size) -> array_append(sums, element_at(sums, -1) + size))"
+    parts = f"SELECT sort_array(collect_list(struct(cut, size))) AS parts FROM ({sizes})"
+    return f"SELECT struct(parts.cut AS cuts, {offsets} AS offsets) FROM ({parts})"
+
 
-    The ranges depend on the data alone, so every evaluation agrees. The price is reading ``relation`` three times.
+def running_total_sql(spark: SparkSession, relation: str, order: Sequence[str], name: str, weight: str = "1") -> str:
+    """A SELECT for a view, which can store nothing: the sum of ``weight`` up to each row, in front of the row.
+
+    ``order`` is ascending with nulls first, and no two rows may tie on it. The ranges depend on the data alone, so
+    every evaluation agrees. The price is reading the ``order`` columns of ``relation`` twice more.
     """
     sort_key = ", ".join(order)
     ranges = min(MAX_VIEW_RANGES, VIEW_RANGES_PER_PARTITION * shuffle_partitions(spark))
     # Subqueries and not a WITH clause, which Spark prunes wrongly when a plan uses the result twice.
-    ranged = _with_range_sql(f"(SELECT *, struct({sort_key}) AS _key FROM {relation})", ranges)
-    offsets = f"""
-        SELECT aggregate(
-            sort_array(collect_list(struct(_range, size))).size,
-            array(0L),
-            (offsets, size) -> array_append(offsets, element_at(offsets, -1) + size))
-        FROM (SELECT _range, count(*) AS size FROM ({ranged}) GROUP BY _range)"""
-    number = f"({offsets})[_range] + row_number() OVER (PARTITION BY _range ORDER BY {sort_key})"
-    return f"SELECT {number} AS {name}, * EXCEPT (_key, _cuts, _range) FROM ({ranged})"
+    keyed = f"(SELECT *, struct({sort_key}) AS _key FROM {relation})"
+    # Spark never copies the output of a generator into its uses, so the plan holds the layout once.
+    laid_out = f"SELECT *, inline(array(({_layout_sql(keyed, ranges, weight)}))) AS (_cuts, _offsets) FROM {keyed}"
+    searched = _with_range_sql(laid_out, ranges)
+    ranged = f"SELECT * EXCEPT (_cuts, _offsets), _offsets[_range] AS _offset FROM ({searched})"
+    so_far = f"sum({weight}) OVER (PARTITION BY _range ORDER BY {sort_key} ROWS UNBOUNDED PRECEDING)"
+    return f"SELECT _offset + {so_far} AS {name}, * EXCEPT (_key, _range, _offset) FROM ({ranged})"
+
+
+def last_numbers_sql(spark: SparkSession, relation: str, order: Sequence[str], name: str) -> str:
+    """A SELECT of the distinct ``order`` values, each with its ``copies`` and the row number of the last of these."""
+    counted = f"(SELECT {', '.join(order)}, count(*) AS copies FROM {relation} GROUP BY ALL)"
+    return running_total_sql(spark, counted, order, name, "copies")
+
+
+def numbered_sql(spark: SparkSession, relation: str, order: Sequence[str], name: str) -> str:
+    """``number_rows`` of the ``order`` columns as a SELECT.
+
+    Identical rows are counted, numbered as one, and then restored in lots that are dealt out to all tasks.
+    """
+    names = ", ".join(order)
+    lots = f"""
+        SELECT /*+ REPARTITION(_last, _lot) */ *, explode(sequence(0L, copies - 1, {COPIES_PER_LOT})) AS _lot
+        FROM ({last_numbers_sql(spark, relation, order, "_last")})"""
+    numbers = f"sequence(_last - least(_lot + {COPIES_PER_LOT}, copies) + 1, _last - _lot)"
+    return f"SELECT explode({numbers}) AS {name}, {names} FROM ({lots})"

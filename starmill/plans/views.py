@@ -1,6 +1,7 @@
 """The gold star as SQL statements over silver, from the same rules as the stored tables.
 
-A view cannot sample its input for hot keys, so it leaves them to Spark's adaptive skew joins.
+A view cannot sample its input for hot keys, so its joins are shaped such that Spark's adaptive skew
+handling can split them. Null keys, which match nothing, are scattered over all tasks beforehand.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from starmill.functions.text import fold_key_sql
-from starmill.operators.numbering import numbered_sql
+from starmill.operators.numbering import last_numbers_sql, numbered_sql, running_total_sql
 from starmill.plans import gold
 from starmill.schemas import (
     CATEGORIES,
@@ -24,7 +25,7 @@ from starmill.schemas import (
     SALES,
 )
 
-# Spark does not split a skewed join whose other side comes straight from an aggregation. This hint parts them.
+# Spark does not split a skewed join that shares its stage with an aggregation or a window. This hint parts them.
 _SPLITTABLE = "/*+ REBALANCE */"
 
 
@@ -32,8 +33,21 @@ def _renamed(names: Mapping[str, str]) -> str:
     return ", ".join(f"{old} AS {new}" for old, new in names.items())
 
 
-def _dim_customers(spark: SparkSession, silver: str) -> str:
+def _matches(left: str, right: str, scatter_by: str) -> str:
+    """A join condition on two keys, under which left rows with a null key go to many tasks."""
+    return f"{left} = {right} AND if({left} IS NULL, hash({scatter_by}), 0) = int({right} IS NULL)"
+
+
+def _numbered_customers(spark: SparkSession, silver: str) -> str:
     crm = f"(SELECT {_renamed(gold.CUSTOMER_NAMES)} FROM {silver}.{CUSTOMERS})"
+    return running_total_sql(spark, crm, ["customer_id"], "customer_key")
+
+
+def _current_products(silver: str) -> str:
+    return f"(SELECT {_renamed(gold.PRODUCT_NAMES)} FROM {silver}.{PRODUCTS} WHERE {gold.IS_CURRENT_VERSION})"
+
+
+def _dim_customers(spark: SparkSession, silver: str) -> str:
     attributes = ", ".join(gold.ERP_ATTRIBUTES[DEMOGRAPHICS] + gold.ERP_ATTRIBUTES[LOCATIONS])
     erp = f"""
         SELECT {_SPLITTABLE} {fold_key_sql("cid")} AS person, {attributes}
@@ -46,40 +60,41 @@ def _dim_customers(spark: SparkSession, silver: str) -> str:
         SELECT {", ".join(DIM_CUSTOMERS.schema.names)}
         FROM (
             SELECT *, {gold.MASTER_GENDER} AS gender
-            FROM ({numbered_sql(spark, crm, ["customer_id"], "customer_key")})
-            LEFT JOIN ({erp}) ON person = {fold_key_sql("customer_number")})"""
+            FROM ({_numbered_customers(spark, silver)})
+            LEFT JOIN ({erp}) ON {_matches(fold_key_sql("customer_number"), "person", "customer_id")})"""
 
 
 def _dim_products(spark: SparkSession, silver: str) -> str:
-    current = f"(SELECT {_renamed(gold.PRODUCT_NAMES)} FROM {silver}.{PRODUCTS} WHERE {gold.IS_CURRENT_VERSION})"
     nulls_last = ", ".join(f"{old} IS NULL, {old} AS {new}" for old, new in gold.CATEGORY_NAMES.items())
     categories = f"""
-        SELECT {fold_key_sql("id")} AS listed_id, min(struct({nulls_last})) AS labels
+        SELECT {_SPLITTABLE} {fold_key_sql("id")} AS listed_id, min(struct({nulls_last})) AS labels
         FROM {silver}.{CATEGORIES}
         GROUP BY listed_id"""
     return f"""
         SELECT {", ".join(DIM_PRODUCTS.schema.names)}
-        FROM ({numbered_sql(spark, current, gold.PRODUCT_ORDER, "product_key")})
+        FROM ({numbered_sql(spark, _current_products(silver), gold.PRODUCT_ORDER, "product_key")})
         LEFT JOIN (SELECT listed_id, labels.* FROM ({categories})) ON listed_id = {fold_key_sql("category_id")}"""
 
 
-def _fact_sales(silver: str, views: str) -> str:
-    natural_keys = {"sls_cust_id": "customer_id", fold_key_sql("sls_prd_key"): "product"}
+def _fact_sales(spark: SparkSession, silver: str) -> str:
+    natural_keys = {"sls_cust_id": "customer", fold_key_sql("sls_prd_key"): "product"}
     product_keys = f"""
-        SELECT {_SPLITTABLE} {fold_key_sql("product_number")} AS product, max(product_key) AS product_key
-        FROM {views}.{DIM_PRODUCTS.name}
-        GROUP BY product"""
+        SELECT {_SPLITTABLE} {fold_key_sql("product_number")} AS listed_product, max(product_key) AS product_key
+        FROM ({last_numbers_sql(spark, _current_products(silver), gold.PRODUCT_ORDER, "product_key")})
+        GROUP BY listed_product"""
+    line = "order_number, order_date"
     return f"""
         SELECT {", ".join(FACT_SALES.schema.names)}
         FROM (SELECT {_renamed(gold.SALES_NAMES | natural_keys)} FROM {silver}.{SALES})
-        LEFT JOIN {views}.{DIM_CUSTOMERS.name} USING (customer_id)
-        LEFT JOIN ({product_keys}) USING (product)"""
+        LEFT JOIN ({product_keys}) ON {_matches("product", "listed_product", line)}
+        LEFT JOIN (SELECT {_SPLITTABLE} customer_id, customer_key FROM ({_numbered_customers(spark, silver)}))
+            ON {_matches("customer", "customer_id", line)}"""
 
 
-def gold_view_statements(spark: SparkSession, silver_schema: str, view_schema: str) -> dict[str, str]:
-    """The SELECT of each view by name, in the order in which they must be created in ``view_schema``."""
+def gold_view_statements(spark: SparkSession, silver_schema: str) -> dict[str, str]:
+    """The SELECT of each view by name."""
     return {
         DIM_CUSTOMERS.name: _dim_customers(spark, silver_schema),
         DIM_PRODUCTS.name: _dim_products(spark, silver_schema),
-        FACT_SALES.name: _fact_sales(silver_schema, view_schema),
+        FACT_SALES.name: _fact_sales(spark, silver_schema),
     }
