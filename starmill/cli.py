@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from starmill.jobs import JOBS
 from starmill.loads.views import define_gold_views
 from starmill.plans.layers import Source
-from starmill.schemas import SILVER
+from starmill.schemas import FACT_SALES, SILVER
 from starmill.session import build_session
 from starmill.storage.audit import Batch
+from starmill.storage.marks import OutOfStep, require_matching_fact
 from starmill.storage.table import Table
 from starmill.storage.warehouse import Warehouse
 
@@ -99,6 +100,8 @@ def _run_job(args: argparse.Namespace) -> int:
 
 def _run_query(args: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), args.warehouse, args.catalog_prefix or "")
+    if f"{FACT_SALES.layer}.{FACT_SALES.name}" in args.query.lower().replace("`", ""):
+        require_matching_fact(warehouse)
     warehouse.register_tables()
     if warehouse.has_layer(SILVER):
         define_gold_views(warehouse)
@@ -172,5 +175,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("starmill").setLevel(logging.INFO)
     try:
         return args.handler(args) or 0
-    except (UsageError, FileNotFoundError, AnalysisException) as error:
+    except (UsageError, FileNotFoundError, OutOfStep, AnalysisException) as error:
         parser.error(str(error))

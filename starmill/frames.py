@@ -45,6 +45,12 @@ def labelled(df: DataFrame, **labels: str) -> DataFrame:
     return df.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
+def filled_to(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` with a column of nulls for each field of ``schema`` that it lacks."""
+    missing = (field for field in schema if field.name not in df.columns)
+    return df.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in missing))
+
+
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """``df.withColumn(name, value)``, but Spark cannot copy ``value`` into the expressions that use the column.
 

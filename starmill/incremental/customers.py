@@ -34,7 +34,6 @@ from starmill.schemas import (
 from starmill.session import concurrently
 from starmill.sources.tables import read_feed, read_source_tables
 from starmill.storage.audit import Batch
-from starmill.storage.scratch import materialize
 from starmill.storage.table import Marks, Table
 from starmill.storage.warehouse import Target, open_warehouse
 
@@ -52,8 +51,7 @@ def merge_customers(table: Table, extracts: DataFrame, marks: Marks, batch: Batc
     incoming = first_per_key(extracts.where("cst_id IS NOT NULL"), ["cst_id"], order)
     stored = table.read().selectExpr("cst_id", "cst_create_date AS stored_date")
     newer = incoming.join(stored, "cst_id", "left").where("stored_date IS NULL OR cst_create_date >= stored_date")
-    rows = materialize(stamped(standardize_customers(newer), batch.time))
-    replace_keys(table, rows.select("cst_id"), rows, marks)
+    replace_keys(table, "cst_id", stamped(standardize_customers(newer), batch.time), marks)
 
 
 def upsert_customers(
@@ -61,10 +59,10 @@ def upsert_customers(
 ) -> DataFrame:
     """Bring the silver customers up to date with the extracts; ``extract_dt`` tells where a row came from."""
     warehouse, batch = open_warehouse(spark, warehouse), batch or Batch()
-    table = warehouse.table(MERGED_CUSTOMERS)
-    if not table.exists():
+    if not warehouse.table(MERGED_CUSTOMERS).exists():
         load_customers(spark, standing_layers(warehouse, source), warehouse, batch)
-    apply_extracts(table, read_feed(spark, source, CUSTOMERS), partial(merge_customers, batch=batch), through)
+    with warehouse.audited(MERGED_CUSTOMERS, batch) as table:
+        apply_extracts(table, read_feed(spark, source, CUSTOMERS), partial(merge_customers, batch=batch), through)
     return table.read().drop(LOAD_STAMP)
 
 

@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.incremental.merge import apply_extracts, files_with_keys
-from starmill.operators.joins import lookup
+from starmill.incremental.merge import apply_extracts
+from starmill.operators.joins import balanced_join, lookup
 from starmill.operators.numbering import number_rows
 from starmill.plans.gold import sale_lines
 from starmill.plans.layers import Layers, standing_layers
-from starmill.schemas import BOOLEAN, CUSTOMERS, DATE, EXTRACT_DATE, LONG, SALES, TEXT, TableSpec, columns
+from starmill.schemas import BOOLEAN, CUSTOMERS, DATE, EXTRACT_DATE, LONG, SALES, TEXT, WAITING_PART, TableSpec, columns
 from starmill.sources.tables import read_feed
+from starmill.storage.audit import Batch
 from starmill.storage.scratch import materialize
 from starmill.storage.table import Marks, Table
 from starmill.storage.warehouse import Target, Warehouse, open_warehouse
@@ -27,6 +28,7 @@ CUSTOMER_SALES = TableSpec(
     "gold",
     "fact_customer_sales",
     columns(order_number=TEXT, customer_id=LONG, customer_key=LONG, order_date=DATE, sales=LONG, backfilled=BOOLEAN),
+    partitioned_by=f"if(customer_key IS NULL AND customer_id IS NOT NULL, {WAITING_PART}, 0)",
 )
 
 
@@ -50,36 +52,29 @@ def add_customer_keys(table: Table, extracts: DataFrame, marks: Marks) -> None:
 
 
 def assign_stable_keys(
-    spark: SparkSession, source: str, warehouse: Target = None, through: date | None = None
+    spark: SparkSession, source: str, warehouse: Target = None, batch: Batch | None = None, through: date | None = None
 ) -> DataFrame:
     """Give every customer of bronze and of the extracts a lasting key, and return the key table."""
     warehouse = open_warehouse(spark, warehouse)
-    table = _key_table(warehouse, standing_layers(warehouse, source))
-    apply_extracts(table, read_feed(spark, source, CUSTOMERS), add_customer_keys, through)
+    _key_table(warehouse, standing_layers(warehouse, source))
+    with warehouse.audited(CUSTOMER_KEYS, batch or Batch()) as table:
+        apply_extracts(table, read_feed(spark, source, CUSTOMERS), add_customer_keys, through)
     return table.read()
 
 
-def _is_waiting() -> Column:
-    return F.expr("customer_key IS NULL AND customer_id IS NOT NULL")
-
-
 def backfill_keys(fact: Table, keys: DataFrame) -> None:
     """Give waiting fact rows the key that their customer has gained.
 
-    Waiting rows are kept in files of their own, so the bulk of the fact is not rewritten.
+    Waiting rows are a part of their own, so the bulk of the fact is neither read nor rewritten.
     """
-    gained = keys.selectExpr("customer_id", "customer_key AS gained_key")
-    files = files_with_keys(fact, keys.select("customer_id"), among=_is_waiting())
-    if files:
-        repair = {
-            "customer_key": F.coalesce("customer_key", "gained_key"),
-            "backfilled": F.col("backfilled") | (_is_waiting() & F.isnotnull("gained_key")),
-        }
-        fact.rewrite(files, lookup(fact.read(files), {"customer_id": gained}).withColumns(repair), apart=_is_waiting())
+    waiting, gained = fact.read_parts([WAITING_PART]), keys.select("customer_id", "customer_key")
+    if not balanced_join(waiting, gained, "customer_id", "left_semi").isEmpty():
+        repaired = lookup(waiting.drop("customer_key"), {"customer_id": gained})
+        fact.rewrite([WAITING_PART], repaired.withColumn("backfilled", F.isnotnull("customer_key")))
 
 
 def backfill_late_customers(
-    spark: SparkSession, source: str, warehouse: Target = None, through: date | None = None
+    spark: SparkSession, source: str, warehouse: Target = None, batch: Batch | None = None, through: date | None = None
 ) -> DataFrame:
     """Take in the customer extracts, then repair the stored sales that came before their customer did.
 
@@ -91,8 +86,9 @@ def backfill_late_customers(
     if not fact.exists():
         lines = sale_lines(layers.silver[SALES]).withColumnRenamed("customer", "customer_id")
         keyed = lookup(lines, {"customer_id": keys.read().select("customer_id", "customer_key")})
-        fact.replace(keyed.withColumn("backfilled", F.lit(False)), apart=_is_waiting())
-    apply_extracts(keys, read_feed(spark, source, CUSTOMERS), add_customer_keys, through)
-    # The fact already has the keys of the initial load, which are most of the key table.
-    backfill_keys(fact, keys.read().where(F.col("first_extract_dt") <= F.lit(through or date.max)))
+        fact.replace(keyed.withColumn("backfilled", F.lit(False)))
+    all_keys = assign_stable_keys(spark, source, warehouse, batch, through)
+    with warehouse.audited(CUSTOMER_SALES, batch or Batch()):
+        # The fact already has the keys of the initial load, which are most of the key table.
+        backfill_keys(fact, all_keys.where(F.col("first_extract_dt") <= F.lit(through or date.max)))
     return fact.read()

@@ -8,54 +8,57 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.frames import filled_to
 from starmill.operators.joins import balanced_join
 from starmill.schemas import EXTRACT_DATE
-from starmill.storage.table import FILE, Marks, Table
-
-# The table mark that lists the dates of the extracts that the table contains.
-APPLIED_EXTRACTS = "applied_extracts"
+from starmill.storage.marks import APPLIED_EXTRACTS, EXTRACT_ROWS, NET_LINES, WITHDRAWN_EXTRACTS
+from starmill.storage.scratch import materialize_counted, scratch_scope
+from starmill.storage.table import PART, Marks, Table
 
 Merge = Callable[[Table, DataFrame, Marks], object]
 
 
+def from_extracts(days: list[str]) -> Column:
+    """Whether a row of a feed was delivered on one of these days, given as marks hold them."""
+    return F.col(EXTRACT_DATE).isin([date.fromisoformat(day) for day in days])
+
+
 def apply_extracts(table: Table, feed: DataFrame, merge: Merge, through: date | None = None) -> None:
     """Merge the extracts of ``feed`` that ``table`` does not have yet, up to the day ``through``.
 
     ``merge`` gets all due extracts at once, so a backlog costs one rewrite and not one per extract. It
     must act as if it took them in order, and publish the marks it is given together with its rows.
+    An extract that has changed its size since it was applied, or that comes after a newer one, is an error.
     """
+    marks = table.current().marks
+    applied, known_sizes = marks.get(APPLIED_EXTRACTS, []), marks.get(EXTRACT_ROWS, {})
+    feed = feed.where(~from_extracts(marks.get(WITHDRAWN_EXTRACTS, [])))
     if through:
         feed = feed.where(F.col(EXTRACT_DATE) <= F.lit(through))
-    applied = table.current().marks.get(APPLIED_EXTRACTS, [])
-    delivered = {day.isoformat() for (day,) in feed.select(EXTRACT_DATE).distinct().collect()}
-    due = sorted(delivered.difference(applied))
+    sizes = {day.isoformat(): rows for day, rows in feed.groupBy(EXTRACT_DATE).count().collect()}
+    for day, rows in sorted(sizes.items()):
+        if known_sizes.get(day, rows) != rows:
+            raise ValueError(f"extract {day} had {known_sizes[day]} rows and now has {rows}; reload {table.location}")
+    due = sorted(sizes.keys() - applied)
     if not due:
         return
     if applied and due[0] < applied[-1]:
         raise ValueError(f"extract {due[0]} came after {applied[-1]} was applied; reload {table.location}")
-    extracts = feed.where(F.col(EXTRACT_DATE) >= F.lit(date.fromisoformat(due[0])))
-    merge(table, extracts, {APPLIED_EXTRACTS: applied + due})
-
-
-def files_with_keys(table: Table, keys: DataFrame, among: Column | None = None) -> list[str]:
-    """The files in which a row has one of the distinct ``keys``, a single column, and meets ``among``."""
-    (key,) = keys.columns
-
-    def matching(rows: DataFrame) -> DataFrame:
-        candidates = rows if among is None else rows.where(among)
-        return balanced_join(candidates.select(key, FILE), keys, key, "left_semi")
-
-    return table.files_where(matching) if table.exists() else []
+    with scratch_scope(table.spark):
+        marks = {APPLIED_EXTRACTS: applied + due, EXTRACT_ROWS: known_sizes | sizes}
+        merge(table, feed.where(from_extracts(due)), marks)
 
 
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, marks: Marks) -> None:
-    """Remove the stored rows that have one of ``keys``, a single column, and add ``rows``.
+def replace_keys(table: Table, key: str, rows: DataFrame, marks: Marks, also_remove: DataFrame | None = None) -> None:
+    """Let ``rows`` replace all stored rows with their ``key``, and remove those with a key in ``also_remove``.
 
-    Only the files that hold such a key are rewritten. Null keys remove nothing.
+    Only the parts that lose a row are rewritten, and only their numbers are collected. Null keys remove nothing.
     """
-    (key,) = keys.columns
-    keys = keys.distinct()
-    files = files_with_keys(table, keys)
-    if files:
-        rows = rows.select(table.schema.names).unionByName(balanced_join(table.read(files), keys, key, "left_anti"))
-    table.rewrite(files, rows, marks)
+    rows, added = materialize_counted(filled_to(rows, table.schema).select(table.schema.names))
+    keys = (rows.select(key) if also_remove is None else rows.select(key).union(also_remove)).distinct()
+    placed = table.read().select(key, table.part())
+    removed = dict(balanced_join(placed, keys, key, "left_semi").groupBy(PART).count().collect())
+    if removed:
+        rows = rows.unionByName(balanced_join(table.read_parts(removed), keys, key, "left_anti"))
+    net = table.current().marks.get(NET_LINES, 0) + added - sum(removed.values())
+    table.rewrite(removed, rows, {**marks, NET_LINES: net})

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.text import fold_key
-from starmill.incremental.merge import APPLIED_EXTRACTS, apply_extracts, replace_keys
+from starmill.incremental.merge import apply_extracts, replace_keys
 from starmill.operators.dedupe import latest_delivery
 from starmill.operators.joins import balanced_join
 from starmill.plans.layers import standing_layers
@@ -17,6 +17,7 @@ from starmill.plans.silver import clean_products, stamped
 from starmill.schemas import EXTRACT_DATE, LOAD_STAMP, LONG, PRODUCTS, SILVER, SOURCE_SCHEMAS
 from starmill.sources.tables import read_feed
 from starmill.storage.audit import Batch
+from starmill.storage.marks import APPLIED_EXTRACTS
 from starmill.storage.scratch import materialize
 from starmill.storage.table import Marks, Table
 from starmill.storage.warehouse import Target, open_warehouse
@@ -47,7 +48,7 @@ def merge_products(table: Table, extracts: DataFrame, marks: Marks, batch: Batch
 
     concerned = balanced_join(stored.select("prd_id", "family", "raw"), families, "family", "left_semi")
     kept = balanced_join(concerned, ids, "prd_id", "left_anti").select("raw.*")
-    replace_keys(table, families, _history(kept.unionByName(incoming), batch), marks)
+    replace_keys(table, "family", _history(kept.unionByName(incoming), batch), marks, also_remove=families)
 
 
 def merge_product_history(
@@ -58,8 +59,8 @@ def merge_product_history(
     The first merge after a full load rebuilds the table from bronze, to add the raw values.
     """
     warehouse, batch = open_warehouse(spark, warehouse), batch or Batch()
-    table = warehouse.table(MERGED_PRODUCTS)
-    if APPLIED_EXTRACTS not in table.current().marks:
-        table.replace(_history(standing_layers(warehouse, source).bronze[PRODUCTS], batch), {APPLIED_EXTRACTS: []})
-    apply_extracts(table, read_feed(spark, source, PRODUCTS), partial(merge_products, batch=batch), through)
+    with warehouse.audited(MERGED_PRODUCTS, batch) as table:
+        if APPLIED_EXTRACTS not in table.current().marks:
+            table.replace(_history(standing_layers(warehouse, source).bronze[PRODUCTS], batch), {APPLIED_EXTRACTS: []})
+        apply_extracts(table, read_feed(spark, source, PRODUCTS), partial(merge_products, batch=batch), through)
     return table.read().drop(LOAD_STAMP, "raw", "family")

@@ -1,4 +1,4 @@
-"""Changing the stored silver sales: merging extracts, and reprocessing under a new rule."""
+"""Changing the stored silver sales: merging extracts, withdrawing one, and reprocessing under a new rule."""
 
 from __future__ import annotations
 
@@ -6,38 +6,84 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmill.incremental.merge import apply_extracts, replace_keys
-from starmill.loads.batch import BatchLoad
+from starmill.frames import filled_to
+from starmill.incremental.merge import apply_extracts, from_extracts, replace_keys
 from starmill.loads.silver import load_sales
 from starmill.operators.dedupe import latest_delivery
+from starmill.operators.joins import balanced_join, lookup
 from starmill.plans.layers import Source, open_layers, standing_layers
 from starmill.plans.silver import clean_sales, repaired_measures, stamped
-from starmill.schemas import DATE, EXTRACT_DATE, LOAD_STAMP, SALES, SILVER
+from starmill.schemas import BRONZE, EXTRACT_DATE, SALES, SOURCE_SCHEMAS, TRACED_SALES
 from starmill.sources.tables import read_feed
 from starmill.storage.audit import Batch
+from starmill.storage.marks import APPLIED_EXTRACTS, NET_LINES, PRICE_RULE, WITHDRAWN_EXTRACTS, OutOfStep
+from starmill.storage.scratch import materialize, materialize_counted
 from starmill.storage.table import Marks, Table
-from starmill.storage.warehouse import Target, open_warehouse
+from starmill.storage.warehouse import Target, Warehouse, open_warehouse
 
-MERGED_SALES = SILVER[SALES].widened(extract_dt=DATE)
+_ORDER = "sls_ord_num"
+_VALUES = SOURCE_SCHEMAS[SALES].names
+
+
+def silver_lines(raw: DataFrame, marks: Marks, batch: Batch) -> DataFrame:
+    """Raw lines as they are added to silver sales that have these ``marks``: under the table's own price rule."""
+    traced = filled_to(raw, TRACED_SALES.schema)
+    traced = traced.withColumn("raw", F.when(F.isnotnull(EXTRACT_DATE), F.struct(*_VALUES)))
+    return stamped(clean_sales(traced, marks.get(PRICE_RULE, False)), batch.time).select(TRACED_SALES.schema.names)
 
 
 def merge_orders(table: Table, extracts: DataFrame, marks: Marks, batch: Batch) -> None:
     """Add the incoming lines. An order that is sent again replaces all its earlier lines."""
-    lines = clean_sales(latest_delivery(extracts, "sls_ord_num", EXTRACT_DATE))
-    replace_keys(table, extracts.select("sls_ord_num"), stamped(lines, batch.time), marks)
+    lines = silver_lines(latest_delivery(extracts, _ORDER, EXTRACT_DATE), table.current().marks, batch)
+    replace_keys(table, _ORDER, lines, marks)
 
 
 def upsert_orders(
     spark: SparkSession, source: str, warehouse: Target = None, batch: Batch | None = None, through: date | None = None
 ) -> DataFrame:
-    """Bring the silver sales up to date with the extracts; ``extract_dt`` tells where a line came from."""
+    """Bring the silver sales up to date with the extracts; ``extract_dt`` tells where a line came from.
+
+    Only the order months from which a resent order is removed are rewritten.
+    """
     warehouse, batch = open_warehouse(spark, warehouse), batch or Batch()
-    table = warehouse.table(MERGED_SALES)
-    if not table.exists():
+    if not warehouse.table(TRACED_SALES).exists():
         load_sales(spark, standing_layers(warehouse, source), warehouse, batch)
-    apply_extracts(table, read_feed(spark, source, SALES), partial(merge_orders, batch=batch), through)
-    return table.read().drop(LOAD_STAMP)
+    with warehouse.audited(TRACED_SALES, batch) as table:
+        apply_extracts(table, read_feed(spark, source, SALES), partial(merge_orders, batch=batch), through)
+    return table.read().select(*_VALUES, EXTRACT_DATE)
+
+
+def bronze_sales(warehouse: Warehouse, source: Source) -> DataFrame:
+    """The raw lines behind the warehouse's silver sales: its own, or else those of ``source``."""
+    own = warehouse.table(BRONZE[SALES])
+    return own.read() if own.exists() else open_layers(warehouse.spark, source).bronze[SALES]
+
+
+def withdraw_orders(table: Table, bronze: DataFrame, feed: DataFrame, day: date, batch: Batch) -> None:
+    """Remove the lines of the extract of ``day``, and bring back the last earlier delivery of their orders.
+
+    Nothing happens unless that extract is applied and not yet withdrawn.
+    """
+    marks = table.current().marks
+    withdrawn = marks.get(WITHDRAWN_EXTRACTS, [])
+    standing = [applied for applied in marks.get(APPLIED_EXTRACTS, []) if applied not in withdrawn]
+    if day.isoformat() not in standing:
+        return
+    is_lost = F.col(EXTRACT_DATE).eqNullSafe(F.lit(day))
+    lost = materialize(table.read().where(is_lost).select(_ORDER, "sls_order_dt"))
+    earlier = feed.where(from_extracts(standing) & (F.col(EXTRACT_DATE) < F.lit(day)))
+    deliveries = bronze.unionByName(earlier, allowMissingColumns=True)
+    candidates = materialize(balanced_join(deliveries, lost.select(_ORDER).distinct(), _ORDER, "left_semi"))
+    sent = F.coalesce(F.unix_date(EXTRACT_DATE), F.lit(-(2**31)))
+    latest = latest_delivery(candidates.withColumn("sent", sent), _ORDER, "sent")
+    restored, added = materialize_counted(silver_lines(latest.withColumn("restored", F.lit(True)), marks, batch))
+
+    removed = table.count_by_part(lost)
+    net = marks.get(NET_LINES, 0) + added - sum(removed.values())
+    rows = table.read_parts(removed).where(~is_lost).unionByName(restored)
+    table.rewrite(removed, rows, {WITHDRAWN_EXTRACTS: [*withdrawn, day.isoformat()], NET_LINES: net})
 
 
 def repriced_lines(raw: DataFrame) -> DataFrame:
@@ -52,17 +98,32 @@ def repriced_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def _raw_lines(table: Table, bronze: DataFrame) -> DataFrame:
+    """What silver is to be rebuilt from: bronze, with the stored lines of extracts in place of their orders."""
+    if not table.current().marks.get(APPLIED_EXTRACTS):
+        return bronze
+    stored = table.read()
+    merged = stored.where(F.isnotnull(EXTRACT_DATE)).select("raw.*", EXTRACT_DATE, "restored")
+    touched = stored.where(F.isnotnull(EXTRACT_DATE) | F.col("restored")).groupBy(_ORDER)
+    fates = materialize(touched.agg(F.max(EXTRACT_DATE).isNull().alias("restored")))
+    raw = lookup(bronze, {_ORDER: fates}).where("restored IS NOT false").unionByName(merged, allowMissingColumns=True)
+    if raw.count() != stored.count():
+        raise OutOfStep(f"{table.location} was not merged from this bronze table; run silver_load and merge again")
+    return raw
+
+
 def reprocess_sales(
     spark: SparkSession, source: Source, warehouse: Target = None, batch: Batch | None = None
 ) -> DataFrame:
     """Rebuild silver sales from bronze with prices derived from repaired amounts, and list the lines affected.
 
-    The table is first loaded under the usual rule if the warehouse does not have it.
+    Merged orders stay and are cleaned anew too. The rule is stored with the table, so later merges and streams
+    follow it until the next full load. A warehouse without the table first gets it under the usual rule.
     """
     warehouse, batch = open_warehouse(spark, warehouse), batch or Batch()
-    if not warehouse.table(SILVER[SALES]).exists():
+    if not warehouse.table(TRACED_SALES).exists():
         load_sales(spark, source, warehouse, Batch(batch.time))
-    raw = open_layers(spark, source).bronze[SALES]
-    rebuilt = clean_sales(raw, price_from_repaired_amount=True)
-    BatchLoad(warehouse, batch).replace(SILVER[SALES], lambda: stamped(rebuilt, batch.time))
+    with warehouse.audited(TRACED_SALES, batch) as table:
+        raw, rule = _raw_lines(table, bronze_sales(warehouse, source)), {PRICE_RULE: True}
+        table.rewrite(None, silver_lines(raw, rule, batch), rule)
     return repriced_lines(raw)

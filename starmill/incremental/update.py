@@ -1,7 +1,8 @@
-"""The weekly run: all extracts into silver, and a new star from the result."""
+"""The weekly run: extracts into silver, and from there into the star, whose keys stay as they are."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -9,33 +10,119 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.incremental.customers import upsert_customers
 from starmill.incremental.products import merge_product_history
-from starmill.incremental.sales import upsert_orders
+from starmill.incremental.sales import bronze_sales, upsert_orders, withdraw_orders
+from starmill.incremental.star import LASTING_PRODUCTS, follow_customers, follow_products, follow_sales
 from starmill.loads.batch import BatchLoad
-from starmill.loads.gold import write_gold
+from starmill.loads.gold import publish_dim_customers, publish_dim_products, publish_fact_sales
 from starmill.loads.silver import write_silver
-from starmill.plans.layers import standing_layers
+from starmill.plans.layers import Layers, standing_layers
+from starmill.quality.suites import run_gold_checks
 from starmill.reports.revenue import revenue_by_market
-from starmill.schemas import SILVER
+from starmill.schemas import (
+    CATEGORIES,
+    CUSTOMERS,
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    EXTRACT_DATE,
+    FACT_SALES,
+    GOLD,
+    PRODUCTS,
+    SALES,
+    SILVER,
+    SOURCE_TABLES,
+    TRACED_FACT,
+    TRACED_SALES,
+    TableSpec,
+)
 from starmill.session import concurrently
+from starmill.sources.tables import read_feed
 from starmill.storage.audit import Batch
-from starmill.storage.warehouse import Target, open_warehouse
+from starmill.storage.scratch import scratch_scope
+from starmill.storage.warehouse import Target, Warehouse, open_warehouse
 
 
-def update_warehouse(
+def _load_missing_silver(warehouse: Warehouse, source: str, batch: Batch, tables: Sequence[str]) -> None:
+    missing = [name for name in tables if not warehouse.table(SILVER[name]).exists()]
+    if missing:
+        write_silver(BatchLoad(warehouse, batch), standing_layers(warehouse, source).bronze, missing)
+
+
+def upsert_products(
     spark: SparkSession, source: str, warehouse: Target = None, batch: Batch | None = None, through: date | None = None
 ) -> DataFrame:
-    """Merge the due customer, product and sales extracts, rebuild the star, and report revenue from it.
+    """Merge the due product extracts into silver and the dimension, with one lasting key per product number.
 
-    A run that stops is finished by the next one, and a run that finds nothing due writes nothing.
+    The key survives new versions, corrections and moves between categories. Tables that are missing are built first.
     """
     warehouse, batch = open_warehouse(spark, warehouse), batch or Batch()
-    missing = [name for name, spec in SILVER.items() if not warehouse.table(spec).exists()]
-    if missing:
-        write_silver(BatchLoad(warehouse, batch), standing_layers(warehouse, source).bronze, missing)
-    merges = (upsert_customers, merge_product_history, upsert_orders)
-    concurrently(spark, (partial(merge, spark, source, warehouse, batch, through) for merge in merges))
+    _load_missing_silver(warehouse, source, batch, [PRODUCTS, CATEGORIES])
+    if not warehouse.table(DIM_PRODUCTS).exists():
+        publish_dim_products(spark, Layers({}, warehouse.layer(SILVER)), warehouse, batch)
+    merge_product_history(spark, source, warehouse, batch, through)
+    follow_products(warehouse, read_feed(spark, source, PRODUCTS), batch)
+    keys_first = dict.fromkeys(["product_key", "product_number", *LASTING_PRODUCTS.schema.names])
+    return warehouse.read(LASTING_PRODUCTS).select(*keys_first)
+
+
+def _publish_missing_gold(warehouse: Warehouse, batch: Batch) -> None:
+    def publish(spec: TableSpec, job: Callable[..., DataFrame]) -> None:
+        if not warehouse.table(spec).exists():
+            job(warehouse.spark, warehouse, warehouse, batch)
+
+    dimensions = [(DIM_CUSTOMERS, publish_dim_customers), (DIM_PRODUCTS, publish_dim_products)]
+    concurrently(warehouse.spark, (partial(publish, *dimension) for dimension in dimensions))
+    publish(FACT_SALES, publish_fact_sales)
+
+
+def upsert_fact(
+    spark: SparkSession, source: str, warehouse: Target = None, batch: Batch | None = None, through: date | None = None
+) -> DataFrame:
+    """Merge the due extracts of all three feeds into silver and the star, and return the fact with ``extract_dt``.
+
+    No key changes. A line whose customer or product comes later gets its key then, and order months that no extract
+    touches keep their files. A run that stops is finished by the next, and tables that are missing are built first.
+    """
+    warehouse, batch = open_warehouse(spark, warehouse), batch or Batch()
+    _load_missing_silver(warehouse, source, batch, SOURCE_TABLES)
+    _publish_missing_gold(warehouse, batch)
+
+    def update_customers() -> None:
+        upsert_customers(spark, source, warehouse, batch, through)
+        follow_customers(warehouse, read_feed(spark, source, CUSTOMERS), batch)
+
+    merges = (partial(merge, spark, source, warehouse, batch, through) for merge in (upsert_products, upsert_orders))
+    concurrently(spark, [update_customers, *merges])
+    follow_sales(warehouse, batch)
+    return warehouse.read(TRACED_FACT).select(*FACT_SALES.schema.names, EXTRACT_DATE)
+
+
+def update_warehouse(
+    spark: SparkSession, source: str, warehouse: Target = None, batch: Batch | None = None, through: date | None = None
+) -> DataFrame:
+    """Merge the due customer, product and sales extracts into silver and the star, check it, and report revenue.
 
-    # The build is named after the silver versions that it reads, so it is done once for each state of silver.
-    versions = "-".join(str(warehouse.table(spec).current().number) for spec in SILVER.values())
-    write_gold(BatchLoad(warehouse, Batch(batch.time, f"silver-{versions}")), warehouse.layer(SILVER))
+    Failed checks are recorded but do not stop the run. One that finds nothing to do writes nothing.
+    """
+    warehouse, batch = open_warehouse(spark, warehouse), batch or Batch()
+    before = [warehouse.table(spec).current().number for spec in GOLD.values()]
+    upsert_fact(spark, source, warehouse, batch, through)
+    if before != [warehouse.table(spec).current().number for spec in GOLD.values()]:
+        run_gold_checks(spark, warehouse, warehouse, batch)
     return revenue_by_market(spark, warehouse)
+
+
+def withdraw_sales_extract(
+    spark: SparkSession, source: str, warehouse: Target = None, batch: Batch | None = None, day: date = date(2025, 5, 4)
+) -> DataFrame:
+    """Take the sales extract of ``day`` out of silver and the fact, as if it had never come, and return the fact.
+
+    All due extracts are merged first. Orders that lose their lines get back their last earlier delivery, marked as
+    ``restored``; orders sent again since then stay. No later merge or reload applies the extract again.
+    """
+    warehouse, batch = open_warehouse(spark, warehouse), batch or Batch()
+    upsert_fact(spark, source, warehouse, batch)
+    with warehouse.audited(TRACED_SALES, batch) as table, scratch_scope(spark):
+        withdraw_orders(table, bronze_sales(warehouse, source), read_feed(spark, source, SALES), day, batch)
+    follow_sales(warehouse, batch)
+    fact = warehouse.read(TRACED_FACT).select(*FACT_SALES.schema.names, EXTRACT_DATE, "restored")
+    return fact.fillna({"restored": False})

@@ -15,14 +15,14 @@ from starmill.incremental.customers import build_customer_history, compare_custo
 from starmill.incremental.keys import assign_stable_keys, backfill_late_customers
 from starmill.incremental.products import merge_product_history
 from starmill.incremental.sales import reprocess_sales, upsert_orders
-from starmill.incremental.update import update_warehouse
+from starmill.incremental.update import update_warehouse, upsert_fact, upsert_products, withdraw_sales_extract
 from starmill.loads import bronze, gold, refresh, silver, views
 from starmill.models.forecast import forecast_revenue
 from starmill.models.repeat_purchase import score_repeat_purchases
 from starmill.models.segments import segment_customers
 from starmill.quality import browse, consistency, links, profile, reconciliation, sales, star, suites, values
-from starmill.quality.deliveries import file_headers
-from starmill.reports import customers, estimates, fulfilment, products, revenue
+from starmill.quality.deliveries import file_headers, find_delivery_gaps
+from starmill.reports import customers, estimates, fulfilment, products, restatements, revenue
 from starmill.streaming.customers import track_latest_customers
 from starmill.streaming.files import ingest_sales_files
 from starmill.streaming.sales import append_to_fact, drop_repeated_lines
@@ -66,6 +66,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "check_unknown_products": links.unknown_products,
     "check_unknown_customers": links.unknown_customers,
     "check_orphan_locations": links.orphan_locations,
+    "check_unmatched_demographics": links.unmatched_demographics,
     "check_unused_categories": links.unused_categories,
     "check_unlisted_categories": links.unlisted_categories,
     "check_references_strict": links.not_in_counts,
@@ -78,6 +79,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "check_erp_conflicts": consistency.erp_conflicts,
     "check_early_sales": consistency.early_sales,
     "check_file_headers": file_headers,
+    "check_delivery_gaps": find_delivery_gaps,
     "layer_reconciliation": reconciliation.reconcile_layers,
     "cleaning_impact": reconciliation.cleaning_impact,
     "approx_column_profile": profile.column_profile,
@@ -95,6 +97,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "customer_upsert": upsert_customers,
     "product_history_merge": merge_product_history,
     "sales_order_upsert": upsert_orders,
+    "dim_products_upsert": upsert_products,
+    "fact_sales_upsert": upsert_fact,
+    "sales_extract_rollback": withdraw_sales_extract,
     "stable_customer_keys": assign_stable_keys,
     "late_customer_backfill": backfill_late_customers,
     "customer_load_diff": compare_customer_builds,
@@ -107,6 +112,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "revenue_cube": revenue.build_revenue_cube,
     "monthly_revenue_trend": revenue.monthly_trend,
     "rolling_daily_revenue": revenue.rolling_daily_revenue,
+    "revenue_restatements": restatements.revenue_restatements,
     "shipping_lead_times": fulfilment.shipping_lead_times,
     "open_order_backlog": fulfilment.open_order_backlog,
     "customer_report": customers.customer_report,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from starmill.schemas import TableSpec
 from starmill.session import concurrently
 from starmill.storage.audit import Batch
+from starmill.storage.table import Marks, Version
 from starmill.storage.warehouse import Warehouse
 
 # Rows are passed as a function, so that a failure while planning them, such as a missing input, is audited too.
@@ -35,8 +36,7 @@ class Written:
     """The new contents of a table, complete but not yet published."""
 
     spec: TableSpec
-    path: str
-    rows: int
+    version: Version
     seconds: float
 
 
@@ -52,34 +52,35 @@ class BatchLoad:
         """Whether this batch has already published all these tables."""
         return all(self.warehouse.table(spec).current().marks.get(_BATCH) == self.batch.id for spec in specs)
 
-    def write(self, spec: TableSpec, plan: Plan, one_row_per: Plan | None = None) -> Written:
+    def write(
+        self, spec: TableSpec, plan: Plan, one_row_per: Plan | None = None, marks: Marks | None = None
+    ) -> Written:
         """Write a table's new contents; they must have as many rows as ``one_row_per``, if that is given."""
         table, started = self.warehouse.table(spec), time.monotonic()
         with self._failure_audited(spec):
-            tasks = [lambda: table.stage(plan())]
+            tasks = [lambda: table.stage_load(plan(), {_BATCH: self.batch.id, **(marks or {})})]
             if one_row_per is not None:
                 tasks.append(lambda: one_row_per().count())
-            path, *expected = concurrently(self.warehouse.spark, tasks)
-            rows = table.read([path]).count()
-            if expected and rows != expected[0]:
-                raise ValueError(f"{expected[0]} rows went in, but {rows} came out")
-        return Written(spec, path, rows, time.monotonic() - started)
+            version, *expected = concurrently(self.warehouse.spark, tasks)
+            if expected and version.rows_written != expected[0]:
+                raise ValueError(f"{expected[0]} rows went in, but {version.rows_written} came out")
+        return Written(spec, version, time.monotonic() - started)
 
     def read(self, written: Written) -> DataFrame:
         """The rows that are about to be published."""
-        return self.warehouse.table(written.spec).read([written.path])
+        return self.warehouse.table(written.spec).read(written.version.paths)
 
     def publish(self, written: Written) -> None:
         """Make the new contents the table."""
         spec = written.spec
         with self._failure_audited(spec):
-            self.warehouse.table(spec).publish([written.path], {_BATCH: self.batch.id})
-        self.warehouse.audit.record(self.batch, spec.layer, spec.name, written.seconds, written.rows)
+            self.warehouse.table(spec).publish(written.version)
+        self.warehouse.audit.record(self.batch, spec.layer, spec.name, written.seconds, written.version.rows_written)
 
-    def replace(self, spec: TableSpec, plan: Plan, one_row_per: Plan | None = None) -> None:
+    def replace(self, spec: TableSpec, plan: Plan, one_row_per: Plan | None = None, marks: Marks | None = None) -> None:
         """Write and publish a table, unless this batch already has."""
         if not self.is_done(spec):
-            self.publish(self.write(spec, plan, one_row_per))
+            self.publish(self.write(spec, plan, one_row_per, marks))
 
     @contextmanager
     def layer(self, name: str) -> Iterator[None]:

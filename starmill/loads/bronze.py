@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.loads.batch import BatchLoad, Plan
-from starmill.plans.bronze import MAX_BAD_LINES, Intake
-from starmill.schemas import BRONZE, CUSTOMERS, FILE_AUDIT, QUARANTINE, SALES, SOURCE_TABLES, TableSpec
+from starmill.plans.bronze import MAX_BAD_LINES, Intake, delivery_gaps
+from starmill.schemas import BRONZE, CUSTOMERS, DELIVERY_GAPS, FILE_AUDIT, QUARANTINE, SALES, SOURCE_TABLES, TableSpec
 from starmill.session import concurrently
-from starmill.sources.deliveries import read_delivery
+from starmill.sources.deliveries import passed_over_files, read_delivery
 from starmill.storage.audit import Batch
 from starmill.storage.warehouse import Target, open_warehouse
 
@@ -20,23 +20,30 @@ from starmill.storage.warehouse import Target, open_warehouse
 def write_bronze(
     load: BatchLoad, delivery: str, tables: Sequence[str] = SOURCE_TABLES, max_bad_lines: int = MAX_BAD_LINES
 ) -> None:
-    """Replace bronze ``tables``, and their rows in the quarantine and the file audit, from a delivery."""
+    """Replace bronze ``tables``, and their rows in the quarantine and the file audit, from a delivery.
+
+    Tables that are left empty and files that are passed over are listed in ``DELIVERY_GAPS``.
+    """
     warehouse = load.warehouse
-    if load.is_done(QUARANTINE, FILE_AUDIT, *(BRONZE[table] for table in tables)):
+    if load.is_done(QUARANTINE, FILE_AUDIT, DELIVERY_GAPS, *(BRONZE[table] for table in tables)):
         return
 
     def with_other_tables(spec: TableSpec, plan: Plan) -> DataFrame:
         others = warehouse.table(spec).read().where(~F.col("table_name").isin(*tables))
         return plan().unionByName(others)
 
+    def record_files() -> None:
+        load.replace(FILE_AUDIT, partial(with_other_tables, FILE_AUDIT, intake.file_audit))
+        passed_over = passed_over_files(warehouse.spark, delivery)
+        load.replace(DELIVERY_GAPS, lambda: delivery_gaps(warehouse.read(FILE_AUDIT), passed_over))
+
     with load.layer("bronze"):
-        intake = Intake(read_delivery(warehouse.spark, delivery), tables, max_bad_lines)
+        intake = Intake(read_delivery(warehouse.spark, delivery, tables), tables, max_bad_lines)
         plans = [
             *((BRONZE[table], partial(intake.rows, table)) for table in tables),
             (QUARANTINE, partial(with_other_tables, QUARANTINE, intake.quarantine)),
-            (FILE_AUDIT, partial(with_other_tables, FILE_AUDIT, intake.file_audit)),
         ]
-        concurrently(warehouse.spark, (partial(load.replace, spec, plan) for spec, plan in plans))
+        concurrently(warehouse.spark, [record_files, *(partial(load.replace, spec, plan) for spec, plan in plans)])
 
 
 def load_bronze(

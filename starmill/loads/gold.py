@@ -1,6 +1,7 @@
 """Publishing the gold star. No table is published if its joins have added or lost a row.
 
-Rebuilding a dimension may renumber it. After publishing one on its own, publish the fact again too.
+Rebuilding a dimension may renumber it, so the fact notes which builds its keys come from. After a dimension
+is published on its own, jobs refuse to read the fact until that is published again too.
 """
 
 from __future__ import annotations
@@ -11,10 +12,21 @@ from starmill.frames import Layer
 from starmill.loads.batch import BatchLoad, Written
 from starmill.operators.joins import lookup
 from starmill.plans import gold
-from starmill.plans.layers import Layers, Source, open_layers
-from starmill.schemas import CUSTOMERS, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD, PRODUCTS, SALES
+from starmill.plans.layers import Layers, Source, open_layers, standing_keys
+from starmill.schemas import (
+    CUSTOMERS,
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    FACT_SALES,
+    GOLD,
+    PRODUCTS,
+    SALES,
+    TRACED_FACT,
+    TRACED_SALES,
+)
 from starmill.session import concurrently
 from starmill.storage.audit import Batch
+from starmill.storage.marks import DIMENSION_LOADS, dimension_loads, silver_sales_state
 from starmill.storage.warehouse import Target, open_warehouse
 
 # The columns of the joined star that a build returns.
@@ -35,19 +47,32 @@ def _write_products(load: BatchLoad, silver: Layer) -> Written:
     )
 
 
-def write_gold(load: BatchLoad, silver: Layer) -> None:
-    """Replace the three gold tables.
+def write_fact(load: BatchLoad, layers: Layers, keys: dict[str, DataFrame], loads: list[int]) -> Written:
+    """Write the whole fact with the ``keys`` that these ``loads`` of the dimensions gave."""
+    marks = {DIMENSION_LOADS: loads}
+    if layers.home and layers.home.location == load.warehouse.location:
+        marks |= silver_sales_state(load.warehouse)
+
+    def sales() -> DataFrame:
+        return layers.home.read(TRACED_SALES) if layers.home else layers.silver[SALES]
+
+    return load.write(TRACED_FACT, lambda: gold.traced_fact(sales(), keys), sales, marks)
+
+
+def write_gold(load: BatchLoad, layers: Layers) -> None:
+    """Replace the three gold tables from the silver of ``layers``.
 
     A rebuild may renumber the dimensions, so nothing is published until the new fact is written too.
     """
     if load.is_done(*GOLD.values()):
         return
+    silver = layers.silver
     with load.layer("gold"):
         customers, products = concurrently(
             load.warehouse.spark, [lambda: _write_customers(load, silver), lambda: _write_products(load, silver)]
         )
         keys = gold.key_lookups(load.read(customers), load.read(products))
-        fact = load.write(FACT_SALES, lambda: gold.fact_sales(silver[SALES], keys), one_row_per=lambda: silver[SALES])
+        fact = write_fact(load, layers, keys, [customers.version.load, products.version.load])
         for written in (customers, products, fact):
             load.publish(written)
 
@@ -55,7 +80,7 @@ def write_gold(load: BatchLoad, silver: Layer) -> None:
 def build_gold(spark: SparkSession, source: Source, warehouse: Target = None, batch: Batch | None = None) -> DataFrame:
     """Publish the whole star and return the stored fact joined to the stored dimensions."""
     load = BatchLoad(open_warehouse(spark, warehouse), batch)
-    write_gold(load, open_layers(spark, source, load.batch.as_of).silver)
+    write_gold(load, open_layers(spark, source, load.batch.as_of))
     dimensions = {
         "customer_key": load.warehouse.read(DIM_CUSTOMERS).select(*_CUSTOMER_COLUMNS),
         "product_key": load.warehouse.read(DIM_PRODUCTS).select(*_PRODUCT_COLUMNS),
@@ -90,7 +115,10 @@ def publish_dim_products(
 def publish_fact_sales(
     spark: SparkSession, source: Source, warehouse: Target = None, batch: Batch | None = None
 ) -> DataFrame:
-    """Publish only the fact: every cleaned sales line with the keys of the dimensions of ``source``."""
+    """Publish only the fact: every cleaned sales line with the keys of its customer and product.
+
+    The keys are those of the warehouse's dimensions or, where it has none, those that a build would give.
+    """
     load, layers = _start(spark, source, warehouse, batch)
-    load.publish(load.write(FACT_SALES, layers.fact_sales, one_row_per=lambda: layers.silver[SALES]))
+    load.publish(write_fact(load, layers, standing_keys(load.warehouse, layers), dimension_loads(load.warehouse)))
     return load.warehouse.read(FACT_SALES)

@@ -41,7 +41,7 @@ def refresh_warehouse(
     write_silver(load, warehouse.layer(BRONZE))
 
     def build_and_check_gold() -> None:
-        write_gold(load, warehouse.layer(SILVER))
+        write_gold(load, open_layers(spark, warehouse))
         run_gold_checks(spark, warehouse, warehouse, load.batch)
 
     concurrently(spark, [build_and_check_gold, lambda: run_silver_checks(spark, warehouse, warehouse, load.batch)])
@@ -58,7 +58,7 @@ def load_warehouse(
     warehouse = open_warehouse(spark, warehouse)
     load = BatchLoad(warehouse, batch)
     write_silver(load, open_layers(spark, source).bronze)
-    write_gold(load, warehouse.layer(SILVER))
+    write_gold(load, open_layers(spark, warehouse))
 
     sizes = union_all(
         labelled(warehouse.read(spec).selectExpr("count(*) AS row_count"), layer=spec.layer, table_name=spec.name)

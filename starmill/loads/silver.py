@@ -27,6 +27,7 @@ from starmill.schemas import (
 )
 from starmill.session import concurrently
 from starmill.storage.audit import Batch
+from starmill.storage.marks import WITHDRAWN_EXTRACTS
 from starmill.storage.warehouse import Target, open_warehouse
 
 
@@ -34,13 +35,16 @@ def write_silver(load: BatchLoad, bronze: Layer, tables: Sequence[str] = SOURCE_
     """Replace silver ``tables`` with the cleaned rows of ``bronze``, stamped with the batch's time.
 
     Cleaning drops only customer records, so any other table is refused unless it has all its bronze rows.
-    The tables are loaded side by side, and one that fails does not stop the others.
+    The tables are loaded side by side, and one that fails does not stop the others. A reloaded table forgets its
+    merges, but not which extracts were withdrawn from it.
     """
     cleaned = clean_layer(bronze, load.batch.as_of)
 
     def replace(table: str) -> None:
         raw = None if table == CUSTOMERS else lambda: bronze[table]
-        load.replace(SILVER[table], lambda: stamped(cleaned[table], load.batch.time), one_row_per=raw)
+        withdrawn = load.warehouse.table(SILVER[table]).current().marks.get(WITHDRAWN_EXTRACTS, [])
+        marks = {WITHDRAWN_EXTRACTS: withdrawn}
+        load.replace(SILVER[table], lambda: stamped(cleaned[table], load.batch.time), raw, marks)
 
     with load.layer("silver"):
         concurrently(load.warehouse.spark, (partial(replace, table) for table in tables))

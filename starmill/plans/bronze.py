@@ -3,52 +3,70 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.numbers import total
 from starmill.operators.joins import balanced_join, lookup
-from starmill.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from starmill.schemas import DELIVERY_GAPS, SOURCE_SCHEMAS, SOURCE_TABLES
+from starmill.session import concurrently
 from starmill.sources import delimited
-from starmill.storage.scratch import materialize
+from starmill.sources.deliveries import FILE, Delivery
+from starmill.storage.scratch import materialize, materialize_counted
 
 # A file with more bad lines than this is taken to be broken and loads nothing.
 MAX_BAD_LINES = 10
 
-_FILE = ["table_name", "file_name"]
-
 
 class Intake:
-    """The files for ``tables`` among ``lines``. Creating it checks every line and stores the bad ones."""
-
-    def __init__(self, lines: DataFrame, tables: Sequence[str] = SOURCE_TABLES, max_bad_lines: int = MAX_BAD_LINES):
-        self._lines = lines.where(F.col("table_name").isin(*tables))
-        self._max_bad_lines = max_bad_lines
-        bad_lines = delimited.bad_lines(lines, {table: SOURCE_SCHEMAS[table] for table in tables})
-        self._bad_lines = materialize(bad_lines.hint("rebalance"))
-        self._flawed_files = self._bad_lines.groupBy(_FILE).agg(
+    """The files of a ``delivery`` for ``tables``, but for those ``known`` already.
+
+    Creating it checks every line and stores the bad ones.
+    """
+
+    def __init__(
+        self,
+        delivery: Delivery,
+        tables: Sequence[str] = SOURCE_TABLES,
+        max_bad_lines: int = MAX_BAD_LINES,
+        known: DataFrame | None = None,
+    ):
+        self._delivery, self._max_bad_lines = delivery, max_bad_lines
+        bad = delimited.bad_lines(delivery.lines, {table: SOURCE_SCHEMAS[table] for table in tables})
+        bad, self._files = concurrently(bad.sparkSession, [partial(materialize, bad.hint("rebalance")), delivery.files])
+        self._bad_lines = delivery.numbered(bad)
+        self._flawed_files = self._bad_lines.groupBy(FILE).agg(
             F.count("*").alias("bad_lines"),
             F.min(F.struct("line_no", "reason")).alias("first_bad"),
         )
+        failed = self._flawed_files.where(F.col("bad_lines") > max_bad_lines)
+        refused = failed.select(*FILE, F.lit(True).alias("is_new"))
+        if known is not None:
+            repeated = self._files.join(known, FILE, "left_semi").select(*FILE, F.lit(False).alias("is_new"))
+            refused = refused.union(repeated).groupBy(FILE).agg(F.bool_and("is_new").alias("is_new"))
+            self._files = self._files.join(known, FILE, "left_anti")
         # Stored, so that Spark knows how short the list is and need not shuffle the good rows to apply it.
-        self._failed_files = materialize(self._flawed_files.where(F.col("bad_lines") > max_bad_lines).select(_FILE))
+        self._refused_files, self._refusals = materialize_counted(refused)
 
     def rows(self, table: str) -> DataFrame:
         """The typed rows for one table, from all its files that have not failed."""
-        failed = self._failed_files.where(F.col("table_name") == table).select("file_name")
-        typed = delimited.typed_rows(self._lines, table, SOURCE_SCHEMAS[table])
-        return balanced_join(typed, failed, "file_name", "left_anti").select(typed.columns)
+        typed = delimited.typed_rows(self._delivery.of(table).lines, table, SOURCE_SCHEMAS[table])
+        if not self._refusals:
+            return typed
+        refused = self._refused_files.where(F.col("table_name") == table).select("file_name")
+        return balanced_join(typed, refused, "file_name", "left_anti").select(typed.columns)
 
     def quarantine(self) -> DataFrame:
         """Every bad line with its place, its reason, and whether its file has failed."""
-        file = F.struct(*_FILE).alias("file")
-        failed = self._failed_files.select(file, F.lit(True).alias("file_failed"))
-        marked = lookup(self._bad_lines.select("*", file), {"file": failed})
-        return marked.drop("file").fillna({"file_failed": False})
+        file = F.struct(*FILE).alias("file")
+        marked = lookup(self._bad_lines.select("*", file), {"file": self._refused_files.select(file, "is_new")})
+        unknown = marked.where("is_new IS NOT false")
+        return unknown.withColumn("file_failed", F.isnotnull("is_new")).drop("file", "is_new")
 
     def file_audit(self) -> DataFrame:
         """One row per file, even without data lines: its counts, its status and, if it failed, why."""
-        files = self._lines.groupBy(_FILE).agg(F.count_if(F.col("line_no") != 1).alias("data_lines"))
         failed = F.col("bad_lines") > self._max_bad_lines
         message = f"%d bad lines, {self._max_bad_lines} allowed; the first is line %d (%s)"
         verdict = {
@@ -56,5 +74,19 @@ class Intake:
             "status": F.when(failed, "failed").otherwise("loaded"),
             "error": F.when(failed, F.format_string(message, "bad_lines", "first_bad.line_no", "first_bad.reason")),
         }
-        counted = files.join(self._flawed_files, _FILE, "left").fillna({"bad_lines": 0})
+        counted = self._files.join(self._flawed_files, FILE, "left").fillna({"bad_lines": 0})
         return counted.withColumns(verdict).drop("first_bad")
+
+
+def delivery_gaps(file_audit: DataFrame, passed_over: DataFrame) -> DataFrame:
+    """The source tables that have 'no_file' or get 'no_rows' from theirs, and the files that are 'passed_over'."""
+    expected = file_audit.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(SOURCE_TABLES))))
+    files = file_audit.unionByName(expected.toDF("table_name"), allowMissingColumns=True)
+    tables = files.groupBy("table_name").agg(
+        F.when(F.count("file_name") == 0, "no_file").otherwise("no_rows").alias("finding"),
+        total("data_lines").alias("data_lines"),
+        total("rows_loaded").alias("rows_loaded"),
+    )
+    others = passed_over.withColumn("finding", F.lit("passed_over"))
+    findings = tables.where("rows_loaded = 0").unionByName(others, allowMissingColumns=True)
+    return findings.select(DELIVERY_GAPS.schema.names)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.frames import Layer, union_all
+from starmill.frames import Layer, filled_to, union_all
 from starmill.functions.text import UNKNOWN, fold_key
 from starmill.operators.dedupe import first_per_key
 from starmill.operators.joins import lookup
@@ -22,9 +22,11 @@ from starmill.schemas import (
     DEMOGRAPHICS,
     DIM_CUSTOMERS,
     DIM_PRODUCTS,
+    EXTRACT_DATE,
     FACT_SALES,
     LOCATIONS,
     PRODUCTS,
+    TRACED_FACT,
 )
 
 # Business names of the silver columns.
@@ -118,6 +120,16 @@ def dim_products(silver: Layer, columns: Sequence[str] = DIM_PRODUCTS.schema.nam
     return products.select(*columns)
 
 
+def leading_products(silver: Layer, columns: Sequence[str]) -> DataFrame:
+    """Each product number as ``product``, with the ``columns`` of its row that would be numbered last."""
+    dimension = dim_products(silver, sorted({*PRODUCT_ORDER, *columns}))
+    link = fold_key("product_number").alias("product")
+    if not columns:
+        return dimension.select(link).distinct()
+    order = F.struct(*PRODUCT_ORDER)
+    return dimension.groupBy(link).agg(*(F.max_by(name, order).alias(name) for name in columns))
+
+
 def sale_lines(sales: DataFrame) -> DataFrame:
     """Silver sales under their business names; ``customer`` and ``product`` are the natural keys."""
     return sales.withColumn("sls_prd_key", fold_key("sls_prd_key")).withColumnsRenamed(
@@ -136,7 +148,24 @@ def key_lookups(customers: DataFrame, products: DataFrame) -> dict[str, DataFram
     return {"customer": customer_keys, "product": product_keys(products)}
 
 
-def fact_sales(sales: DataFrame, keys: dict[str, DataFrame], carried: Sequence[str] = ()) -> DataFrame:
+def fact_sales(sales: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
     """Every silver sales line with the surrogate ``keys`` of its customer and current product, null if unknown."""
-    lines = sale_lines(sales).select(*SALES_NAMES.values(), *keys, *carried)
-    return lookup(lines, keys).select(*FACT_SALES.schema.names, *carried)
+    return lookup(sale_lines(sales).select(*SALES_NAMES.values(), *keys), keys).select(FACT_SALES.schema.names)
+
+
+def _awaiting(keyed: DataFrame) -> DataFrame:
+    awaited = {f"awaited_{link}": F.when(F.isnull(f"{link}_key"), F.col(link)) for link in ("customer", "product")}
+    return keyed.withColumns(awaited).select(TRACED_FACT.schema.names)
+
+
+def traced_fact(sales: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
+    """``fact_sales`` as it is stored: with the origin of each line, and the natural keys that found no match."""
+    lines = filled_to(sale_lines(sales), TRACED_FACT.schema)
+    return _awaiting(lookup(lines.select(*SALES_NAMES.values(), *keys, EXTRACT_DATE, "restored"), keys))
+
+
+def with_awaited_keys(fact: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
+    """Stored fact rows with the ``keys`` that they were waiting for. The keys that they have stay."""
+    asking = fact.withColumnsRenamed({f"awaited_{link}": link for link in keys})
+    found = lookup(asking, {link: table.toDF(link, f"found_{link}") for link, table in keys.items()})
+    return _awaiting(found.withColumns({f"{link}_key": F.coalesce(f"{link}_key", f"found_{link}") for link in keys}))

@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmill.frames import Layer
+from starmill.frames import Layer, LazyLayer
 from starmill.plans.gold import dim_customers, dim_products, fact_sales, key_lookups
 from starmill.plans.silver import clean_layer
-from starmill.schemas import BRONZE, CUSTOMERS, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD, SALES, SILVER, TableSpec
+from starmill.schemas import (
+    BRONZE,
+    CUSTOMERS,
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    FACT_SALES,
+    GOLD,
+    SALES,
+    SILVER,
+    TRACED_SALES,
+    TableSpec,
+)
 from starmill.session import concurrently
 from starmill.sources.tables import read_source_tables
 from starmill.storage.audit import DEFAULT_AS_OF
+from starmill.storage.marks import NET_LINES, require_matching_fact
 from starmill.storage.warehouse import Warehouse
 
 
@@ -22,14 +35,21 @@ class Layers:
     """The bronze and silver tables by name, and the gold star. A layer that is not given is derived.
 
     Ask the dimensions for just the columns that you need: a derived one then skips the work behind the others.
+    ``home`` is the warehouse that stores the silver tables, if one does.
     """
 
     def __init__(
-        self, bronze: Layer, silver: Layer | None = None, gold: Layer | None = None, as_of: date = DEFAULT_AS_OF
+        self,
+        bronze: Layer,
+        silver: Layer | None = None,
+        gold: Layer | None = None,
+        as_of: date = DEFAULT_AS_OF,
+        home: Warehouse | None = None,
     ):
         self.bronze = bronze
         self.silver = silver or clean_layer(bronze, as_of)
         self._gold = gold
+        self.home = home
 
     @property
     def gold_is_stored(self) -> bool:
@@ -62,13 +82,35 @@ class Layers:
         """The sales fact."""
         return self._gold[FACT_SALES.name] if self._gold else fact_sales(self.silver[SALES], self.surrogate_keys())
 
+    def delivered_lines(self) -> Column:
+        """How many rows the fact should have: those of bronze, and what merges and streams have added, net."""
+        lines, added_to = self.bronze, [TRACED_SALES, FACT_SALES] if self.home else []
+        if self.home and not self.home.table(BRONZE[SALES]).exists():
+            lines, added_to = self.silver, [FACT_SALES]
+        added = sum(self.home.table(spec).current().marks.get(NET_LINES, 0) for spec in added_to)
+        return lines[SALES].agg(F.count("*")).scalar() + added
+
 
 # What jobs read from: a folder of typed source tables, a loaded warehouse, or DataFrames.
 Source = str | Warehouse | Layers
 
 
-def _stored(warehouse: Warehouse, specs: Mapping[str, TableSpec]) -> Layer | None:
-    return warehouse.layer(specs) if warehouse.has_layer(specs) else None
+def stored_star(warehouse: Warehouse) -> Layer:
+    """The gold tables. Asking for the fact raises if its keys are not those of the dimensions."""
+
+    def read(name: str) -> DataFrame:
+        if name == FACT_SALES.name:
+            require_matching_fact(warehouse)
+        return warehouse.read(GOLD[name])
+
+    return LazyLayer(GOLD, read)
+
+
+def _on_top_of(bronze: Layer, warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> Layers:
+    gold = stored_star(warehouse) if warehouse.has_layer(GOLD) else None
+    if not warehouse.has_layer(SILVER):
+        return Layers(bronze, None, gold, as_of)
+    return Layers(bronze, warehouse.layer(SILVER), gold, as_of, warehouse)
 
 
 def open_layers(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> Layers:
@@ -76,11 +118,22 @@ def open_layers(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
     if isinstance(source, Layers):
         return source
     if isinstance(source, Warehouse):
-        return Layers(source.layer(BRONZE), _stored(source, SILVER), _stored(source, GOLD), as_of)
+        return _on_top_of(source.layer(BRONZE), source, as_of)
     return Layers(read_source_tables(spark, source), as_of=as_of)
 
 
 def standing_layers(warehouse: Warehouse, folder: str) -> Layers:
     """What the extracts in ``folder`` build on: the warehouse's layers or, without bronze, the folder's tables."""
-    bronze = _stored(warehouse, BRONZE) or read_source_tables(warehouse.spark, folder)
-    return Layers(bronze, _stored(warehouse, SILVER), _stored(warehouse, GOLD))
+    bronze = warehouse.layer(BRONZE) if warehouse.has_layer(BRONZE) else read_source_tables(warehouse.spark, folder)
+    return _on_top_of(bronze, warehouse)
+
+
+def standing_keys(warehouse: Warehouse, layers: Layers) -> dict[str, DataFrame]:
+    """The key lookups for a fact in ``warehouse``: from each dimension that it stores, and else from ``layers``."""
+
+    def dimension(spec: TableSpec, derive: Callable[..., DataFrame], *columns: str) -> DataFrame:
+        return warehouse.read(spec) if warehouse.table(spec).exists() else derive(*columns)
+
+    customers = partial(dimension, DIM_CUSTOMERS, layers.dim_customers, "customer_id", "customer_key")
+    products = partial(dimension, DIM_PRODUCTS, layers.dim_products, "product_number", "product_key")
+    return key_lookups(*concurrently(warehouse.spark, [customers, products]))

@@ -78,6 +78,11 @@ def product_line(code: Column | str) -> Column:
     return label_codes(fold_key(code), PRODUCT_LINES)
 
 
+def product_number(raw_key: str) -> Column:
+    """What follows the category in a raw product key."""
+    return F.substr(raw_key, F.lit(CATEGORY_ID_LENGTH + 2))
+
+
 def clean_products(raw: DataFrame) -> DataFrame:
     """Split the key, default the cost, label the line, and end each version before the next one starts.
 
@@ -87,7 +92,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
     return dated.withColumns(
         {
             "cat_id": F.replace(F.substring("prd_key", 1, CATEGORY_ID_LENGTH), F.lit("-"), F.lit("_")),
-            "prd_key": F.substr("prd_key", F.lit(CATEGORY_ID_LENGTH + 2)),
+            "prd_key": product_number("prd_key"),
             "prd_cost": F.coalesce("prd_cost", F.lit(0)),
             "prd_line": product_line("prd_line"),
             "prd_start_dt": F.to_date("prd_start_dt"),

@@ -8,7 +8,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.text import fold_key
 from starmill.operators.joins import lookup
 from starmill.plans import gold
 from starmill.plans.layers import Layers, Source, open_layers
@@ -80,13 +79,7 @@ class DerivedStar(Star):
         return gold.sale_lines(self.layers.silver[SALES])
 
     def products(self, *columns: str) -> DataFrame:
-        dimension = self.layers.dim_products(*sorted({*gold.PRODUCT_ORDER, *columns}))
-        link = fold_key("product_number").alias("product")
-        if not columns:
-            return dimension.select(link).distinct()
-        # Of the products that share a number, lines meet the one that would be numbered last.
-        order = F.struct(*gold.PRODUCT_ORDER)
-        return dimension.groupBy(link).agg(*(F.max_by(name, order).alias(name) for name in columns))
+        return gold.leading_products(self.layers.silver, columns)
 
     def with_buyer(self, *columns: str) -> DataFrame:
         return self.joined(*columns, customer=["customer_id"]).withColumnRenamed("customer_id", "buyer")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.frames import labelled, union_all
 from starmill.functions.text import label_codes
-from starmill.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
-from starmill.sources.deliveries import read_delivery
+from starmill.plans.bronze import MAX_BAD_LINES, Intake, delivery_gaps
+from starmill.schemas import FILE_LINES, SOURCE_SCHEMAS, TRIAL_FILE_LINES
+from starmill.sources.deliveries import Delivery, holds_lines, passed_over_files, read_delivery, stored_delivery
 
 
 def file_headers(spark: SparkSession, delivery: str) -> DataFrame:
@@ -19,7 +21,7 @@ def file_headers(spark: SparkSession, delivery: str) -> DataFrame:
     declared = {",".join(schema.names): [table] for table, schema in SOURCE_SCHEMAS.items()}
     return (
         read_delivery(spark, delivery)
-        .where(F.col("table_name").isin(*SOURCE_TABLES) & (F.col("line_no") == 1))
+        .headers()
         .select(
             "table_name",
             "file_name",
@@ -28,3 +30,21 @@ def file_headers(spark: SparkSession, delivery: str) -> DataFrame:
         )
         .withColumn("passed", F.lower("header") == F.col("expected"))
     )
+
+
+def find_delivery_gaps(spark: SparkSession, delivery: str, max_bad_lines: int = MAX_BAD_LINES) -> DataFrame:
+    """The source tables that a delivery would leave empty, and the files that a load would pass over.
+
+    A folder of stored lines may hold a regular and a trial delivery. Each is checked under its table's name.
+    """
+
+    def gaps(name: str, files: Delivery, passed_over: DataFrame) -> DataFrame:
+        audit = Intake(files, max_bad_lines=max_bad_lines).file_audit()
+        return labelled(delivery_gaps(audit, passed_over), delivery=name)
+
+    stored = [name for name in (FILE_LINES, TRIAL_FILE_LINES) if holds_lines(spark, delivery, name)]
+    if not stored:
+        return gaps(delivery, read_delivery(spark, delivery), passed_over_files(spark, delivery))
+    return union_all(
+        gaps(name, stored_delivery(spark, delivery, name), passed_over_files(spark, delivery, name)) for name in stored
+    )

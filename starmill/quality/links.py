@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.frames import Layer, labelled, union_all
 from starmill.functions.text import fold_key
 from starmill.operators.joins import balanced_join
-from starmill.operators.overlap import missing_keys, overlap_summary
+from starmill.operators.overlap import key_counts, missing_keys, overlap_summary
 from starmill.plans.gold import IS_CURRENT_VERSION
 from starmill.plans.layers import Source, open_layers
 from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
@@ -56,6 +56,14 @@ def orphan_locations(spark: SparkSession, source: Source) -> DataFrame:
     return missing_keys(_keys(silver[LOCATIONS], "cid"), _keys(silver[CUSTOMERS], "cst_key")).toDF("cid", "row_count")
 
 
+def unmatched_demographics(spark: SparkSession, source: Source) -> DataFrame:
+    """Cleaned customer numbers that only one ``side`` has, the CRM or the ERP's demographics, with their rows."""
+    counts = key_counts(*_customer_links(open_layers(spark, source).silver)["customer_demographics"])
+    return counts.where("key IS NOT NULL AND least(left_rows, right_rows) = 0").selectExpr(
+        "key AS key_value", "if(left_rows > 0, 'crm', 'erp') AS side", "left_rows + right_rows AS row_count"
+    )
+
+
 def unused_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Category ids of the ERP that no product version is filed under."""
     layers = open_layers(spark, source)

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.frames import union_all
+from starmill.functions.numbers import total
 from starmill.functions.text import UNKNOWN, fold_key, known
 from starmill.operators.joins import lookup
-from starmill.operators.overlap import overlap_summary
 from starmill.operators.tally import tally, tally_shared_keys
 from starmill.plans.gold import MASTER_GENDER, erp_attributes
 from starmill.plans.layers import Layers, Source, open_layers
 from starmill.plans.silver import CRM_GENDERS
-from starmill.schemas import CUSTOMERS, DEMOGRAPHICS, FACT_SALES, SALES
+from starmill.schemas import CUSTOMERS, DEMOGRAPHICS, FACT_SALES
 
 
 def gender_disagreements(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,19 +47,33 @@ def star_orphans(spark: SparkSession, source: Source) -> DataFrame:
     return orphans.select(*FACT_SALES.schema.names, missing.alias("missing"))
 
 
+def _fact_violations(layers: Layers, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The fact's three checks from one pass: both its keys are counted in one aggregation with the dimensions'."""
+    links = layers.fact_sales().select(F.posexplode(F.array("customer_key", "product_key")))
+    targets = customers.select(F.lit(0), "customer_key").union(products.select(F.lit(1), "product_key"))
+    both = links.select("*", F.lit(1)).union(targets.select("*", F.lit(0))).toDF("link", "key", "lines")
+    keys = both.groupBy("link", "key").agg(F.sum("lines").alias("lines"), (F.min("lines") == 0).alias("found"))
+    lost = F.isnull("key") | ~F.col("found")
+
+    def lines(link: int, condition: Column) -> Column:
+        return total(F.when((F.col("link") == link) & condition, F.col("lines")))
+
+    rows = lines(0, F.lit(True))
+    figures = keys.agg(
+        rows.alias("rows"), lines(0, lost).alias("fact_has_customer"), lines(1, lost).alias("fact_has_product")
+    )
+    counted = figures.withColumn("fact_row_count", F.abs(F.col("rows") - layers.delivered_lines()))
+    return counted.unpivot("rows", None, "name", "hits")
+
+
 def star_violations(layers: Layers) -> DataFrame:
     """Eight pass-or-fail checks of the star, each with its ``rows_checked`` and offending rows."""
     customers = layers.dim_customers("customer_key", "customer_id", "gender")
     products = layers.dim_products("product_key", "product_number")
-    fact = layers.fact_sales()
 
     def shared(key: str) -> DataFrame:
         return customers.groupBy(key).agg(F.count("*").alias(f"{key}_rows")).where(f"{key}_rows > 1")
 
-    def unreachable(name: str, dimension: DataFrame, key: str) -> DataFrame:
-        overlap = overlap_summary(fact.select(key), dimension.select(key))
-        return overlap.selectExpr(f"'{name}' AS name", "left_rows AS rows", "unmatched_rows AS hits")
-
     masters = layers.silver[CUSTOMERS].select("cst_id", known(F.col("cst_gndr")).alias("master"))
     described = lookup(
         customers.withColumn("cst_id", F.col("customer_id")),
@@ -72,15 +86,10 @@ def star_violations(layers: Layers) -> DataFrame:
         "gender_domain": gender.isNull() | ~gender.isin(*CRM_GENDERS, UNKNOWN),
         "gender_master": master.isNotNull() & ~gender.eqNullSafe(master),
     }
-    # Silver has every line of bronze, which its load verifies, and also those of merged extracts.
-    delivered_lines = layers.silver[SALES].agg(F.count("*")).scalar()
-    row_count = fact.selectExpr("'fact_row_count' AS name", "count(*) AS rows")
     checks = [
         tally(described, customer_rules),
         tally_shared_keys(products, "product_key", "product_key_unique"),
         tally_shared_keys(products, fold_key("product_number"), "product_number_unique"),
-        unreachable("fact_has_customer", customers, "customer_key"),
-        unreachable("fact_has_product", products, "product_key"),
-        row_count.withColumn("hits", F.abs(F.col("rows") - delivered_lines)),
+        _fact_violations(layers, customers, products),
     ]
     return union_all(checks).selectExpr("name AS check_name", "rows AS rows_checked", "hits AS violations")

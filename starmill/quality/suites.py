@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.frames import from_rows, labelled
+from starmill.frames import labelled
 from starmill.loads.batch import BatchLoad
 from starmill.loads.gold import write_gold
-from starmill.plans.layers import Layers, Source, open_layers
+from starmill.plans.layers import Layers, Source, open_layers, stored_star
 from starmill.plans.silver import stamped
-from starmill.quality import links, sales, values
+from starmill.quality.findings import count_findings
 from starmill.quality.star import star_violations
-from starmill.schemas import BOOLEAN, GOLD, LONG, TEXT, TIMESTAMP, TableSpec, columns
-from starmill.session import concurrently
+from starmill.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, TableSpec, columns
 from starmill.storage.audit import Batch
 from starmill.storage.table import Table
 from starmill.storage.warehouse import Target, open_warehouse
@@ -35,36 +32,14 @@ def _keep(table: Table, verdicts: DataFrame, batch: Batch) -> DataFrame:
 def run_silver_checks(
     spark: SparkSession, source: Source, warehouse: Target = None, batch: Batch | None = None
 ) -> DataFrame:
-    """Run thirteen checks on bronze and silver side by side, and store and return one verdict for each.
+    """Run thirteen checks on bronze and silver in one pass per table, and store and return one verdict for each.
 
     Where a check looks at both layers, only what is left after cleaning counts.
     """
     batch = batch or Batch()
-    layers = open_layers(spark, source, batch.as_of)
-    checks = {
-        "check_duplicate_keys": values.duplicate_keys,
-        "check_untrimmed_text": values.untrimmed_text,
-        "check_product_costs": values.bad_product_costs,
-        "check_product_dates": values.reversed_product_dates,
-        "check_future_birth_dates": partial(values.future_birth_dates, as_of=batch.as_of),
-        "check_key_prefixes": values.leftover_key_prefixes,
-        "check_integer_dates": sales.malformed_dates,
-        "check_date_order": sales.dates_out_of_order,
-        "check_sales_equation": sales.inconsistent_amounts,
-        "check_unknown_products": links.unknown_products,
-        "check_unknown_customers": links.unknown_customers,
-        "check_orphan_locations": links.orphan_locations,
-        "check_unused_categories": links.unused_categories,
-    }
-
-    def verdict(name: str) -> tuple[str, int, bool]:
-        found = checks[name](spark, layers)
-        findings = (found.where("layer = 'silver'") if "layer" in found.columns else found).count()
-        return name, findings, findings == 0
-
-    verdicts = concurrently(spark, (partial(verdict, name) for name in checks))
-    rows = from_rows(spark, verdicts, columns(check_name=TEXT, findings=LONG, passed=BOOLEAN)).coalesce(1)
-    return _keep(open_warehouse(spark, warehouse).table(SILVER_CHECKS), rows, batch)
+    findings = count_findings(open_layers(spark, source, batch.as_of), batch.as_of)
+    verdicts = findings.withColumn("passed", F.col("findings") == 0)
+    return _keep(open_warehouse(spark, warehouse).table(SILVER_CHECKS), verdicts, batch)
 
 
 def run_gold_checks(
@@ -78,7 +53,7 @@ def run_gold_checks(
     warehouse = open_warehouse(spark, warehouse)
     layers = open_layers(spark, source, batch.as_of)
     if not layers.gold_is_stored:
-        write_gold(BatchLoad(warehouse, batch), layers.silver)
-        layers = Layers(layers.bronze, layers.silver, warehouse.layer(GOLD))
+        write_gold(BatchLoad(warehouse, batch), layers)
+        layers = Layers(layers.bronze, layers.silver, stored_star(warehouse), home=layers.home)
     verdicts = star_violations(layers).withColumn("passed", F.col("violations") == 0)
     return _keep(warehouse.table(GOLD_CHECKS), verdicts, batch)

@@ -36,6 +36,21 @@ CODED_COLUMNS = {
 }
 
 
+def is_untrimmed(column_name: Column, value: Column) -> Column:
+    """The value is padded, or missing from a column that needs one."""
+    return has_outer_space(value) | (value.isNull() & column_name.isin(REQUIRED_TEXT))
+
+
+def has_bad_cost() -> Column:
+    """The product version's cost is missing or negative."""
+    return F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)
+
+
+def ends_before_start() -> Column:
+    """The product version ends before it starts."""
+    return F.col("prd_end_dt") < F.col("prd_start_dt")
+
+
 def _before_and_after(layers: Layers, table: str, columns: Sequence[Column | str]) -> DataFrame:
     """The ``columns`` of a table's bronze and silver rows, with their ``layer``."""
     bronze = labelled(layers.bronze[table].select(*columns), layer="bronze")
@@ -59,17 +74,14 @@ def untrimmed_text(spark: SparkSession, source: Source) -> DataFrame:
     """Names, keys and labels with a space at either end, and missing order numbers, with their frequency."""
     layers = open_layers(spark, source)
 
-    def offends(column_name: Column, value: Column) -> Column:
-        return has_outer_space(value) | (value.isNull() & column_name.isin(REQUIRED_TEXT))
-
     def findings(table: str, names: list[str]) -> DataFrame:
         rows = _before_and_after(layers, table, names)
-        rows = rows.where(reduce(or_, (offends(F.lit(name), F.col(name)) for name in names)))
+        rows = rows.where(reduce(or_, (is_untrimmed(F.lit(name), F.col(name)) for name in names)))
         return labelled(rows.unpivot("layer", names, "column_name", "bad_value"), table_name=table)
 
     return (
         union_all(findings(table, names) for table, names in TRIMMED_COLUMNS.items())
-        .where(offends(F.col("column_name"), F.col("bad_value")))
+        .where(is_untrimmed(F.col("column_name"), F.col("bad_value")))
         .groupBy("layer", "table_name", "column_name", "bad_value")
         .agg(F.count("*").alias("row_count"))
     )
@@ -87,7 +99,7 @@ def value_domains(spark: SparkSession, source: Source) -> DataFrame:
 def bad_product_costs(spark: SparkSession, source: Source) -> DataFrame:
     """Product versions whose cost is missing or negative."""
     versions = _before_and_after(open_layers(spark, source), PRODUCTS, ["prd_id", "prd_nm", "prd_cost"])
-    return versions.where(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0))
+    return versions.where(has_bad_cost())
 
 
 def reversed_product_dates(spark: SparkSession, source: Source) -> DataFrame:
@@ -95,7 +107,7 @@ def reversed_product_dates(spark: SparkSession, source: Source) -> DataFrame:
     period = [
         F.to_date("prd_start_dt").alias("start_date"),
         F.to_date("prd_end_dt").alias("end_date"),
-        (F.col("prd_end_dt") < F.col("prd_start_dt")).alias("reversed"),
+        ends_before_start().alias("reversed"),
     ]
     versions = _before_and_after(open_layers(spark, source), PRODUCTS, ["prd_id", *period])
     return versions.where("reversed").drop("reversed")

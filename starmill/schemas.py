@@ -27,18 +27,31 @@ class TableSpec:
     """Where a table lives in a warehouse and which columns it has.
 
     Each of its files is sorted by ``sorted_by``, so that filters on these columns skip most Parquet pages.
+    ``partitioned_by`` is an SQL expression for the whole number, never null, of the part that holds a row.
     """
 
     layer: str
     name: str
     schema: T.StructType
     sorted_by: tuple[str, ...] = ()
+    partitioned_by: str = ""
 
     def widened(self, **types: T.DataType) -> TableSpec:
         """The same table with further columns, which are null in rows stored without them."""
         return replace(self, schema=columns(self.schema, **types))
 
 
+def by_month(day: str) -> str:
+    """Parts by the month of a date column, as yyyymm. Rows without a date are part 0."""
+    return f"coalesce(year({day}) * 100 + month({day}), 0)"
+
+
+def by_leading_digits(key: str) -> str:
+    """At most 1024 parts by a serial number, each with runs of 100,000 or more, so that recent keys lie in few."""
+    text = f"string({key})"
+    return f"pmod(hash(left({text}, least(length({text}) - 5, 5))), 1024)"
+
+
 # Names of the tables that the CRM and the ERP system deliver.
 CUSTOMERS = "crm_cust_info"
 PRODUCTS = "crm_prd_info"
@@ -92,6 +105,7 @@ FEED_SCHEMAS = {table: columns(SOURCE_SCHEMAS[table], extract_dt=DATE) for table
 
 # A delivery of text files, one row per line. Line 1 of a file is its header.
 FILE_LINES = "source_file_lines"
+TRIAL_FILE_LINES = "trial_file_lines"
 FILE_LINES_SCHEMA = columns(file_name=TEXT, table_name=TEXT, line_no=LONG, line_text=TEXT)
 
 CLEAN_SCHEMAS = {
@@ -121,6 +135,11 @@ _STAMP = T.StructType([T.StructField(LOAD_STAMP, TIMESTAMP, nullable=False)])
 
 BRONZE = {name: TableSpec("bronze", name, columns(schema, file_name=TEXT)) for name, schema in SOURCE_SCHEMAS.items()}
 SILVER = {name: TableSpec("silver", name, columns(schema, _STAMP)) for name, schema in CLEAN_SCHEMAS.items()}
+SILVER[SALES] = replace(SILVER[SALES], partitioned_by=by_month("sls_order_dt"))
+SILVER[CUSTOMERS] = replace(SILVER[CUSTOMERS], partitioned_by=by_leading_digits("cst_id"))
+# Lines that reach silver after its full load also tell their origin. Those of an extract keep their raw values,
+# which bronze does not have.
+TRACED_SALES = SILVER[SALES].widened(file_name=TEXT, extract_dt=DATE, restored=BOOLEAN, raw=SOURCE_SCHEMAS[SALES])
 
 FILE_AUDIT = TableSpec(
     "bronze",
@@ -135,6 +154,9 @@ FILE_AUDIT = TableSpec(
         error=TEXT,
     ),
 )
+DELIVERY_GAPS = TableSpec(
+    "bronze", "delivery_gaps", columns(table_name=TEXT, file_name=TEXT, finding=TEXT, data_lines=LONG)
+)
 QUARANTINE = TableSpec(
     "bronze",
     "quarantine",
@@ -174,6 +196,8 @@ DIM_PRODUCTS = TableSpec(
         start_date=DATE,
     ),
 )
+# Fact rows that lack a key have a part of their own, so that a late customer or product rewrites only that.
+WAITING_PART = -1
 FACT_SALES = TableSpec(
     "gold",
     "fact_sales",
@@ -189,5 +213,8 @@ FACT_SALES = TableSpec(
         price=LONG,
     ),
     sorted_by=("order_date",),
+    partitioned_by=f"if(customer_key IS NULL OR product_key IS NULL, {WAITING_PART}, {by_month('order_date')})",
 )
+# The fact as it is written: with the origin of each line, and the natural keys that it is still waiting for.
+TRACED_FACT = FACT_SALES.widened(extract_dt=DATE, restored=BOOLEAN, awaited_customer=LONG, awaited_product=TEXT)
 GOLD = {spec.name: spec for spec in (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)}

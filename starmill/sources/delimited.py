@@ -80,7 +80,7 @@ def _reason(schema: StructType) -> Column:
 
 
 def _data_lines(lines: DataFrame, tables: Collection[str]) -> DataFrame:
-    return lines.where(F.col("table_name").isin(*tables) & (F.col("line_no") != 1))
+    return lines.where(F.col("table_name").isin(*tables) & ~F.col("line_no").eqNullSafe(1))
 
 
 def _without_carriage_return() -> Column:

@@ -1,30 +1,42 @@
-"""Reading a delivery of text files as numbered lines.
+"""Reading a delivery of text files.
 
-A delivery is a folder of ``.csv`` files, or a folder with the table ``source_file_lines``, in which a
-transfer tool has already stored such files line by line. A file is meant for the table that its path
-names, in any case: ``source_crm/cust_info.csv`` and ``crm/cust_info/monday.csv`` both fill
-``crm_cust_info``. Other files are ignored.
+A delivery is a folder of ``.csv`` files, plain or compressed, or a folder with the table ``source_file_lines``, in
+which a transfer tool has already stored such files line by line. A file is meant for the table that its path
+names, in any case: ``source_crm/cust_info.csv`` and ``crm/cust_info/monday.csv.gz`` both fill ``crm_cust_info``.
+Other files are passed over unopened.
+
+Text files are read in place, one block of one file per task. A line's place in its task is then its place in its
+block, which is enough to know the header. Only the few lines that need their true number, the bad ones, get it.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.schemas import FILE_LINES, FILE_LINES_SCHEMA, SOURCE_TABLES
+from starmill.session import session_with
 from starmill.sources.tables import file_stream, read_table, stream_table, table_path
 from starmill.storage import filesystem
 from starmill.storage.scratch import materialize
 
+FILE = ["table_name", "file_name"]
+
 # Only a line feed ends a line; a carriage return is part of the text.
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,CSV}"}
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _TABLE_IN_PATH = rf"(?:^|_)({'|'.join(SOURCE_TABLES)})[._-]"
+_READABLE_NAME = r"\.(?i:csv)(\.(gz|bz2|deflate|lz4|snappy|zst))?$"
+# Where opening a file is said to cost this much, Spark gives no task a second one.
+_ONE_BLOCK_PER_TASK = {"spark.sql.files.openCostInBytes": str(2**36), "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
 
 
-def _holds_lines(spark: SparkSession, folder: str) -> bool:
-    return filesystem.exists(spark, table_path(folder, FILE_LINES))
+def holds_lines(spark: SparkSession, folder: str, name: str = FILE_LINES) -> bool:
+    """Whether ``folder`` has the table of stored lines ``name``."""
+    return filesystem.exists(spark, table_path(folder, name))
 
 
 def _relative_name(spark: SparkSession, folder: str) -> Column:
@@ -35,48 +47,100 @@ def _relative_name(spark: SparkSession, folder: str) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def _with_origin(text: DataFrame, folder: str) -> DataFrame:
-    name = _relative_name(text.sparkSession, folder)
+def _table_of(name: Column) -> Column:
+    """The table that a file is meant for, or null if it names none or is of an unknown format."""
     table = F.regexp_extract(F.replace(F.lower(name), F.lit("/"), F.lit("_")), _TABLE_IN_PATH, 1)
-    block = F.struct(name.alias("file_name"), F.col("_metadata.file_block_start").alias("start"))
-    return text.select(block.alias("block"), table.alias("table_name"), F.col("value").alias("line_text"))
-
+    return F.when(name.rlike(_READABLE_NAME) & (table != ""), table)
 
-def as_numbered_lines(arrived: DataFrame) -> DataFrame:
-    """The lines of whole files, each with its file, its table and its position in the file.
 
-    A large file is read in blocks by many tasks. Lines are stored with their place in their task, and
-    the last place and the size of each block then give the line numbers, with no sort across tasks.
-    They are stored by table, so that loading a table reads only its own lines.
-    """
-    if "line_no" in arrived.columns:
-        return arrived
-    stored = materialize(arrived.withColumn("place", F.monotonically_increasing_id()), partition_by=["table_name"])
-    in_file = Window.partitionBy("block.file_name").orderBy("block.start")
-    blocks = (
-        stored.groupBy("block")
-        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .select("block", (F.sum("lines").over(in_file) - F.col("last_place")).alias("shift"))
-    )
-    # A block is what one task has read, so none is too large for one task to join.
-    return stored.join(materialize(blocks), "block").select(
-        "block.file_name", "table_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
+def _with_origin(text: DataFrame, folder: str, tables: Collection[str]) -> DataFrame:
+    """The lines of the files for ``tables``. Spark applies this filter to the list of files, before it opens any."""
+    name = _relative_name(text.sparkSession, folder)
+    return text.where(_table_of(name).isin(*tables)).select(
+        name.alias("file_name"),
+        _table_of(name).alias("table_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
     )
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines of the delivery in ``folder``, with the columns of ``FILE_LINES_SCHEMA``."""
-    if _holds_lines(spark, folder):
-        return read_table(spark, folder, FILE_LINES, FILE_LINES_SCHEMA)
-    return as_numbered_lines(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder), folder))
+class Delivery:
+    """Whole files, as stored lines or as read from text.
 
+    ``lines`` has the columns of ``FILE_LINES_SCHEMA``. Beyond the first block of a text file, ``line_no`` is null
+    until ``numbered`` fills it in.
+    """
 
-def stream_delivery(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that land in ``folder``, as a stream; pass each micro-batch to ``as_numbered_lines``.
+    def __init__(self, arrived: DataFrame):
+        self._is_text = "block" in arrived.columns
+        self.lines = self._arrived = arrived
+        if self._is_text:
+            placed = arrived.withColumn("place", F.monotonically_increasing_id() % 2**33 + 1)
+            self.lines = placed.withColumn("line_no", F.when(F.col("block") == 0, F.col("place")))
+
+    def of(self, table: str) -> Delivery:
+        """Only the files for one table; the others are not opened."""
+        return Delivery(self._arrived.where(F.col("table_name") == table))
+
+    def headers(self) -> DataFrame:
+        """The first line of each file."""
+        return self.lines.where("line_no = 1")
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        shared = F.raise_error("a task has read more than one block, so headers cannot be told from data")
+        size = F.when(F.min("place") == 1, F.count("*")).otherwise(shared)
+        return materialize(self.lines.groupBy(*FILE, "block").agg(size.alias("lines")))
+
+    def files(self) -> DataFrame:
+        """Each file's ``table_name``, ``file_name`` and number of ``data_lines``."""
+        if self._is_text:
+            return self._blocks.groupBy(FILE).agg((F.sum("lines") - 1).alias("data_lines"))
+        return self.lines.groupBy(FILE).agg(F.count_if(F.col("line_no") != 1).alias("data_lines"))
+
+    def numbered(self, some: DataFrame) -> DataFrame:
+        """Some of the ``lines``, all with their ``line_no``."""
+        if not self._is_text:
+            return some
+        before = F.sum("lines").over(Window.partitionBy(FILE).orderBy("block")) - F.col("lines")
+        # A block is what one task has read, so none is too large for one task to join.
+        placed = some.join(self._blocks.select(*FILE, "block", before.alias("before")), [*FILE, "block"])
+        return placed.withColumn("line_no", F.col("before") + F.col("place")).drop("block", "place", "before")
+
+
+def read_delivery(spark: SparkSession, folder: str, tables: Collection[str] = SOURCE_TABLES) -> Delivery:
+    """The files for ``tables`` in ``folder``."""
+    if holds_lines(spark, folder):
+        return stored_delivery(spark, folder, FILE_LINES, tables)
+    reader = session_with(spark, _ONE_BLOCK_PER_TASK).read.options(**_TEXT_OPTIONS)
+    return Delivery(_with_origin(reader.text(folder), folder, tables))
+
+
+def stored_delivery(spark: SparkSession, folder: str, name: str, tables: Collection[str] = SOURCE_TABLES) -> Delivery:
+    """The files for ``tables`` in the table of lines ``name``."""
+    return Delivery(read_table(spark, folder, name, FILE_LINES_SCHEMA).where(F.col("table_name").isin(*tables)))
+
+
+def passed_over_files(spark: SparkSession, folder: str, name: str = FILE_LINES) -> DataFrame:
+    """Like ``Delivery.files``, for the files meant for no source table. Of real files, only the name is known."""
+    if holds_lines(spark, folder, name):
+        lines = read_table(spark, folder, name, FILE_LINES_SCHEMA)
+        return Delivery(lines.where(~F.col("table_name").isin(*SOURCE_TABLES))).files()
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    names = listed.select(_relative_name(spark, folder).alias("file_name"))
+    unwanted = names.where(_table_of(F.col("file_name")).isNull())
+    return unwanted.selectExpr("string(NULL) AS table_name", "file_name", "bigint(NULL) AS data_lines")
+
+
+def stream_delivery(
+    spark: SparkSession, folder: str, tables: Collection[str], files_per_batch: int | None = None
+) -> DataFrame:
+    """The files for ``tables`` that land in ``folder``, as a stream; each micro-batch makes a ``Delivery``.
 
     Each file must land whole. For stored lines that means in one Parquet file, or between two runs.
     """
-    if _holds_lines(spark, folder):
-        return stream_table(spark, folder, FILE_LINES, FILE_LINES_SCHEMA, files_per_batch)
-    reader = file_stream(spark, "value string", files_per_batch).options(**_TEXT_OPTIONS)
-    return _with_origin(reader.text(folder), folder)
+    if holds_lines(spark, folder):
+        lines = stream_table(spark, folder, FILE_LINES, FILE_LINES_SCHEMA, files_per_batch)
+        return lines.where(F.col("table_name").isin(*tables))
+    reader = file_stream(session_with(spark, _ONE_BLOCK_PER_TASK), "value string", files_per_batch)
+    return _with_origin(reader.options(**_TEXT_OPTIONS).text(folder), folder, tables)

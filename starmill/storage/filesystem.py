@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -47,6 +49,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return location
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A new, uniquely named folder in ``parent`` that is removed when the enclosed steps end."""
+    location = f"{parent}/{label}-{uuid4().hex}"
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+    try:
+        yield location
+    finally:
+        system.delete(path, True)
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all."""
     system, target = _resolve(spark, location)

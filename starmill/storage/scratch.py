@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from threading import Lock
 from uuid import uuid4
@@ -16,6 +18,7 @@ from starmill.storage import filesystem
 
 _own_folders: dict[str, str] = {}
 _making_folder = Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,16 +30,31 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path below the shared folder. It lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     with _making_folder:
         if shared not in _own_folders:
             _own_folders[shared] = filesystem.make_temporary_folder(spark, shared, "starmill")
-    return f"{_own_folders[shared]}/{label}-{uuid4().hex}"
+    return _own_folders[shared]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path below the shared folder. It lasts until the application, or a ``scratch_scope``, ends."""
+    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results of the enclosed steps when these end."""
+    with filesystem.passing_folder(spark, _application_folder(spark), "step") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return the stored result.
 
     This cuts the lineage and survives lost executors. Unlike an RDD checkpoint, Parquet lets later
@@ -44,7 +62,7 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, "rows")
-    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

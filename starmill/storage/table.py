@@ -1,19 +1,20 @@
 """A Parquet table that changes all at once or not at all.
 
-New rows always go to a fresh folder. A small numbered record then names the folders and files that
-make up the table, so a failed write leaves the table as it was and running readers are undisturbed.
-The record also carries *marks*, such as the last batch or extract applied, which therefore can never
-disagree with the data. Nothing is deleted here. A table has one writer at a time.
+New rows always go to a fresh folder. A small numbered record then names the folders that make up the
+table, so a failed write leaves the table as it was and running readers are undisturbed. The record also
+carries *marks*, such as the last batch or extract applied, which therefore can never disagree with the
+data. A table may be divided into *parts*, such as months, which are exchanged singly; an undivided one is
+just part 0. Nothing is deleted here. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -22,20 +23,22 @@ from starmill.storage import filesystem
 
 Marks = Mapping[str, Any]
 
-# The column in which ``files_where`` shows each row's file.
-FILE = "_file"
 _DATA_FOLDER = "data-"
+PART = "part"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table; ``paths`` are relative to the table's folder."""
+    """One state of a table. ``paths`` are relative to its folder, and ``load`` counts its full loads so far."""
 
     number: int = 0
     paths: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
     columns: str = ""
     sorted_by: list[str] = field(default_factory=list)
+    partitioned_by: str = ""
+    load: int = 0
+    rows_written: int = 0
 
 
 def _as_declared(column: StructField) -> str:
@@ -43,8 +46,9 @@ def _as_declared(column: StructField) -> str:
     return f"CAST({column.name if column.nullable else required} AS {column.dataType.simpleString()}) AS {column.name}"
 
 
-def _relative(file_path: str) -> str:
-    return file_path[file_path.rindex(f"/{_DATA_FOLDER}") + 1 :]
+def part_of(folder: str) -> int:
+    """The part to which one of a table's ``folders`` belongs."""
+    return int(folder.partition(f"/{PART}=")[2] or 0)
 
 
 class Table:
@@ -59,82 +63,108 @@ class Table:
     ):
         self.spark = spark
         self.location = location
+        self.spec = spec
         self.schema = spec.schema
-        self._sorted_by = list(spec.sorted_by)
         self._on_publish = on_publish
 
     def current(self) -> Version:
         """The latest version; number 0 if the table was never written."""
         record = filesystem.read_last_record(self.spark, f"{self.location}/_versions")
-        return Version(**record) if record else Version()
+        return Version(**record) if record else Version(partitioned_by=self.spec.partitioned_by)
 
     def exists(self) -> bool:
         """Whether a version has been published."""
         return self.current().number > 0
 
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the latest version, or of the given folders and files."""
+        """The rows of the latest version, or of the given folders."""
         paths = self.current().paths if paths is None else paths
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.location}/{path}" for path in paths))
 
-    def files_where(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The files holding the rows that ``select`` keeps along with their ``FILE``. Only names are collected."""
-        rows = select(self.read().withColumn(FILE, F.col("_metadata.file_path")))
-        return sorted(_relative(row[FILE]) for row in rows.select(FILE).distinct().collect())
-
-    def stage(self, df: DataFrame, apart: Column | None = None) -> str:
-        """Write the declared columns of ``df`` to a new folder, not yet part of the table, and return its path.
-
-        Rows for which ``apart`` holds get files of their own, so they can be rewritten cheaply.
-        """
-        rows = df.selectExpr(*map(_as_declared, self.schema))
-        if self._sorted_by:
-            rows = rows.sortWithinPartitions(self._sorted_by)
-        writer = rows.write if apart is None else rows.withColumn("apart", apart).write.partitionBy("apart")
-        path = f"{_DATA_FOLDER}{uuid4().hex}"
-        writer.parquet(f"{self.location}/{path}")
-        return path
-
-    def publish(self, paths: Iterable[str], marks: Marks, after: Version | None = None) -> None:
-        """Make ``paths`` the table; fails if the table has moved on since version ``after``."""
-        columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in self.schema)
-        version = Version((after or self.current()).number + 1, list(paths), dict(marks), columns, self._sorted_by)
+    def _part_folders(self, path: str) -> list[str]:
+        return [f"{path}/{name}" for name in filesystem.list_names(self.spark, f"{self.location}/{path}/{PART}=*")]
+
+    def folders(self) -> list[str]:
+        """The latest version's folders, each of which holds rows of one part."""
+        version = self.current()
+        if not version.partitioned_by:
+            return version.paths
+        return [folder for path in version.paths for folder in ([path] if "/" in path else self._part_folders(path))]
+
+    def read_parts(self, parts: Collection[int]) -> DataFrame:
+        """The rows of some parts. The files of the others are not even listed."""
+        return self.read([folder for folder in self.folders() if part_of(folder) in parts])
+
+    def part(self) -> Column:
+        """The part in which a row belongs, as column ``PART``."""
+        return F.expr(self.current().partitioned_by or "0").alias(PART)
+
+    def count_by_part(self, rows: DataFrame) -> dict[int, int]:
+        """The parts in which ``rows`` belong, and how many in each."""
+        return dict(rows.select(self.part()).groupBy(PART).count().collect())
+
+    def _stage(self, df: DataFrame, base: Version) -> Version:
+        """Write the declared columns of ``df`` to a new folder, and return the version that adds it to ``base``."""
+        rows, order = df.selectExpr(*map(_as_declared, self.schema)), list(self.spec.sorted_by)
+        parts = [PART] if base.partitioned_by else []
+        if parts:
+            rows = rows.withColumn(PART, F.expr(base.partitioned_by))
+        path, written = f"{_DATA_FOLDER}{uuid4().hex}", Observation()
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if parts or order:
+            rows = rows.sortWithinPartitions(parts + order)
+        rows.write.parquet(f"{self.location}/{path}", partitionBy=parts or None)
+        return replace(
+            base,
+            number=base.number + 1,
+            paths=[*base.paths, path],
+            columns=", ".join(f"{column.name} {column.dataType.simpleString()}" for column in self.schema),
+            sorted_by=order,
+            rows_written=written.get["rows"],
+        )
+
+    def stage_load(self, df: DataFrame, marks: Marks | None = None) -> Version:
+        """Write ``df``, and return the unpublished version in which it has replaced all rows and marks."""
+        before = self.current()
+        fresh = Version(before.number, marks=dict(marks or {}), partitioned_by=self.spec.partitioned_by)
+        return self._stage(df, replace(fresh, load=before.load + 1))
+
+    def publish(self, version: Version) -> None:
+        """Make a staged version the table; fails if the table has moved on since it was staged."""
         filesystem.write_record(self.spark, f"{self.location}/_versions/{version.number:010d}.json", asdict(version))
         if self._on_publish:
             self._on_publish(version)
 
-    def replace(self, df: DataFrame, marks: Marks | None = None, apart: Column | None = None) -> DataFrame:
+    def replace(self, df: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Replace all rows and marks, and return the stored rows."""
-        paths = [self.stage(df, apart)]
-        self.publish(paths, marks or {})
-        return self.read(paths)
+        version = self.stage_load(df, marks)
+        self.publish(version)
+        return self.read(version.paths)
 
     def append(self, df: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add rows, set ``marks`` beside the existing ones, and return the added rows."""
         return self.rewrite([], df, marks)
 
-    def rewrite(
-        self, files: Sequence[str], df: DataFrame, marks: Marks | None = None, apart: Column | None = None
-    ) -> DataFrame:
-        """Exchange ``files`` for the rows of ``df`` and return these. All other files stay as they are."""
+    def rewrite(self, parts: Collection[int] | None, df: DataFrame, marks: Marks | None = None) -> DataFrame:
+        """Exchange ``parts``, or all if None, for the rows of ``df`` and return these. Other files and marks stay."""
         before = self.current()
-        staged = self.stage(df, apart)
-        # A folder that loses files is from now on listed file by file.
-        split = {file.partition("/")[0] for file in files} & set(before.paths)
-        listed = {_relative(file) for file in self.read(sorted(split)).inputFiles()} if split else set()
-        kept = sorted({*before.paths, *listed} - split - set(files))
-        self.publish([*kept, staged], {**before.marks, **(marks or {})}, after=before)
-        return self.read([staged])
+        kept = [] if parts is None else before.paths
+        if parts:
+            kept = [folder for folder in self.folders() if part_of(folder) not in parts]
+        version = self._stage(df, replace(before, paths=kept, marks={**before.marks, **(marks or {})}))
+        self.publish(version)
+        return self.read(version.paths[-1:])
 
     def compact(self) -> None:
         """Rewrite the many small files that merges and streams leave into few large ones."""
-        before = self.current()
-        staged = self.stage(self.read(before.paths).hint("rebalance"))
-        self.publish([staged], before.marks, after=before)
+        by_part = [PART] if self.current().partitioned_by else []
+        self.rewrite(None, self.read().select("*", self.part()).hint("rebalance", *by_part))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded versions and unfinished writes, for a retention job to remove."""
-        used = {path.partition("/")[0] for path in self.current().paths}
-        folders = filesystem.list_names(self.spark, f"{self.location}/{_DATA_FOLDER}*")
-        return [f"{self.location}/{folder}" for folder in folders if folder not in used]
+        paths = set(self.current().paths)
+        partly_used = {path.partition("/")[0] for path in paths} - paths
+        found = set(filesystem.list_names(self.spark, f"{self.location}/{_DATA_FOLDER}*")) - partly_used
+        found.update(*map(self._part_folders, partly_used))
+        return [f"{self.location}/{folder}" for folder in sorted(found - paths)]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 from starmill.frames import Layer, LazyLayer
 from starmill.schemas import TableSpec
 from starmill.storage import filesystem
-from starmill.storage.audit import AuditLog
+from starmill.storage.audit import AuditLog, Batch
 from starmill.storage.scratch import scratch_path
 from starmill.storage.table import Table, Version
 
@@ -57,6 +59,20 @@ class Warehouse:
         """Whether all tables of a layer have been loaded."""
         return all(self.table(spec).exists() for spec in specs.values())
 
+    @contextmanager
+    def audited(self, spec: TableSpec, batch: Batch) -> Iterator[Table]:
+        """The table of ``spec``. If the enclosed steps change it, or fail, that is recorded in the audit."""
+        table, started = self.table(spec), time.monotonic()
+        before = table.current().number
+        try:
+            yield table
+        except Exception as error:
+            self.audit.record(batch, spec.layer, spec.name, time.monotonic() - started, error=error)
+            raise
+        after = table.current()
+        if after.number > before:
+            self.audit.record(batch, spec.layer, spec.name, time.monotonic() - started, after.rows_written)
+
     def schema_name(self, layer: str) -> str:
         """The catalog schema of ``layer``, which is created if it is missing."""
         if self.catalog_prefix is None:
@@ -71,7 +87,8 @@ class Warehouse:
             for name in filesystem.list_names(self.spark, f"{self.location}/{layer}/[a-z]*"):
                 version = self.table(TableSpec(layer, name, StructType())).current()
                 if version.number:
-                    yield TableSpec(layer, name, StructType.fromDDL(version.columns), tuple(version.sorted_by))
+                    schema = StructType.fromDDL(version.columns)
+                    yield TableSpec(layer, name, schema, tuple(version.sorted_by), version.partitioned_by)
 
     def register_tables(self, specs: Iterable[TableSpec] | None = None) -> None:
         """Enter stored tables, by default all, in the catalog, as a session without a lasting metastore must."""

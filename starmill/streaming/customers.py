@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from starmill.incremental.merge import replace_keys
 from starmill.plans.silver import latest_customer_records, standardize_customers
-from starmill.schemas import CLEAN_SCHEMAS, CUSTOMERS, EXTRACT_DATE, LONG, TableSpec, columns
+from starmill.schemas import CLEAN_SCHEMAS, CUSTOMERS, EXTRACT_DATE, LONG, TableSpec, by_leading_digits, columns
 from starmill.sources.tables import stream_feed
 from starmill.storage.scratch import materialize
 from starmill.storage.warehouse import Target, open_warehouse
 from starmill.streaming.runner import MicroBatch, catch_up
 
-LATEST_CUSTOMERS = TableSpec("silver", "latest_customers", columns(CLEAN_SCHEMAS[CUSTOMERS], versions_seen=LONG))
+LATEST_CUSTOMERS = TableSpec(
+    "silver",
+    "latest_customers",
+    columns(CLEAN_SCHEMAS[CUSTOMERS], versions_seen=LONG),
+    partitioned_by=by_leading_digits("cst_id"),
+)
 
 
 def track_latest_customers(
@@ -25,15 +30,13 @@ def track_latest_customers(
     touches are merged into the table.
     """
     warehouse = open_warehouse(spark, warehouse)
-    table = warehouse.table(LATEST_CUSTOMERS)
 
     def apply(step: MicroBatch) -> None:
         # Computed even if the table has this step already, because that is what advances the state.
         touched = materialize(step.rows)
-        if step.is_new_to(table):
-            replace_keys(table, touched.select("cst_id"), touched, step.marks)
+        step.change(LATEST_CUSTOMERS, lambda table, marks: replace_keys(table, "cst_id", touched, marks))
 
     records = stream_feed(spark, source, CUSTOMERS, files_per_batch).drop(EXTRACT_DATE)
     latest = latest_customer_records(records, [F.count("*").alias("versions_seen")])
     catch_up(standardize_customers(latest), warehouse, "latest_customers", apply, mode="update")
-    return table.read()
+    return warehouse.table(LATEST_CUSTOMERS).read()

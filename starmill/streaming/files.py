@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.incremental.sales import silver_lines
 from starmill.plans.bronze import MAX_BAD_LINES, Intake
-from starmill.plans.silver import clean_sales, stamped
-from starmill.schemas import BRONZE, FILE_AUDIT, LOAD_STAMP, QUARANTINE, SALES, SILVER, TEXT
+from starmill.schemas import BRONZE, FILE_AUDIT, QUARANTINE, SALES, TRACED_SALES
 from starmill.session import concurrently
-from starmill.sources.deliveries import as_numbered_lines, stream_delivery
+from starmill.sources.deliveries import Delivery, stream_delivery
 from starmill.storage.audit import Batch
+from starmill.storage.marks import OutOfStep
+from starmill.storage.scratch import materialize
 from starmill.storage.warehouse import Target, open_warehouse
-from starmill.streaming.runner import MicroBatch, catch_up
+from starmill.streaming.runner import MicroBatch, catch_up, since_last_load, stream_mark
 
-INGESTED_SALES = SILVER[SALES].widened(file_name=TEXT)
+_STREAM = "sales_files"
 
 
 def ingest_sales_files(
@@ -26,22 +30,23 @@ def ingest_sales_files(
 ) -> DataFrame:
     """Append each new sales file once to bronze and, cleaned, to silver, and return the silver table.
 
-    Files are judged as in a full load, and leave the same rows in the quarantine and the file audit.
+    Files are judged as in a full load, and leave the same rows in the quarantine and the file audit. A file
+    whose name is in that audit already, from a full load or an earlier run, is not taken again.
     """
     warehouse, batch = open_warehouse(spark, warehouse), batch or Batch()
+    name, silver = since_last_load(_STREAM, warehouse.table(BRONZE[SALES])), warehouse.table(TRACED_SALES)
+    marks = silver.current().marks
+    if any(mark.startswith(stream_mark(_STREAM)) and mark != stream_mark(name) for mark in marks):
+        raise OutOfStep(f"{silver.location} has files that were streamed before bronze was reloaded; run silver_load")
 
     def apply(step: MicroBatch) -> None:
-        intake = Intake(as_numbered_lines(step.rows), [SALES], max_bad_lines)
-
-        def load_lines() -> None:
-            raw = step.append(warehouse.table(BRONZE[SALES]), intake.rows(SALES))
-            step.append(warehouse.table(INGESTED_SALES), stamped(clean_sales(raw), batch.time))
-
-        def record_verdicts() -> None:
-            step.append(warehouse.table(QUARANTINE), intake.quarantine())
-            step.append(warehouse.table(FILE_AUDIT), intake.file_audit())
-
-        concurrently(spark, [load_lines, record_verdicts])
-
-    catch_up(stream_delivery(spark, delivery, files_per_batch), warehouse, "sales_files", apply)
-    return warehouse.table(INGESTED_SALES).read().drop(LOAD_STAMP)
+        intake = Intake(Delivery(step.rows), [SALES], max_bad_lines, known=warehouse.table(FILE_AUDIT).read())
+        raw = materialize(intake.rows(SALES))
+        cleaned = silver_lines(raw, marks, batch)
+        appends = [(BRONZE[SALES], raw), (TRACED_SALES, cleaned), (QUARANTINE, intake.quarantine())]
+        concurrently(spark, (partial(step.append, *append) for append in appends))
+        # The file audit is changed last, so a step that is repeated finds the same files new.
+        step.append(FILE_AUDIT, intake.file_audit())
+
+    catch_up(stream_delivery(spark, delivery, [SALES], files_per_batch), warehouse, name, apply, batch=batch)
+    return silver.read().select(BRONZE[SALES].schema.names)

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from starmill.schemas import TableSpec
+from starmill.storage.audit import Batch
+from starmill.storage.scratch import scratch_scope
 from starmill.storage.table import Marks, Table
 from starmill.storage.warehouse import Warehouse
 
@@ -15,31 +18,53 @@ from starmill.storage.warehouse import Warehouse
 class MicroBatch:
     """The rows of one step of a stream. After a stop, Spark offers the unfinished step again, unchanged."""
 
+    warehouse: Warehouse
+    batch: Batch
     stream: str
     number: int
     rows: DataFrame
 
-    @property
-    def marks(self) -> Marks:
-        """To be published with every change that this step makes."""
-        return {self.stream: self.number}
+    def is_new_to(self, spec: TableSpec) -> bool:
+        """Whether a table has not been changed by this step yet."""
+        return self.warehouse.table(spec).current().marks.get(self.stream, -1) < self.number
 
-    def is_new_to(self, table: Table) -> bool:
-        """Whether ``table`` has not been changed by this step yet."""
-        return table.current().marks.get(self.stream, -1) < self.number
+    def change(self, spec: TableSpec, write: Callable[[Table, Marks], object]) -> None:
+        """Let ``write`` change a table and publish the given marks with it, unless this step already has."""
+        if self.is_new_to(spec):
+            with self.warehouse.audited(spec, self.batch) as table:
+                write(table, {self.stream: self.number})
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to ``table``, unless this step already has, and return them."""
-        return table.append(rows, self.marks) if self.is_new_to(table) else rows
+    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Add ``rows`` to a table, unless this step already has."""
+        self.change(spec, lambda table, marks: table.append(rows, marks))
+
+
+def stream_mark(name: str) -> str:
+    """The mark under which a table keeps the last step that the stream ``name`` has applied to it."""
+    return f"stream:{name}"
 
 
 def catch_up(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[MicroBatch], None], mode: str = "append"
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[MicroBatch], None],
+    mode: str = "append",
+    batch: Batch | None = None,
 ) -> None:
-    """Pass all unread input of ``stream`` to ``apply``. Progress is kept in the warehouse, under ``name``."""
+    """Pass all unread input of ``stream`` to ``apply``. Progress is kept in the warehouse, under ``name``.
+
+    Every change is audited, and the intermediate results of a step are freed when it ends.
+    """
+    batch = batch or Batch()
+
+    def run(rows: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            apply(MicroBatch(warehouse, batch, stream_mark(name), number, rows))
+
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda rows, number: apply(MicroBatch(f"stream:{name}", number, rows)))
+        .foreachBatch(run)
         .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
         .trigger(availableNow=True)
         .start()
@@ -48,3 +73,9 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def since_last_load(name: str, table: Table) -> str:
+    """A stream name that changes with every full load of ``table``, so that what the load replaced is read again."""
+    load = table.current().load
+    return f"{name}-{load}" if load else name

@@ -5,17 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.incremental.merge import from_extracts
 from starmill.plans import gold
-from starmill.plans.layers import standing_layers
+from starmill.plans.layers import standing_keys, standing_layers
 from starmill.plans.silver import clean_sales
-from starmill.schemas import DATE, EXTRACT_DATE, FACT_SALES, SALES, SOURCE_SCHEMAS, TableSpec
+from starmill.schemas import EXTRACT_DATE, FACT_SALES, SALES, SOURCE_SCHEMAS, TRACED_FACT, TRACED_SALES, TableSpec
 from starmill.sources.tables import stream_feed
-from starmill.storage.scratch import materialize
+from starmill.storage.marks import (
+    APPLIED_EXTRACTS,
+    DIMENSION_LOADS,
+    NET_LINES,
+    PRICE_RULE,
+    WITHDRAWN_EXTRACTS,
+    dimension_loads,
+    require_matching_fact,
+)
+from starmill.storage.scratch import materialize, materialize_counted
+from starmill.storage.table import Marks, Table
 from starmill.storage.warehouse import Target, open_warehouse
-from starmill.streaming.runner import MicroBatch, catch_up
+from starmill.streaming.runner import MicroBatch, catch_up, since_last_load
 
-STREAMED_FACT = FACT_SALES.widened(extract_dt=DATE)
-DISTINCT_LINES = TableSpec("bronze", "crm_sales_feed", SOURCE_SCHEMAS[SALES])
+# Equal lines have the same raw order date, so a repeat is always found in the part of its own month.
+DISTINCT_LINES = TableSpec(
+    "bronze",
+    "crm_sales_feed",
+    SOURCE_SCHEMAS[SALES],
+    partitioned_by="if(sls_order_dt BETWEEN 19000000 AND 21000000, sls_order_dt div 100, 0)",
+)
 
 
 def append_to_fact(
@@ -23,26 +39,37 @@ def append_to_fact(
 ) -> DataFrame:
     """Clean the arriving lines, look up their surrogate keys, append them to the fact, and return the fact.
 
-    The keys are those of the warehouse's dimensions or, if it has none, those that a build would give.
+    The keys are those of the warehouse's dimensions or, if it has none, those that a build would give. After the
+    fact is rebuilt the feed is read again, except for the extracts that have reached it through silver.
     """
     warehouse = open_warehouse(spark, warehouse)
-    fact, layers = warehouse.table(STREAMED_FACT), standing_layers(warehouse, source)
+    require_matching_fact(warehouse)
+    fact, silver = warehouse.table(TRACED_FACT), warehouse.table(TRACED_SALES).current().marks
+    keys, loads = standing_keys(warehouse, standing_layers(warehouse, source)), dimension_loads(warehouse)
+    settled = fact.current().marks.get(APPLIED_EXTRACTS, []) + silver.get(WITHDRAWN_EXTRACTS, [])
 
     def apply(step: MicroBatch) -> None:
-        step.append(fact, gold.fact_sales(clean_sales(step.rows), layers.surrogate_keys(), carried=[EXTRACT_DATE]))
+        def append(table: Table, marks: Marks) -> None:
+            cleaned = clean_sales(step.rows.where(~from_extracts(settled)), silver.get(PRICE_RULE, False))
+            lines, added = materialize_counted(cleaned)
+            net = table.current().marks.get(NET_LINES, 0) + added
+            table.append(gold.traced_fact(lines, keys), {**marks, DIMENSION_LOADS: loads, NET_LINES: net})
 
-    catch_up(stream_feed(spark, source, SALES, files_per_batch), warehouse, "fact_sales", apply)
-    return fact.read()
+        step.change(TRACED_FACT, append)
 
+    catch_up(stream_feed(spark, source, SALES, files_per_batch), warehouse, since_last_load("fact_sales", fact), apply)
+    return fact.read().select(*FACT_SALES.schema.names, EXTRACT_DATE)
 
-def unseen_rows(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct rows of ``arrived`` that ``seen`` lacks; null equals null.
 
-    ``seen`` grows without end, so it is first narrowed by hash to the rows that may have arrived again.
-    While a micro-batch's hashes are few enough to broadcast, ``seen`` is scanned but not shuffled.
+def unseen_rows(arrived: DataFrame, table: Table) -> DataFrame:
+    """The distinct rows of ``arrived`` that ``table`` lacks; null equals null.
+
+    The table grows without end, so only the parts in which the rows belong are read, and these are narrowed by
+    hash first. While a micro-batch's hashes are few enough to broadcast, no stored row is shuffled in vain.
     """
-    fingerprint = F.xxhash64(*seen.columns).alias("_fingerprint")
-    arrived = materialize(arrived.distinct().select(fingerprint, *seen.columns))
+    fingerprint = F.xxhash64(*table.schema.names).alias("_fingerprint")
+    arrived = materialize(arrived.distinct().select(fingerprint, *table.schema.names))
+    seen = table.read_parts(table.count_by_part(arrived))
     suspects = seen.select(fingerprint, "*").join(arrived.select("_fingerprint"), "_fingerprint", "left_semi")
     return arrived.subtract(suspects).drop("_fingerprint")
 
@@ -58,7 +85,7 @@ def drop_repeated_lines(
     table = warehouse.table(DISTINCT_LINES)
 
     def apply(step: MicroBatch) -> None:
-        step.append(table, unseen_rows(step.rows, table.read()) if table.exists() else step.rows.distinct())
+        step.append(DISTINCT_LINES, unseen_rows(step.rows, table) if table.exists() else step.rows.distinct())
 
     catch_up(stream_feed(spark, source, SALES, files_per_batch).drop(EXTRACT_DATE), warehouse, "distinct_lines", apply)
     return table.read()

@@ -7,21 +7,25 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import decode_int_date
 from starmill.functions.numbers import total
-from starmill.incremental.merge import replace_keys
 from starmill.plans.layers import standing_layers
 from starmill.plans.silver import clean_sales
 from starmill.quality import rules
-from starmill.schemas import CUSTOMERS, DATE, EXTRACT_DATE, LONG, SALES, TEXT, TableSpec, columns
+from starmill.schemas import CUSTOMERS, DATE, EXTRACT_DATE, LONG, SALES, TEXT, TableSpec, by_leading_digits, columns
 from starmill.sources.tables import stream_feed
 from starmill.storage.scratch import materialize
-from starmill.storage.table import Table
+from starmill.storage.table import Marks, Table
 from starmill.storage.warehouse import Target, open_warehouse
 from starmill.streaming.runner import MicroBatch, catch_up
 
 _FIGURES = columns(sale_lines=LONG, quantity=LONG, revenue=LONG)
 DAILY_REVENUE = TableSpec("gold", "daily_revenue", columns(columns(order_date=DATE), _FIGURES))
-# What the latest delivery of each order adds to each day, so that it can be taken back.
-ORDER_DAYS = TableSpec("gold", "daily_revenue_orders", columns(DAILY_REVENUE.schema, sls_ord_num=TEXT, extract_dt=DATE))
+# What each delivery of an order has added to each day, so that it can be taken back. Rows are only ever appended.
+ORDER_DAYS = TableSpec(
+    "gold",
+    "daily_revenue_orders",
+    columns(DAILY_REVENUE.schema, sls_ord_num=TEXT, extract_dt=DATE),
+    partitioned_by=by_leading_digits("sls_ord_num"),
+)
 EXTRACT_QUALITY = TableSpec(
     "quality",
     "sales_extracts",
@@ -36,17 +40,23 @@ EXTRACT_QUALITY = TableSpec(
 )
 
 
-def _add_to_summary(step: MicroBatch, summary: Table, changes: DataFrame) -> None:
+def _add_to_summary(step: MicroBatch, spec: TableSpec, changes: DataFrame) -> None:
     """Add ``changes`` to a table of one day column and its figures. A day left without lines is dropped."""
-    if step.is_new_to(summary):
+
+    def add(summary: Table, marks: Marks) -> None:
         day, *figures = summary.schema.names
         both = summary.read().unionByName(changes.select(day, *figures))
         sums = both.groupBy(day).agg(*(F.sum(name).alias(name) for name in figures))
-        summary.replace(sums.where("sale_lines > 0"), step.marks)
+        summary.rewrite(None, sums.where("sale_lines > 0"), marks)
+
+    step.change(spec, add)
+
 
+def _settle_orders(lines: DataFrame, order_days: Table) -> DataFrame:
+    """The stored and the arriving shares of the orders in ``lines``, each with the ``sign`` of its effect.
 
-def _settle_orders(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored and the arriving shares of the orders in ``lines``, and whether each still ``counts``."""
+    Only the parts of ``order_days`` that can hold these orders are read.
+    """
     arrived = materialize(
         lines.groupBy("sls_ord_num", EXTRACT_DATE, F.col("sls_order_dt").alias("order_date")).agg(
             F.count("*").alias("sale_lines"),
@@ -54,10 +64,13 @@ def _settle_orders(lines: DataFrame, stored: DataFrame) -> DataFrame:
             total("sls_sales").alias("revenue"),
         )
     )
-    earlier = stored.join(arrived, "sls_ord_num", "left_semi")
+    numbers = arrived.select("sls_ord_num").dropna()
+    earlier = order_days.read_parts(order_days.count_by_part(numbers)).join(numbers, "sls_ord_num", "left_semi")
     shares = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-    latest = F.max(EXTRACT_DATE).over(Window.partitionBy("sls_ord_num"))
-    return shares.withColumn("counts", F.isnull("sls_ord_num") | (F.col(EXTRACT_DATE) == latest))
+    order, stored_on = Window.partitionBy("sls_ord_num"), F.when(~F.col("is_new"), F.col(EXTRACT_DATE))
+    counts = F.isnull("sls_ord_num") | (F.col(EXTRACT_DATE) == F.max(EXTRACT_DATE).over(order))
+    counted = F.coalesce(stored_on == F.max(stored_on).over(order), F.lit(False))
+    return shares.withColumn("sign", counts.cast("int") - counted.cast("int"))
 
 
 def track_daily_revenue(
@@ -69,12 +82,12 @@ def track_daily_revenue(
 
     def apply(step: MicroBatch) -> None:
         # The order table is changed last, so a step that is repeated starts from the same shares.
-        if not step.is_new_to(order_days):
+        if not step.is_new_to(ORDER_DAYS):
             return
-        shares = materialize(_settle_orders(step.rows, order_days.read()))
-        sign = F.expr("CASE WHEN is_new AND counts THEN 1 WHEN NOT is_new AND NOT counts THEN -1 ELSE 0 END")
-        _add_to_summary(step, summary, shares.withColumns({name: sign * F.col(name) for name in _FIGURES.names}))
-        replace_keys(order_days, shares.where("NOT is_new").select("sls_ord_num"), shares.where("counts"), step.marks)
+        shares = materialize(_settle_orders(step.rows, order_days))
+        signed = shares.withColumns({name: F.col("sign") * F.col(name) for name in _FIGURES.names})
+        _add_to_summary(step, DAILY_REVENUE, signed)
+        step.append(ORDER_DAYS, shares.where("sign = 1 AND sls_ord_num IS NOT NULL"))
 
     lines = clean_sales(stream_feed(spark, source, SALES, files_per_batch))
     needed = lines.select("sls_ord_num", EXTRACT_DATE, "sls_order_dt", "sls_quantity", "sls_sales")
@@ -107,7 +120,7 @@ def monitor_quality(
     summary, customers = warehouse.table(EXTRACT_QUALITY), standing_layers(warehouse, source).silver[CUSTOMERS]
 
     def apply(step: MicroBatch) -> None:
-        _add_to_summary(step, summary, count_violations(step.rows, customers, late_after_days))
+        _add_to_summary(step, EXTRACT_QUALITY, count_violations(step.rows, customers, late_after_days))
 
     catch_up(stream_feed(spark, source, SALES, files_per_batch), warehouse, "extract_quality", apply)
     return summary.read()

@@ -8,7 +8,17 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 
-from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, FEEDS, FILE_LINES, LOCATIONS, PRODUCTS, SALES
+from starmill.schemas import (
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    FEEDS,
+    FILE_LINES,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+    TRIAL_FILE_LINES,
+)
 
 CUSTOMER_IDS = [-(2**63), -3, 0, *range(1, 25), 29449, 2**40, 2**63 - 1]
 LATE_CUSTOMER_IDS = [-7, 30, 31, 32, 2**41]
@@ -127,4 +137,10 @@ def awkward_tables(seed):
     for table, (make, count) in makers.items():
         for name, spoilt in (("good", 6 / count), ("poor", 0.9)):
             tables[FILE_LINES] += draw.file(table, name, draw.rows(make, count), spoilt)
+    tables[TRIAL_FILE_LINES] = [
+        *draw.file(SALES.upper(), "misnamed", draw.rows(draw.sale, 3), 0),
+        *draw.file(CUSTOMERS, "swapped", [row[::-1] for row in draw.rows(draw.customer, 30)], 0),
+        *draw.file(PRODUCTS, "header_only", [], 0),
+        *draw.file(LOCATIONS, "poor", draw.rows(draw.location, 3), 0),
+    ]
     return tables

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from itertools import count, groupby
 from operator import itemgetter
 from pathlib import Path
@@ -15,10 +16,14 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmill import crosscheck
-from starmill.schemas import FEED_SCHEMAS, FEEDS, FILE_LINES, FILE_LINES_SCHEMA, SOURCE_SCHEMAS
+from starmill.schemas import FEED_SCHEMAS, FEEDS, FILE_LINES, FILE_LINES_SCHEMA, SOURCE_SCHEMAS, TRIAL_FILE_LINES
 from starmill.storage.table import Table
 
-SCHEMAS = {**SOURCE_SCHEMAS, **{FEEDS[table]: FEED_SCHEMAS[table] for table in FEEDS}, FILE_LINES: FILE_LINES_SCHEMA}
+SCHEMAS = {
+    **SOURCE_SCHEMAS,
+    **{FEEDS[table]: FEED_SCHEMAS[table] for table in FEEDS},
+    **dict.fromkeys([FILE_LINES, TRIAL_FILE_LINES], FILE_LINES_SCHEMA),
+}
 
 DUCKDB_TYPES = {
     "bigint": "BIGINT",
@@ -121,6 +126,13 @@ def largest_task_share(df):
     return max(sizes) / sum(sizes)
 
 
+def plan_of(df, mode="formatted"):
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
 def edit_distance(a, b):
     """Insertions, deletions and replacements of code points."""
     costs = list(range(len(b) + 1))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 from contextlib import suppress
 from datetime import date, datetime
 from itertools import product, starmap
@@ -9,12 +11,16 @@ from itertools import product, starmap
 import pytest
 
 from starmill.loads.bronze import load_bronze, load_bronze_customers, load_bronze_sales
+from starmill.plans.bronze import Intake
+from starmill.quality.deliveries import file_headers, find_delivery_gaps
 from starmill.schemas import (
     BRONZE,
     CUSTOMERS,
     DATE,
+    DELIVERY_GAPS,
     FILE_AUDIT,
     FILE_LINES,
+    FILE_LINES_SCHEMA,
     INT,
     LOCATIONS,
     LONG,
@@ -27,7 +33,7 @@ from starmill.schemas import (
 from starmill.sources.delimited import bad_lines, typed_rows
 from starmill.sources.deliveries import read_delivery
 from tests.awkward import awkward_tables
-from tests.support import assert_as_stated, frame, rows_of, settings, write_files, write_text
+from tests.support import assert_as_stated, frame, plan_of, rows_of, settings, write_files, write_text
 
 LAYOUT = columns(text=TEXT, day=DATE, number=INT, moment=TIMESTAMP)
 GOOD = {
@@ -105,7 +111,8 @@ def test_the_eleventh_bad_line_fails_a_file(spark, tmp_path, warehouse):
     ]
     assert warehouse.read(BRONZE[SALES]).isEmpty()
     audited = {row.table_name: row.rows_written for row in warehouse.audit.read().where("seconds > 0").collect()}
-    assert audited == {**dict.fromkeys(BRONZE, 0), LOCATIONS: 1, "quarantine": 21, "file_audit": 3, None: None}
+    records = {"quarantine": 21, "file_audit": 3, "delivery_gaps": 5}
+    assert audited == {**dict.fromkeys(BRONZE, 0), LOCATIONS: 1, **records, None: None}
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
@@ -114,14 +121,41 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     for name, size in files.items():
         write_text(folder / name, [str(number) if number % 7 else "" for number in range(1, size + 1)])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
-        lines = read_delivery(spark, str(folder))
-    assert rows_of(lines) == [
-        (name, None if name == "notes.csv" else CUSTOMERS, number, str(number) if number % 7 else "")
+        delivery = read_delivery(spark, str(folder))
+    assert rows_of(delivery.numbered(delivery.lines).select(FILE_LINES_SCHEMA.names)) == [
+        (name, CUSTOMERS, number, str(number) if number % 7 else "")
         for name, size in sorted(files.items())
         for number in range(1, size + 1)
+        if name != "notes.csv"
     ]
 
 
+def test_compressed_files_load_and_gaps_are_recorded(spark, tmp_path, warehouse):
+    write_text(tmp_path / "in/erp/loc_a101/plain.csv", ["", "AW-1,DE"])
+    write_text(tmp_path / "in/erp/loc_a101/old.csv.bak", ["CID,CNTRY", "AW-9,US"])
+    write_text(tmp_path / "in/crm/cust_info.csv", ["header", "broken"])
+    for name, compress in (("a.csv.gz", gzip.compress), ("b.CSV.bz2", bz2.compress)):
+        (tmp_path / "in/erp/loc_a101" / name).write_bytes(compress(b"CID,CNTRY\nAW-2,US\n"))
+
+    assert load_bronze(spark, str(tmp_path / "in"), warehouse).count() == 4
+    assert [row[0] for row in rows_of(warehouse.read(BRONZE[LOCATIONS]))] == ["AW-1", "AW-2", "AW-2"]
+    absent = [(table, None, "no_file", 0) for table in sorted(BRONZE.keys() - {CUSTOMERS, LOCATIONS})]
+    gaps = [(CUSTOMERS, None, "no_rows", 1), *absent, (None, "erp/loc_a101/old.csv.bak", "passed_over", None)]
+    assert rows_of(warehouse.read(DELIVERY_GAPS)) == gaps
+    assert rows_of(find_delivery_gaps(spark, str(tmp_path / "in")).drop("delivery")) == gaps
+
+
+def test_good_lines_are_neither_copied_nor_shuffled(spark, tmp_path, as_if_large):
+    for name in "abc":
+        write_text(tmp_path / f"erp/loc_a101/{name}.csv", ["CID,CNTRY", "AW-1,DE", "broken"])
+    write_text(tmp_path / "crm/sales_details.csv.gz", ["no gzip data, so opening it would fail"])
+    delivery = read_delivery(spark, str(tmp_path))
+    rows = Intake(delivery.of(LOCATIONS)).rows(LOCATIONS)
+    assert rows.count() == 3
+    for plan in (plan_of(rows), plan_of(file_headers(spark, str(tmp_path)))):
+        assert "Scan text" in plan and "Exchange" not in plan and "Scan parquet" not in plan
+
+
 def test_text_files_load_like_their_stored_lines(spark, tmp_path, awkward, warehouse):
     delivery = write_files(tmp_path / "in", awkward_tables(seed=1)[FILE_LINES])
     assert_as_stated(load_bronze(spark, delivery, warehouse), awkward, "bronze_load")

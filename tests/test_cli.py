@@ -81,7 +81,8 @@ def test_compacting_leaves_the_old_folder_unused(location, capsys):
     before = unused_folders()
     assert main(["compact", "gold.fact_sales", f"--warehouse={location}"]) == 0
     assert main(["tables", f"--warehouse={location}"]) == 0
-    assert "gold.fact_sales version 2 1 files" in " ".join(capsys.readouterr().out.split())
+    # One file for January, and one for the line that waits for its customer.
+    assert "gold.fact_sales version 2 2 files" in " ".join(capsys.readouterr().out.split())
     (superseded,) = unused_folders() - before
     assert "/gold/fact_sales/data-" in superseded
 

@@ -10,14 +10,14 @@ from starmill import crosscheck
 from starmill.incremental.customers import MERGED_CUSTOMERS, compare_customer_builds
 from starmill.incremental.keys import CUSTOMER_KEYS, CUSTOMER_SALES, backfill_late_customers
 from starmill.incremental.products import MERGED_PRODUCTS, merge_product_history
-from starmill.incremental.sales import MERGED_SALES, reprocess_sales, upsert_orders
+from starmill.incremental.sales import reprocess_sales, upsert_orders
+from starmill.incremental.star import LASTING_PRODUCTS
 from starmill.incremental.update import update_warehouse
 from starmill.jobs import JOBS
-from starmill.loads.batch import LoadFailed
 from starmill.loads.refresh import refresh_warehouse
 from starmill.loads.silver import load_products, load_sales
 from starmill.quality.suites import run_gold_checks
-from starmill.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SILVER
+from starmill.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SILVER, TRACED_FACT, TRACED_SALES
 from tests.awkward import EXTRACTS
 from tests.support import (
     add_file,
@@ -34,7 +34,9 @@ from tests.support import (
 MERGES = {
     "customer_upsert": MERGED_CUSTOMERS,
     "product_history_merge": MERGED_PRODUCTS,
-    "sales_order_upsert": MERGED_SALES,
+    "sales_order_upsert": TRACED_SALES,
+    "dim_products_upsert": LASTING_PRODUCTS,
+    "fact_sales_upsert": TRACED_FACT,
     "stable_customer_keys": CUSTOMER_KEYS,
     "late_customer_backfill": CUSTOMER_SALES,
 }
@@ -48,8 +50,8 @@ def final_rows(folder, name):
     return [row[:-1] for row in connection.sql(crosscheck.statement("silver_products")).fetchall()]
 
 
-def sale(order, customer=1, amount=5, price=5):
-    return order, "P", customer, 20240101, 20240102, 20240103, amount, 1, price
+def sale(order, customer=1, amount=5, price=5, day=20240101):
+    return order, "P", customer, day, 20240102, 20240103, amount, 1, price
 
 
 def test_merged_product_history(spark, source):
@@ -59,10 +61,11 @@ def test_merged_product_history(spark, source):
 @pytest.mark.parametrize("name", MERGES)
 def test_extracts_applied_in_steps_with_a_stop_and_a_repeat(spark, awkward, warehouse, name):
     job, table = JOBS[name], warehouse.table(MERGES[name])
-    after_first = rows_of(job(spark, awkward, warehouse, through=EXTRACTS[0]))
+    after_first = job(spark, awkward, warehouse, through=EXTRACTS[0])
     with failing_publish(MERGES[name]), pytest.raises(OSError, match="stopped"):
         job(spark, awkward, warehouse)
-    assert rows_of(job(spark, awkward, warehouse, through=EXTRACTS[0])) == after_first
+    assert rows_of(table.read().select(after_first.columns)) == rows_of(after_first)
+    assert rows_of(warehouse.audit.read().where("status = 'failed'").select("table_name")) == [(MERGES[name].name,)]
 
     job(spark, awkward, warehouse, through=EXTRACTS[1])
     job(spark, awkward, warehouse)
@@ -71,9 +74,10 @@ def test_extracts_applied_in_steps_with_a_stop_and_a_repeat(spark, awkward, ware
     assert table.current() == version
 
 
-def test_a_merge_rewrites_only_the_files_with_resent_orders(spark, tmp_path, warehouse):
+def test_a_merge_rewrites_only_the_months_with_resent_orders(spark, tmp_path, warehouse):
     resent = [(*sale("SO2", amount=9), EXTRACTS[0])]
-    folder = write_source(tmp_path / "in", crm_sales_details=map(sale, ("SO1", "SO2", "SO3")), crm_sales_feed=resent)
+    stored = [sale(f"SO{month}", day=20240001 + 100 * month) for month in (1, 2, 3)]
+    folder = write_source(tmp_path / "in", crm_sales_details=stored, crm_sales_feed=resent)
     before = set(load_sales(spark, folder, warehouse).inputFiles())
     merged = upsert_orders(spark, folder, warehouse)
     assert rows_of(merged.select("sls_ord_num", "sls_sales")) == [("SO1", 5), ("SO2", 9), ("SO3", 5)]
@@ -152,7 +156,7 @@ def test_an_update_gives_the_star_of_a_full_load(spark, source):
 
 def test_a_stopped_update_is_finished_and_an_idle_one_writes_nothing(spark, awkward, warehouse):
     update_warehouse(spark, awkward, warehouse, through=EXTRACTS[1])
-    with failing_publish(FACT_SALES), pytest.raises(LoadFailed):
+    with failing_publish(FACT_SALES), pytest.raises(OSError, match="stopped"):
         update_warehouse(spark, awkward, warehouse)
     update_warehouse(spark, awkward, warehouse)
     versions = [warehouse.table(spec).current() for spec in warehouse.tables()]

@@ -3,31 +3,30 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
+from uuid import uuid4
 
 import pytest
 
+from starmill.frames import filled_to
 from starmill.jobs import JOBS
 from starmill.loads.refresh import load_warehouse
-from starmill.plans.layers import open_layers
+from starmill.loads.silver import load_silver
+from starmill.loads.views import define_gold_views, sales_by_country
+from starmill.plans.layers import Layers, open_layers
+from starmill.quality.findings import count_findings
 from starmill.quality.sales import failing_lines
-from starmill.schemas import CATEGORIES, DEMOGRAPHICS, LOCATIONS, SALES, SOURCE_SCHEMAS
+from starmill.quality.star import star_violations
+from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SOURCE_SCHEMAS
 from starmill.sources.delimited import bad_lines, typed_rows
 from starmill.sources.deliveries import read_delivery
+from starmill.storage.audit import DEFAULT_AS_OF
 from starmill.storage.warehouse import Warehouse
-from tests.support import settings
+from tests.support import largest_task_share, plan_of, settings
 
 # The JVM interprets methods of more bytes than this for ever, which is several times slower.
 JIT_LIMIT = 8000
 
 
-def plan_of(df, mode="formatted"):
-    with redirect_stdout(StringIO()) as printed:
-        df.explain(mode)
-    return printed.getvalue()
-
-
 def columns_read(df):
     """The names of the columns of each scan."""
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(df))
@@ -68,7 +67,7 @@ def test_a_derived_dimension_skips_the_tables_that_it_does_not_need(spark, awkwa
 
 
 def test_the_longest_expressions_can_still_be_compiled(spark, awkward):
-    lines, layers = read_delivery(spark, awkward), open_layers(spark, awkward)
+    lines, layers = read_delivery(spark, awkward).lines, open_layers(spark, awkward)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         plans = [
             bad_lines(lines, SOURCE_SCHEMAS),
@@ -80,3 +79,61 @@ def test_the_longest_expressions_can_still_be_compiled(spark, awkward):
         for df in plans:
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(df, "codegen"))
             assert max(map(int, sizes)) < JIT_LIMIT
+
+
+def scans_of(df, prefix):
+    """How many scans read a column whose name begins with ``prefix``."""
+    return sum(any(name.startswith(prefix) for name in names) for names in columns_read(df))
+
+
+def test_the_silver_checks_read_each_table_once(spark, awkward):
+    findings = count_findings(open_layers(spark, awkward), DEFAULT_AS_OF)
+    # Sales are checked both as delivered and as cleaned.
+    assert [scans_of(findings, prefix) for prefix in ("sls_", "cst_", "prd_")] == [2, 1, 1]
+
+
+def test_the_gold_checks_read_the_fact_once(spark, loaded):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert plan_of(star_violations(open_layers(spark, loaded))).count("/gold/fact_sales/") == 1
+
+
+@pytest.mark.parametrize("name", ["dim_customers_preview", "dim_products_preview"])
+def test_a_preview_stores_no_more_rows_than_it_shows(spark, awkward, name):
+    stored = [file for file in JOBS[name](spark, awkward).inputFiles() if awkward not in file]
+    assert sum(spark.read.parquet(file).count() for file in stored) <= 10
+
+
+@pytest.fixture(scope="module")
+def skewed_views(spark, tmp_path_factory):
+    """Views where a third of the lines have one customer and a third none, and half the products are identical."""
+    ids = spark.range(0, 120_000, 1, 16)
+    raw = {
+        CUSTOMERS: ids.selectExpr("id AS cst_id", "if(id % 2 = 0, NULL, concat('AW', id)) AS cst_key"),
+        PRODUCTS: ids.selectExpr("concat('AA-BB-', if(id % 2 = 0, 0, id)) AS prd_key"),
+        LOCATIONS: ids.selectExpr("concat('AW', id) AS cid"),
+        CATEGORIES: spark.sql("SELECT 'AA_BB' AS id"),
+        SALES: ids.selectExpr(
+            "string(id) AS sls_ord_num", "string(id) AS sls_prd_key", "array(7, NULL, id)[id % 3] AS sls_cust_id"
+        ),
+    }
+    bronze = {name: filled_to(raw.get(name, ids.limit(0)), schema) for name, schema in SOURCE_SCHEMAS.items()}
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("skewed")), f"t{uuid4().hex}_")
+    load_silver(spark, Layers(bronze), warehouse)
+    return define_gold_views(warehouse)
+
+
+@pytest.mark.parametrize("view", ["dim_customers", "dim_products", "fact_sales"])
+def test_views_spread_hot_and_null_keys_over_tasks(spark, skewed_views, as_if_large, view):
+    scaled_down = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, scaled_down):
+        assert largest_task_share(spark.table(f"{skewed_views}.{view}")) < 0.25
+
+
+def test_a_view_reads_the_customers_three_times_at_most(spark, skewed_views, as_if_large):
+    assert scans_of(spark.table(f"{skewed_views}.fact_sales"), "cst_") == 3
+    assert scans_of(sales_by_country(spark, skewed_views), "cst_") <= 6

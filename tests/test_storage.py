@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from types import SimpleNamespace
 from uuid import uuid4
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 
 from starmill.schemas import CATEGORIES, LONG, SILVER, TEXT, TableSpec, columns
 from starmill.session import concurrently
+from starmill.storage import filesystem
 from starmill.storage.audit import Batch
-from starmill.storage.scratch import materialize, scratch_path
+from starmill.storage.scratch import materialize, scratch_path, scratch_scope
 from starmill.storage.warehouse import Warehouse
 from tests.support import frame, rows_of
 
 NUMBERS = TableSpec("silver", "numbers", columns(id=LONG))
+PAIRS = replace(NUMBERS, partitioned_by="id div 2")
 
 
 @pytest.fixture
@@ -43,22 +46,32 @@ def test_a_failed_write_leaves_rows_and_marks_as_they_were(spark, table):
     assert (ids(table.read()), table.current().marks) == ([0, 1, 2], {"step": 1})
 
 
-def test_rewriting_keeps_the_other_files(spark, table):
+def test_rewriting_keeps_the_files_of_other_parts(spark, warehouse):
+    table = warehouse.table(PAIRS)
     before = set(table.replace(spark.range(0, 8, 1, 4)).inputFiles())
     table.append(spark.range(20, 21, 1, 1))
     for doomed in (3, 6):
-        files = table.files_where(lambda rows, doomed=doomed: rows.where(F.col("id") == doomed))
-        table.rewrite(files, table.read(files).where(F.col("id") != doomed))
+        parts = table.count_by_part(table.read().where(F.col("id") == doomed))
+        table.rewrite(parts, table.read_parts(parts).where(F.col("id") != doomed))
     assert ids(table.read()) == [0, 1, 2, 4, 5, 7, 20]
-    assert len(before & set(table.read().inputFiles())) == 2
+    assert len(before & set(table.read().inputFiles())) == len(table.unused_folders()) == 2
+    assert not any(path.endswith(".parquet") for path in table.current().paths)
+
+
+def test_a_table_keeps_its_parts_until_its_next_full_load(spark, warehouse, table):
+    table.replace(spark.range(4))
+    divided = warehouse.table(PAIRS)
+    assert (divided.count_by_part(spark.range(4)), ids(divided.read_parts([0]))) == ({0: 4}, [0, 1, 2, 3])
+    divided.replace(spark.range(4))
+    assert ids(divided.read_parts([0])) == [0, 1]
 
 
 def test_a_second_writer_cannot_overwrite_a_newer_version(spark, table):
     table.replace(spark.range(1))
-    seen = table.current()
+    staged = table.stage_load(spark.range(5))
     table.append(spark.range(1, 2))
     with pytest.raises(FileExistsError):
-        table.publish(seen.paths, {}, after=seen)
+        table.publish(staged)
     assert ids(table.read()) == [0, 1]
 
 
@@ -94,13 +107,13 @@ def test_reading_a_table_that_was_never_loaded_is_an_error(warehouse):
 def test_the_catalog_follows_every_change(spark, tmp_path):
     prefix = f"t{uuid4().hex}_"
     warehouse = Warehouse(spark, str(tmp_path / "it's here"), prefix)
-    table = warehouse.table(NUMBERS)
+    table = warehouse.table(PAIRS)
     table.replace(spark.range(0, 4, 1, 2))
     assert ids(spark.table(f"{prefix}silver.numbers")) == [0, 1, 2, 3]
-    table.rewrite(table.files_where(lambda rows: rows.where("id = 0")), spark.range(8, 10), apart=F.col("id") == 9)
-    warehouse.table(NUMBERS.widened(note=TEXT)).append(spark.range(1).withColumn("note", F.lit("new")))
+    table.rewrite([0], spark.range(8, 10))
+    warehouse.table(PAIRS.widened(note=TEXT)).append(spark.range(1).withColumn("note", F.lit("new")))
     assert rows_of(spark.table(f"{prefix}silver.numbers")) == [(0, "new"), (2, None), (3, None), (8, None), (9, None)]
-    assert list(warehouse.tables()) == [NUMBERS.widened(note=TEXT)]
+    assert list(warehouse.tables()) == [PAIRS.widened(note=TEXT)]
 
 
 def test_the_audit_remembers_the_last_batch(spark, warehouse):
@@ -116,6 +129,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_frees_only_its_own_intermediate_results(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner = concurrently(spark, [lambda: materialize(outer).inputFiles()[0]] * 2)
+    assert ids(outer) == [0, 1, 2] and not any(filesystem.exists(spark, file) for file in inner)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -10,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 from starmill import crosscheck
 from starmill.jobs import JOBS
 from starmill.loads.gold import build_gold
-from starmill.schemas import BRONZE, CUSTOMERS, FEEDS, FILE_AUDIT, FILE_LINES, QUARANTINE, SALES
+from starmill.schemas import BRONZE, CUSTOMERS, FACT_SALES, FEEDS, FILE_AUDIT, FILE_LINES, QUARANTINE, SALES, SILVER
 from starmill.streaming.customers import LATEST_CUSTOMERS
-from starmill.streaming.files import INGESTED_SALES, ingest_sales_files
-from starmill.streaming.sales import DISTINCT_LINES, STREAMED_FACT, append_to_fact
+from starmill.streaming.files import ingest_sales_files
+from starmill.streaming.sales import DISTINCT_LINES, append_to_fact
 from starmill.streaming.summaries import EXTRACT_QUALITY, ORDER_DAYS
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -23,6 +23,7 @@ from tests.support import (
     connect,
     expected,
     failing_publish,
+    rows_of,
     stand_in,
     write_files,
     write_source,
@@ -30,7 +31,7 @@ from tests.support import (
 
 # Each stream's feed, and the table that it changes last in a micro-batch.
 STREAMS = {
-    "stream_fact_sales": (FEEDS[SALES], STREAMED_FACT),
+    "stream_fact_sales": (FEEDS[SALES], FACT_SALES),
     "stream_sales_dedupe": (FEEDS[SALES], DISTINCT_LINES),
     "stream_daily_revenue": (FEEDS[SALES], ORDER_DAYS),
     "stream_quality_monitor": (FEEDS[SALES], EXTRACT_QUALITY),
@@ -68,6 +69,8 @@ def test_shuffled_arrival_with_stops(spark, tmp_path, warehouse, name):
     forget_last_commit(tmp_path / "warehouse")
     add_file(folder, feed, rows[half:])
     assert_as_stated(JOBS[name](spark, folder, warehouse), folder, name)
+    events = warehouse.audit.read().where(f"table_name = '{last_table.name}'")
+    assert rows_of(events.groupBy("status").count()) == [("failed", 1), ("loaded", 4)]
 
 
 def test_streamed_lines_join_the_published_fact(spark, awkward, warehouse):
@@ -82,7 +85,7 @@ def test_stored_lines_are_ingested(spark, source):
 def test_text_files_are_ingested_once_as_they_land(spark, tmp_path, awkward, warehouse):
     lines = [row for row in awkward_tables(seed=1)[FILE_LINES] if row[1] in (SALES, "notes")]
     delivery = write_files(tmp_path / "in", [row for row in lines if "good" in row[0]])
-    with failing_publish(INGESTED_SALES), pytest.raises(StreamingQueryException, match="stopped for the test"):
+    with failing_publish(SILVER[SALES]), pytest.raises(StreamingQueryException, match="stopped for the test"):
         ingest_sales_files(spark, delivery, warehouse)
     write_files(delivery, [row for row in lines if "good" not in row[0]])
     ingest_sales_files(spark, delivery, warehouse, files_per_batch=2)
