@@ -67,7 +67,7 @@ def group_near_duplicates(
     distinct, count = materialize_counted(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     linked = link_fingerprints(distinct, max_distance, choose_code(max_distance, count), lot_size)
     smallest = linked.join(distinct, "fingerprint").groupBy("component").agg(F.min("first").alias("smallest"))
-    classes = distinct.join(lookup(linked, {"component": smallest}), "fingerprint", "left")
+    classes = distinct.join(lookup(linked, {"component": materialize(smallest)}), "fingerprint", "left")
     names = classes.select("fingerprint", F.coalesce("smallest", "first").alias("component_id"))
     return lookup(prints, {"fingerprint": names}).select("doc_id", "fingerprint", "component_id")
 
