@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -32,7 +32,6 @@ from starmill.schemas import (
     SOURCE_TABLES,
     TRACED_FACT,
     TRACED_SALES,
-    TableSpec,
 )
 from starmill.session import concurrently
 from starmill.sources.tables import read_feed
@@ -65,13 +64,13 @@ def upsert_products(
 
 
 def _publish_missing_gold(warehouse: Warehouse, batch: Batch) -> None:
-    def publish(spec: TableSpec, job: Callable[..., DataFrame]) -> None:
-        if not warehouse.table(spec).exists():
-            job(warehouse.spark, warehouse, warehouse, batch)
-
-    dimensions = [(DIM_CUSTOMERS, publish_dim_customers), (DIM_PRODUCTS, publish_dim_products)]
-    concurrently(warehouse.spark, (partial(publish, *dimension) for dimension in dimensions))
-    publish(FACT_SALES, publish_fact_sales)
+    dimensions = ((DIM_CUSTOMERS, publish_dim_customers), (DIM_PRODUCTS, publish_dim_products))
+    due = [publish for spec, publish in dimensions if not warehouse.table(spec).exists()]
+    if due:
+        warehouse.audit.begin(batch)
+        concurrently(warehouse.spark, (partial(job, warehouse.spark, warehouse, warehouse, batch) for job in due))
+    if not warehouse.table(FACT_SALES).exists():
+        publish_fact_sales(warehouse.spark, warehouse, warehouse, batch)
 
 
 def upsert_fact(

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.frames import Layer, labelled, union_all
-from starmill.functions.numbers import total
+from starmill.frames import Layer, from_rows
 from starmill.functions.text import UNKNOWN
 from starmill.loads.batch import BatchLoad
 from starmill.plans.layers import Source, open_layers
@@ -19,11 +18,13 @@ from starmill.schemas import (
     CUSTOMERS,
     DEMOGRAPHICS,
     LOCATIONS,
+    LONG,
     PRODUCTS,
     SALES,
     SILVER,
     SOURCE_TABLES,
     TEXT,
+    columns,
 )
 from starmill.session import concurrently
 from starmill.storage.audit import Batch
@@ -31,44 +32,61 @@ from starmill.storage.marks import WITHDRAWN_EXTRACTS
 from starmill.storage.warehouse import Target, open_warehouse
 
 
-def write_silver(load: BatchLoad, bronze: Layer, tables: Sequence[str] = SOURCE_TABLES) -> None:
+def _cell_counts(rows: DataFrame) -> list[Column]:
+    texts = [field.name for field in rows.schema if field.dataType == TEXT]
+    nulls = " + ".join(f"int({name} IS NULL)" for name in rows.columns)
+    unknowns = " + ".join(f"int({name} <=> '{UNKNOWN}')" for name in texts)
+    sums = {"rows_out": "1", "null_cells": nulls, "na_cells": unknowns}
+    return [F.expr(f"coalesce(sum({cells}), 0) AS {name}") for name, cells in sums.items()]
+
+
+def write_silver(
+    load: BatchLoad,
+    bronze: Layer,
+    tables: Sequence[str] = SOURCE_TABLES,
+    counters: Mapping[str, Observation] | None = None,
+) -> None:
     """Replace silver ``tables`` with the cleaned rows of ``bronze``, stamped with the batch's time.
 
     Cleaning drops only customer records, so any other table is refused unless it has all its bronze rows.
     The tables are loaded side by side, and one that fails does not stop the others. A reloaded table forgets its
-    merges, but not which extracts were withdrawn from it.
+    merges, but not which extracts were withdrawn from it. ``counters`` get the cell counts of their tables.
     """
     cleaned = clean_layer(bronze, load.batch.as_of)
 
+    def plan(table: str) -> DataFrame:
+        rows = stamped(cleaned[table], load.batch.time)
+        return rows.observe(counters[table], *_cell_counts(rows)) if counters else rows
+
     def replace(table: str) -> None:
         raw = None if table == CUSTOMERS else lambda: bronze[table]
         withdrawn = load.warehouse.table(SILVER[table]).current().marks.get(WITHDRAWN_EXTRACTS, [])
         marks = {WITHDRAWN_EXTRACTS: withdrawn}
-        load.replace(SILVER[table], lambda: stamped(cleaned[table], load.batch.time), raw, marks)
+        load.replace(SILVER[table], partial(plan, table), raw, marks)
 
     with load.layer("silver"):
         concurrently(load.warehouse.spark, (partial(replace, table) for table in tables))
 
 
-def _row_figures(table: str, raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """What each raw and each stored row adds to the table's summary, and a blank row so that empty tables appear."""
-    texts = [field.name for field in stored.schema if field.dataType == TEXT]
-    cells = stored.selectExpr(
-        "1 AS rows_out",
-        " + ".join(f"int({name} IS NULL)" for name in stored.columns) + " AS null_cells",
-        " + ".join(f"int({name} <=> '{UNKNOWN}')" for name in texts) + " AS na_cells",
-    )
-    parts = [raw.selectExpr("1 AS rows_in"), cells, raw.sparkSession.sql("SELECT 0 AS rows_in")]
-    return labelled(union_all(parts, allow_missing_columns=True), table_name=table)
-
-
 def load_silver(spark: SparkSession, source: Source, warehouse: Target = None, batch: Batch | None = None) -> DataFrame:
     """Load all six silver tables and return, for each, its row counts and its null and unknown cells."""
     load = BatchLoad(open_warehouse(spark, warehouse), batch)
     bronze = open_layers(spark, source).bronze
-    write_silver(load, bronze)
-    rows = union_all(_row_figures(name, bronze[name], load.warehouse.read(spec)) for name, spec in SILVER.items())
-    tables = rows.groupBy("table_name").agg(*(total(figure).alias(figure) for figure in rows.columns[1:]))
+    counters = {name: Observation() for name, spec in SILVER.items() if not load.is_done(spec)}
+    write = partial(write_silver, load, bronze, counters=counters)
+    _, customer_records = concurrently(spark, [write, lambda: bronze[CUSTOMERS].count()])
+
+    def summary(name: str) -> tuple:
+        if name in counters:
+            counts = counters[name].get
+        else:
+            stored = load.warehouse.read(SILVER[name])
+            counts = stored.agg(*_cell_counts(stored)).first()
+        rows_in = customer_records if name == CUSTOMERS else counts["rows_out"]
+        return name, rows_in, counts["rows_out"], counts["null_cells"], counts["na_cells"]
+
+    figures = columns(table_name=TEXT, rows_in=LONG, rows_out=LONG, null_cells=LONG, na_cells=LONG)
+    tables = from_rows(spark, [summary(name) for name in SILVER], figures).coalesce(1)
     return stamped(tables.withColumn("status", F.lit("loaded")), load.batch.time)
 
 

@@ -7,13 +7,13 @@ parent. One aggregation counts both per check and key, and a rule per check turn
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.frames import union_all
 from starmill.functions.dates import is_bad_int_date
-from starmill.functions.numbers import total
 from starmill.functions.text import fold_key, has_prefix
 from starmill.plans.layers import Layers
 from starmill.plans.silver import ERP_PREFIX
@@ -36,77 +36,85 @@ CHECKS = {
     "check_orphan_locations": "int(parents = 0)",
     "check_unused_categories": "int(parents = 0)",
 }
-_EVIDENCE = "struct<check: int, origin: string, key: string, is_parent: boolean>"
 
 
-def _evidence(check: str, when: Column, key: Column | None = None, origin: str = "", is_parent: bool = False) -> Column:
-    """Evidence for ``check`` from the rows that meet a condition. Keys of different ``origin`` are counted apart."""
-    return F.when(when, F.struct(*map(F.lit, (list(CHECKS).index(check), origin, key, is_parent))).cast(_EVIDENCE))
+class Evidence(NamedTuple):
+    """The key that a row hands in to a check, null if it has none. Keys of different ``origin`` count apart."""
 
+    check: str
+    key: Column
+    origin: str = ""
+    is_parent: bool = False
 
-def _reference(check: str, key: Column, is_parent: bool = False) -> Column:
-    return _evidence(check, key.isNotNull(), key, is_parent=is_parent)
 
+def _offence(check: str, condition: Column) -> Evidence:
+    return Evidence(check, F.when(condition, ""))
 
-def _unique(name: str) -> Column:
-    return _evidence("check_duplicate_keys", F.lit(True), F.col(name), name)
 
+def _unique(name: str) -> list[Evidence]:
+    """A missing id is handed in twice, so that even a single one is a finding."""
+    keys = (f"coalesce(string({name}), '')", f"if({name} IS NULL, '', NULL)")
+    return [Evidence("check_duplicate_keys", F.expr(key), name) for key in keys]
 
-def _unprefixed(name: str) -> Column:
-    return _evidence("check_key_prefixes", has_prefix(fold_key(name), ERP_PREFIX), fold_key(name), name)
 
+def _unprefixed(name: str) -> Evidence:
+    key = fold_key(name)
+    return Evidence("check_key_prefixes", F.when(has_prefix(key, ERP_PREFIX), key), name)
 
-def _trimmed(table: str) -> list[Column]:
-    return [
-        _evidence("check_untrimmed_text", values.is_untrimmed(F.lit(name), F.col(name)), F.col(name), name)
-        for name in values.TRIMMED_COLUMNS.get(table, ())
-    ]
+
+def _trimmed(name: str) -> Evidence:
+    offends = values.is_untrimmed(F.lit(name), F.col(name))
+    return Evidence("check_untrimmed_text", F.when(offends, F.expr(f"coalesce({name}, '')")), name)
 
 
-def _silver_evidence(as_of: date) -> dict[str, list[Column]]:
+def _silver_evidence(as_of: date) -> dict[str, list[Evidence]]:
     return {
         CUSTOMERS: [
-            _unique("cst_id"),
+            *_unique("cst_id"),
             _unprefixed("cst_key"),
-            _reference("check_unknown_customers", F.col("cst_id"), is_parent=True),
-            _reference("check_orphan_locations", fold_key("cst_key"), is_parent=True),
+            Evidence("check_unknown_customers", F.expr("string(cst_id)"), is_parent=True),
+            Evidence("check_orphan_locations", fold_key("cst_key"), is_parent=True),
         ],
         PRODUCTS: [
-            _unique("prd_id"),
-            # A missing id is handed in twice, so that even a single one is a finding.
-            F.when(F.isnull("prd_id"), _unique("prd_id")),
-            _evidence("check_product_costs", values.has_bad_cost()),
-            _evidence("check_product_dates", values.ends_before_start()),
-            _reference("check_unknown_products", fold_key("prd_key"), is_parent=True),
-            _reference("check_unused_categories", fold_key("cat_id"), is_parent=True),
+            *_unique("prd_id"),
+            _offence("check_product_costs", values.has_bad_cost()),
+            _offence("check_product_dates", values.ends_before_start()),
+            Evidence("check_unknown_products", fold_key("prd_key"), is_parent=True),
+            Evidence("check_unused_categories", fold_key("cat_id"), is_parent=True),
         ],
         SALES: [],
         DEMOGRAPHICS: [
             _unprefixed("cid"),
-            _evidence("check_future_birth_dates", F.col("bdate") > F.lit(as_of), F.col("bdate")),
+            Evidence("check_future_birth_dates", F.when(F.col("bdate") > F.lit(as_of), F.expr("string(bdate)"))),
         ],
-        LOCATIONS: [_reference("check_orphan_locations", fold_key("cid"))],
-        CATEGORIES: [_reference("check_unused_categories", fold_key("id"))],
+        LOCATIONS: [Evidence("check_orphan_locations", fold_key("cid"))],
+        CATEGORIES: [Evidence("check_unused_categories", fold_key("id"))],
     }
 
 
-def _raw_sales_evidence() -> list[Column]:
+def _raw_sales_evidence() -> list[Evidence]:
     return [
-        *(_evidence("check_integer_dates", is_bad_int_date(F.col(name))) for name in SALES_DATES),
-        _evidence("check_date_order", rules.has_dates_out_of_order()),
-        _evidence("check_sales_equation", rules.has_bad_amounts()),
-        _reference("check_unknown_products", fold_key("sls_prd_key")),
-        _reference("check_unknown_customers", F.col("sls_cust_id")),
+        *(_offence("check_integer_dates", is_bad_int_date(F.col(name))) for name in SALES_DATES),
+        _offence("check_date_order", rules.has_dates_out_of_order()),
+        _offence("check_sales_equation", rules.has_bad_amounts()),
+        Evidence("check_unknown_products", fold_key("sls_prd_key")),
+        Evidence("check_unknown_customers", F.expr("string(sls_cust_id)")),
     ]
 
 
+def _handed_in(rows: DataFrame, given: list[Evidence]) -> DataFrame:
+    checks, keys, origins, parents = zip(*given, strict=True)
+    constants = {"check": map(list(CHECKS).index, checks), "origin": origins, "parents": map(int, parents)}
+    described = (f"array({', '.join(map(repr, each))})[pos] AS {name}" for name, each in constants.items())
+    return rows.select(F.posexplode(F.array(*keys))).where("col IS NOT NULL").selectExpr("col AS key", *described)
+
+
 def count_findings(layers: Layers, as_of: date) -> DataFrame:
     """The ``findings`` of each ``check_name``. Where a check looks at both layers, only silver counts."""
-    witnesses = [(layers.silver[table], given + _trimmed(table)) for table, given in _silver_evidence(as_of).items()]
-    witnesses.append((layers.bronze[SALES], _raw_sales_evidence()))
-    evidence = union_all(rows.select(F.inline(F.array(given))) for rows, given in witnesses).where("check IS NOT NULL")
-    keys = evidence.groupBy("check", "origin", "key").agg(
-        F.count_if(~F.col("is_parent")).alias("rows"), F.count_if("is_parent").alias("parents")
-    )
-    sums = (total(F.when(F.col("check") == n, F.expr(CHECKS[name]))).alias(name) for n, name in enumerate(CHECKS))
-    return keys.agg(*sums).unpivot([], list(CHECKS), "check_name", "findings")
+    tables = [_handed_in(layers.bronze[SALES], _raw_sales_evidence())]
+    for table, given in _silver_evidence(as_of).items():
+        tables.append(_handed_in(layers.silver[table], [*given, *map(_trimmed, values.TRIMMED_COLUMNS.get(table, ()))]))
+    counts = (F.expr("sum(1 - parents) AS rows"), F.expr("sum(parents) AS parents"))
+    keys = union_all(tables).groupBy("check", "origin", "key").agg(*counts)
+    sums = (f"coalesce(sum({CHECKS[name]}) FILTER (WHERE check = {n}), 0) AS {name}" for n, name in enumerate(CHECKS))
+    return keys.selectExpr(*sums).unpivot([], None, "check_name", "findings")

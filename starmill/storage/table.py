@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from starmill.operators.hot_keys import reads_little
 from starmill.schemas import TableSpec
 from starmill.storage import filesystem
 
@@ -110,6 +111,9 @@ class Table:
         parts = [PART] if base.partitioned_by else []
         if parts:
             rows = rows.withColumn(PART, F.expr(base.partitioned_by))
+            if reads_little(df):
+                # Otherwise one task would write all the parts, one after another.
+                rows = rows.repartition(self.spark.sparkContext.defaultParallelism, PART)
         path, written = f"{_DATA_FOLDER}{uuid4().hex}", Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         if parts or order:

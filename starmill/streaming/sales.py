@@ -20,7 +20,7 @@ from starmill.storage.marks import (
     dimension_loads,
     require_matching_fact,
 )
-from starmill.storage.scratch import materialize, materialize_counted
+from starmill.storage.scratch import materialize
 from starmill.storage.table import Marks, Table
 from starmill.storage.warehouse import Target, open_warehouse
 from starmill.streaming.runner import MicroBatch, catch_up, since_last_load
@@ -50,9 +50,8 @@ def append_to_fact(
 
     def apply(step: MicroBatch) -> None:
         def append(table: Table, marks: Marks) -> None:
-            cleaned = clean_sales(step.rows.where(~from_extracts(settled)), silver.get(PRICE_RULE, False))
-            lines, added = materialize_counted(cleaned)
-            net = table.current().marks.get(NET_LINES, 0) + added
+            lines = clean_sales(step.rows.where(~from_extracts(settled)), silver.get(PRICE_RULE, False))
+            net = table.current().marks.get(NET_LINES, 0) + lines.count()
             table.append(gold.traced_fact(lines, keys), {**marks, DIMENSION_LOADS: loads, NET_LINES: net})
 
         step.change(TRACED_FACT, append)

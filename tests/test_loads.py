@@ -15,7 +15,7 @@ from starmill.jobs import JOBS
 from starmill.loads.batch import LoadFailed
 from starmill.loads.gold import build_gold
 from starmill.loads.refresh import load_warehouse, refresh_warehouse
-from starmill.loads.silver import load_demographics, load_sales
+from starmill.loads.silver import load_demographics, load_sales, load_silver
 from starmill.loads.views import define_gold_views, reload_customers_under_views
 from starmill.plans import gold, silver
 from starmill.plans.layers import Layers
@@ -145,6 +145,12 @@ def test_a_restart_finishes_the_batch_without_redoing_tables(spark, awkward, war
     assert_as_stated(reopened.read(FACT_SALES), awkward, "fact_sales")
 
 
+def test_a_restarted_silver_load_also_reports_the_tables_that_it_skips(spark, awkward, warehouse):
+    with failing_publish(SILVER[SALES]), pytest.raises(LoadFailed):
+        load_silver(spark, awkward, warehouse)
+    assert_as_stated(load_silver(spark, awkward, warehouse, warehouse.audit.last_batch()), awkward, "silver_load")
+
+
 def test_a_stop_between_publishing_dimensions_and_fact_is_mended(spark, awkward, warehouse):
     with failing_publish(FACT_SALES), pytest.raises(LoadFailed, match="gold.fact_sales"):
         build_gold(spark, awkward, warehouse)
