@@ -22,6 +22,7 @@ from starmill.llm.tasks import (
     Batches,
     Columns,
     binary_array,
+    deal_evenly,
     flat_bytes,
     id_and_text,
     key_runs,
@@ -129,11 +130,9 @@ def pack_documents(
     texts = id_and_text(docs)
     groups = max(1, math.ceil(texts.count() / documents_per_group))
     pieces = map_batches(texts, partial(_cut_pieces, tokenizer=tokenizer, end_id=end_id, capacity=capacity), _PIECE)
-    ordered = (
-        pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(groups)))
-        .repartition("group")
-        .sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
-    )
+    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(groups)))
+    ties = ("doc_id", "start", "doc_tokens", "ids")
+    ordered = deal_evenly(grouped, "group").sortWithinPartitions("group", F.desc("length"), *ties)
     return map_batches(ordered, partial(_place_pieces, capacity=capacity), f"{_PIECE}, sequence_id long, offset long")
 
 

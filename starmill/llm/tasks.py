@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import starmill
+from starmill.session import shuffle_partitions
 from starmill.storage import filesystem
 from starmill.storage.scratch import scratch_path
 
@@ -120,6 +121,12 @@ def text_column(spark: SparkSession, function: Callable[[pa.Array], Columns], re
     return F.arrow_udf(run, struct)(F.coalesce("text", F.lit("")))
 
 
+def deal_evenly(df: DataFrame, group: str) -> DataFrame:
+    """Shuffle groups that are numbered from 0 to the tasks in turn. Hashing would give some tasks several."""
+    tasks = shuffle_partitions(df.sparkSession)
+    return df.repartitionById(tasks, (F.col(group) % tasks).cast("int"))
+
+
 def run_starts(keys: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal keys begins; ``keys`` is not empty."""
     return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
