@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.llm.kmeans_tree import KMeansTree
-from starmill.llm.tasks import Batches, Columns, key_runs, map_batches, run_starts
+from starmill.llm.tasks import Batches, Columns, deal_evenly, key_runs, map_batches, run_starts
+from starmill.session import shuffle_partitions
 from starmill.storage.scratch import materialize
 
 SAMPLE_SIZE = 32_768
@@ -177,6 +178,8 @@ class VectorIndex:
         """Each query's ``k`` nearest rows in its first ``visits`` leaves, or in more if those hold too few."""
         vector = self.rows.schema["embedding"].dataType.simpleString()
         asked = usable_vectors(queries).where(F.size("embedding") == self.dimensions)
+        # Queries are small but slow to route, so Spark must not merge them into few tasks.
+        asked = asked.repartition(shuffle_partitions(asked.sparkSession), "vec_id")
         asked = asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
         route_rows = partial(_route_rows, bounds=self.bounds, block_rows=block_rows)
         route_queries = partial(
@@ -188,7 +191,7 @@ class VectorIndex:
         )
         query_vector = asked.schema["embedding"].dataType.simpleString()
         visitors = map_batches(asked, route_queries, routed.format(query_vector, "visits array<int>"))
-        blocks = rows.unionByName(visitors, allowMissingColumns=True).repartition("block")
+        blocks = deal_evenly(rows.unionByName(visitors, allowMissingColumns=True), "block")
         ordered = blocks.sortWithinPartitions("block", F.col("visits").isNotNull())
         return _top(map_batches(ordered, partial(_search_blocks, k=k), _FOUND), k)
 
