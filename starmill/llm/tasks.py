@@ -28,6 +28,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # Text is worked on in slices of this size, so that temporary arrays stay small. A longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
+# In a script without spaces a word is a whole paragraph, and remembering those would fill the memory.
+LONGEST_REMEMBERED_WORD = 48
 
 _shipped: set[str] = set()
 _shipping = Lock()
@@ -142,19 +144,25 @@ def key_runs(batches: Batches, key: str) -> Iterator[tuple[int, pa.RecordBatch]]
 
 
 class Memo:
-    """A function of words that is called once per distinct word. It forgets all when ``capacity`` are known."""
+    """A function of words that remembers about ``capacity`` results.
 
-    def __init__(self, compute: Callable[[list], Iterable], returns: pa.DataType, capacity: int = 1_000_000):
+    When full it forgets the third that it met last, since common words tend to be met early.
+    """
+
+    def __init__(self, compute: Callable[[list], Iterable], returns: pa.DataType, capacity: int = 500_000):
         self._compute, self._returns, self._capacity = compute, returns, capacity
         self._known: dict = {}
 
     def __call__(self, words: pa.Array) -> pa.Array:
         if len(self._known) >= self._capacity:
-            self._known.clear()
+            for _ in range(len(self._known) - self._capacity * 2 // 3):
+                self._known.popitem()
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         values = list(map(self._known.get, distinct))
         new = [index for index, value in enumerate(values) if value is None]
         for index, value in zip(new, self._compute([distinct[index] for index in new]), strict=True):
-            values[index] = self._known[distinct[index]] = value
+            values[index] = value
+            if len(distinct[index]) <= LONGEST_REMEMBERED_WORD:
+                self._known[distinct[index]] = value
         return pa.array(values, self._returns).take(coded.indices)
