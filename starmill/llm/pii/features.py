@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import lru_cache
 
 from starmill.llm.pii.spans import KINDS, Span, digits_of, passes_luhn
 
@@ -46,6 +47,7 @@ def _distance_to(cues: tuple[str, ...], words: list[str]) -> int:
     return next((index for index, word in enumerate(words[:4]) if word in cues), 9)
 
 
+@lru_cache(maxsize=4096)
 def _format_features(kind: str, value: str) -> list[float]:
     digits, counts = digits_of(value), Counter(value)
     groups = _DIGIT_GROUP.findall(value) or [""]
@@ -73,6 +75,7 @@ def _format_features(kind: str, value: str) -> list[float]:
     ]
 
 
+@lru_cache(maxsize=4096)
 def _context_features(kind: str, before: str, after: str) -> list[float]:
     words = _LETTERS.findall(before.lower())[::-1]
     return [
