@@ -77,10 +77,10 @@ def load_silver(spark: SparkSession, source: Source, warehouse: Target = None, b
     _, customer_records = concurrently(spark, [write, lambda: bronze[CUSTOMERS].count()])
 
     def summary(name: str) -> tuple:
-        if name in counters:
-            counts = counters[name].get
-        else:
-            stored = load.warehouse.read(SILVER[name])
+        table, counts = load.warehouse.table(SILVER[name]), counters[name].get if name in counters else {}
+        # A restart skips finished tables, and a task that was run twice may have counted twice.
+        if counts.get("rows_out") != table.current().rows_written:
+            stored = table.read()
             counts = stored.agg(*_cell_counts(stored)).first()
         rows_in = customer_records if name == CUSTOMERS else counts["rows_out"]
         return name, rows_in, counts["rows_out"], counts["null_cells"], counts["na_cells"]
