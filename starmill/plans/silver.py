@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,10 +112,16 @@ def repaired_measures(price_from_repaired_amount: bool = False) -> dict[str, Col
     return {"sls_sales": new_amount, "sls_price": new_price}
 
 
+@cache
+def _sales_values(price_from_repaired_amount: bool) -> dict[str, Column]:
+    """Building these long expressions takes as long as cleaning a small micro-batch, so it is done once."""
+    dates = {name: decode_int_date(F.col(name)) for name in SALES_DATES}
+    return {**dates, **repaired_measures(price_from_repaired_amount)}
+
+
 def clean_sales(raw: DataFrame, price_from_repaired_amount: bool = False) -> DataFrame:
     """Decode the three yyyymmdd numbers and repair missing or non-positive amounts and prices."""
-    dates = {name: decode_int_date(F.col(name)) for name in SALES_DATES}
-    return raw.withColumns({**dates, **repaired_measures(price_from_repaired_amount)})
+    return raw.withColumns(_sales_values(price_from_repaired_amount))
 
 
 def demographics_values(as_of: date) -> dict[str, Column]:

@@ -7,6 +7,7 @@ parent. One aggregation counts both per check and key, and a rule per check turn
 from __future__ import annotations
 
 from datetime import date
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -62,11 +63,13 @@ def _unprefixed(name: str) -> Evidence:
     return Evidence("check_key_prefixes", F.when(has_prefix(key, ERP_PREFIX), key), name)
 
 
+@cache
 def _trimmed(name: str) -> Evidence:
     offends = values.is_untrimmed(F.lit(name), F.col(name))
     return Evidence("check_untrimmed_text", F.when(offends, F.expr(f"coalesce({name}, '')")), name)
 
 
+@cache
 def _silver_evidence(as_of: date) -> dict[str, list[Evidence]]:
     return {
         CUSTOMERS: [
@@ -92,6 +95,7 @@ def _silver_evidence(as_of: date) -> dict[str, list[Evidence]]:
     }
 
 
+@cache
 def _raw_sales_evidence() -> list[Evidence]:
     return [
         *(_offence("check_integer_dates", is_bad_int_date(F.col(name))) for name in SALES_DATES),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -20,6 +20,7 @@ def has_bad_order_number() -> Column:
     return number.isNull() | has_outer_space(number)
 
 
+@cache
 def has_bad_date() -> Column:
     """One of the three dates is a number that names no day."""
     return reduce(or_, (is_bad_int_date(F.col(name)) for name in SALES_DATES))
