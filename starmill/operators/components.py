@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
-from starmill.storage.scratch import materialize, materialize_counted
+from starmill.storage.scratch import materialize, materialize_counted, materialize_outcome
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -24,16 +24,9 @@ def _representatives(edges: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(step), "offer")).alias("parent"))
 
 
-def connected_components(
-    edges: DataFrame, few_edges: int = 0, label_few: Callable[[DataFrame], DataFrame] | None = None
+def _contract_and_label(
+    edges: DataFrame, few_edges: int, label_few: Callable[[DataFrame], DataFrame] | None
 ) -> DataFrame:
-    """For a two-column list of links between 64-bit ids, each linked ``node`` with its ``component``.
-
-    A component is named after one of its members, the same one on every run. Each step merges nodes
-    into a neighbour and shrinks the graph by a constant factor on average, so a chain of any length
-    takes a logarithmic number of steps and all steps together cost a small multiple of the first.
-    Once no more than ``few_edges`` links are left, ``label_few`` is asked for their components.
-    """
     edges, remaining = materialize_counted(_distinct_edges(edges))
     merges = []
     while remaining > few_edges:
@@ -41,15 +34,29 @@ def connected_components(
         ends = {end: merges[-1].toDF(end, f"{end}_parent") for end in ("a", "b")}
         edges, remaining = materialize_counted(_distinct_edges(lookup(edges, ends).select("a_parent", "b_parent")))
     if remaining:
-        merges.append(materialize(label_few(edges)))
+        merges.append(label_few(edges))
 
     labels = (merges.pop() if merges else edges).toDF("node", "component")
     for merge in reversed(merges):
-        traced = lookup(merge, {"parent": labels.toDF("parent", "component")})
-        labels = materialize(traced.select("node", F.coalesce("component", "parent").alias("component")))
+        traced = lookup(merge, {"parent": materialize(labels).toDF("parent", "component")})
+        labels = traced.select("node", F.coalesce("component", "parent").alias("component"))
     return labels
 
 
+def connected_components(
+    edges: DataFrame, few_edges: int = 0, label_few: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """For a two-column list of links between 64-bit ids, each linked ``node`` with its ``component``.
+
+    A component is named after one of its members, the same one on every run. Each step merges nodes
+    into a neighbour and shrinks the graph by a constant factor on average, so a chain of any length
+    takes a logarithmic number of steps and all steps together cost a small multiple of the first.
+    Once no more than ``few_edges`` links are left, ``label_few`` is asked for their components.
+    Only the result stays in the shared folder; the steps are freed.
+    """
+    return materialize_outcome(edges.sparkSession, lambda: _contract_and_label(edges, few_edges, label_few))
+
+
 def label_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``group_id``, the smallest node that a row's node can reach, and ``group_size``.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -54,16 +54,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
+def _stored_at(path: str, df: DataFrame) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return the stored result.
 
     This cuts the lineage and survives lost executors. Unlike an RDD checkpoint, Parquet lets later
     steps read single columns and tells Spark the true size when it chooses a join.
     """
-    spark = df.sparkSession
+    return _stored_at(scratch_path(df.sparkSession, "rows"), df)
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``steps`` returns, and free all that it has stored on the way."""
     path = scratch_path(spark, "rows")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    with scratch_scope(spark):
+        return _stored_at(path, steps())
 
 
 def materialize_all(spark: SparkSession, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

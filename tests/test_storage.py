@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from starmill.operators.components import connected_components
 from starmill.schemas import CATEGORIES, LONG, SILVER, TEXT, TableSpec, columns
 from starmill.session import concurrently
 from starmill.storage import filesystem
@@ -136,6 +137,14 @@ def test_a_scope_frees_only_its_own_intermediate_results(spark):
     assert ids(outer) == [0, 1, 2] and not any(filesystem.exists(spark, file) for file in inner)
 
 
+def test_a_contraction_leaves_nothing_but_its_result(spark):
+    with scratch_scope(spark):
+        labels = connected_components(spark.range(8).selectExpr("id", "id + 1"))
+        folder = scratch_path(spark, "rows").rpartition("/")[0]
+        assert len(filesystem.list_names(spark, f"{folder}/*")) == 1
+        assert [size for _, size in labels.groupBy("component").count().collect()] == [9]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
