@@ -31,16 +31,31 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
+class Draft:
+    """A new file in ``folder``, which stays hidden until it is complete and gets its name."""
+
+    def __init__(self, folder: str):
+        self._system, self._folder = _resolve(folder)
+        self._path = f"{self._folder}/.draft-{uuid4().hex}"
+
+    def open(self) -> pa.NativeFile:
+        """The stream to write to."""
+        self._system.create_dir(self._folder)
+        return self._system.open_output_stream(self._path, compression=None, buffer_size=1 << 20)
+
+    def publish(self, name: str) -> None:
+        """Show the file under ``name``, once its stream is closed."""
+        self._system.move(self._path, f"{self._folder}/{name}")
+
+
 @contextmanager
 def create(location: str) -> Iterator[pa.NativeFile]:
     """A stream to a file that appears under its name only when it is complete."""
-    system, path = _resolve(location)
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/.draft-{uuid4().hex}"
-    system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+    folder, _, name = location.rpartition("/")
+    draft = Draft(folder)
+    with draft.open() as stream:
         yield stream
-    system.move(draft, path)
+    draft.publish(name)
 
 
 def open_stream(location: str) -> pa.NativeFile:

@@ -20,6 +20,7 @@ from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from starmill.llm import files
 from starmill.llm.tasks import SLICE_BYTES, Batches, Columns, map_batches
@@ -78,15 +79,19 @@ def _transaction(page_id: int, url: str | None, payload: bytes, original: int, d
 
 
 def _write_files(batches: Batches, folder: str, date: str, file_bytes: int) -> Iterator[Columns]:
+    """Two attempts at a task may get its rows in different orders, so a file is named after the pages in it."""
     pages = (page for batch in batches for at in range(0, len(batch), 64) for page in batch[at : at + 64].to_pylist())
     transactions = (_transaction(**page, date=date) for page in pages)
     for number, first in enumerate(transactions):
-        name, size, count = files.task_file_name(number, ".warc.gz"), 0, 0
-        with files.create(f"{folder}/{name}") as stream:
+        draft, size, count, checksum = files.Draft(folder), 0, 0, 0
+        with draft.open() as stream:
             for transaction in chain([first], transactions):
                 size, count = size + stream.write(transaction), count + 1
+                checksum += xxh64_intdigest(transaction)
                 if size >= file_bytes:
                     break
+        name = files.task_file_name(number, f"-{checksum % 2**64:016x}.warc.gz")
+        draft.publish(name)
         yield {"file": [f"{folder}/{name}"], "pages": [count], "bytes": [size]}
 
 

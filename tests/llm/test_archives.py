@@ -6,11 +6,14 @@ import gzip
 from base64 import b32encode
 from datetime import datetime
 from hashlib import sha1
+from unittest import mock
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
-from starmill.llm import queries
+from starmill.llm import queries, warc
 from starmill.llm.captures import assemble_captures, metadata_field
 from starmill.llm.warc import PAGE_ID_FIELD, list_archives, read_records, write_archives
 from tests.llm.corpus import ODD_TEXTS, by_id, stored, table
@@ -82,6 +85,19 @@ def test_links_are_followed_both_ways_and_across_files(spark, tmp_path):
     assert found["<c>"].original is found["<c>"].date is found["<lost>"].response is None
 
 
+def test_a_stray_attempt_with_another_row_order_overwrites_no_page(spark, tmp_path):
+    def attempt(page_ids):
+        rows = [{"page_id": page, "url": None, "payload": b"<p>", "original": page} for page in page_ids]
+        return warc._write_files([pa.RecordBatch.from_pylist(rows)], str(tmp_path), "2024-02-29T12:00:00Z", 2000)
+
+    with mock.patch.object(TaskContext, "get", return_value=mock.Mock(partitionId=lambda: 0)):
+        listed = [written["file"] for written in attempt(range(12))]
+        assert [written["file"] for written in attempt(range(12))] == listed
+        next(attempt(reversed(range(12))))
+    responses = read_records(spark.createDataFrame(listed, "file string")).where("record_type = 'response'")
+    assert sorted(row.url for row in responses.collect()) == sorted(f"urn:page:{page}" for page in range(12))
+
+
 def test_a_cut_off_archive_is_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record("response", "a", block="0123456789")[:-9])
     with pytest.raises(PythonException, match="cut.warc: a WARC record is cut off"):
