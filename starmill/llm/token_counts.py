@@ -3,17 +3,19 @@
 An Aho-Corasick automaton lists every vocabulary piece in a word. The Viterbi recurrence then carries just two
 numbers per position: the best score of a segmentation up to there, and how many tokens it has.
 
-The counts are those of a ``tokenizers`` Unigram model behind a Metaspace pre-tokenizer. Every space starts a word.
-Scores are added from left to right in double precision, and among equal scores the longest last piece wins. A
-character that is no piece scores 10 less than the worst piece. It counts as its UTF-8 bytes if the vocabulary has
-byte pieces; otherwise a run of such characters is one unknown token. Texts are not normalized.
+The counts are those of a ``tokenizers`` Unigram model. Scores are added from left to right in double precision, and
+among equal scores the longest last piece wins. A character that is no piece scores 10 less than the worst piece. It
+counts as its UTF-8 bytes if the vocabulary has byte pieces; otherwise a run of such characters is one unknown token.
+
+A ``tokenizers`` file makes the words by its own normalizer and pre-tokenizer; its added tokens are not looked for.
+Of a SentencePiece model only the vocabulary is used: texts are not normalized, and every space starts a word.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import lru_cache
 from pathlib import Path
 
@@ -24,25 +26,29 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starmill.llm.tasks import Columns, Memo, id_and_text, text_column
 
+Splitter = Callable[[str], list[str]]
+
 WORD_MARK = "\u2581"
 UNKNOWN_PENALTY = 10.0
 
 
 class UnigramCounter:
-    """Counts tokens for a vocabulary of pieces and their scores."""
+    """Counts tokens for a vocabulary of pieces and their scores. ``split`` makes the words, if spaces do not."""
 
-    def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
-        self._byte_fallback = byte_fallback
+    def __init__(self, scores: Mapping[str, float], byte_fallback: bool, split: Splitter | None = None):
+        self._byte_fallback, self._split = byte_fallback, split
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._alphabet = frozenset(piece for piece in scores if len(piece) == 1)
         self._pieces = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._pieces.add_word(piece, (len(piece), score, True))
         self._pieces.make_automaton()
-        self._word_counts = Memo(lambda words: [self.count_word(WORD_MARK + word) for word in words], pa.int64())
+        mark = "" if split else WORD_MARK
+        self._word_counts = Memo(lambda words: [self.count_word(mark + word) for word in words], pa.int64())
 
     def _with_unknowns(self, word: str):
         """The matches of a word, and after those that end at a character outside the alphabet, that character."""
@@ -74,14 +80,18 @@ class UnigramCounter:
                     tokens[end], unknown_end = tokens[last] + (unknown_end != last), end
         return tokens[-1]
 
+    def _count_lists(self, words: pa.ListArray) -> np.ndarray:
+        before = np.concatenate([[0], self._word_counts(words.flatten()).to_numpy().cumsum()])
+        return np.diff(before[words.offsets.to_numpy()])
+
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        spaced = pc.replace_substring(texts, WORD_MARK, " ")
-        words = pc.split_pattern(spaced, " ")
-        before = np.concatenate([[0], self._word_counts(words.flatten()).to_numpy().cumsum()])
+        if self._split:
+            return self._count_lists(pa.array(list(map(self._split, texts.to_pylist())), pa.list_(pa.string())))
+        words = pc.split_pattern(pc.replace_substring(texts, WORD_MARK, " "), " ")
         # A text that is empty or begins with a space has no word before that space.
         no_first_word = pc.equal(pc.list_element(words, 0), "").to_numpy(zero_copy_only=False)
-        return np.diff(before[words.offsets.to_numpy()]) - no_first_word * self.count_word(WORD_MARK)
+        return self._count_lists(words) - no_first_word * self.count_word(WORD_MARK)
 
 
 def read_vocabulary(path: str) -> tuple[dict[str, float], bool]:
@@ -102,9 +112,20 @@ def read_vocabulary(path: str) -> tuple[dict[str, float], bool]:
     return {model.id_to_piece(index): model.get_score(index) for index in ordinary}, any(map(model.is_byte, ids))
 
 
+def _read_splitter(path: str) -> Splitter:
+    tokenizer = Tokenizer.from_file(path)
+    normalizer, pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def split(text: str) -> list[str]:
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if pre_tokenizer is None else [word for word, _ in pre_tokenizer.pre_tokenize_str(text)]
+
+    return split
+
+
 @lru_cache(maxsize=1)
 def _load_counter(path: str) -> UnigramCounter:
-    return UnigramCounter(*read_vocabulary(path))
+    return UnigramCounter(*read_vocabulary(path), _read_splitter(path) if path.endswith(".json") else None)
 
 
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:

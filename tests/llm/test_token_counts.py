@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from starmill.llm import queries
 from starmill.llm.token_counts import UnigramCounter, count_tokens, read_vocabulary
@@ -56,6 +56,20 @@ def test_odd_rows_are_counted_by_either_kind_of_file(spark, tmp_path):
     assert count_tokens(documents(spark, []), PIECES).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "splitter",
+    [None, pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Metaspace()])],
+    ids=["whole texts", "words"],
+)
+def test_a_file_is_counted_with_its_own_normalizer_and_splitter(spark, tmp_path, splitter):
+    tokenizer, path = unigram_tokenizer(*read_vocabulary(PIECES)), str(tmp_path / "unigram.json")
+    tokenizer.normalizer = normalizers.Sequence([normalizers.NFKC(), normalizers.Lowercase()])
+    tokenizer.pre_tokenizer = splitter
+    tokenizer.save(path)
+    rows = list(enumerate([*ODD_TEXTS, "ＦＵＬＬ width ﬁgures ½"]))
+    assert rows_of(count_tokens(documents(spark, rows), path)) == true_counts(tokenizer, rows)
+
+
 def test_a_model_without_scores_is_refused():
     with pytest.raises(ValueError, match="BPE"):
         read_vocabulary(tokenizer_file(queries.TOKENIZER))
