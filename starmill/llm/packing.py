@@ -15,7 +15,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.tasks import (
@@ -30,6 +30,8 @@ from starmill.llm.tasks import (
     sliced_documents,
 )
 from starmill.llm.tokens import ID_TYPE, load_encoder
+from starmill.operators.hot_keys import PARTITION_SHARE
+from starmill.session import shuffle_partitions
 
 SEQUENCE_LENGTH = 4096
 DOCUMENTS_PER_GROUP = 4096
@@ -113,6 +115,16 @@ def _place_pieces(batches: Batches, capacity: int) -> Iterator[Columns]:
             }
 
 
+def _piece_group(texts: DataFrame, documents_per_group: int) -> Column:
+    """The group of a piece. The rows of a crowded id are parted by their task; under four ids per task are crowded."""
+    total = texts.count()
+    limit = max(documents_per_group, PARTITION_SHARE * total / shuffle_partitions(texts.sparkSession))
+    crowded = [row.doc_id for row in texts.groupBy("doc_id").count().where(F.col("count") > limit).collect()]
+    salt = [F.when(F.col("doc_id").isin(crowded), F.spark_partition_id())] if crowded else []
+    groups = max(1, math.ceil(total / documents_per_group))
+    return F.pmod(F.xxhash64("doc_id", "start", "doc_tokens", *salt), F.lit(groups))
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer: str,
@@ -123,14 +135,14 @@ def pack_documents(
     """One row per piece of a document, placed in a sequence of at most ``capacity`` tokens.
 
     A piece has ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``, its ``ids``, and its
-    ``sequence_id`` and ``offset``. Sequence ids are unique but not consecutive, and do not depend on partitioning.
+    ``sequence_id`` and ``offset``. Sequence ids are unique but not consecutive. They do not depend on partitioning,
+    unless one id has more rows than a group.
     A null or empty text is just ``end_id``. Repeated rows are each packed; rows without an id are left out.
     Pieces of equal length are placed in order of ``doc_id``.
     """
     texts = id_and_text(docs)
-    groups = max(1, math.ceil(texts.count() / documents_per_group))
     pieces = map_batches(texts, partial(_cut_pieces, tokenizer=tokenizer, end_id=end_id, capacity=capacity), _PIECE)
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(groups)))
+    grouped = pieces.withColumn("group", _piece_group(texts, documents_per_group))
     ties = ("doc_id", "start", "doc_tokens", "ids")
     ordered = deal_evenly(grouped, "group").sortWithinPartitions("group", F.desc("length"), *ties)
     return map_batches(ordered, partial(_place_pieces, capacity=capacity), f"{_PIECE}, sequence_id long, offset long")

@@ -99,13 +99,21 @@ def _fill_shards(batches: Batches, tokenizer: str, end_id: int, shard_tokens: in
         yield finished()
 
 
+def _in_id_order(docs: DataFrame) -> DataFrame:
+    """Ids and texts in ranges. The task's id parts identical rows, so that even many of them fill many ranges."""
+    keyed = id_and_text(docs).withColumns({"hash": F.xxhash64("text"), "task": F.spark_partition_id()})
+    ranged = keyed.repartitionByRange("doc_id", "hash", "task")
+    return ranged.sortWithinPartitions("doc_id", "hash").select("doc_id", "text")
+
+
 def write_token_shards(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int, shard_tokens: int = SHARD_TOKENS
 ) -> TokenShards:
     """Encode every document, append ``end_id``, and write the ids to a new ``folder`` in ascending ``doc_id`` order.
 
     A shard holds at most ``shard_tokens`` ids, or one longer document. A null or empty text is just the end id.
-    Rows that share an id are all written, ordered by text; rows without one are left out. No rows give no shards.
+    Rows that share an id are all written, ordered by the signed XXH64 hash of their texts; rows without one are left
+    out. No rows give no shards.
     """
     folder = files.new_folder(docs.sparkSession, folder)
 
@@ -119,9 +127,8 @@ def write_token_shards(
         total = sum(shard["n_tokens"] for shard in shards)
         yield {"task": [TaskContext.get().partitionId()], "total": [total], "shards": [shards]}
 
-    ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shard = "struct<file: string, start: long, n_tokens: long, n_docs: long>"
-    tasks = map_batches(ordered, write, f"task int, total long, shards array<{shard}>")
+    tasks = map_batches(_in_id_order(docs), write, f"task int, total long, shards array<{shard}>")
     # This window sees one row per writing task.
     before = F.sum("total").over(Window.orderBy("task")) - F.col("total")
     manifest = tasks.withColumn("before", before).select("before", F.inline("shards"))

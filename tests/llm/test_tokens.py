@@ -14,6 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from starmill.llm import queries
 from starmill.llm.packing import BestFit, assemble_sequences, pack_documents
@@ -21,7 +22,7 @@ from starmill.llm.token_shards import TokenShards, write_token_shards
 from starmill.llm.tokens import Encoder, tokenizer_file
 from starmill.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
-from tests.support import rows_of
+from tests.support import largest_task_share, rows_of
 
 WORD_BPE = tokenizer_file(queries.TOKENIZER)
 DELICATE = "aAJsStl09 \n\t.,'!)\"<|>é\u030c\u00a0Σ"
@@ -36,6 +37,15 @@ def as_bytes(ids):
     return np.array(ids, "<u4").tobytes()
 
 
+def place_in_shards(row):
+    return row[0], int.from_bytes(xxh64_digest((row[1] or "").encode(), 42), signed=True)
+
+
+def with_crowded_id(spark):
+    """9,000 rows in 40 partitions, every third of them the same."""
+    return spark.range(0, 9000, 1, 40).selectExpr("if(id % 3 = 0, 4500, id) AS doc_id", "'some words' AS text")
+
+
 def encoded(texts, path=WORD_BPE, end_id=2):
     ids, bounds = encoder(path).encode(pa.array([text or "" for text in texts]), end_id)
     return [part.tolist() for part in np.split(ids, bounds[1:-1])]
@@ -67,7 +77,7 @@ def test_a_wavelet_matrix_answers_like_the_plain_array(length, alphabet):
 def test_shards_give_back_and_search_all_ids(spark, tmp_path, as_if_large):
     random = Random(1)
     rows = [*enumerate(ODD_TEXTS + [prose(random, 40) for _ in range(60)], -5), (7, "again"), (7, "again")]
-    ordered = [(doc_id, true_ids(text)) for doc_id, text in sorted(rows, key=lambda row: (row[0], row[1] or ""))]
+    ordered = [(doc_id, true_ids(text)) for doc_id, text in sorted(rows, key=place_in_shards)]
     starts = accumulate((len(ids) for _, ids in ordered), initial=0)
     corpus = [(token, doc_id, offset) for doc_id, ids in ordered for offset, token in enumerate(ids)]
 
@@ -87,6 +97,13 @@ def test_shards_give_back_and_search_all_ids(spark, tmp_path, as_if_large):
         write_token_shards(documents(spark, rows), folder, WORD_BPE, 2)
 
 
+def test_an_id_with_a_third_of_the_rows_fills_several_shards(spark, tmp_path, as_if_large):
+    shards = write_token_shards(with_crowded_id(spark), str(tmp_path / "shards"), WORD_BPE, 2)
+    assert max(row.n_docs for row in shards.manifest().collect()) < 9000 / 5
+    written = shards.documents().orderBy("start").collect()
+    assert [row.doc_id for row in written] == sorted(doc_id if doc_id % 3 else 4500 for doc_id in range(9000))
+
+
 def test_no_documents_give_no_shards_and_no_pieces(spark, tmp_path):
     assert write_token_shards(documents(spark, []), str(tmp_path / "none"), WORD_BPE, 2).documents().isEmpty()
     assert pack_documents(documents(spark, []), WORD_BPE, 2).isEmpty()
@@ -138,6 +155,13 @@ def test_packing_cuts_only_long_documents_and_loses_no_id(spark):
         assert sequence.offsets == [offset for offset, _ in own]
 
 
+def test_an_id_with_a_third_of_the_rows_is_packed_by_many_tasks(spark, as_if_large):
+    packed = pack_documents(with_crowded_id(spark), WORD_BPE, 2, 64, documents_per_group=100)
+    assert largest_task_share(packed) < 0.25
+    pieces = packed.collect()
+    assert len(pieces) == 9000 and assert_gapless(pieces, 64) > 0.85
+
+
 def test_the_packing_job_pads_little(spark, sample):
     pieces = queries.packing_layout(spark, sample).collect()
     ids = {doc_id: true_ids(text) for doc_id, text in stored(sample, "documents", "doc_id", "text")}
