@@ -9,12 +9,12 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starmill.llm.anchors import LOT_SIZE, choose_code, link_fingerprints
-from starmill.llm.tasks import Columns, id_and_text, text_column
+from starmill.llm.tasks import Columns, id_and_text, identified, text_column
 from starmill.operators.joins import lookup
 from starmill.storage.scratch import materialize, materialize_counted
 
@@ -37,18 +37,30 @@ def simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes), bitorder="little"), "little", signed=True)
 
 
+def _fingerprint(docs: DataFrame, shingle_words: int) -> Column:
+    def fingerprints(texts: pa.Array) -> Columns:
+        return {"fingerprint": [simhash(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]}
+
+    return text_column(docs.sparkSession, fingerprints, "fingerprint long")["fingerprint"].alias("fingerprint")
+
+
 def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and ``fingerprint`` of every whole text.
 
     Words are parted by ASCII white space, with A-Z folded. A text with fewer words than a shingle is one shingle.
     One without words, or null, has the fingerprint 0. A tie in the vote leaves a bit unset.
     """
+    return id_and_text(docs).select("doc_id", _fingerprint(docs, shingle_words))
 
-    def fingerprints(texts: pa.Array) -> Columns:
-        return {"fingerprint": [simhash(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]}
 
-    fingerprint = text_column(docs.sparkSession, fingerprints, "fingerprint long")["fingerprint"]
-    return id_and_text(docs).select("doc_id", fingerprint.alias("fingerprint"))
+def _leaders(prints: DataFrame, max_distance: int, lot_size: int = LOT_SIZE) -> DataFrame:
+    """Each distinct ``fingerprint`` with the ``leader`` of its group: the smallest ``doc_id`` and its fingerprint."""
+    distinct, count = materialize_counted(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+    linked = link_fingerprints(distinct, max_distance, choose_code(max_distance, count), lot_size)
+    own = F.struct("doc_id", "fingerprint")
+    smallest = linked.join(distinct, "fingerprint").groupBy("component").agg(F.min(own).alias("smallest"))
+    classes = distinct.join(lookup(linked, {"component": materialize(smallest)}), "fingerprint", "left")
+    return classes.select("fingerprint", F.coalesce("smallest", own).alias("leader"))
 
 
 def group_near_duplicates(
@@ -64,21 +76,30 @@ def group_near_duplicates(
     rows without an id are left out.
     """
     prints = materialize(fingerprint_documents(docs, shingle_words))
-    distinct, count = materialize_counted(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    linked = link_fingerprints(distinct, max_distance, choose_code(max_distance, count), lot_size)
-    smallest = linked.join(distinct, "fingerprint").groupBy("component").agg(F.min("first").alias("smallest"))
-    classes = distinct.join(lookup(linked, {"component": materialize(smallest)}), "fingerprint", "left")
-    names = classes.select("fingerprint", F.coalesce("smallest", "first").alias("component_id"))
+    names = _leaders(prints, max_distance, lot_size).selectExpr("fingerprint", "leader.doc_id AS component_id")
     return lookup(prints, {"fingerprint": names}).select("doc_id", "fingerprint", "component_id")
 
 
+def _one_row_each(docs: DataFrame, leaders: DataFrame, shingle_words: int) -> DataFrame:
+    """For leaders whose id several rows have, one row with their fingerprint, chosen by a hash of all columns."""
+    rivals = docs.join(leaders, docs["doc_id"] == leaders["doc_id"], "left_semi")
+    printed = rivals.select("doc_id", _fingerprint(docs, shingle_words), F.struct("*").alias("row"))
+    first = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    return printed.join(leaders, leaders.columns, "left_semi").groupBy(leaders.columns).agg(first).select("row.*")
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DIFFERING_BITS
 ) -> DataFrame:
-    """Of each group of near duplicates, the row with the smallest ``doc_id``, with all its columns.
+    """Of each group of near duplicates, one row with the smallest ``doc_id``, with all its columns.
 
-    Of rows that share that id, any one stays.
+    Rows that share an id are each judged by their own text. Where they tie within a group, the same one stays on
+    every run. Rows without an id are left out. Texts are shuffled only if too many ids go for Spark to broadcast.
     """
-    groups = group_near_duplicates(docs, shingle_words, max_distance)
-    kept = materialize(groups.where("doc_id = component_id").select("doc_id"))
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    prints = materialize(fingerprint_documents(docs, shingle_words))
+    leaders = _leaders(prints, max_distance).where("fingerprint = leader.fingerprint").select("leader.*")
+    ids = prints.groupBy("doc_id").count().join(leaders, "doc_id", "left")
+    set_aside = materialize(ids.where("fingerprint IS NULL OR count > 1").drop("count"))
+    kept = identified(docs).join(set_aside, docs["doc_id"] == set_aside["doc_id"], "left_anti")
+    contested, count = materialize_counted(set_aside.dropna())
+    return kept.union(_one_row_each(docs, contested, shingle_words)) if count else kept

@@ -7,12 +7,13 @@ from random import Random
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starmill.llm import anchors, queries
 from starmill.llm.simhash import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, prose, stored
-from tests.support import largest_task_share, rows_of
+from tests.support import largest_task_share, plan_of, rows_of
 
 
 def true_fingerprint(text):
@@ -90,6 +91,23 @@ def test_odd_rows_are_grouped_like_any_other(spark, salted_joins):
     assert [row[0] for row in rows_of(kept)] == [0, *range(3, 11), 12]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    random = Random(5)
+    first, second, third = (prose(random, 200) for _ in range(3))
+    rows = [(1, first), (2, first), (2, second), (2, second.upper()), (2, third), (3, third)]
+    kept = [
+        rows_of(drop_near_duplicates(docs.withColumn("tags", F.create_map("doc_id", "text"))).select("doc_id", "text"))
+        for docs in (documents(spark, rows, 1), documents(spark, rows[::-1]))
+    ]
+    assert kept[0] == kept[1]
+    assert sorted((doc_id, text.lower()) for doc_id, text in kept[0]) == sorted([(1, first), (2, second), (2, third)])
+
+
+def test_no_text_is_shuffled_to_drop_a_few_copies(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, "a b"), (2, "A B"), (3, "c d")]))
+    assert [row[0] for row in rows_of(kept)] == [1, 3] and "hashpartitioning" not in plan_of(kept)
+
+
 def test_no_documents_give_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
