@@ -43,6 +43,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """A ``scratch_path`` that lasts until the application ends, even if it is made within a ``scratch_scope``."""
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate results of the enclosed steps when these end."""
