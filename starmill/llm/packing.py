@@ -116,7 +116,10 @@ def _place_pieces(batches: Batches, capacity: int) -> Iterator[Columns]:
 
 
 def _piece_group(texts: DataFrame, documents_per_group: int) -> Column:
-    """The group of a piece. The rows of a crowded id are parted by their task; under four ids per task are crowded."""
+    """The group of a piece. The rows of a crowded id are parted by the task that reads them.
+
+    Fewer than four ids per shuffle partition can be crowded, so their list is small.
+    """
     total = texts.count()
     limit = max(documents_per_group, PARTITION_SHARE * total / shuffle_partitions(texts.sparkSession))
     crowded = [row.doc_id for row in texts.groupBy("doc_id").count().where(F.col("count") > limit).collect()]

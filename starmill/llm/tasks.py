@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 import starmill
 from starmill.session import shuffle_partitions
 from starmill.storage import filesystem
-from starmill.storage.scratch import scratch_path
+from starmill.storage.scratch import lasting_path
 
 # Columns by name, each an Arrow array, a numpy array or a list.
 Columns = Mapping[str, Any]
@@ -45,7 +45,8 @@ def _ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        location = f"{scratch_path(spark, 'library')}.zip"
+        # An executor that replaces a lost one may fetch this at any time.
+        location = f"{lasting_path(spark, 'library')}.zip"
         filesystem.write_bytes(spark, location, content.getvalue())
         spark.sparkContext.addPyFile(filesystem.qualified(spark, location))
         _shipped.add(spark.sparkContext.applicationId)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 
-from starmill.llm.tasks import Memo, bounded_slices, deal_evenly
+from starmill.llm import tasks
+from starmill.llm.tasks import Memo, bounded_slices, deal_evenly, map_batches
+from starmill.storage import filesystem
+from starmill.storage.scratch import scratch_scope
 from tests.support import largest_task_share
 
 
@@ -30,3 +35,10 @@ def test_a_memo_keeps_no_long_word():
 
 def test_numbered_groups_fill_all_tasks_alike(spark):
     assert largest_task_share(deal_evenly(spark.range(1600).selectExpr("id % 16 AS group"), "group")) == 1 / 8
+
+
+def test_code_sent_within_a_scope_is_still_there_for_later_executors(spark):
+    with mock.patch.object(tasks, "_shipped", set()), mock.patch.object(spark.sparkContext, "addPyFile") as send:
+        with scratch_scope(spark):
+            map_batches(spark.range(1), iter, "id long")
+    assert filesystem.exists(spark, *send.call_args.args)
