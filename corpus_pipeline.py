@@ -17,7 +17,7 @@ from starmill.llm.pii.redaction import redact_personal_data
 from starmill.llm.queries import END_ID, TOKENIZER, corpus_table, is_held_out
 from starmill.llm.simhash import drop_near_duplicates
 from starmill.llm.tokens import tokenizer_file
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize_outcome
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +58,16 @@ STAGES = [
 ]
 
 
+def _after_stages(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
+    if not count:
+        return corpus_table(spark, sf_dir, "documents")
+    _, stage = STAGES[count - 1]
+    return materialize_outcome(spark, lambda: stage(spark, _after_stages(spark, sf_dir, count - 1), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet in the shared folder and read again."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``. Each result is stored as Parquet in the shared folder and read again.
+
+    A result is freed once the next one is complete, so the folder holds at most two copies of the corpus.
+    """
+    return _after_stages(spark, sf_dir, len(STAGES))
