@@ -7,7 +7,8 @@ from random import Random
 import pytest
 
 import corpus_pipeline
-from starmill.storage.scratch import materialize
+from starmill.storage import filesystem
+from starmill.storage.scratch import lasting_path, materialize
 from tests.llm.corpus import prose, table
 from tests.support import rows_of
 
@@ -48,3 +49,11 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, folder):
 def test_no_documents_give_no_pieces(spark, folder):
     table(spark, SCHEMA, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_only_the_last_result_stays_in_the_shared_folder(spark, folder):
+    table(spark, SCHEMA, [(0, "some plain words", "xx", "web", 16)]).write.parquet(f"{folder}/documents.parquet")
+    shared = lasting_path(spark, "any").rpartition("/")[0]
+    before = len(filesystem.list_names(spark, f"{shared}/{{rows,step}}-*"))
+    assert corpus_pipeline.run(spark, folder).count() == 1
+    assert len(filesystem.list_names(spark, f"{shared}/{{rows,step}}-*")) == before + 1
