@@ -3,6 +3,7 @@
 The tree is fitted on a bounded sample, and every vector is filed under a leaf. The leaves are laid end to end and
 cut into blocks of even size, so that a crowded leaf spans several. A query walks the tree best bin first and is sent
 once to each block that holds a leaf it visits. A task keeps one block in memory and streams the queries past it.
+Of many copies of one vector only the first few can be among the nearest, so the search passes over the others.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -30,6 +31,8 @@ SAMPLE_SIZE = 32_768
 BLOCK_ROWS = 4096
 CALIBRATION_QUERIES = 256
 TARGET_RECALL = 0.97
+# A leaf with more than this share of all rows is searched for copies. That changes the work, never the result.
+CROWDED_SHARE = 0.01
 _QUERIES_PER_STEP = 256
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -142,6 +145,21 @@ def _search_blocks(batches: Batches, k: int) -> Iterator[Columns]:
                 yield block.nearest(asked["vec_id"].to_numpy(), queries, rough, k)
 
 
+def _leaf_sizes(rows: DataFrame, leaves: int) -> np.ndarray:
+    sizes = np.zeros(leaves, np.int64)
+    for leaf, size in rows.groupBy("leaf").count().collect():
+        sizes[leaf] = size
+    return sizes
+
+
+def _first_copies(rows: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among a query's ``k`` nearest: ties go to smaller ids, of which one may be its own."""
+    counted = rows.groupBy(rows.columns).agg(F.least(F.count("*"), F.lit(k)).alias("repeats"))
+    place = F.row_number().over(Window.partitionBy("leaf", "embedding").orderBy("vec_id"))
+    first = counted.withColumn("place", place).where(F.col("place") <= k + 1)
+    return first.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(rows.columns)
+
+
 @dataclass
 class VectorIndex:
     """A tree, the stored ``rows`` with their ``leaf``, and the ``bounds`` of the leaves when laid end to end."""
@@ -174,6 +192,20 @@ class VectorIndex:
             np.add.at(found_at, turns[true_leaves[query_id]], 1)
         return int(np.argmax(found_at.cumsum() >= recall * found_at.sum())) + 1
 
+    def contenders(self, k: int, block_rows: int = BLOCK_ROWS) -> VectorIndex:
+        """An index that gives the same ``k`` nearest, without the surplus copies in crowded leaves.
+
+        Otherwise every query among a large group of copies would meet all of them.
+        """
+        sizes = np.diff(self.bounds)
+        crowded = sizes > max(block_rows, CROWDED_SHARE * sizes.sum())
+        if not crowded.any():
+            return self
+        in_crowd = F.col("leaf").isin(np.flatnonzero(crowded).tolist())
+        first = materialize(_first_copies(self.rows.where(in_crowd), k))
+        sizes = np.where(crowded, _leaf_sizes(first, self.tree.leaves), sizes)
+        return replace(self, rows=self.rows.where(~in_crowd).union(first), bounds=np.append(0, sizes.cumsum()))
+
     def search(self, queries: DataFrame, k: int, visits: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
         """Each query's ``k`` nearest rows in its first ``visits`` leaves, or in more if those hold too few."""
         vector = self.rows.schema["embedding"].dataType.simpleString()
@@ -181,13 +213,14 @@ class VectorIndex:
         # Queries are small but slow to route, so Spark must not merge them into few tasks.
         asked = asked.repartition(shuffle_partitions(asked.sparkSession), "vec_id")
         asked = asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-        route_rows = partial(_route_rows, bounds=self.bounds, block_rows=block_rows)
+        index = self.contenders(k, block_rows)
+        route_rows = partial(_route_rows, bounds=index.bounds, block_rows=block_rows)
         route_queries = partial(
-            _route_queries, tree=self.tree, bounds=self.bounds.tolist(), block_rows=block_rows, visits=visits, k=k
+            _route_queries, tree=self.tree, bounds=index.bounds.tolist(), block_rows=block_rows, visits=visits, k=k
         )
         routed = "block long, vec_id long, embedding {}, {}"
         rows = map_batches(
-            self.rows.withColumn("draw", F.xxhash64("vec_id")), route_rows, routed.format(vector, "leaf int")
+            index.rows.withColumn("draw", F.xxhash64("vec_id")), route_rows, routed.format(vector, "leaf int")
         )
         query_vector = asked.schema["embedding"].dataType.simpleString()
         visitors = map_batches(asked, route_queries, routed.format(query_vector, "visits array<int>"))
@@ -212,10 +245,7 @@ def build_index(
 
     vector = usable.schema["embedding"].dataType.simpleString()
     rows = materialize(map_batches(usable, file_rows, f"vec_id long, embedding {vector}, leaf int"))
-    sizes = np.zeros(tree.leaves + 1, np.int64)
-    for leaf, size in rows.groupBy("leaf").count().collect():
-        sizes[leaf + 1] = size
-    return VectorIndex(tree, rows, sizes.cumsum(), dimensions)
+    return VectorIndex(tree, rows, np.append(0, _leaf_sizes(rows, tree.leaves).cumsum()), dimensions)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = TARGET_RECALL) -> DataFrame:

@@ -45,6 +45,21 @@ def test_visiting_every_leaf_is_exact_even_where_a_leaf_spans_blocks(spark, clus
     assert_same_rows(found.collect(), list(brute_force(rows, 50, 10)))
 
 
+def test_a_large_group_of_copies_enters_the_search_as_its_first_few(spark, clustered):
+    rows, index = clustered
+    contenders = index.contenders(10, block_rows=128)
+    ids = sorted(row.vec_id for row in contenders.rows.collect())
+    assert ids == [name for name, _ in rows if name % 3 or name <= 30] and contenders.bounds[-1] == len(ids)
+    assert index.rows.count() == len(rows)
+
+
+def test_copies_and_repeated_rows_in_one_leaf_of_many_blocks_are_ranked_exactly(spark):
+    distinct = [(name, [1.0, name / 8]) for name in range(40, 100)]
+    rows = [*[(0, [1.0, 2.0])] * 20, *[(1, [1.0, 2.0])] * 2, *((name, [1.0, 2.0]) for name in range(2, 40)), *distinct]
+    found = build_index(vectors(spark, rows)).search(vectors(spark, rows), 4, visits=1, block_rows=8)
+    assert_same_rows(found.collect(), sorted(set(brute_force(rows, 1, 4))))
+
+
 def test_calibration_widens_the_search_just_as_far_as_the_recall_needs(spark, clustered):
     rows, index = clustered
     visits = index.calibrate(10, 0.97)
