@@ -2,9 +2,10 @@
 
 Of the k-grams in every window of words, the one with the smallest hash is kept as a fingerprint. Equal windows
 choose the same k-gram, so joining the fingerprints of documents and benchmark items misses no shared window. Each
-fingerprint carries its words and their neighbours, and the join extends a hit to both sides on those, which makes
-the result exact. Neither side is broadcast: only a bitmap of fixed size is, which keeps nearly all fingerprints of
-clean text out of the shuffle.
+fingerprint carries its words and their neighbours, so that a hit can be extended to the few windows around it, and
+these are compared word for word. Both steps look up distinct values, so a passage that many items share is matched
+once and not once per item. Neither side needs to be broadcast: only a bitmap of fixed size is, which keeps nearly all
+fingerprints of clean text out of the shuffle.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.llm.tasks import Batches, Columns, id_and_text, identified, map_batches, sliced_documents
 from starmill.llm.words import Words
-from starmill.operators.joins import balanced_join
+from starmill.operators.joins import balanced_join, lookup
 from starmill.storage.scratch import materialize
 
 WINDOW = 10
@@ -95,44 +96,53 @@ def _bitmap(prints: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _common_prefix(ours: str, theirs: str) -> Column:
-    same = F.zip_with(ours, theirs, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return F.array_position(F.array_append(same, False), False) - 1
-
-
-def _extended_hits(doc_prints: DataFrame, item_prints: DataFrame) -> DataFrame:
-    """Stretches of words, from ``start`` up to ``end``, that a document shares with an item and that fill a window."""
-    theirs = [F.col(name).alias(f"item_{name}") for name in ("window", "gram", "before", "after")]
-    pairs = balanced_join(doc_prints, item_prints.select("fingerprint", "item_id", *theirs).distinct(), "fingerprint")
-    start = F.col("position") - _common_prefix("before", "item_before")
-    end = F.expr("position + window - window div 3") + _common_prefix("after", "item_after")
-    hits = pairs.where("window = item_window AND gram = item_gram")
-    return hits.select("doc_id", "item_id", "window", start.alias("start"), end.alias("end")).where(
-        "end - start >= window"
+def _extend(prints: DataFrame, owner: str) -> DataFrame:
+    """Every window that holds a fingerprint's k-gram: its words as ``phrase``, from ``start`` up to ``end``."""
+    reach = "int(window div 3)"
+    fitting = f"filter(sequence(0, {reach}), lead -> lead <= size(before) AND {reach} - lead <= size(after))"
+    words = f"concat(reverse(slice(before, 1, lead)), array(gram), slice(after, 1, {reach} - lead))"
+    return prints.withColumn("lead", F.explode(F.expr(fitting))).selectExpr(
+        owner,
+        f"array_join(cast({words} AS array<string>), ' ') AS phrase",
+        "position - lead AS start",
+        "position - lead + window AS end",
     )
 
 
-def _per_document(hits: DataFrame) -> DataFrame:
-    """Overlapping hits merged into spans. A document has fewer spans than words, and no more items than exist."""
-    stretches = hits.groupBy("doc_id", "start", "end").agg(F.collect_set("item_id").alias("item_ids"))
+def _spans(hits: DataFrame) -> DataFrame:
+    """Each document's overlapping hits merged into ``spans``, of which it has fewer than words."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    all_items = F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")
     spans = (
-        stretches.withColumn("opens", F.col("start") > reached)
+        hits.select("doc_id", "start", "end")
+        .distinct()
+        .withColumn("opens", F.col("start") > reached)
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy("doc_id", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), all_items)
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
     return spans.groupBy("doc_id").agg(
         F.sum(F.col("end") - F.col("start")).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-        all_items,
     )
 
 
-def _match(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """Every document's ``n_words``, and the extended hits."""
+def _per_document(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """``n_hit``, ``spans`` and ``item_ids`` of the documents that share a window with an item.
+
+    A hit carries only a digest of the list of items that have its window. The list itself, which is no longer than
+    the benchmark, is fetched once per document.
+    """
+    listed = item_windows.groupBy("phrase").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    phrases = materialize(listed.withColumn("digest", F.unhex(F.sha2(F.to_json("item_ids"), 256))))
+    hits = materialize(balanced_join(doc_windows, phrases.select("phrase", "digest"), "phrase").drop("phrase"))
+    lists = lookup(hits.select("doc_id", "digest").distinct(), {"digest": phrases.drop("phrase").distinct()})
+    all_items = F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")
+    return _spans(hits).join(lists.groupBy("doc_id").agg(all_items), "doc_id")
+
+
+def _match(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every document's ``n_words``, its windows around a fingerprint of the benchmark, and the items' windows."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna()
     printed_items = map_batches(items, partial(_print_items, window=window), f"item_id string, {_PRINTS}")
     item_prints = materialize(printed_items.select("item_id", F.inline("prints")))
@@ -140,7 +150,9 @@ def _match(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFram
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(item_prints))
     print_documents = partial(_print_documents, windows=windows, bitmap=bitmap)
     printed = materialize(map_batches(id_and_text(docs), print_documents, f"doc_id long, {_PRINTS}"))
-    return printed.drop("prints"), _extended_hits(printed.select("doc_id", F.inline("prints")), item_prints)
+    known = item_prints.select("fingerprint").distinct()
+    shared = balanced_join(printed.select("doc_id", F.inline("prints")), known, "fingerprint", "left_semi")
+    return printed.drop("prints"), _extend(shared, "doc_id"), _extend(item_prints, "item_id")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -151,8 +163,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     words match nothing, and repeated items count once. Rows without ``doc_id`` are left out; rows that share one
     each report the hits of all of them.
     """
-    sizes, hits = _match(docs, benchmark, window)
-    return sizes.join(_per_document(hits), "doc_id", "left").select(
+    sizes, doc_windows, item_windows = _match(docs, benchmark, window)
+    return sizes.join(_per_document(doc_windows, item_windows), "doc_id", "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -162,6 +174,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_contamination`` hits no word."""
-    _, hits = _match(docs, benchmark, window)
+    _, doc_windows, item_windows = _match(docs, benchmark, window)
+    phrases = item_windows.select("phrase").distinct()
+    hits = balanced_join(doc_windows.select("doc_id", "phrase"), phrases, "phrase", "left_semi")
     contaminated = materialize(hits.select("doc_id").distinct())
     return identified(docs).join(contaminated, docs["doc_id"] == contaminated["doc_id"], "left_anti")

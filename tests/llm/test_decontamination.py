@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from random import Random
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pytest
 
-from starmill.llm import queries
+from starmill.llm import decontamination, queries
 from starmill.llm.decontamination import drop_contaminated, find_contamination, winnow
+from starmill.operators.joins import balanced_join
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -58,6 +60,23 @@ def test_ten_shared_words_drop_a_document_and_nine_do_not(spark):
     assert kept.columns == docs.columns and rows_of(kept) == rows_of(docs.where("doc_id % 100 = 9"))
 
 
+def test_a_preamble_that_all_items_share_is_matched_once_and_not_per_item(spark, salted_joins):
+    preamble = " ".join(f"p{number}" for number in range(30))
+    items = benchmark(spark, [(number, f"{preamble} q{number} a{number}") for number in range(200)])
+    docs = documents(spark, [*((number, f"d{number} {preamble} end") for number in range(50)), (50, "clean")])
+    joined = []
+
+    def counting_join(*arguments):
+        result = balanced_join(*arguments)
+        joined.append(result.count())
+        return result
+
+    with mock.patch.object(decontamination, "balanced_join", counting_join):
+        found, kept = by_id(find_contamination(docs, items)), by_id(drop_contaminated(docs, items))
+    assert {(row.n_hit, len(row.item_ids)) for row in found.values()} == {(30, 200), (0, 0)} and list(kept) == [50]
+    assert max(joined) < 50 * 30 * 2
+
+
 def test_empty_tables_have_no_hits(spark):
     assert rows_of(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))) == [(1, 2, 0, [], [])]
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).collect() == []
