@@ -24,9 +24,9 @@ class Tree:
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The value of each row's leaf. A row goes right where its feature exceeds the threshold."""
-        nodes, index = np.ones(len(rows), np.intp), np.arange(len(rows))
+        nodes, cells, row_starts = np.ones(len(rows), np.intp), rows.ravel(), np.arange(len(rows)) * rows.shape[1]
         for _ in range(len(self.values).bit_length() - 1):
-            nodes = 2 * nodes + (rows[index, self.features[nodes]] > self.thresholds[nodes])
+            nodes = 2 * nodes + (cells.take(row_starts + self.features.take(nodes)) > self.thresholds.take(nodes))
         return self.values[nodes - len(self.values)]
 
 

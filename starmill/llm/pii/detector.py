@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import accumulate, islice
@@ -32,21 +32,21 @@ def calibrate(scores: np.ndarray, labels: np.ndarray, recall_weight: float = REC
 def _labelled_candidates(examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features, the truth and the kind of every candidate in the examples."""
     found = [
-        (features(text, span), span in truth, span.kind)
+        ((text, span), span in truth, span.kind)
         for text, truth in examples
         for line in telltale_lines(text)
         for span in in_order(candidate_spans(text, *line))
     ]
     if not found:
         raise ValueError("too few examples hold a candidate")
-    rows, labels, kinds = zip(*found, strict=True)
-    return np.array(rows, float), np.array(labels), np.array(kinds)
+    candidates, labels, kinds = zip(*found, strict=True)
+    return features(candidates), np.array(labels), np.array(kinds)
 
 
-def _not_within(candidates: Iterable[Span], strict: Sequence[Span]) -> list[Span]:
+def _not_within(candidates: Iterable[Span], strict: Sequence[Span]) -> Iterator[Span]:
     """The candidates that no strict span contains; ``strict`` is ordered by start."""
     starts, reach = [span.start for span in strict], [0, *accumulate((span.end for span in strict), max)]
-    return [span for span in candidates if reach[bisect_left(starts, span.start + 1)] < span.end]
+    return (span for span in candidates if reach[bisect_left(starts, span.start + 1)] < span.end)
 
 
 @dataclass
@@ -81,7 +81,7 @@ class Detector:
 
         accepted, proposed = [], candidates()
         while some := list(islice(proposed, _CANDIDATES_PER_STEP)):
-            scores = self.trees.predict(np.array([features(texts[index], span) for index, span in some], float))
+            scores = self.trees.predict(features([(texts[index], span) for index, span in some]))
             for (index, span), score in zip(some, scores.tolist(), strict=True):
                 if score >= self.thresholds[span.kind]:
                     accepted.append((-score, span.start - span.end, span.start, span, index))

@@ -1,15 +1,20 @@
-"""What the trees see of a candidate: its format, and the characters and words around it."""
+"""What the trees see of a candidate: its format, and the characters and words around it.
+
+A table of numbers has more candidates than characters, so the features of many are computed at once.
+"""
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
-from functools import lru_cache
+import string
+from collections.abc import Callable, Sequence
+
+import numpy as np
 
-from starmill.llm.pii.spans import KINDS, Span, digits_of, passes_luhn
+from starmill.llm.pii.spans import KINDS, Span
 
 CONTEXT_CHARS = 40
+CONTEXT_WORDS = 4
 # Words that announce each kind of data, in English, German, French and Spanish.
 CUES = {
     "email": ("email", "mail", "contact", "write", "courriel", "correo"),
@@ -30,7 +35,9 @@ UNITS = ("usd", "eur", "dollars", "euros", "bytes", "km", "kg", "ms", "people",
 _MARKS = " -./:(+@[_"
 _DATE = re.compile(r"(?:19|20)\d\d([./-]?)[01]\d\1[0-3]\d|[0-3]?\d[./-][0-3]?\d[./-](?:19|20)\d\d")
 _LETTERS = re.compile(r"[^\W\d_]+")
-_DIGIT_GROUP = re.compile(r"[0-9]+")
+_NO_CUE = 9
+_CUES_BEFORE = [frozenset(cues) for cues in (*map(CUES.get, KINDS), HARMLESS_CUES)]
+_CUES_AFTER = [frozenset(UNITS)]
 
 
 def iban_remainder(number: str) -> int:
@@ -43,51 +50,114 @@ def _character_class(character: str) -> int:
     return classes.index(True) if any(classes) else -1
 
 
-def _distance_to(cues: tuple[str, ...], words: list[str]) -> int:
-    return next((index for index, word in enumerate(words[:4]) if word in cues), 9)
-
-
-@lru_cache(maxsize=4096)
-def _format_features(kind: str, value: str) -> list[float]:
-    digits, counts = digits_of(value), Counter(value)
-    groups = _DIGIT_GROUP.findall(value) or [""]
-    sizes = [len(group) for group in groups]
-    return [
-        *(kind == name for name in KINDS),
-        *(counts[mark] for mark in _MARKS),
-        len(value),
-        len(digits),
-        len(digits) / len(value),
-        sum(map(str.isupper, value)) / len(value),
-        sum(counts[symbol] for symbol in "0123456789abcdefABCDEF") / len(value),
-        -sum(count / len(value) * math.log2(count / len(value)) for count in counts.values()),
-        len(groups),
-        sizes[0],
-        sizes[-1],
-        min(sizes),
-        max(sizes),
-        int(digits[:1] or -1),
-        all(int(group[:4] or 0) <= 255 for group in groups),
-        kind == "card" and passes_luhn(digits),
-        kind == "iban" and iban_remainder(value.replace(" ", "")) == 1,
-        bool(_DATE.match(value)),
-        "::" in value,
-    ]
-
-
-@lru_cache(maxsize=4096)
-def _context_features(kind: str, before: str, after: str) -> list[float]:
-    words = _LETTERS.findall(before.lower())[::-1]
+def _distances(cue_sets: Sequence[frozenset[str]], words: list[str]) -> list[int]:
+    """For each set of cues, the place of the first of ``words`` that is in it."""
+    found = [_NO_CUE] * len(cue_sets)
+    for place, word in reversed(list(enumerate(words[:CONTEXT_WORDS]))):
+        found = [place if word in cues else later for cues, later in zip(cue_sets, found, strict=True)]
+    return found
+
+
+def _lead_features(before: str) -> list[int]:
+    assigns = before.rstrip(" \"'").endswith(("=", ":"))
+    cues = _distances(_CUES_BEFORE, _LETTERS.findall(before.lower())[::-1])
+    return [_character_class(before[-1:]), _character_class(before[-2:-1]), assigns, *cues]
+
+
+def _trail_features(after: str) -> list[int]:
+    units = _distances(_CUES_AFTER, _LETTERS.findall(after.lower()))
+    return [_character_class(after[:1]), _character_class(after[1:2]), *units]
+
+
+def _once_each(describe: Callable[[str], list[int]], contexts: list[str]) -> np.ndarray:
+    """``describe`` of every context. Overlapping candidates share theirs, and each is described once."""
+    rows = {context: row for row, context in enumerate(dict.fromkeys(contexts))}
+    return np.array(list(map(describe, rows)))[list(map(rows.get, contexts))]
+
+
+class _Characters:
+    """The code points of many non-empty values end to end, and the value that is the ``owner`` of each."""
+
+    def __init__(self, values: Sequence[str]):
+        self.codes = np.frombuffer("".join(values).encode("utf-32-le"), "<i4")
+        self.lengths = np.array(list(map(len, values)))
+        self.starts = self.lengths.cumsum() - self.lengths
+        self.owner = np.repeat(np.arange(len(values)), self.lengths)
+        self.is_digit = (self.codes >= ord("0")) & (self.codes <= ord("9"))
+
+    def total(self, per_character: np.ndarray) -> np.ndarray:
+        """The sum within each value."""
+        return np.add.reduceat(per_character, self.starts, dtype=np.int64)
+
+    def entropy(self) -> np.ndarray:
+        """The bits per character of each value, rounded so that the order of the sum does not show."""
+        symbols, counts = np.unique(self.owner << 32 | self.codes, return_counts=True)
+        shares = counts / self.lengths[symbols >> 32]
+        return np.bincount(symbols >> 32, -shares * np.log2(shares)).round(12)
+
+    def pass_luhn(self) -> np.ndarray:
+        """Whether the digits of each value end in the right check digit."""
+        later_digits = self.total(self.is_digit).cumsum()[self.owner] - self.is_digit.cumsum()
+        weighted = (self.codes - ord("0")) * self.is_digit * (1 + later_digits % 2)
+        return self.total(weighted - 9 * (weighted > 9)) % 10 == 0
+
+    def digit_groups(self) -> np.ndarray:
+        """Seven rows on the runs of digits in each value.
+
+        These are their number; the first, last, least and greatest size; the first digit, or -1; and whether no run
+        begins with four digits or fewer that exceed 255.
+        """
+        continues = np.append(False, self.is_digit[:-1]) & self.is_digit
+        continues[self.starts] = False
+        heads = np.flatnonzero(self.is_digit & ~continues)
+        sizes = np.flatnonzero(self.is_digit & ~np.append(continues[1:], False)) - heads + 1
+        digits, leading = self.codes - ord("0"), np.zeros(len(heads), int)
+        for place in range(4):
+            leading = np.where(place < sizes, 10 * leading + digits.take(heads + place, mode="clip"), leading)
+        owners, firsts, counts = np.unique(self.owner[heads], return_index=True, return_counts=True)
+        found = np.repeat([[0], [0], [0], [0], [0], [-1], [1]], len(self.lengths), axis=1)
+        found[:, owners] = [
+            counts,
+            sizes[firsts],
+            sizes[firsts + counts - 1],
+            np.minimum.reduceat(sizes, firsts),
+            np.maximum.reduceat(sizes, firsts),
+            digits[heads[firsts]],
+            np.maximum.reduceat(leading, firsts) <= 255,
+        ]
+        return found
+
+
+def _format_features(kinds: np.ndarray, values: Sequence[str]) -> list[np.ndarray]:
+    characters = _Characters(values)
+    codes, lengths, total = characters.codes, characters.lengths, characters.total
+    digits = total(characters.is_digit)
+    valid_iban = np.zeros(len(values), bool)
+    for row in np.flatnonzero(kinds == KINDS.index("iban")):
+        valid_iban[row] = iban_remainder(values[row].replace(" ", "")) == 1
     return [
-        *map(_character_class, (before[-1:], before[-2:-1], after[:1], after[1:2])),
-        before.rstrip(" \"'").endswith(("=", ":")),
-        _distance_to(CUES[kind], words),
-        _distance_to(HARMLESS_CUES, words),
-        _distance_to(UNITS, _LETTERS.findall(after.lower())),
+        *(kinds == kind for kind in range(len(KINDS))),
+        *(total(codes == ord(mark)) for mark in _MARKS),
+        lengths,
+        digits,
+        digits / lengths,
+        total(np.strings.isupper(codes.view("<U1"))) / lengths,
+        total(np.isin(codes, list(string.hexdigits.encode()))) / lengths,
+        characters.entropy(),
+        *characters.digit_groups(),
+        (kinds == KINDS.index("card")) & characters.pass_luhn(),
+        valid_iban,
+        np.array([bool(_DATE.match(value)) for value in values]),
+        np.array(["::" in value for value in values]),
     ]
 
 
-def features(text: str, span: Span) -> list[float]:
-    """The numbers that describe a candidate."""
-    before, after = text[max(0, span.start - CONTEXT_CHARS) : span.start], text[span.end : span.end + CONTEXT_CHARS]
-    return _format_features(span.kind, text[span.start : span.end]) + _context_features(span.kind, before, after)
+def features(candidates: Sequence[tuple[str, Span]]) -> np.ndarray:
+    """One row of numbers for each of one or more candidates, which are given with the text that they lie in."""
+    kinds = np.array([KINDS.index(span.kind) for _, span in candidates])
+    values = [text[start:end] for text, (_, start, end) in candidates]
+    leads = [text[max(0, start - CONTEXT_CHARS) : start] for text, (_, start, _) in candidates]
+    trails = [text[end : end + CONTEXT_CHARS] for text, (_, _, end) in candidates]
+    marks, cues, harmless_cue = np.hsplit(_once_each(_lead_features, leads), [-len(_CUES_BEFORE), -1])
+    context = [marks, cues[np.arange(len(kinds)), kinds], harmless_cue, _once_each(_trail_features, trails)]
+    return np.column_stack([*_format_features(kinds, values), *context])

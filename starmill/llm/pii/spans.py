@@ -40,6 +40,7 @@ _LOOSE = (
 _GENERATORS = [(kind, re.compile(pattern)) for kind, pattern in _LOOSE]
 _NUMBER = re.compile(r"[+(]?[0-9]++(?:\)?[./-]?\(?[0-9]++)*+\)?")
 _DIGITS_BY_KIND = {"card": range(13, 20), "phone": range(7, 16), "national_id": range(9, 10)}
+_KINDS_BY_DIGITS = {n: [kind for kind, allowed in _DIGITS_BY_KIND.items() if n in allowed] for n in range(20)}
 _MAX_GROUPS = 6
 _TELLTALE = re.compile(r"[0-9@:=\[(]")
 
@@ -105,10 +106,11 @@ def _number_runs(text: str, start: int, end: int) -> Iterator[Span]:
         for first, count in reversed(run):
             digits += count
             first += text[first] == "(" and ")" not in text[first:stop]
-            yield from (Span(kind, first, stop) for kind, allowed in _DIGITS_BY_KIND.items() if digits in allowed)
+            for kind in _KINDS_BY_DIGITS.get(digits, ()):
+                yield Span(kind, first, stop)
 
 
-def candidate_spans(text: str, start: int, end: int) -> set[Span]:
-    """All that the generators propose in a line. The spans may overlap, and most are harmless."""
-    matches = {Span(kind, *m.span(1)) for kind, pattern in _GENERATORS for m in pattern.finditer(text, start, end)}
-    return matches.union(_number_runs(text, start, end))
+def candidate_spans(text: str, start: int, end: int) -> Iterator[Span]:
+    """All that the generators propose in a line, each once. The spans may overlap, and most are harmless."""
+    yield from {Span(kind, *m.span(1)) for kind, pattern in _GENERATORS for m in pattern.finditer(text, start, end)}
+    yield from _number_runs(text, start, end)

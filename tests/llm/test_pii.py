@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import time
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
@@ -15,7 +16,9 @@ from starmill.llm import queries
 from starmill.llm.boosting import BoostedTrees
 from starmill.llm.pii.detector import calibrate, default_detector
 from starmill.llm.pii.examples import synthetic_examples
+from starmill.llm.pii.features import features
 from starmill.llm.pii.redaction import find_personal_data, redact, redact_personal_data
+from starmill.llm.pii.spans import Span, candidate_spans
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, stored
 from tests.support import rows_of
 
@@ -56,6 +59,30 @@ def test_strict_spans_are_the_leftmost_matches_that_pass(text):
     assert [span for span, score in found.items() if score is None] == plain_matches(text)
 
 
+def test_the_features_of_a_card_number_worked_by_hand():
+    (row,) = features([("order by visa: 4111 1111 1111 1111, 5 usd", Span("card", 15, 34))]).tolist()
+    entropy = -sum(count / 19 * np.log2(count / 19) for count in (1, 3, 15))
+    kind, marks = [0, 0, 1, 0, 0, 0, 0], [3, *[0] * 9]
+    shape, groups, checks = [19, 16, 16 / 19, 0, 16 / 19, entropy], [4, 4, 4, 4, 4, 4, 0], [1, 0, 0, 0]
+    before, after = [0, 2, 1, 0, 2], [2, 0, 0]
+    assert row == pytest.approx(kind + marks + shape + groups + checks + before + after)
+
+
+def test_a_candidate_has_the_same_features_alone_and_among_others():
+    texts = [text for text, _ in synthetic_examples(100, seed=4)] + ["é😀@b.org 1 22 333 4444 55555 0255"]
+    candidates = [(text, span) for text in texts for span in candidate_spans(text, 0, len(text))]
+    assert np.array_equal(features(candidates), np.vstack([features([each]) for each in candidates]))
+
+
+def test_the_candidates_of_a_long_row_of_numbers_are_not_held_at_once():
+    text = "123 " * 500_000
+    tracemalloc.start()
+    next(iter(candidate_spans(text, 0, len(text))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(text)
+
+
 def test_trees_learn_an_interaction():
     rows = np.random.default_rng(0).normal(size=(3000, 4))
     labels = (rows[:, 0] > 0.3) ^ (rows[:, 2] > -0.5)
