@@ -7,15 +7,15 @@ The counts are those of a ``tokenizers`` Unigram model. Scores are added from le
 among equal scores the longest last piece wins. A character that is no piece scores 10 less than the worst piece. It
 counts as its UTF-8 bytes if the vocabulary has byte pieces; otherwise a run of such characters is one unknown token.
 
-A ``tokenizers`` file makes the words by its own normalizer and pre-tokenizer; its added tokens are not looked for.
-Of a SentencePiece model only the vocabulary is used: texts are not normalized, and every space starts a word.
+A ``tokenizers`` file makes the words by its own normalizer and pre-tokenizer. A SentencePiece model normalizes by its
+own rules, and the text is then cut only where no token can span the cut. Added tokens are not looked for.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import lru_cache
 from pathlib import Path
 
@@ -30,25 +30,25 @@ from tokenizers import Tokenizer
 
 from starmill.llm.tasks import Columns, Memo, id_and_text, text_column
 
-Splitter = Callable[[str], list[str]]
+# Gives the words of each text.
+Splitter = Callable[[pa.Array], pa.ListArray]
 
 WORD_MARK = "\u2581"
 UNKNOWN_PENALTY = 10.0
 
 
 class UnigramCounter:
-    """Counts tokens for a vocabulary of pieces and their scores. ``split`` makes the words, if spaces do not."""
+    """Counts tokens for a vocabulary of pieces and their scores."""
 
-    def __init__(self, scores: Mapping[str, float], byte_fallback: bool, split: Splitter | None = None):
-        self._byte_fallback, self._split = byte_fallback, split
+    def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
+        self._byte_fallback = byte_fallback
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._alphabet = frozenset(piece for piece in scores if len(piece) == 1)
         self._pieces = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._pieces.add_word(piece, (len(piece), score, True))
         self._pieces.make_automaton()
-        mark = "" if split else WORD_MARK
-        self._word_counts = Memo(lambda words: [self.count_word(mark + word) for word in words], pa.int64())
+        self._word_counts = Memo(lambda words: map(self.count_word, words), pa.int64())
 
     def _with_unknowns(self, word: str):
         """The matches of a word, and after those that end at a character outside the alphabet, that character."""
@@ -80,19 +80,11 @@ class UnigramCounter:
                     tokens[end], unknown_end = tokens[last] + (unknown_end != last), end
         return tokens[-1]
 
-    def _count_lists(self, words: pa.ListArray) -> np.ndarray:
+    def count(self, words: pa.ListArray) -> np.ndarray:
+        """The number of tokens in each list of words."""
         before = np.concatenate([[0], self._word_counts(words.flatten()).to_numpy().cumsum()])
         return np.diff(before[words.offsets.to_numpy()])
 
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """The number of tokens in each text."""
-        if self._split:
-            return self._count_lists(pa.array(list(map(self._split, texts.to_pylist())), pa.list_(pa.string())))
-        words = pc.split_pattern(pc.replace_substring(texts, WORD_MARK, " "), " ")
-        # A text that is empty or begins with a space has no word before that space.
-        no_first_word = pc.equal(pc.list_element(words, 0), "").to_numpy(zero_copy_only=False)
-        return self._count_lists(words) - no_first_word * self.count_word(WORD_MARK)
-
 
 def read_vocabulary(path: str) -> tuple[dict[str, float], bool]:
     """The pieces that can match text, with their scores, and whether unknown characters fall back on bytes.
@@ -112,20 +104,40 @@ def read_vocabulary(path: str) -> tuple[dict[str, float], bool]:
     return {model.id_to_piece(index): model.get_score(index) for index in ordinary}, any(map(model.is_byte, ids))
 
 
-def _read_splitter(path: str) -> Splitter:
-    tokenizer = Tokenizer.from_file(path)
+def tokenizer_splitter(tokenizer: Tokenizer) -> Splitter:
+    """The words that a tokenizer's normalizer and pre-tokenizer hand to its model."""
     normalizer, pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
 
-    def split(text: str) -> list[str]:
+    def words(text: str) -> list[str]:
         text = text if normalizer is None else normalizer.normalize_str(text)
         return [text] if pre_tokenizer is None else [word for word, _ in pre_tokenizer.pre_tokenize_str(text)]
 
+    return lambda texts: pa.array(list(map(words, texts.to_pylist())), pa.list_(pa.string()))
+
+
+def sentencepiece_splitter(normalize: Callable[[str], str], pieces: Collection[str]) -> Splitter:
+    """Normalized texts, cut before each run of word marks. If a token could span such a cut, they stay whole."""
+    spans_words = WORD_MARK not in pieces or any(WORD_MARK in piece.lstrip(WORD_MARK) or " " in piece for piece in pieces)
+
+    def split(texts: pa.Array) -> pa.ListArray:
+        normalized = map(normalize, texts.to_pylist())
+        if spans_words:
+            return pa.array([[text] for text in normalized], pa.list_(pa.string()))
+        # Normalizing has turned every space into a mark, so a space is free to stand for a cut.
+        cut = [text.replace(WORD_MARK, f" {WORD_MARK}").replace(f"{WORD_MARK} ", WORD_MARK) for text in normalized]
+        return pc.split_pattern(pa.array(cut, pa.string()), " ")
+
     return split
 
 
 @lru_cache(maxsize=1)
-def _load_counter(path: str) -> UnigramCounter:
-    return UnigramCounter(*read_vocabulary(path), _read_splitter(path) if path.endswith(".json") else None)
+def _load_tokenizer(path: str) -> tuple[Splitter, UnigramCounter]:
+    scores, byte_fallback = read_vocabulary(path)
+    if path.endswith(".json"):
+        split = tokenizer_splitter(Tokenizer.from_file(path))
+    else:
+        split = sentencepiece_splitter(sentencepiece.SentencePieceProcessor(model_file=path).normalize, scores)
+    return split, UnigramCounter(scores, byte_fallback)
 
 
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -135,7 +147,8 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def count(texts: pa.Array) -> Columns:
-        return {"n_tokens": _load_counter(vocabulary).count(texts)}
+        split, counter = _load_tokenizer(vocabulary)
+        return {"n_tokens": counter.count(split(texts))}
 
     tokens = text_column(docs.sparkSession, count, "n_tokens long")["n_tokens"]
     size = F.octet_length("text").cast("long")

@@ -1,15 +1,24 @@
-"""Count-only Viterbi against the unigram model of the tokenizers library."""
+"""Count-only Viterbi against the unigram models of the tokenizers and SentencePiece libraries."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from starmill.llm import queries
-from starmill.llm.token_counts import UnigramCounter, count_tokens, read_vocabulary
+from starmill.llm.token_counts import (
+    UnigramCounter,
+    count_tokens,
+    read_vocabulary,
+    sentencepiece_splitter,
+    tokenizer_splitter,
+)
 from starmill.llm.tokens import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, stored
 from tests.support import rows_of
@@ -26,6 +35,14 @@ def unigram_tokenizer(scores, byte_fallback):
     return tokenizer
 
 
+def whole_text_tokenizer(scores, byte_fallback):
+    """Marks the start and the spaces of a text as SentencePiece does, and segments it without cutting it first."""
+    tokenizer = unigram_tokenizer(scores, byte_fallback)
+    tokenizer.normalizer = normalizers.Sequence([normalizers.Prepend("▁"), normalizers.Replace(" ", "▁")])
+    tokenizer.pre_tokenizer = None
+    return tokenizer
+
+
 def true_counts(tokenizer, rows):
     return sorted((name, len(tokenizer.encode(text or "")), len((text or "").encode())) for name, text in rows)
 
@@ -38,17 +55,40 @@ def true_counts(tokenizer, rows):
 )
 def test_ties_and_unknown_characters_count_as_in_the_library(scores, texts, byte_fallback):
     tokenizer = unigram_tokenizer(scores, byte_fallback)
-    counts = UnigramCounter(scores, byte_fallback).count(pa.array(texts))
+    counts = UnigramCounter(scores, byte_fallback).count(tokenizer_splitter(tokenizer)(pa.array(texts)))
     assert counts.tolist() == [len(tokenizer.encode(text)) for text in texts]
 
 
+@settings(max_examples=400, deadline=None, database=None)
+@given(
+    st.dictionaries(st.text("▁abé", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1),
+    st.lists(st.text(" ▁abé日", max_size=14), min_size=1),
+    st.booleans(),
+)
+def test_cutting_at_word_marks_changes_no_count(scores, texts, byte_fallback):
+    tokenizer = whole_text_tokenizer(scores, byte_fallback)
+    words = sentencepiece_splitter(tokenizer.normalizer.normalize_str, scores)(pa.array(texts))
+    assert UnigramCounter(scores, byte_fallback).count(words).tolist() == [len(tokenizer.encode(t)) for t in texts]
+
+
+@pytest.mark.parametrize("squeezes_spaces", [False, True])
+def test_a_sentencepiece_model_is_counted_by_its_own_rules(spark, tmp_path, squeezes_spaces):
+    # Later protobuf fields override earlier ones: the model type becomes unigram, and one normalizer option is set.
+    path = tmp_path / "unigram.model"
+    path.write_bytes(Path(PIECES).read_bytes() + b"\x12\x02\x18\x01" + b"\x1a\x02\x20" + bytes([squeezes_spaces]))
+    model = SentencePieceProcessor(model_file=str(path))
+    texts = ["plain words", " a leading space", "runs   of    spaces", "trailing  ", "日本語 😀", "two\nlines"]
+    counted = rows_of(count_tokens(documents(spark, enumerate(texts)), str(path)))
+    assert [row[1] for row in counted] == [len(model.nbest_encode(text, nbest_size=2)[0]) for text in texts]
+
+
 def test_a_tie_goes_to_the_longest_last_piece_and_not_to_the_fewest_pieces():
     scores = {"a": -1.0, "b": -1.0, "cd": -1.0, "abc": -2.0, "d": -1.0}
     assert UnigramCounter(scores, False).count_word("abcd") == 3
 
 
 def test_odd_rows_are_counted_by_either_kind_of_file(spark, tmp_path):
-    tokenizer = unigram_tokenizer(*read_vocabulary(PIECES))
+    tokenizer = whole_text_tokenizer(*read_vocabulary(PIECES))
     tokenizer.save(str(tmp_path / "unigram.json"))
     rows = [*enumerate(ODD_TEXTS), (3, "x")]
     for path in (PIECES, str(tmp_path / "unigram.json")):
@@ -76,5 +116,5 @@ def test_a_model_without_scores_is_refused():
 
 
 def test_the_job_counts_every_document(spark, sample):
-    wanted = true_counts(unigram_tokenizer(*read_vocabulary(PIECES)), stored(sample, "documents", "doc_id", "text"))
+    wanted = true_counts(whole_text_tokenizer(*read_vocabulary(PIECES)), stored(sample, "documents", "doc_id", "text"))
     assert rows_of(queries.document_token_counts(spark, sample)) == wanted
