@@ -58,7 +58,8 @@ class BatchLoad:
         """Write a table's new contents; they must have as many rows as ``one_row_per``, if that is given."""
         table, started = self.warehouse.table(spec), time.monotonic()
         with self._failure_audited(spec):
-            tasks = [lambda: table.stage_load(plan(), {_BATCH: self.batch.id, **(marks or {})})]
+            rows = plan()
+            tasks = [lambda: table.stage_load(rows, {_BATCH: self.batch.id, **(marks or {})})]
             if one_row_per is not None:
                 tasks.append(lambda: one_row_per().count())
             version, *expected = concurrently(self.warehouse.spark, tasks)

@@ -6,6 +6,9 @@ is published on its own, jobs refuse to read the fact until that is published ag
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.frames import Layer
@@ -13,17 +16,7 @@ from starmill.loads.batch import BatchLoad, Written
 from starmill.operators.joins import lookup
 from starmill.plans import gold
 from starmill.plans.layers import Layers, Source, open_layers, standing_keys
-from starmill.schemas import (
-    CUSTOMERS,
-    DIM_CUSTOMERS,
-    DIM_PRODUCTS,
-    FACT_SALES,
-    GOLD,
-    PRODUCTS,
-    SALES,
-    TRACED_FACT,
-    TRACED_SALES,
-)
+from starmill.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD, SALES, TRACED_FACT, TRACED_SALES, TableSpec
 from starmill.session import concurrently
 from starmill.storage.audit import Batch
 from starmill.storage.marks import DIMENSION_LOADS, dimension_loads, silver_sales_state
@@ -35,16 +28,20 @@ _CUSTOMER_COLUMNS = ("customer_key", "customer_id", "country", "gender", "marita
 _PRODUCT_COLUMNS = ("product_key", "product_number", "category", "subcategory", "line", "cost")
 
 
+def _write_dimension(
+    load: BatchLoad, silver: Layer, spec: TableSpec, members: Callable[..., DataFrame], enrich: Callable[..., DataFrame]
+) -> Written:
+    """Numbering stores the members, so counting them repeats none of the cleaning behind a derived silver table."""
+    numbered = cache(lambda: members(silver, spec.schema.names))
+    return load.write(spec, lambda: enrich(numbered(), silver, spec.schema.names), one_row_per=numbered)
+
+
 def _write_customers(load: BatchLoad, silver: Layer) -> Written:
-    return load.write(DIM_CUSTOMERS, lambda: gold.dim_customers(silver), one_row_per=lambda: silver[CUSTOMERS])
+    return _write_dimension(load, silver, DIM_CUSTOMERS, gold.customer_members, gold.enrich_customers)
 
 
 def _write_products(load: BatchLoad, silver: Layer) -> Written:
-    return load.write(
-        DIM_PRODUCTS,
-        lambda: gold.dim_products(silver),
-        one_row_per=lambda: silver[PRODUCTS].where(gold.IS_CURRENT_VERSION),
-    )
+    return _write_dimension(load, silver, DIM_PRODUCTS, gold.product_members, gold.enrich_products)
 
 
 def write_fact(load: BatchLoad, layers: Layers, keys: dict[str, DataFrame], loads: list[int]) -> Written:

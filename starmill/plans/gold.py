@@ -94,14 +94,20 @@ def _only(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*(name for name in df.columns if name in names))
 
 
-def dim_customers(silver: Layer, columns: Sequence[str] = DIM_CUSTOMERS.schema.names) -> DataFrame:
-    """One row per CRM customer, numbered by id and enriched from the ERP as far as ``columns`` need it."""
-    erp_tables = sorted({table for name, table in _ERP_SOURCES.items() if name in columns})
-    for_erp = ["customer_number", "crm_gender"] if erp_tables else []
+def _erp_tables(columns: Sequence[str]) -> list[str]:
+    return sorted({table for name, table in _ERP_SOURCES.items() if name in columns})
+
+
+def customer_members(silver: Layer, columns: Sequence[str]) -> DataFrame:
+    """The CRM's part of the customer dimension's ``columns``. With their key, the rows are stored."""
+    for_erp = ["customer_number", "crm_gender"] if _erp_tables(columns) else []
     customers = _only(silver[CUSTOMERS].withColumnsRenamed(CUSTOMER_NAMES), "customer_id", *for_erp, *columns)
-    if "customer_key" in columns:
-        customers = number_rows(customers, ["customer_id"], "customer_key")
-    if erp_tables:
+    return number_rows(customers, ["customer_id"], "customer_key") if "customer_key" in columns else customers
+
+
+def enrich_customers(customers: DataFrame, silver: Layer, columns: Sequence[str]) -> DataFrame:
+    """``customer_members`` with what the ERP adds to ``columns``."""
+    if erp_tables := _erp_tables(columns):
         customers = customers.withColumn("person", fold_key("customer_number"))
         customers = lookup(customers, {"person": erp_attributes(silver, erp_tables)})
     if "gender" in columns:
@@ -109,17 +115,30 @@ def dim_customers(silver: Layer, columns: Sequence[str] = DIM_CUSTOMERS.schema.n
     return customers.select(*columns)
 
 
-def dim_products(silver: Layer, columns: Sequence[str] = DIM_PRODUCTS.schema.names) -> DataFrame:
-    """One row per current product version, numbered and given its category as far as ``columns`` need it."""
+def dim_customers(silver: Layer, columns: Sequence[str] = DIM_CUSTOMERS.schema.names) -> DataFrame:
+    """One row per CRM customer, numbered by id and enriched from the ERP as far as ``columns`` need it."""
+    return enrich_customers(customer_members(silver, columns), silver, columns)
+
+
+def product_members(silver: Layer, columns: Sequence[str]) -> DataFrame:
+    """The CRM's part of the product dimension's ``columns``. With their key, the rows are stored."""
     products = silver[PRODUCTS].where(IS_CURRENT_VERSION).withColumnsRenamed(PRODUCT_NAMES).select(*PRODUCT_ORDER)
-    if "product_key" in columns:
-        products = number_rows(products, PRODUCT_ORDER, "product_key")
+    return number_rows(products, PRODUCT_ORDER, "product_key") if "product_key" in columns else products
+
+
+def enrich_products(products: DataFrame, silver: Layer, columns: Sequence[str]) -> DataFrame:
+    """``product_members`` with what the ERP's categories add to ``columns``."""
     if any(label in columns for label in CATEGORY_NAMES.values()):
         products = products.withColumn("listed_id", fold_key("category_id"))
         products = lookup(products, {"listed_id": category_labels(silver[CATEGORIES])})
     return products.select(*columns)
 
 
+def dim_products(silver: Layer, columns: Sequence[str] = DIM_PRODUCTS.schema.names) -> DataFrame:
+    """One row per current product version, numbered and given its category as far as ``columns`` need it."""
+    return enrich_products(product_members(silver, columns), silver, columns)
+
+
 def leading_products(silver: Layer, columns: Sequence[str]) -> DataFrame:
     """Each product number as ``product``, with the ``columns`` of its row that would be numbered last."""
     dimension = dim_products(silver, sorted({*PRODUCT_ORDER, *columns}))

@@ -169,6 +169,21 @@ def test_a_join_that_adds_rows_publishes_nothing(spark, awkward, warehouse):
     assert not list(warehouse.tables())
 
 
+@pytest.mark.parametrize("joined", ["erp_attributes", "category_labels"])
+def test_a_dimension_is_checked_for_added_rows_without_cleaning_its_source_again(spark, awkward, warehouse, joined):
+    attributes, frame = getattr(gold, joined), type(spark.range(0))
+
+    def doubled(*arguments):
+        return attributes(*arguments).union(attributes(*arguments))
+
+    with mock.patch.object(frame, "count", autospec=True, side_effect=frame.count) as count:
+        with mock.patch.object(gold, joined, doubled), pytest.raises(LoadFailed) as failure:
+            build_gold(spark, awkward, warehouse)
+    assert "rows went in" in str(failure.value.__cause__) and not list(warehouse.tables())
+    counted_files = [name for call in count.call_args_list for name in call.args[0].inputFiles()]
+    assert counted_files and not any(awkward in name for name in counted_files)
+
+
 def test_a_cleaning_rule_that_drops_lines_publishes_nothing(spark, awkward, warehouse):
     clean_sales = silver.clean_sales
     with mock.patch.object(silver, "clean_sales", lambda raw: clean_sales(raw).dropna()):
