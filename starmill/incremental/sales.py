@@ -18,7 +18,7 @@ from starmill.plans.silver import clean_sales, repaired_measures, stamped
 from starmill.schemas import BRONZE, EXTRACT_DATE, SALES, SOURCE_SCHEMAS, TRACED_SALES
 from starmill.sources.tables import read_feed
 from starmill.storage.audit import Batch
-from starmill.storage.marks import APPLIED_EXTRACTS, NET_LINES, PRICE_RULE, WITHDRAWN_EXTRACTS, OutOfStep
+from starmill.storage.marks import APPLIED_EXTRACTS, NET_LINES, ORDER_MERGES, PRICE_RULE, WITHDRAWN_EXTRACTS, OutOfStep
 from starmill.storage.scratch import materialize, materialize_counted
 from starmill.storage.table import Marks, Table
 from starmill.storage.warehouse import Target, Warehouse, open_warehouse
@@ -34,10 +34,14 @@ def silver_lines(raw: DataFrame, marks: Marks, batch: Batch) -> DataFrame:
     return stamped(clean_sales(traced, marks.get(PRICE_RULE, False)), batch.time).select(TRACED_SALES.schema.names)
 
 
+def _one_more_merge(table: Table) -> Marks:
+    return {ORDER_MERGES: table.current().marks.get(ORDER_MERGES, 0) + 1}
+
+
 def merge_orders(table: Table, extracts: DataFrame, marks: Marks, batch: Batch) -> None:
     """Add the incoming lines. An order that is sent again replaces all its earlier lines."""
     lines = silver_lines(latest_delivery(extracts, _ORDER, EXTRACT_DATE), table.current().marks, batch)
-    replace_keys(table, _ORDER, lines, marks)
+    replace_keys(table, _ORDER, lines, {**marks, **_one_more_merge(table)})
 
 
 def upsert_orders(
@@ -83,7 +87,8 @@ def withdraw_orders(table: Table, bronze: DataFrame, feed: DataFrame, day: date,
     removed = table.count_by_part(lost)
     net = marks.get(NET_LINES, 0) + added - sum(removed.values())
     rows = table.read_parts(removed).where(~is_lost).unionByName(restored)
-    table.rewrite(removed, rows, {WITHDRAWN_EXTRACTS: [*withdrawn, day.isoformat()], NET_LINES: net})
+    withdrawal = {WITHDRAWN_EXTRACTS: [*withdrawn, day.isoformat()], NET_LINES: net}
+    table.rewrite(removed, rows, {**withdrawal, **_one_more_merge(table)})
 
 
 def repriced_lines(raw: DataFrame) -> DataFrame:

@@ -9,12 +9,15 @@ Each table notes the state of silver that it shows, so every step does nothing w
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.frames import union_all
 from starmill.functions.text import fold_key
 from starmill.incremental.merge import from_extracts
+from starmill.operators.joins import balanced_join, count_matches
 from starmill.operators.numbering import number_rows
 from starmill.plans import gold
 from starmill.plans.silver import product_number
@@ -39,13 +42,15 @@ from starmill.storage.marks import (
     APPLIED_EXTRACTS,
     DIMENSION_LOADS,
     NET_LINES,
+    SILVER_BASE,
     SILVER_FOLDERS,
+    WITHDRAWN_EXTRACTS,
     dimension_loads,
     fact_is_stale,
     silver_sales_state,
 )
 from starmill.storage.scratch import materialize, materialize_counted, scratch_scope
-from starmill.storage.table import Table, part_of
+from starmill.storage.table import Marks, Table, part_of
 from starmill.storage.warehouse import Warehouse
 
 LASTING_PRODUCTS = DIM_PRODUCTS.widened(active=BOOLEAN)
@@ -119,6 +124,34 @@ def _gains_a_key(waiting: DataFrame, keys: dict[str, DataFrame]) -> bool:
     return not union_all(asked[link].join(keys[link], link, "left_semi").select(F.lit(1)) for link in keys).isEmpty()
 
 
+def _current_rows(
+    fact: Table, sales: Table, state: Marks, months: Collection[int], keys: dict[str, DataFrame]
+) -> DataFrame:
+    """What the fact's ``months`` and its waiting part must hold to show silver sales in this ``state``.
+
+    If silver has only merged or withdrawn extracts, the rows of all other orders are copied with the keys that
+    they have. After any other change the months are derived anew.
+    """
+    marks, withdrawn = fact.current().marks, state[WITHDRAWN_EXTRACTS]
+    merged = [day for day in state[APPLIED_EXTRACTS] if day not in marks.get(APPLIED_EXTRACTS, [])]
+    lines, waiting = sales.read_parts(months), fact.read_parts([WAITING_PART])
+    in_months = F.expr(by_month("order_date")).isin(months)
+    if not months or marks.get(SILVER_BASE) != state[SILVER_BASE] or set(merged) & set(withdrawn):
+        return gold.traced_fact(lines, keys).unionByName(gold.with_awaited_keys(waiting.where(~in_months), keys))
+
+    sent = gold.sale_lines(lines).where(from_extracts(merged)).select("order_number")
+    replaced = count_matches(fact.read_parts({*months, WAITING_PART}).select("order_number"), sent, "order_number")
+    # Lines restored earlier look like those restored just now, so the months take all of them from silver again.
+    is_outdated = from_extracts(withdrawn) | (F.col("restored") & in_months)
+
+    def staying(rows: DataFrame) -> DataFrame:
+        standing = rows.where(~is_outdated.eqNullSafe(True))
+        return balanced_join(standing, replaced.select("order_number"), "order_number", "left_anti")
+
+    arrived = gold.traced_fact(lines.where(from_extracts(merged) | F.col("restored")), keys)
+    return union_all([arrived, gold.with_awaited_keys(staying(waiting), keys), staying(fact.read_parts(months))])
+
+
 def follow_sales(warehouse: Warehouse, batch: Batch) -> None:
     """Bring the fact in line with silver sales and the stored dimensions.
 
@@ -126,14 +159,12 @@ def follow_sales(warehouse: Warehouse, batch: Batch) -> None:
     """
     sales, state = warehouse.table(TRACED_SALES), silver_sales_state(warehouse)
     keys = gold.key_lookups(warehouse.read(DIM_CUSTOMERS), warehouse.read(DIM_PRODUCTS))
-    with warehouse.audited(TRACED_FACT, batch) as fact:
+    with warehouse.audited(TRACED_FACT, batch) as fact, scratch_scope(warehouse.spark):
         marks = fact.current().marks
         has_months = sales.current().partitioned_by == TRACED_SALES.partitioned_by
         if SILVER_FOLDERS not in marks or marks.get(NET_LINES) or fact_is_stale(warehouse) or not has_months:
             fact.replace(gold.traced_fact(sales.read(), keys), {DIMENSION_LOADS: dimension_loads(warehouse), **state})
             return
         months = set(map(part_of, set(marks[SILVER_FOLDERS]) ^ set(state[SILVER_FOLDERS])))
-        waiting = fact.read_parts([WAITING_PART]).where(~F.expr(by_month("order_date")).isin(months))
-        if months or _gains_a_key(waiting, keys):
-            rows = gold.traced_fact(sales.read_parts(months), keys).unionByName(gold.with_awaited_keys(waiting, keys))
-            fact.rewrite({*months, WAITING_PART}, rows, state)
+        if months or _gains_a_key(fact.read_parts([WAITING_PART]), keys):
+            fact.rewrite({*months, WAITING_PART}, _current_rows(fact, sales, state, months, keys), state)

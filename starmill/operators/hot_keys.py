@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.frames import from_rows
-from starmill.schemas import INT, LONG, columns
+from starmill.schemas import INT, LONG, TEXT, columns
 from starmill.session import shuffle_partitions
 
 SALT = "_salt"
 SAMPLE_FRACTION = 0.01
 # A key is split when it would fill more than this part of one shuffle partition.
 PARTITION_SHARE = 0.25
+# Spark applies its broadcast threshold to compressed files, whose rows take about this many times more in memory.
+MEMORY_PER_FILE_BYTE = 12
 
 
 class HotKey(NamedTuple):
@@ -47,12 +49,27 @@ def reads_little(df: DataFrame) -> bool:
     return sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size())) <= _broadcast_limit(df)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[HotKey]]:
-    """The hot values of each key column, from one pass. A column has fewer than four per shuffle partition."""
+def measure(df: DataFrame) -> tuple[int, int]:
+    """The number of rows of a table with flat columns, and about how many bytes they take in a hash table."""
+    texts = (F.coalesce(F.octet_length(field.name), F.lit(0)) for field in df.schema if field.dataType == TEXT)
+    rows, size = df.agg(F.count("*"), F.sum(sum(texts, F.lit(8 * (len(df.columns) + 2))))).first()
+    return rows, size or 0
+
+
+def broadcast_memory(df: DataFrame) -> int:
+    """The bytes in memory that the session's broadcast threshold stands for; negative if broadcasts are off."""
+    return MEMORY_PER_FILE_BYTE * _broadcast_limit(df)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> dict[str, list[HotKey]]:
+    """The hot values of each key column, from one pass. A column has fewer than four per shuffle partition.
+
+    ``tasks`` is the number of these partitions, if it is not the session's.
+    """
     hot: dict[str, list[HotKey]] = {key: [] for key in keys}
     if not keys:
         return hot
-    slices = math.ceil(shuffle_partitions(rows.sparkSession) / PARTITION_SHARE)
+    slices = math.ceil((tasks or shuffle_partitions(rows.sparkSession)) / PARTITION_SHARE)
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=1)
     hashes = sample.select(F.posexplode(F.array(*(F.xxhash64(key) for key in keys))).alias("column", "hash"))
     counts = hashes.groupBy("column", "hash").count()

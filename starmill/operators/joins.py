@@ -5,23 +5,44 @@ Filter the left side and select its columns before joining: Spark cannot move ei
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.operators.hot_keys import SALT, find_hot_keys, reads_little, salted, will_be_broadcast
+from starmill.operators.hot_keys import (
+    SALT,
+    broadcast_memory,
+    find_hot_keys,
+    measure,
+    reads_little,
+    salted,
+    will_be_broadcast,
+)
+from starmill.storage.scratch import materialize
 
+# A task can sort this many sales lines for writing without spilling them.
+ROWS_PER_TASK = 1_000_000
+MAX_BROADCAST_BYTES = 128 * 2**20
 
-def _join_each(rows: DataFrame, others: Mapping[str, DataFrame], how: str) -> DataFrame:
-    shuffled = [] if reads_little(rows) else [key for key, other in others.items() if not will_be_broadcast(other)]
-    hot = find_hot_keys(rows, shuffled)
+
+def _shuffled_keys(rows: DataFrame, others: Mapping[str, DataFrame]) -> list[str]:
+    return [] if reads_little(rows) else [key for key, other in others.items() if not will_be_broadcast(other)]
+
+
+def _join_each(
+    rows: DataFrame, others: Mapping[str, DataFrame], how: str, shuffled: Sequence[str], tasks: int | None = None
+) -> DataFrame:
+    hot = find_hot_keys(rows, shuffled, tasks)
     for key, other in others.items():
+        on = [key]
         if hot.get(key):
-            rows, copies = salted(rows, other, key, hot[key])
-            rows = rows.join(copies, [key, SALT], how).drop(SALT)
-        else:
-            rows = rows.join(other, key, how)
+            rows, other = salted(rows, other, key, hot[key])
+            on.append(SALT)
+        if tasks and key in shuffled:
+            rows, other = rows.repartition(tasks, *on), other.repartition(tasks, *on).hint("shuffle_hash")
+        rows = rows.join(other, on, how).drop(*on[1:])
     return rows
 
 
@@ -32,7 +53,7 @@ def balanced_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched copies of the right side")
-    return _join_each(rows, {key: other}, how)
+    return _join_each(rows, {key: other}, how, _shuffled_keys(rows, {key: other}))
 
 
 def lookup(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,7 +61,33 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table must have at most one row per key. Rows without a match stay, with nulls.
     """
-    return _join_each(rows, tables, "left")
+    return _join_each(rows, tables, "left", _shuffled_keys(rows, tables))
+
+
+def lookup_dimensions(
+    rows: DataFrame, tables: Mapping[str, DataFrame], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """``lookup`` for many rows, planned by measured sizes. All inputs should be stored or cheap to read again.
+
+    A table that takes at most ``max_broadcast_bytes`` in memory is broadcast, unless the session allows less. For
+    the others, the number of tasks grows with the rows, so a task's memory does not, and the rows are not sorted.
+    """
+    sizes = {key: measure(tables[key]) for key in _shuffled_keys(rows, tables)}
+    limit = min(max_broadcast_bytes, broadcast_memory(rows))
+    large = {key: count for key, (count, size) in sizes.items() if size > limit}
+    tables = {key: F.broadcast(table) if key in sizes and key not in large else table for key, table in tables.items()}
+    most_rows = max(rows.count(), *large.values()) if large else 0
+    tasks = max(math.ceil(most_rows / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return _join_each(rows, tables, "left", list(large), tasks)
+
+
+def count_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The distinct ``rows`` whose ``key`` is among ``keys``, each with its ``count``. Null keys match nothing.
+
+    The keys and the result are stored, so that Spark knows their true sizes when it joins them to a large table.
+    """
+    matches = balanced_join(rows, materialize(keys.distinct()), key, "left_semi")
+    return materialize(matches.groupBy(*rows.columns).count())
 
 
 def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:

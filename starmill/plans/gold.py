@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmill.frames import Layer, filled_to, union_all
 from starmill.functions.text import UNKNOWN, fold_key
 from starmill.operators.dedupe import first_per_key
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, lookup_dimensions
 from starmill.operators.numbering import number_rows
 from starmill.schemas import (
     CATEGORIES,
@@ -169,7 +169,8 @@ def key_lookups(customers: DataFrame, products: DataFrame) -> dict[str, DataFram
 
 def fact_sales(sales: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
     """Every silver sales line with the surrogate ``keys`` of its customer and current product, null if unknown."""
-    return lookup(sale_lines(sales).select(*SALES_NAMES.values(), *keys), keys).select(FACT_SALES.schema.names)
+    lines = sale_lines(sales).select(*SALES_NAMES.values(), *keys)
+    return lookup_dimensions(lines, keys).select(FACT_SALES.schema.names)
 
 
 def _awaiting(keyed: DataFrame) -> DataFrame:
@@ -180,11 +181,11 @@ def _awaiting(keyed: DataFrame) -> DataFrame:
 def traced_fact(sales: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
     """``fact_sales`` as it is stored: with the origin of each line, and the natural keys that found no match."""
     lines = filled_to(sale_lines(sales), TRACED_FACT.schema)
-    return _awaiting(lookup(lines.select(*SALES_NAMES.values(), *keys, EXTRACT_DATE, "restored"), keys))
+    return _awaiting(lookup_dimensions(lines.select(*SALES_NAMES.values(), *keys, EXTRACT_DATE, "restored"), keys))
 
 
 def with_awaited_keys(fact: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
     """Stored fact rows with the ``keys`` that they were waiting for. The keys that they have stay."""
     asking = fact.withColumnsRenamed({f"awaited_{link}": link for link in keys})
-    found = lookup(asking, {link: table.toDF(link, f"found_{link}") for link, table in keys.items()})
+    found = lookup_dimensions(asking, {link: table.toDF(link, f"found_{link}") for link, table in keys.items()})
     return _awaiting(found.withColumns({f"{link}_key": F.coalesce(f"{link}_key", f"found_{link}") for link in keys}))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +36,13 @@ SQL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# Spark's usual split of 128 MB holds some ten million sales lines, far more than a task can sort in memory.
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+SORTABLE_SPLITS = {_SPLIT_BYTES: 16 * 2**20, "spark.sql.files.openCostInBytes": 512 * 2**10}
+
+_changing_splits = Lock()
+_split_users: Counter[SparkSession] = Counter()
+_usual_splits: dict[SparkSession, dict[str, str | None]] = {}
 
 
 def build_session(app_name: str = "starmill", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,6 +64,32 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return beside
 
 
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Let the enclosed jobs read files in pieces that a task can sort without spilling.
+
+    Smaller pieces stay as they are. The session gets its own settings back when the last thread leaves.
+    """
+    with _changing_splits:
+        if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() > SORTABLE_SPLITS[_SPLIT_BYTES]:
+            _usual_splits[spark] = {key: spark.conf.get(key, None) for key in SORTABLE_SPLITS}
+            for key, size in SORTABLE_SPLITS.items():
+                spark.conf.set(key, size)
+        _split_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _changing_splits:
+            _split_users[spark] -= 1
+            if not _split_users[spark]:
+                del _split_users[spark]
+                for key, value in _usual_splits.pop(spark, {}).items():
+                    if value is None:
+                        spark.conf.unset(key)
+                    else:
+                        spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,9 +14,13 @@ WITHDRAWN_EXTRACTS = "withdrawn_extracts"
 NET_LINES = "net_lines"
 # On silver sales: whether a missing price is derived from the repaired amount.
 PRICE_RULE = "price_from_repaired_amount"
+# On silver sales: how many of its versions since the last full load came from merging or withdrawing extracts.
+ORDER_MERGES = "order_merges"
 # On the fact: the full loads of the two dimensions whose keys it holds, and the folders of silver sales that it shows.
 DIMENSION_LOADS = "dimension_loads"
 SILVER_FOLDERS = "silver_folders"
+# On the fact: a number that rises with every change of silver sales other than merging or withdrawing extracts.
+SILVER_BASE = "silver_base"
 
 
 class OutOfStep(RuntimeError):
@@ -43,6 +47,7 @@ def require_matching_fact(warehouse: Warehouse) -> None:
 def silver_sales_state(warehouse: Warehouse) -> Marks:
     """The marks for a fact that shows the stored silver sales as they are now."""
     sales = warehouse.table(TRACED_SALES)
-    marks = sales.current().marks
-    extracts = {name: marks.get(name, []) for name in (APPLIED_EXTRACTS, WITHDRAWN_EXTRACTS)}
-    return {SILVER_FOLDERS: sales.folders(), **extracts}
+    version = sales.current()
+    extracts = {name: version.marks.get(name, []) for name in (APPLIED_EXTRACTS, WITHDRAWN_EXTRACTS)}
+    base = version.number - version.marks.get(ORDER_MERGES, 0)
+    return {SILVER_FOLDERS: sales.folders(), SILVER_BASE: base, **extracts}

@@ -10,6 +10,7 @@ just part 0. Nothing is deleted here. A table has one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructField
 
 from starmill.operators.hot_keys import reads_little
 from starmill.schemas import TableSpec
+from starmill.session import sortable_splits
 from starmill.storage import filesystem
 
 Marks = Mapping[str, Any]
@@ -118,7 +120,8 @@ class Table:
         rows = rows.observe(written, F.count("*").alias("rows"))
         if parts or order:
             rows = rows.sortWithinPartitions(parts + order)
-        rows.write.parquet(f"{self.location}/{path}", partitionBy=parts or None)
+        with sortable_splits(self.spark) if parts or order else nullcontext():
+            rows.write.parquet(f"{self.location}/{path}", partitionBy=parts or None)
         return replace(
             base,
             number=base.number + 1,

@@ -12,7 +12,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.operators import cooccurrence, fuzzy
+from starmill.operators import cooccurrence, fuzzy, joins
 from starmill.operators.clustering import refine_clusters
 from starmill.operators.components import label_groups, links_by_shared_key
 from starmill.operators.cooccurrence import frequent_pairs
@@ -20,12 +20,12 @@ from starmill.operators.dedupe import first_per_key, latest_delivery
 from starmill.operators.fuzzy import near_match_links, near_matches
 from starmill.operators.history import collapse_to_versions, end_date_versions
 from starmill.operators.hot_keys import find_hot_keys
-from starmill.operators.joins import balanced_join, lookup, lookup_as_of
+from starmill.operators.joins import balanced_join, lookup, lookup_as_of, lookup_dimensions
 from starmill.operators.numbering import number_rows, numbered_sql
 from starmill.operators.overlap import missing_keys, overlap_summary
 from starmill.operators.ranks import exact_percentiles, rank_descending, running_sums
 from starmill.operators.tally import tally, tally_shared_keys
-from tests.support import assert_same_rows, edit_distance, in_order, largest_task_share, rows_of, settings
+from tests.support import assert_same_rows, edit_distance, in_order, largest_task_share, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -150,6 +150,25 @@ def test_lookup_spreads_the_rows_of_one_task_and_identical_rows(spark, as_if_lar
     assert largest_task_share(lookup(hot_rows(spark, 6).select("key"), table)) < 0.3
 
 
+@pytest.mark.parametrize("hot_key", [None, 6])
+def test_dimension_lookups_take_more_tasks_for_more_rows(spark, salted_joins, hot_key):
+    rows, table = hot_rows(spark, hot_key), spark.range(4000).selectExpr("id AS key", "-id AS value")
+    with mock.patch.object(joins, "ROWS_PER_TASK", 2000):
+        found = lookup_dimensions(rows, {"key": table})
+    assert largest_task_share(found) < 0.075
+    assert rows_of(found) == rows_of(rows.join(table, "key", "left"))
+
+
+@pytest.mark.parametrize(
+    "threshold, max_bytes, is_broadcast", [("30k", 200_000, True), ("30k", 100_000, False), ("1k", 200_000, False)]
+)
+def test_a_dimension_is_broadcast_only_while_it_fits(spark, threshold, max_bytes, is_broadcast):
+    rows, table = spark.range(80_000).toDF("key"), spark.range(5000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        plan = plan_of(lookup_dimensions(rows, {"key": table}, max_bytes))
+    assert ("BroadcastHashJoin" in plan, "ShuffledHashJoin" in plan) == (is_broadcast, not is_broadcast)
+
+
 def test_only_hot_keys_are_collected(spark):
     hot = find_hot_keys(hot_rows(spark, 6), ["key", "id"])
     assert hot["id"] == [] and [key.salts for key in hot["key"]] == [pytest.approx(16, abs=2)]

@@ -10,6 +10,7 @@ import pytest
 
 from starmill.jobs import JOBS
 from starmill.loads.batch import LoadFailed
+from starmill.plans import gold
 from starmill.plans.star import open_star
 from starmill.quality.suites import GOLD_CHECKS
 from starmill.schemas import DIM_CUSTOMERS, FACT_SALES, FILE_AUDIT, QUARANTINE, SALES, SILVER
@@ -167,6 +168,27 @@ def test_a_withdrawn_extract_stays_out(tmp_path, warehouse, run):
     assert rows_of(run("fact_sales_upsert", folder).select("order_number", "sales")) == [row[:2] for row in wanted]
 
 
+def test_only_merged_and_restored_lines_look_up_their_keys(tmp_path, run):
+    stored = [*(sale(f"SO{number}") for number in range(20)), sale("SO1", buyer=8, month=2)]
+    feed = [(*sale("SO1", amount=2), FIRST), (*sale(None, amount=2), FIRST)]
+    dimensions = {"crm_cust_info": [customer(7)], "crm_prd_info": [product(5, "CA-TE-P")]}
+    folder = write_source(tmp_path / "in", crm_sales_details=stored, crm_sales_feed=feed, **dimensions)
+    traced_fact, looked_up = gold.traced_fact, []
+
+    def watched(sales, keys):
+        looked_up.append(sales.count())
+        return traced_fact(sales, keys)
+
+    with mock.patch.object(gold, "traced_fact", watched):
+        run("sales_extract_rollback", folder, day=FIRST)
+    assert looked_up == [21, 2, 2]
+
+    add_file(folder, "crm_sales_feed", [(*sale("SO0", amount=9), SECOND)])
+    fact = run("fact_sales_upsert", folder).select("order_number", "customer_key", "sales")
+    assert rows_of(fact.where("order_number IN ('SO0', 'SO1')")) == [("SO0", 1, 9), ("SO1", 1, 5), ("SO1", None, 5)]
+    assert fact.count() == 21
+
+
 @pytest.mark.parametrize("name", ["stream_sales_dedupe", "stream_daily_revenue"])
 def test_a_micro_batch_reads_only_the_history_that_concerns_it(spark, tmp_path, run, name):
     feed = [(*sale(f"SO{month}00000", month=month), FIRST) for month in range(1, 10)]
