@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup_dimensions
 from starmill.plans import gold
 from starmill.plans.layers import Layers, Source, open_layers
 from starmill.schemas import SALES
@@ -49,7 +49,7 @@ class Star:
         if product:
             tables["product"] = self.products(*product)
         lines = self.lines.select(*sorted({*columns, *tables}))
-        return lookup(lines, self._sized(tables)).select(*columns, *customer, *product)
+        return lookup_dimensions(lines, self._sized(tables)).select(*columns, *customer, *product)
 
     def with_buyer(self, *columns: str) -> DataFrame:
         """The ``columns`` of all lines and their ``buyer``: the link to the customer, or null if there is none."""

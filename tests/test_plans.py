@@ -61,6 +61,11 @@ def test_a_salted_report_reads_only_its_columns(spark, loaded, salted_joins):
     assert columns_read(report) == [["country", "customer_key"], ["customer_key", "order_date", "shipping_date"]]
 
 
+def test_a_report_joins_large_dimensions_without_sorting_the_fact(spark, loaded, as_if_large):
+    plan = plan_of(JOBS["revenue_by_market"](spark, loaded), "simple")
+    assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan
+
+
 def test_a_derived_dimension_skips_the_tables_that_it_does_not_need(spark, awkward):
     plan = plan_of(open_layers(spark, awkward).dim_customers("customer_id", "country"))
     assert LOCATIONS in plan and DEMOGRAPHICS not in plan
