@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.frames import Layer
 from starmill.loads.batch import BatchLoad, Written
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup_dimensions
 from starmill.plans import gold
 from starmill.plans.layers import Layers, Source, open_layers, standing_keys
 from starmill.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD, SALES, TRACED_FACT, TRACED_SALES, TableSpec
@@ -82,7 +82,7 @@ def build_gold(spark: SparkSession, source: Source, warehouse: Target = None, ba
         "customer_key": load.warehouse.read(DIM_CUSTOMERS).select(*_CUSTOMER_COLUMNS),
         "product_key": load.warehouse.read(DIM_PRODUCTS).select(*_PRODUCT_COLUMNS),
     }
-    star = lookup(load.warehouse.read(FACT_SALES), dimensions)
+    star = lookup_dimensions(load.warehouse.read(FACT_SALES), dimensions)
     return star.select(*_FACT_COLUMNS, *_CUSTOMER_COLUMNS, *_PRODUCT_COLUMNS)
 
 

@@ -32,6 +32,7 @@ from tests.support import (
     connect,
     failing_publish,
     frame,
+    plan_of,
     rows_of,
     stand_in,
 )
@@ -207,3 +208,9 @@ def test_the_batch_time_stamps_rows_and_bounds_birth_dates(spark):
         ("a", date(2001, 2, 3), "Male", time),
         ("b", None, "Female", time),
     ]
+
+
+def test_a_large_star_is_read_back_without_sorting_the_fact(spark, awkward, warehouse, as_if_large):
+    star = build_gold(spark, awkward, warehouse)
+    assert "Sort" not in plan_of(star, "simple")
+    assert_as_stated(star, awkward, "gold_build")
