@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.incremental.merge import apply_extracts
-from starmill.operators.joins import balanced_join, lookup
+from starmill.operators.joins import balanced_join, lookup_dimensions
 from starmill.operators.numbering import number_rows
 from starmill.plans.gold import sale_lines
 from starmill.plans.layers import Layers, standing_layers
@@ -62,6 +62,11 @@ def assign_stable_keys(
     return table.read()
 
 
+def _with_customer_key(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The lines are narrow, so a shuffle costs little, and it bounds what each task must sort into parts."""
+    return lookup_dimensions(lines, {"customer_id": keys.select("customer_id", "customer_key")}, max_broadcast_bytes=0)
+
+
 def backfill_keys(fact: Table, keys: DataFrame) -> None:
     """Give waiting fact rows the key that their customer has gained.
 
@@ -69,7 +74,7 @@ def backfill_keys(fact: Table, keys: DataFrame) -> None:
     """
     waiting, gained = fact.read_parts([WAITING_PART]), keys.select("customer_id", "customer_key")
     if not balanced_join(waiting, gained, "customer_id", "left_semi").isEmpty():
-        repaired = lookup(waiting.drop("customer_key"), {"customer_id": gained})
+        repaired = _with_customer_key(waiting.drop("customer_key"), gained)
         fact.rewrite([WAITING_PART], repaired.withColumn("backfilled", F.isnotnull("customer_key")))
 
 
@@ -85,7 +90,7 @@ def backfill_late_customers(
     keys, fact = _key_table(warehouse, layers), warehouse.table(CUSTOMER_SALES)
     if not fact.exists():
         lines = sale_lines(layers.silver[SALES]).withColumnRenamed("customer", "customer_id")
-        keyed = lookup(lines, {"customer_id": keys.read().select("customer_id", "customer_key")})
+        keyed = _with_customer_key(lines, keys.read())
         fact.replace(keyed.withColumn("backfilled", F.lit(False)))
     all_keys = assign_stable_keys(spark, source, warehouse, batch, through)
     with warehouse.audited(CUSTOMER_SALES, batch or Batch()):

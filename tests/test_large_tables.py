@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
 from starmill.jobs import JOBS
+from starmill.operators import joins
 from starmill.plans.layers import Layers
 from starmill.schemas import CUSTOMERS, LOCATIONS
-from tests.support import assert_same_rows, largest_task_share
+from tests.support import assert_same_rows, largest_task_share, write_source
 
 # Between them, these run every join that can be salted.
 JOINING_JOBS = (
@@ -55,3 +57,14 @@ def test_customers_who_share_a_number_are_enriched_in_many_tasks(spark, as_if_la
         LOCATIONS: ids.selectExpr("concat('AW', id) AS cid", "'Peru' AS cntry"),
     }
     assert largest_task_share(Layers({}, silver).dim_customers("customer_id", "country")) < 0.25
+
+
+def test_no_task_writes_much_more_than_its_share_of_the_customer_fact(spark, tmp_path, salted_joins):
+    # These customers and sales are made up for the test.
+    customers = [(number, f"AW{number}", "Ada", "Moss", "M", "F", None) for number in range(2000)]
+    sales = [(f"SO{number}", "P", number % 2000, 20240101, 0, 0, 5, 1, 5) for number in range(4000)]
+    folder = write_source(tmp_path, crm_cust_info=customers, crm_sales_details=sales)
+    with mock.patch.object(joins, "ROWS_PER_TASK", 100):
+        fact = JOBS["late_customer_backfill"](spark, folder)
+    sizes = [rows for _, rows in fact.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 200
