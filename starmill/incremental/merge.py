@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.frames import filled_to
-from starmill.operators.joins import balanced_join
+from starmill.operators.joins import balanced_join, count_matches
 from starmill.schemas import EXTRACT_DATE
 from starmill.storage.marks import APPLIED_EXTRACTS, EXTRACT_ROWS, NET_LINES, WITHDRAWN_EXTRACTS
 from starmill.storage.scratch import materialize_counted, scratch_scope
@@ -55,10 +55,11 @@ def replace_keys(table: Table, key: str, rows: DataFrame, marks: Marks, also_rem
     Only the parts that lose a row are rewritten, and only their numbers are collected. Null keys remove nothing.
     """
     rows, added = materialize_counted(filled_to(rows, table.schema).select(table.schema.names))
-    keys = (rows.select(key) if also_remove is None else rows.select(key).union(also_remove)).distinct()
-    placed = table.read().select(key, table.part())
-    removed = dict(balanced_join(placed, keys, key, "left_semi").groupBy(PART).count().collect())
+    keys = rows.select(key) if also_remove is None else rows.select(key).union(also_remove)
+    held = count_matches(table.read().select(key, table.part()), keys, key)
+    removed = dict(held.groupBy(PART).sum("count").collect())
     if removed:
-        rows = rows.unionByName(balanced_join(table.read_parts(removed), keys, key, "left_anti"))
+        # New keys remove nothing. The others are often few enough to broadcast, so that no stored row is shuffled.
+        rows = rows.unionByName(balanced_join(table.read_parts(removed), held.select(key), key, "left_anti"))
     net = table.current().marks.get(NET_LINES, 0) + added - sum(removed.values())
     table.rewrite(removed, rows, {**marks, NET_LINES: net})

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 
 from starmill import crosscheck
+from starmill.incremental import merge
 from starmill.incremental.customers import MERGED_CUSTOMERS, compare_customer_builds
 from starmill.incremental.keys import CUSTOMER_KEYS, CUSTOMER_SALES, backfill_late_customers
 from starmill.incremental.products import MERGED_PRODUCTS, merge_product_history
@@ -178,3 +180,21 @@ def test_an_update_builds_on_a_warehouse_that_was_loaded_from_files(spark, tmp_p
     refresh_warehouse(spark, str(tmp_path / "delivery"), warehouse)
     assert rows_of(update_warehouse(spark, extracts, warehouse)) == [(2024, None, "Female", None, "Mountain", 2, 2, 65)]
     assert all(check.passed for check in run_gold_checks(spark, warehouse).collect())
+
+
+def test_stored_lines_are_joined_only_to_the_orders_that_replace_some(spark, tmp_path, warehouse):
+    # These sales are made up for the test.
+    lines = [(f"SO{number}", "P", 7, 20240101, 0, 0, 5, 1, 5) for number in range(10)]
+    feed = [(*line, EXTRACTS[0]) for line in lines[2:]]
+    folder = write_source(tmp_path / "in", crm_sales_details=lines[:3], crm_sales_feed=feed)
+    join, removing = merge.balanced_join, []
+
+    def watched(rows, other, key, how):
+        if how == "left_anti":
+            removing.extend(rows_of(other))
+        return join(rows, other, key, how)
+
+    with mock.patch.object(merge, "balanced_join", watched):
+        merged = upsert_orders(spark, folder, warehouse)
+    assert removing == [("SO2",)]
+    assert rows_of(merged.select("sls_ord_num")) == [line[:1] for line in lines]
