@@ -49,10 +49,13 @@ def apply_extracts(table: Table, feed: DataFrame, merge: Merge, through: date |
         merge(table, feed.where(from_extracts(due)), marks)
 
 
-def replace_keys(table: Table, key: str, rows: DataFrame, marks: Marks, also_remove: DataFrame | None = None) -> None:
+def replace_keys(
+    table: Table, key: str, rows: DataFrame, marks: Marks, also_remove: DataFrame | None = None
+) -> DataFrame:
     """Let ``rows`` replace all stored rows with their ``key``, and remove those with a key in ``also_remove``.
 
     Only the parts that lose a row are rewritten, and only their numbers are collected. Null keys remove nothing.
+    Returns the keys that lost rows, once for each part that held them.
     """
     rows, added = materialize_counted(filled_to(rows, table.schema).select(table.schema.names))
     keys = rows.select(key) if also_remove is None else rows.select(key).union(also_remove)
@@ -63,3 +66,4 @@ def replace_keys(table: Table, key: str, rows: DataFrame, marks: Marks, also_rem
         rows = rows.unionByName(balanced_join(table.read_parts(removed), held.select(key), key, "left_anti"))
     net = table.current().marks.get(NET_LINES, 0) + added - sum(removed.values())
     table.rewrite(removed, rows, {**marks, NET_LINES: net})
+    return held.select(key)

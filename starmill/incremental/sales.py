@@ -19,7 +19,7 @@ from starmill.schemas import BRONZE, EXTRACT_DATE, SALES, SOURCE_SCHEMAS, TRACED
 from starmill.sources.tables import read_feed
 from starmill.storage.audit import Batch
 from starmill.storage.marks import APPLIED_EXTRACTS, NET_LINES, ORDER_MERGES, PRICE_RULE, WITHDRAWN_EXTRACTS, OutOfStep
-from starmill.storage.scratch import materialize, materialize_counted
+from starmill.storage.scratch import Handover, materialize, materialize_counted
 from starmill.storage.table import Marks, Table
 from starmill.storage.warehouse import Target, Warehouse, open_warehouse
 
@@ -38,24 +38,36 @@ def _one_more_merge(table: Table) -> Marks:
     return {ORDER_MERGES: table.current().marks.get(ORDER_MERGES, 0) + 1}
 
 
-def merge_orders(table: Table, extracts: DataFrame, marks: Marks, batch: Batch) -> None:
+def merge_orders(
+    table: Table, extracts: DataFrame, marks: Marks, batch: Batch, replaced: Handover | None = None
+) -> None:
     """Add the incoming lines. An order that is sent again replaces all its earlier lines."""
     lines = silver_lines(latest_delivery(extracts, _ORDER, EXTRACT_DATE), table.current().marks, batch)
-    replace_keys(table, _ORDER, lines, {**marks, **_one_more_merge(table)})
+    orders = replace_keys(table, _ORDER, lines, {**marks, **_one_more_merge(table)})
+    if replaced:
+        replaced.leave(orders)
 
 
 def upsert_orders(
-    spark: SparkSession, source: str, warehouse: Target = None, batch: Batch | None = None, through: date | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: Target = None,
+    batch: Batch | None = None,
+    through: date | None = None,
+    *,
+    replaced: Handover | None = None,
 ) -> DataFrame:
     """Bring the silver sales up to date with the extracts; ``extract_dt`` tells where a line came from.
 
-    Only the order months from which a resent order is removed are rewritten.
+    Only the order months from which a resent order is removed are rewritten. If anything is merged, the numbers of
+    these orders are left in ``replaced``.
     """
     warehouse, batch = open_warehouse(spark, warehouse), batch or Batch()
     if not warehouse.table(TRACED_SALES).exists():
         load_sales(spark, standing_layers(warehouse, source), warehouse, batch)
     with warehouse.audited(TRACED_SALES, batch) as table:
-        apply_extracts(table, read_feed(spark, source, SALES), partial(merge_orders, batch=batch), through)
+        merge = partial(merge_orders, batch=batch, replaced=replaced)
+        apply_extracts(table, read_feed(spark, source, SALES), merge, through)
     return table.read().select(*_VALUES, EXTRACT_DATE)
 
 

@@ -125,7 +125,12 @@ def _gains_a_key(waiting: DataFrame, keys: dict[str, DataFrame]) -> bool:
 
 
 def _current_rows(
-    fact: Table, sales: Table, state: Marks, months: Collection[int], keys: dict[str, DataFrame]
+    fact: Table,
+    sales: Table,
+    state: Marks,
+    months: Collection[int],
+    keys: dict[str, DataFrame],
+    replaced: DataFrame | None,
 ) -> DataFrame:
     """What the fact's ``months`` and its waiting part must hold to show silver sales in this ``state``.
 
@@ -139,23 +144,28 @@ def _current_rows(
     if not months or marks.get(SILVER_BASE) != state[SILVER_BASE] or set(merged) & set(withdrawn):
         return gold.traced_fact(lines, keys).unionByName(gold.with_awaited_keys(waiting.where(~in_months), keys))
 
-    sent = gold.sale_lines(lines).where(from_extracts(merged)).select("order_number")
-    replaced = count_matches(fact.read_parts({*months, WAITING_PART}).select("order_number"), sent, "order_number")
+    if replaced is None:
+        sent = gold.sale_lines(lines).where(from_extracts(merged)).select("order_number")
+        stored = fact.read_parts({*months, WAITING_PART}).select("order_number")
+        replaced = count_matches(stored, sent, "order_number").drop("count")
     # Lines restored earlier look like those restored just now, so the months take all of them from silver again.
     is_outdated = from_extracts(withdrawn) | (F.col("restored") & in_months)
 
     def staying(rows: DataFrame) -> DataFrame:
         standing = rows.where(~is_outdated.eqNullSafe(True))
-        return balanced_join(standing, replaced.select("order_number"), "order_number", "left_anti")
+        return balanced_join(standing, replaced.toDF("order_number"), "order_number", "left_anti")
 
-    arrived = gold.traced_fact(lines.where(from_extracts(merged) | F.col("restored")), keys)
-    return union_all([arrived, gold.with_awaited_keys(staying(waiting), keys), staying(fact.read_parts(months))])
+    # New lines join the waiting rows without keys, so that one pass over each dimension serves both.
+    arrived = gold.traced_fact(lines.where(from_extracts(merged) | F.col("restored")), keys={})
+    keyed = gold.with_awaited_keys(arrived.unionByName(staying(waiting)), keys)
+    return keyed.unionByName(staying(fact.read_parts(months)))
 
 
-def follow_sales(warehouse: Warehouse, batch: Batch) -> None:
+def follow_sales(warehouse: Warehouse, batch: Batch, replaced: DataFrame | None = None) -> None:
     """Bring the fact in line with silver sales and the stored dimensions.
 
     It is written whole only if it did not come from this silver table alone, or a dimension was renumbered.
+    ``replaced`` has the numbers of all its orders that were sent again; if not given, it is searched for them.
     """
     sales, state = warehouse.table(TRACED_SALES), silver_sales_state(warehouse)
     keys = gold.key_lookups(warehouse.read(DIM_CUSTOMERS), warehouse.read(DIM_PRODUCTS))
@@ -167,4 +177,4 @@ def follow_sales(warehouse: Warehouse, batch: Batch) -> None:
             return
         months = set(map(part_of, set(marks[SILVER_FOLDERS]) ^ set(state[SILVER_FOLDERS])))
         if months or _gains_a_key(fact.read_parts([WAITING_PART]), keys):
-            fact.rewrite({*months, WAITING_PART}, _current_rows(fact, sales, state, months, keys), state)
+            fact.rewrite({*months, WAITING_PART}, _current_rows(fact, sales, state, months, keys, replaced), state)

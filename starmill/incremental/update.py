@@ -36,7 +36,8 @@ from starmill.schemas import (
 from starmill.session import concurrently
 from starmill.sources.tables import read_feed
 from starmill.storage.audit import Batch
-from starmill.storage.scratch import scratch_scope
+from starmill.storage.marks import fact_shows_silver
+from starmill.storage.scratch import Handover, scratch_scope
 from starmill.storage.warehouse import Target, Warehouse, open_warehouse
 
 
@@ -89,9 +90,13 @@ def upsert_fact(
         upsert_customers(spark, source, warehouse, batch, through)
         follow_customers(warehouse, read_feed(spark, source, CUSTOMERS), batch)
 
-    merges = (partial(merge, spark, source, warehouse, batch, through) for merge in (upsert_products, upsert_orders))
-    concurrently(spark, [update_customers, *merges])
-    follow_sales(warehouse, batch)
+    with scratch_scope(spark):
+        # A fact that is in step with silver loses the same orders, so it need not be searched for them too.
+        in_step, replaced = fact_shows_silver(warehouse), Handover(spark)
+        update_products = partial(upsert_products, spark, source, warehouse, batch, through)
+        update_sales = partial(upsert_orders, spark, source, warehouse, batch, through, replaced=replaced)
+        concurrently(spark, [update_customers, update_products, update_sales])
+        follow_sales(warehouse, batch, replaced.rows if in_step else None)
     return warehouse.read(TRACED_FACT).select(*FACT_SALES.schema.names, EXTRACT_DATE)
 
 

@@ -17,6 +17,8 @@ from starmill.storage.warehouse import Warehouse
 
 # Rows are passed as a function, so that a failure while planning them, such as a missing input, is audited too.
 Plan = Callable[[], DataFrame]
+# A number of rows that is known without a job of its own once the write is done, or None.
+Tally = Callable[[], int | None]
 
 # The table mark that names the batch which wrote it.
 _BATCH = "batch"
@@ -53,16 +55,27 @@ class BatchLoad:
         return all(self.warehouse.table(spec).current().marks.get(_BATCH) == self.batch.id for spec in specs)
 
     def write(
-        self, spec: TableSpec, plan: Plan, one_row_per: Plan | None = None, marks: Marks | None = None
+        self,
+        spec: TableSpec,
+        plan: Plan,
+        one_row_per: Plan | None = None,
+        marks: Marks | None = None,
+        tally: Tally | None = None,
     ) -> Written:
-        """Write a table's new contents; they must have as many rows as ``one_row_per``, if that is given."""
+        """Write a table's new contents; they must have as many rows as ``one_row_per``, if that is given.
+
+        With a ``tally`` of those rows, they are read again and counted only if it does not confirm the write.
+        """
         table, started = self.warehouse.table(spec), time.monotonic()
         with self._failure_audited(spec):
             rows = plan()
             tasks = [lambda: table.stage_load(rows, {_BATCH: self.batch.id, **(marks or {})})]
-            if one_row_per is not None:
+            if one_row_per and not tally:
                 tasks.append(lambda: one_row_per().count())
             version, *expected = concurrently(self.warehouse.spark, tasks)
+            # Spark drops the counters of a plan that turns out empty, and a task that is run twice may count twice.
+            if one_row_per and tally and (not version.rows_written or tally() != version.rows_written):
+                expected = [one_row_per().count()]
             if expected and version.rows_written != expected[0]:
                 raise ValueError(f"{expected[0]} rows went in, but {version.rows_written} came out")
         return Written(spec, version, time.monotonic() - started)
@@ -78,10 +91,17 @@ class BatchLoad:
             self.warehouse.table(spec).publish(written.version)
         self.warehouse.audit.record(self.batch, spec.layer, spec.name, written.seconds, written.version.rows_written)
 
-    def replace(self, spec: TableSpec, plan: Plan, one_row_per: Plan | None = None, marks: Marks | None = None) -> None:
+    def replace(
+        self,
+        spec: TableSpec,
+        plan: Plan,
+        one_row_per: Plan | None = None,
+        marks: Marks | None = None,
+        tally: Tally | None = None,
+    ) -> None:
         """Write and publish a table, unless this batch already has."""
         if not self.is_done(spec):
-            self.publish(self.write(spec, plan, one_row_per, marks))
+            self.publish(self.write(spec, plan, one_row_per, marks, tally))
 
     @contextmanager
     def layer(self, name: str) -> Iterator[None]:

@@ -53,7 +53,8 @@ def write_fact(load: BatchLoad, layers: Layers, keys: dict[str, DataFrame], load
     def sales() -> DataFrame:
         return layers.home.read(TRACED_SALES) if layers.home else layers.silver[SALES]
 
-    return load.write(TRACED_FACT, lambda: gold.traced_fact(sales(), keys), sales, marks)
+    tally = layers.home.table(TRACED_SALES).current().known_rows if layers.home else None
+    return load.write(TRACED_FACT, lambda: gold.traced_fact(sales(), keys), sales, marks, tally)
 
 
 def write_gold(load: BatchLoad, layers: Layers) -> None:

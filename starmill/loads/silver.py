@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.frames import Layer, from_rows
+from starmill.frames import Layer, LazyLayer, from_rows
 from starmill.functions.text import UNKNOWN
 from starmill.loads.batch import BatchLoad
 from starmill.plans.layers import Source, open_layers
@@ -52,7 +52,12 @@ def write_silver(
     The tables are loaded side by side, and one that fails does not stop the others. A reloaded table forgets its
     merges, but not which extracts were withdrawn from it. ``counters`` get the cell counts of their tables.
     """
-    cleaned = clean_layer(bronze, load.batch.as_of)
+    rows_in = {table: Observation() for table in tables if table != CUSTOMERS}
+
+    def counted(table: str) -> DataFrame:
+        return bronze[table].observe(rows_in[table], F.count("*").alias("rows")) if table in rows_in else bronze[table]
+
+    cleaned = clean_layer(LazyLayer(tables, counted), load.batch.as_of)
 
     def plan(table: str) -> DataFrame:
         rows = stamped(cleaned[table], load.batch.time)
@@ -62,7 +67,7 @@ def write_silver(
         raw = None if table == CUSTOMERS else lambda: bronze[table]
         withdrawn = load.warehouse.table(SILVER[table]).current().marks.get(WITHDRAWN_EXTRACTS, [])
         marks = {WITHDRAWN_EXTRACTS: withdrawn}
-        load.replace(SILVER[table], partial(plan, table), raw, marks)
+        load.replace(SILVER[table], partial(plan, table), raw, marks, lambda: rows_in[table].get["rows"])
 
     with load.layer("silver"):
         concurrently(load.warehouse.spark, (partial(replace, table) for table in tables))

@@ -33,6 +33,12 @@ class HotKey(NamedTuple):
     salts: int
 
 
+class HotKeys(dict[str, list[HotKey]]):
+    """The hot keys of each column of a table, and about how many ``rows`` the table has."""
+
+    rows: int = 0
+
+
 # PySpark has no public access to the size estimates that ``explain("cost")`` prints, so these three ask the JVM.
 def _broadcast_limit(df: DataFrame) -> int:
     return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -61,22 +67,30 @@ def broadcast_memory(df: DataFrame) -> int:
     return MEMORY_PER_FILE_BYTE * _broadcast_limit(df)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> dict[str, list[HotKey]]:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], tasks: int | None = None, rows_per_task: float = math.inf
+) -> HotKeys:
     """The hot values of each key column, from one pass. A column has fewer than four per shuffle partition.
 
-    ``tasks`` is the number of these partitions, if it is not the session's.
+    ``tasks`` is the number of these partitions, if it is not the session's. Give ``rows_per_task`` if you will
+    take more of them wherever they would hold more rows than that.
     """
-    hot: dict[str, list[HotKey]] = {key: [] for key in keys}
+    hot = HotKeys({key: [] for key in keys})
     if not keys:
         return hot
     slices = math.ceil((tasks or shuffle_partitions(rows.sparkSession)) / PARTITION_SHARE)
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=1)
     hashes = sample.select(F.posexplode(F.array(*(F.xxhash64(key) for key in keys))).alias("column", "hash"))
-    counts = hashes.groupBy("column", "hash").count()
-    slice_size = counts.agg(F.sum("count") / (len(keys) * slices)).scalar()
-    shares = counts.select("column", "hash", F.ceil(F.col("count") / slice_size).alias("salts"))
+    # The subtotal of a column, which has no hash, is the size of the sample.
+    counts = hashes.groupingSets([["column", "hash"], ["column"]], "column", "hash").count()
+    largest_slice = F.lit(rows_per_task * PARTITION_SHARE * SAMPLE_FRACTION)
+    slice_size = counts.agg(F.least(F.max("count") / slices, largest_slice)).scalar()
+    shares = counts.withColumn("salts", F.ceil(F.col("count") / slice_size))
     for row in shares.where("salts > 1").collect():
-        hot[keys[row.column]].append(HotKey(row.hash, row.salts))
+        if row.hash is None:
+            hot.rows = round(row["count"] / SAMPLE_FRACTION)
+        else:
+            hot[keys[row.column]].append(HotKey(row.hash, row.salts))
     return hot
 
 

@@ -6,13 +6,14 @@ Filter the left side and select its columns before joining: Spark cannot move ei
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.hot_keys import (
     SALT,
+    HotKeys,
     broadcast_memory,
     find_hot_keys,
     measure,
@@ -32,15 +33,14 @@ def _shuffled_keys(rows: DataFrame, others: Mapping[str, DataFrame]) -> list[str
 
 
 def _join_each(
-    rows: DataFrame, others: Mapping[str, DataFrame], how: str, shuffled: Sequence[str], tasks: int | None = None
+    rows: DataFrame, others: Mapping[str, DataFrame], how: str, hot: HotKeys, tasks: int | None = None
 ) -> DataFrame:
-    hot = find_hot_keys(rows, shuffled, tasks)
     for key, other in others.items():
         on = [key]
         if hot.get(key):
             rows, other = salted(rows, other, key, hot[key])
             on.append(SALT)
-        if tasks and key in shuffled:
+        if tasks and key in hot:
             rows, other = rows.repartition(tasks, *on), other.repartition(tasks, *on).hint("shuffle_hash")
         rows = rows.join(other, on, how).drop(*on[1:])
     return rows
@@ -53,7 +53,7 @@ def balanced_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched copies of the right side")
-    return _join_each(rows, {key: other}, how, _shuffled_keys(rows, {key: other}))
+    return _join_each(rows, {key: other}, how, find_hot_keys(rows, _shuffled_keys(rows, {key: other})))
 
 
 def lookup(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,7 +61,7 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table must have at most one row per key. Rows without a match stay, with nulls.
     """
-    return _join_each(rows, tables, "left", _shuffled_keys(rows, tables))
+    return _join_each(rows, tables, "left", find_hot_keys(rows, _shuffled_keys(rows, tables)))
 
 
 def lookup_dimensions(
@@ -76,9 +76,10 @@ def lookup_dimensions(
     limit = min(max_broadcast_bytes, broadcast_memory(rows))
     large = {key: count for key, (count, size) in sizes.items() if size > limit}
     tables = {key: F.broadcast(table) if key in sizes and key not in large else table for key, table in tables.items()}
-    most_rows = max(rows.count(), *large.values()) if large else 0
-    tasks = max(math.ceil(most_rows / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
-    return _join_each(rows, tables, "left", list(large), tasks)
+    for_tables = math.ceil(max(large.values(), default=0) / ROWS_PER_TASK)
+    tasks = max(for_tables, rows.sparkSession.sparkContext.defaultParallelism)
+    hot = find_hot_keys(rows, list(large), tasks, ROWS_PER_TASK)
+    return _join_each(rows, tables, "left", hot, max(tasks, math.ceil(hot.rows / ROWS_PER_TASK)))
 
 
 def count_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

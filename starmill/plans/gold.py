@@ -74,6 +74,8 @@ MASTER_GENDER = f"coalesce(nullif(crm_gender, '{UNKNOWN}'), erp_gender, '{UNKNOW
 
 # The ERP table that each enriched column of the customer dimension draws on.
 _ERP_SOURCES = {"birth_date": DEMOGRAPHICS, "gender": DEMOGRAPHICS, "country": LOCATIONS}
+# The natural keys by which a sales line finds its dimensions.
+_LINKS = ("customer", "product")
 
 
 def erp_attributes(silver: Layer, tables: Sequence[str]) -> DataFrame:
@@ -174,14 +176,18 @@ def fact_sales(sales: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
 
 
 def _awaiting(keyed: DataFrame) -> DataFrame:
-    awaited = {f"awaited_{link}": F.when(F.isnull(f"{link}_key"), F.col(link)) for link in ("customer", "product")}
+    awaited = {f"awaited_{link}": F.when(F.isnull(f"{link}_key"), F.col(link)) for link in _LINKS}
     return keyed.withColumns(awaited).select(TRACED_FACT.schema.names)
 
 
 def traced_fact(sales: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
-    """``fact_sales`` as it is stored: with the origin of each line, and the natural keys that found no match."""
-    lines = filled_to(sale_lines(sales), TRACED_FACT.schema)
-    return _awaiting(lookup_dimensions(lines.select(*SALES_NAMES.values(), *keys, EXTRACT_DATE, "restored"), keys))
+    """``fact_sales`` as it is stored: with the origin of each line, and the natural keys that found no match.
+
+    For a dimension that is not among ``keys``, all lines are left waiting.
+    """
+    schema = TRACED_FACT.schema
+    lines = filled_to(sale_lines(sales), schema).select(*SALES_NAMES.values(), *_LINKS, EXTRACT_DATE, "restored")
+    return _awaiting(filled_to(lookup_dimensions(lines, keys), schema))
 
 
 def with_awaited_keys(fact: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:

@@ -51,3 +51,9 @@ def silver_sales_state(warehouse: Warehouse) -> Marks:
     extracts = {name: version.marks.get(name, []) for name in (APPLIED_EXTRACTS, WITHDRAWN_EXTRACTS)}
     base = version.number - version.marks.get(ORDER_MERGES, 0)
     return {SILVER_FOLDERS: sales.folders(), SILVER_BASE: base, **extracts}
+
+
+def fact_shows_silver(warehouse: Warehouse) -> bool:
+    """Whether the stored fact has followed every change of silver sales."""
+    marks = warehouse.table(FACT_SALES).current().marks
+    return all(marks.get(name) == value for name, value in silver_sales_state(warehouse).items())

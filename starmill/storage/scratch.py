@@ -91,3 +91,15 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     written = Observation()
     stored = materialize(df.observe(written, F.count("*").alias("rows")))
     return stored, written.get["rows"]
+
+
+class Handover:
+    """A place in the present scope where a step with a ``scratch_scope`` of its own can leave ``rows`` for the next."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = scratch_path(spark, "rows")
+        self.rows: DataFrame | None = None
+
+    def leave(self, df: DataFrame) -> None:
+        """Store ``df`` as the ``rows``."""
+        self.rows = _stored_at(self._path, df)

@@ -43,6 +43,10 @@ class Version:
     load: int = 0
     rows_written: int = 0
 
+    def known_rows(self) -> int | None:
+        """The table's number of rows, if they all come from its last write."""
+        return self.rows_written if len(self.paths) == 1 else None
+
 
 def _as_declared(column: StructField) -> str:
     required = f"coalesce({column.name}, raise_error('{column.name} must not be null'))"

@@ -157,6 +157,20 @@ def failing_publish(spec, after=0):
         yield
 
 
+@contextmanager
+def counted_files(spark):
+    """A list that gets the files of every DataFrame which is read just to count its rows."""
+    kind, files = type(spark.range(0)), []
+    count_rows = kind.count
+
+    def watched(df):
+        files.extend(df.inputFiles())
+        return count_rows(df)
+
+    with mock.patch.object(kind, "count", watched):
+        yield files
+
+
 @contextmanager
 def settings(spark, options):
     """Change session settings for a while."""
