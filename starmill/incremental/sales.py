@@ -18,7 +18,15 @@ from starmill.plans.silver import clean_sales, repaired_measures, stamped
 from starmill.schemas import BRONZE, EXTRACT_DATE, SALES, SOURCE_SCHEMAS, TRACED_SALES
 from starmill.sources.tables import read_feed
 from starmill.storage.audit import Batch
-from starmill.storage.marks import APPLIED_EXTRACTS, NET_LINES, ORDER_MERGES, PRICE_RULE, WITHDRAWN_EXTRACTS, OutOfStep
+from starmill.storage.marks import (
+    APPLIED_EXTRACTS,
+    NET_LINES,
+    ORDER_MERGES,
+    PRICE_RULE,
+    UNMERGED_PATHS,
+    WITHDRAWN_EXTRACTS,
+    OutOfStep,
+)
 from starmill.storage.scratch import Handover, materialize, materialize_counted
 from starmill.storage.table import Marks, Table
 from starmill.storage.warehouse import Target, Warehouse, open_warehouse
@@ -42,7 +50,10 @@ def merge_orders(
     table: Table, extracts: DataFrame, marks: Marks, batch: Batch, replaced: Handover | None = None
 ) -> None:
     """Add the incoming lines. An order that is sent again replaces all its earlier lines."""
-    lines = silver_lines(latest_delivery(extracts, _ORDER, EXTRACT_DATE), table.current().marks, batch)
+    before = table.current()
+    if not before.marks.get(APPLIED_EXTRACTS):
+        marks = {**marks, UNMERGED_PATHS: before.paths}
+    lines = silver_lines(latest_delivery(extracts, _ORDER, EXTRACT_DATE), before.marks, batch)
     orders = replace_keys(table, _ORDER, lines, {**marks, **_one_more_merge(table)})
     if replaced:
         replaced.leave(orders)
@@ -77,6 +88,12 @@ def bronze_sales(warehouse: Warehouse, source: Source) -> DataFrame:
     return own.read() if own.exists() else open_layers(warehouse.spark, source).bronze[SALES]
 
 
+def _merged_paths(table: Table) -> list[str]:
+    """Where lines of extracts can lie. A full load stores no ``extract_dt``, so a filter on it cannot skip the rest."""
+    version = table.current()
+    return [path for path in version.paths if path.partition("/")[0] not in version.marks.get(UNMERGED_PATHS, [])]
+
+
 def withdraw_orders(table: Table, bronze: DataFrame, feed: DataFrame, day: date, batch: Batch) -> None:
     """Remove the lines of the extract of ``day``, and bring back the last earlier delivery of their orders.
 
@@ -88,7 +105,7 @@ def withdraw_orders(table: Table, bronze: DataFrame, feed: DataFrame, day: date,
     if day.isoformat() not in standing:
         return
     is_lost = F.col(EXTRACT_DATE).eqNullSafe(F.lit(day))
-    lost = materialize(table.read().where(is_lost).select(_ORDER, "sls_order_dt"))
+    lost = materialize(table.read(_merged_paths(table)).where(is_lost).select(_ORDER, "sls_order_dt"))
     earlier = feed.where(from_extracts(standing) & (F.col(EXTRACT_DATE) < F.lit(day)))
     deliveries = bronze.unionByName(earlier, allowMissingColumns=True)
     candidates = materialize(balanced_join(deliveries, lost.select(_ORDER).distinct(), _ORDER, "left_semi"))

@@ -144,7 +144,7 @@ def _current_rows(
     if not months or marks.get(SILVER_BASE) != state[SILVER_BASE] or set(merged) & set(withdrawn):
         return gold.traced_fact(lines, keys).unionByName(gold.with_awaited_keys(waiting.where(~in_months), keys))
 
-    if replaced is None:
+    if merged and replaced is None:
         sent = gold.sale_lines(lines).where(from_extracts(merged)).select("order_number")
         stored = fact.read_parts({*months, WAITING_PART}).select("order_number")
         replaced = count_matches(stored, sent, "order_number").drop("count")
@@ -153,6 +153,8 @@ def _current_rows(
 
     def staying(rows: DataFrame) -> DataFrame:
         standing = rows.where(~is_outdated.eqNullSafe(True))
+        if not merged:
+            return standing
         return balanced_join(standing, replaced.toDF("order_number"), "order_number", "left_anti")
 
     # New lines join the waiting rows without keys, so that one pass over each dimension serves both.

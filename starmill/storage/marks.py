@@ -16,6 +16,8 @@ NET_LINES = "net_lines"
 PRICE_RULE = "price_from_repaired_amount"
 # On silver sales: how many of its versions since the last full load came from merging or withdrawing extracts.
 ORDER_MERGES = "order_merges"
+# On silver sales: the paths that it had before its first merge. No line of an extract lies below them.
+UNMERGED_PATHS = "unmerged_paths"
 # On the fact: the full loads of the two dimensions whose keys it holds, and the folders of silver sales that it shows.
 DIMENSION_LOADS = "dimension_loads"
 SILVER_FOLDERS = "silver_folders"

@@ -7,16 +7,16 @@ from unittest import mock
 
 import pytest
 
-from starmill.incremental import star
+from starmill.incremental import sales, star
 from starmill.incremental.sales import upsert_orders
-from starmill.incremental.update import upsert_fact
+from starmill.incremental.update import upsert_fact, withdraw_sales_extract
 from starmill.loads.batch import BatchLoad, LoadFailed
 from starmill.loads.refresh import load_warehouse
 from starmill.operators import joins
 from starmill.operators.hot_keys import find_hot_keys
-from starmill.schemas import LONG, SALES, TableSpec, columns
+from starmill.schemas import LONG, SALES, TRACED_SALES, TableSpec, columns
 from tests.awkward import EXTRACTS
-from tests.support import assert_as_stated, counted_files, write_source
+from tests.support import assert_as_stated, counted_files, rows_of, write_source
 
 FIRST, SECOND, THIRD, _ = EXTRACTS
 
@@ -82,3 +82,34 @@ def test_the_search_for_hot_keys_also_sizes_the_table(spark):
     assert hot.rows == pytest.approx(400_000, rel=0.05)
     assert hot["id"] == [] and [key.salts for key in hot["key"]] == [pytest.approx(8, abs=2)]
     assert find_hot_keys(rows.limit(0), ["key"]).rows == 0
+
+
+WITHOUT_FIRST = [
+    *[("SO1", 5, True)] * 3,
+    ("SO2", 2, False),
+    ("SO3", 5, False),
+    ("SO4", 5, False),
+    *[("SO5", 2, False)] * 2,
+    ("SO6", 5, False),
+    (None, 5, False),
+]
+
+
+def test_a_withdrawal_searches_only_what_merges_have_written(spark, folder, warehouse, salted_joins):
+    load_warehouse(spark, folder, warehouse)
+    loaded = set(warehouse.read(TRACED_SALES).inputFiles())
+    with mock.patch.object(star, "count_matches", wraps=star.count_matches) as search:
+        with mock.patch.object(sales, "materialize", wraps=sales.materialize) as store:
+            fact = withdraw_sales_extract(spark, folder, warehouse, day=FIRST)
+    searched = {name for call in store.call_args_list for name in call.args[0].inputFiles()}
+    assert searched and not searched & loaded and not search.called
+    assert rows_of(fact.select("order_number", "sales", "restored")) == WITHOUT_FIRST
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_withdrawal_finds_the_lines_of_an_earlier_merge(spark, folder, warehouse, compacted):
+    upsert_orders(spark, folder, warehouse, through=FIRST)
+    if compacted:
+        warehouse.table(TRACED_SALES).compact()
+    fact = withdraw_sales_extract(spark, folder, warehouse, day=FIRST)
+    assert rows_of(fact.select("order_number", "sales", "restored")) == WITHOUT_FIRST
