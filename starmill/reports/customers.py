Shuffle a customer's sales lines once for the customer report

Symptom: customer_report shuffled 159 MB for 0.04 GB of input.
Evidence: Orders, products and dates were three aggregations of two shuffles each, 111 MB in all, and a task that joined their results took 174 MB.
Fix: One shuffle by customer feeds all measures, in a number of tasks that grows with the lines. Lines of hot customers are instead reduced to their distinct values across all tasks, so that no task gathers them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 528 -> 445 s, shuffle 1.67 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.76 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 398 -> 126 MB; at 6 GB of input CPU 1918 -> 1440 s, shuffle 10.31 -> 8.85 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 4.52 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 495 -> 452 s, shuffle 1.53 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.74 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 398 -> 134 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import age_on, month_number, month_start
 from starmill.functions.numbers import total
+from starmill.operators.hot_keys import find_hot_keys, reads_little
 from starmill.operators.ranks import exact_percentiles
 from starmill.plans.gold import sale_lines
 from starmill.plans.layers import Source, open_layers
@@ -17,29 +20,58 @@ from starmill.schemas import SALES
 from starmill.storage.audit import DEFAULT_AS_OF
 from starmill.storage.scratch import materialize
 
+# One task sums up about this many lines. A customer with over a quarter as many is hot, which bounds the sets below.
+LINES_PER_TASK = 250_000
+
+
+def _summed_up(rows: DataFrame, count_values: Callable[[str], Column]) -> DataFrame:
+    return rows.groupBy("customer").agg(
+        count_values("order_number").cast("long").alias("order_count"),
+        count_values("product").cast("long").alias("product_count"),
+        F.sum("sales").alias("revenue"),
+        F.sort_array(F.collect_set("order_date")).alias("days"),
+    )
+
+
+def _purchases(lines: DataFrame) -> DataFrame:
+    """Each customer's numbers of orders and products, revenue, and distinct order ``days`` in ascending order.
+
+    One shuffle brings a customer's lines together for all of these. A hot customer would overload its task, so its
+    lines are reduced to their distinct values across all tasks, and only its days are gathered.
+    """
+    values = ["order_number", "product", "order_date"]
+    lines = lines.where("customer IS NOT NULL").select("customer", *values, "sales")
+    tasks, hot = lines.sparkSession.sparkContext.defaultParallelism, []
+    if not reads_little(lines):
+        found = find_hot_keys(lines, ["customer"], tasks, LINES_PER_TASK)
+        tasks, hot = max(tasks, math.ceil(found.rows / LINES_PER_TASK)), found["customer"]
+    is_hot = F.xxhash64("customer").isin([key.hash for key in hot])
+
+    together = lines.where(~is_hot).repartition(tasks, "customer")
+    distinct = (
+        lines.where(is_hot)
+        .groupingSets([["customer", value] for value in values], "customer", *values)
+        .agg(F.when(F.grouping("order_date") == 0, F.sum("sales")).alias("sales"))
+    )
+    return _summed_up(together, lambda name: F.size(F.collect_set(name))).union(_summed_up(distinct, F.count))
+
 
 def customer_report(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Every customer's orders, products, revenue, first and last order, and longest pause between orders."""
     layers = open_layers(spark, source, as_of)
     # The fact cannot tell unknown products apart, so the lines come from silver.
     lines = sale_lines(layers.silver[SALES])
-    orders = lines.groupBy("customer").agg(F.count_distinct("order_number").alias("order_count"))
-    products = lines.groupBy("customer").agg(F.count_distinct("product").alias("product_count"))
-    previous_day = F.lag("order_date").over(Window.partitionBy("customer").orderBy("order_date"))
-    timeline = (
-        lines.groupBy("customer", "order_date")
-        .agg(F.sum("sales").alias("sales"))
-        .withColumn("gap", F.datediff("order_date", previous_day))
-        .groupBy("customer")
-        .agg(
-            F.sum("sales").alias("revenue"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-            F.datediff(F.lit(as_of), F.max("order_date")).alias("days_since_last"),
-            F.max("gap").alias("longest_gap_days"),
-        )
+    gaps = F.transform("days", lambda day, index: F.datediff(day, F.get("days", index - 1)))
+    buying = _purchases(lines).select(
+        F.col("customer").alias("customer_id"),
+        "order_count",
+        "product_count",
+        "revenue",
+        F.array_min("days").alias("first_order_date"),
+        F.array_max("days").alias("last_order_date"),
+        F.datediff(F.lit(as_of), F.array_max("days")).alias("days_since_last"),
+        F.array_max(gaps).alias("longest_gap_days"),
     )
-    buying = orders.join(products, "customer").join(timeline, "customer").withColumnRenamed("customer", "customer_id")
     customers = layers.dim_customers("customer_id", "country", "gender")
     return customers.join(buying, "customer_id", "left").fillna(0, ["order_count", "product_count", "revenue"])
 
